@@ -1,0 +1,46 @@
+"""Starting centroids for k-means, worked out on the small grid summary of the points."""
+
+import numpy as np
+
+SETTLING_STEPS = 100
+
+
+def choose_start(
+    means: np.ndarray, sizes: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """``k`` centroids for cells with these means and sizes; there must be at least ``k`` cells.
+
+    They are drawn by greedy k-means++ (Arthur and Vassilvitskii, 2007) and left to settle on the
+    cells, which leaves the passes over all rows little to correct.
+    """
+    centroids = means[_spread_picks(means, sizes, k, random)]
+    owners = None
+    for _ in range(SETTLING_STEPS):
+        previous, owners = owners, _squared_distances(centroids, means).argmin(axis=0)
+        if np.array_equal(previous, owners):
+            break
+        shares = (owners == np.arange(k)[:, None]) * sizes
+        totals = shares.sum(axis=1, keepdims=True)
+        centroids = np.divide(shares @ means, totals, out=centroids, where=totals > 0)
+    return centroids
+
+
+def _spread_picks(
+    means: np.ndarray, sizes: np.ndarray, k: int, random: np.random.Generator
+) -> list[int]:
+    picks = []
+    gaps = np.full(len(means), np.inf)
+    odds = sizes
+    for _ in range(k):
+        tries = 2 + int(np.log(k)) if picks else 1
+        candidates = random.choice(len(means), tries, p=odds / odds.sum())
+        gaps_with = np.minimum(gaps, _squared_distances(means[candidates], means))
+        best = (gaps_with @ sizes).argmin()
+        picks.append(candidates[best])
+        gaps = gaps_with[best]
+        odds = gaps * sizes
+    return picks
+
+
+def _squared_distances(centroids: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return sum((own[:, None] - other) ** 2 for own, other in zip(centroids.T, points.T))
