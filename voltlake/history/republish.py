@@ -9,6 +9,7 @@ from voltlake.models.model import derive
 from voltlake.models.silver import SILVER_MODELS
 from voltlake.quality.checks import Scan, scan
 from voltlake.quality.suites import SILVER_CHECKS
+from voltlake.sources.feeds import conformed
 
 
 class Promotion(NamedTuple):
@@ -39,7 +40,7 @@ def promote_branch(store: LoadStore, feed: str, branch: str) -> Promotion:
         raise MissingTableError(f"{feed} on branch {branch}")
     candidate = {feed: store.read_load(feed, load_id)}
     checks = [check for check in SILVER_CHECKS if feed in SILVER_MODELS[check.table].inputs]
-    findings = scan(store.spark, derive(SILVER_MODELS, candidate), checks)
+    findings = scan(store.spark, derive(SILVER_MODELS, conformed(candidate)), checks)
     if findings.passed:
         store.publish(candidate, f"promote load {load_id} of branch {branch}")
     return Promotion(load_id, findings)

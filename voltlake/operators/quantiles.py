@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltlake.functions.literals import named_column
 from voltlake.operators.joins import join_groups
 from voltlake.runtime import materialize
 
@@ -19,25 +20,30 @@ MAX_SORTED_ROWS = 250_000
 SLOTS = 8192
 
 
+def stacked(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Numeric columns as rows of the ``keys``, ``column_name`` and ``value``, without nulls or NaN."""
+    doubles = [named_column(name).cast("double").alias(name) for name in columns]
+    return rows.unpivot(list(keys), doubles, "column_name", "value").dropna(subset="value")
+
+
 def exact_quantiles(
     rows: DataFrame,
-    keys: Sequence[str],
-    column: str,
+    columns: Sequence[str],
     fractions: Mapping[str, float],
+    by: Sequence[str] = (),
     max_sorted_rows: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
-    """Per group with any values, one column for each entry of ``fractions``.
+    """Per group and ``column_name`` with any values, a column for each entry of ``fractions``.
 
-    A quantile q interpolates linearly at position q * (n - 1) of the sorted values. Nulls and NaN
-    are left out.
+    A quantile q interpolates linearly at position q * (n - 1) of the sorted values.
     """
-    values = rows.select(*keys, F.col(column).cast("double").alias("_value")).dropna(subset="_value")
+    values, keys = stacked(rows, columns, by), [*by, "column_name"]
     ranges = values.groupBy(*keys).agg(
         F.count("*").alias("_total"),
         F.lit(0).cast("bigint").alias("_below"),
         F.count("*").alias("_within"),
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
+        F.min("value").alias("_low"),
+        F.max("value").alias("_high"),
     )
     crowded = (F.col("_within") > max_sorted_rows) & (F.col("_low") < F.col("_high"))
     while True:
@@ -65,7 +71,7 @@ def _narrow(
     crowded: Column,
 ) -> DataFrame:
     """Cut crowded ranges into slots and the others into single values; keep the wanted pieces."""
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    value, low, high = F.col("value"), F.col("_low"), F.col("_high")
     share = F.try_divide(value / 2 - low / 2, high / 2 - low / 2)
     # The two ends get slots of their own, so a range shrinks even if they are infinite.
     slot = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from voltlake.catalog import Tables
 from voltlake.functions.literals import named_column
 from voltlake.operators.joins import join_groups, union_all
-from voltlake.operators.quantiles import exact_quantiles
+from voltlake.operators.quantiles import exact_quantiles, stacked
 from voltlake.runtime import materialize, small_frame
 
 Figures = Mapping[str, Column]
@@ -35,12 +35,6 @@ def by_column(
     return _aggregate_into_rows(rows, ({"column_name": F.lit(c), **figures(c)} for c in columns))
 
 
-def stacked(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Numeric columns as rows of the ``keys``, ``column_name`` and ``value``."""
-    doubles = [named_column(name).cast("double").alias(name) for name in columns]
-    return rows.unpivot(list(keys), doubles, "column_name", "value")
-
-
 def row_counts(tables: Tables) -> DataFrame:
     """The ``row_count`` of each ``table_name``."""
     return union_all(
@@ -127,8 +121,7 @@ def describe(rows: DataFrame, columns: Sequence[str], exact: bool = True) -> Dat
 
     summary = by_column(rows, columns, figures)
     if exact:
-        quartiles = exact_quantiles(stacked(rows, columns), ["column_name"], "value", QUARTILES)
-        summary = summary.join(quartiles, "column_name", "left")
+        summary = summary.join(exact_quantiles(rows, columns, QUARTILES), "column_name", "left")
     return summary.select("column_name", "value_count", "mean", "stddev", "min", *QUARTILES, "max")
 
 
@@ -189,13 +182,12 @@ def box_stats(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     The whiskers are the extreme values within 1.5 interquartile ranges of the box.
     """
     keys = [group, "column_name"]
-    values = stacked(rows, columns, [group])
-    boxes = exact_quantiles(values, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    boxes = exact_quantiles(rows, columns, {"q1": 0.25, "median": 0.5, "q3": 0.75}, [group])
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1)
     inside = value.between(q1 - reach, q3 + reach)
     return (
-        join_groups(values, materialize(boxes), keys)
+        join_groups(stacked(rows, columns, [group]), materialize(boxes), keys)
         .groupBy(*keys, "q1", "median", "q3")
         .agg(
             F.min(F.when(inside, value)).alias("lower_whisker"),

@@ -11,7 +11,6 @@ from voltlake.functions.literals import lookup
 from voltlake.functions.numeric import percent
 from voltlake.operators.quantiles import exact_quantiles
 from voltlake.operators.ranking import average_rank, running_total, share_of_total
-from voltlake.operators.stats import stacked
 from voltlake.segmentation.rfm import FEATURES, SCALED_FEATURES
 from voltlake.sources.files import export_csv
 
@@ -155,8 +154,7 @@ def _totals(customers: DataFrame, key: str) -> DataFrame:
 
 
 def _medians(customers: DataFrame, key: str) -> DataFrame:
-    values = stacked(customers, FEATURES, [key])
-    medians = exact_quantiles(values, [key, "column_name"], "value", {"median": 0.5})
+    medians = exact_quantiles(customers, FEATURES, {"median": 0.5}, [key])
     rounded = F.round("median", 2)
     return medians.groupBy(key).agg(
         *(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from voltlake.catalog import LazyTables, Tables
 from voltlake.functions.literals import named_column
 from voltlake.functions.parsing import parse_decimal, parse_integer, parse_iso_time
 
@@ -110,3 +111,8 @@ def conform(rows: DataFrame, feed: str) -> DataFrame:
 
     columns = StructType.fromDDL(FEEDS[feed].schema)
     return rows.select(*(fitted(column).alias(column.name) for column in columns))
+
+
+def conformed(synced: Tables) -> Tables:
+    """The seven feeds of a synced bronze layer, ready for the silver models."""
+    return LazyTables(FEEDS, lambda feed: conform(synced[feed], feed))

@@ -100,6 +100,9 @@ class Table:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .save(part.path, self.file_format, **self.options)
         )
+        if self.partition_by and not filesystem.list_names(self.spark, part.path):
+            # Without a single partition folder, Spark could not tell the partition columns.
+            return rows.limit(0)
         return self.read_parts([part], rows.schema)
 
     def _parts(self) -> list[Part]:
