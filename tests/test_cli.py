@@ -7,6 +7,15 @@ from tests.support import raw_rows
 from voltlake.cli import main
 from voltlake.lake import GOLD, SILVER
 
+# The sample's files name none of each other's ids, but the gold gate wants a buyer and a station
+# in use. These are made up for the test.
+LINKED_FILES = {
+    "customers/linked.csv": "id,email\n0,buyer@x.example\n",
+    "sales/linked.csv": "id,customer_id,sale_price\n0,0,50000\n",
+    "stations/linked.jsonl": '{"id": 0, "city": "Arn"}',
+    "charging_sessions/linked.jsonl": '{"id": 0, "station_id": 0, "energy_consumed_kWh": 5}',
+}
+
 
 def read_export(folder):
     files = sorted(Path(folder).glob("*.csv"))
@@ -22,9 +31,8 @@ def test_from_landed_files_to_segments(spark, folders, lake, tmp_path, capsys):
     for file in raw_rows(folders["sample"], "feed_files"):
         (landing / file["feed"]).mkdir(parents=True, exist_ok=True)
         (landing / file["feed"] / file["file_name"]).write_bytes(file["body"].encode())
-    # The landed sales name none of the landed customers, and gold needs a buyer: a made-up one.
-    (landing / "customers" / "buyer.csv").write_text("id,email\n0,buyer@x.example\n")
-    (landing / "sales" / "purchase.csv").write_text("id,customer_id,sale_price\n0,0,50000\n")
+    for name, body in LINKED_FILES.items():
+        (landing / name).write_text(body)
 
     assert run("convert", "--source", str(landing), "--expect", "stations/lost.json") == 0
     assert "missing" in capsys.readouterr().out

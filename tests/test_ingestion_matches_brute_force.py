@@ -7,6 +7,7 @@ import pytest
 
 from tests.brute_force import lower_keys, parsed_files, read_json, type_of
 from tests.support import assert_rows, raw_rows, tuples
+from voltlake.plans.queries import landed_files_to_gold
 from voltlake.sources import queries
 
 pytestmark = pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
@@ -136,3 +137,27 @@ def test_changes_against_each_feeds_first_file(folders, folder, result):
                 elif first[name] and own[name] and not first[name] & own[name]:
                     expected.append((feed, file.file_name, name, "retyped", "review"))
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("query", [queries.rejected_feed_records])
+def test_rejected_records_are_quoted_from_their_files(folders, folder, result):
+    files = parsed_files(folders[folder])
+    expected = [(file.feed, file.file_name) for file in files for _ in range(file.rejected)]
+    assert_rows(result.select(["feed", "file_name"]), expected)
+    bodies = {file["file_name"]: file["body"] for file in raw_rows(folders[folder], "feed_files")}
+    assert all(row["record"] in bodies[row["file_name"]] for row in result.to_pylist())
+
+
+@pytest.mark.parametrize("query", [landed_files_to_gold])
+def test_every_loaded_record_reaches_silver_and_gold(folders, folder, result):
+    feeds = {
+        feed: [record for file in files for record in map(lower_keys, file.records)]
+        for feed, files in by_feed(folders[folder]).items()
+    }
+    built = {name: count for _, name, status, count in tuples(result) if status == "built"}
+    assert len(built) == (14 if feeds else 0)
+    for feed, records in feeds.items():
+        assert built[feed.replace("health", "health_logs")] == len(records)
+    site = ("id", "city", "country", "station_type")
+    sites = {tuple(map(record.get, site)) for record in feeds.get("stations", [])}
+    assert built.get("charging_station_utilization", 0) == len(sites)

@@ -27,6 +27,11 @@ EXPECTED = {
     sync.backfill_new_column: sync_sql.BACKFILLED_CUSTOMERS,
     models.silver_sales: models_sql.SILVER_SALES,
     models.silver_product_reviews: models_sql.SILVER_PRODUCT_REVIEWS,
+    models.silver_customers: models_sql.SILVER_CUSTOMERS,
+    models.silver_vehicles: models_sql.SILVER_VEHICLES,
+    models.silver_stations: models_sql.SILVER_STATIONS,
+    models.silver_charging_sessions: models_sql.SILVER_CHARGING_SESSIONS,
+    models.silver_vehicle_health_logs: models_sql.SILVER_VEHICLE_HEALTH_LOGS,
     models.customers_gold: models_sql.CUSTOMERS_GOLD,
     models.customer_lifetime_value: models_sql.CUSTOMER_LIFETIME_VALUE,
     models.customer_segmentation: models_sql.CUSTOMER_SEGMENTATION,
@@ -38,6 +43,7 @@ EXPECTED = {
     models.customer_vehicle_insights: models_sql.CUSTOMER_VEHICLE_INSIGHTS,
     models.station_performance: models_sql.STATION_PERFORMANCE,
     models.sales_with_ratings: models_sql.SALES_WITH_RATINGS,
+    models.sales_with_model_ratings: models_sql.SALES_WITH_MODEL_RATINGS,
     plans.silver_refresh: plans_sql.SILVER_COLUMN_FILL,
     plans.gold_refresh: plans_sql.GOLD_CONTROL_TOTALS,
     plans.full_refresh: plans_sql.LAYER_ROW_COUNTS,
@@ -55,6 +61,7 @@ EXPECTED = {
     quality.feed_freshness: quality_sql.FEED_FRESHNESS,
     quality.short_five_star_reviews: quality_sql.SHORT_FIVE_STAR_REVIEWS,
     quality.orphan_sales: quality_sql.ORPHAN_SALES,
+    quality.quarantine_reasons: quality_sql.QUARANTINE_REASONS,
     reporting.dashboard_charts: reporting_sql.DASHBOARD_CHARTS,
     reporting.dashboard_filtered: reporting_sql.DASHBOARD_FILTERED,
     reporting.adhoc_sql_preview: reporting_sql.BUSIEST_CITIES_PREVIEW,
@@ -73,6 +80,7 @@ EXPECTED = {
     segmentation.rfm_features: segmentation_sql.RFM_FEATURES,
     segmentation.rfm_features_by_id: segmentation_sql.RFM_FEATURES_BY_ID,
     segmentation.rfm_standardized: segmentation_sql.RFM_STANDARDIZED,
+    segmentation.rfm_scaling_report: segmentation_sql.RFM_SCALING_REPORT,
     segmentation.rfm_describe: segmentation_sql.RFM_DESCRIBE,
     segmentation.rfm_histograms: segmentation_sql.RFM_HISTOGRAMS,
     segmentation.rfm_correlations: segmentation_sql.RFM_CORRELATIONS,
@@ -82,6 +90,8 @@ EXPECTED = {
     segmentation.segment_comparison: segmentation_sql.SEGMENT_COMPARISON,
     segmentation.segment_pareto: segmentation_sql.SEGMENT_PARETO,
     segmentation.segment_box_stats: segmentation_sql.SEGMENT_BOX_STATS,
+    reviews.review_rating_statistics: reviews_sql.REVIEW_RATING_STATISTICS,
+    reviews.reviews_by_model: reviews_sql.REVIEWS_BY_MODEL,
     reviews.review_clean_text: reviews_sql.CLEAN_REVIEW_TEXT,
     reviews.review_corpus_by_model: reviews_sql.CORPUS_SIZES,
     reviews.review_term_frequencies: reviews_sql.TERM_FREQUENCIES,

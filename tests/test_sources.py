@@ -51,12 +51,14 @@ def test_a_landing_folder_reads_as_landed_files(spark, tmp_path):
 
 def test_conversion_reports_what_it_skipped_and_replaces_earlier_output(spark, tmp_path):
     convert_json_arrays(landed(spark, "stations", {"old.json": "[0]"}), str(tmp_path))
-    bodies = {"a.json": '[2, {"é": null}]', "cut.json": "[1,", "object.json": "{}"}
+    bodies = {"a.json": '[2, {"é": null}]', "none.json": "[]", "cut.json": "[1,", "object.json": "{}"}
     files = landed(spark, "stations", bodies)
-    lines, skipped = convert_json_arrays(files, str(tmp_path), ["a.json", "lost.json"])
-    assert_rows(lines, [("a.json", 1, "2"), ("a.json", 2, '{"é":null}')])
+    conversion = convert_json_arrays(files, str(tmp_path), ["a.json", "lost.json"])
+    written = {file.name: file.read_text() for file in Path(conversion.folder).iterdir()}
+    assert written == {"a.jsonl": '2\n{"é":null}\n', "none.jsonl": ""}
+    assert_rows(conversion.lines(), [("a.json", 1, "2"), ("a.json", 2, '{"é":null}')])
     assert_rows(
-        skipped,
+        conversion.skipped(),
         [("cut.json", "malformed JSON"), ("object.json", "not an array"), ("lost.json", "missing")],
     )
 

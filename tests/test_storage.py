@@ -12,7 +12,7 @@ from tests.support import assert_rows, frame, tuples
 from voltlake.catalog import MissingTableError
 from voltlake.operators.changes import add_up
 from voltlake.runtime import DATA_ERRORS, materialize, scratch_folder
-from voltlake.storage.journal import Journal
+from voltlake.storage.journal import Journal, utc_now
 from voltlake.storage.merged import MergedTable
 from voltlake.storage.table import Table
 
@@ -29,6 +29,13 @@ def test_a_table_can_be_replaced_by_a_query_of_itself(spark, table):
     assert_rows(table.read(), [(0,), (10,), (20,)])
 
 
+def test_an_earlier_version_can_be_read_by_time(spark, table):
+    table.replace(spark.range(1))
+    between = utc_now()
+    table.replace(spark.range(5))
+    assert_rows(table.read(as_of=between), [(0,)])
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, table):
     table.replace(spark.range(1))
     with pytest.raises(DATA_ERRORS):

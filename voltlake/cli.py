@@ -25,7 +25,7 @@ from voltlake.runtime import spread
 from voltlake.session import build_session
 from voltlake.sources import bronze
 from voltlake.sources.convert import convert_json_arrays
-from voltlake.sources.feeds import conformed
+from voltlake.sources.feeds import conform, conformed
 from voltlake.sources.files import read_landed
 
 SHOWN_ROWS = 200
@@ -47,7 +47,9 @@ def _landed(spark: SparkSession, source: str) -> DataFrame:
 def _convert(lake: Lake, args: Namespace) -> None:
     """Turn files that hold a JSON array into JSON-lines files."""
     files = _landed(lake.spark, args.source)
-    _show(convert_json_arrays(files, lake.path("converted"), args.expect).skipped)
+    conversion = convert_json_arrays(files, lake.path("converted"), args.expect)
+    _show(conversion.skipped())
+    print(conversion.folder)
 
 
 def _sync(lake: Lake, args: Namespace) -> None:
@@ -56,6 +58,11 @@ def _sync(lake: Lake, args: Namespace) -> None:
     _show(bronze.sync_report(files, bronze.sync_feeds(files, lake.bronze, args.branch)))
 
 
+def _load(lake: Lake, args: Namespace) -> None:
+    """Replace one bronze table with a bulk export, whose files may have any size."""
+    bronze.load_large_files(args.source, args.format, args.table, lake.bronze).printSchema()
+
+
 def _refresh(lake: Lake, args: Namespace) -> bool:
     """Rebuild silver, gold or both, or resume a run that failed."""
     if args.source:
@@ -87,6 +94,12 @@ def _loads(lake: Lake, args: Namespace) -> None:
         _show(loads.branch_heads(log).orderBy("table_name", "branch"))
 
 
+def _compare(lake: Lake, args: Namespace) -> None:
+    """Show the keys that were added, removed or changed between two loads of a bronze table."""
+    old, new = (conform(lake.bronze.read_load(args.table, n), args.table) for n in args.load_ids)
+    _show(compare_versions(old, new, args.key))
+
+
 def _restore(lake: Lake, args: Namespace) -> None:
     """Publish an earlier load of a bronze table as the newest."""
     republish.restore_load(lake.bronze, args.table, args.load_id)
@@ -131,7 +144,7 @@ def _describe(lake: Lake, args: Namespace) -> None:
 
 def _sql(lake: Lake, args: Namespace) -> bool:
     """Preview an SQL query over the tables of a layer, and for gold also over its views."""
-    tables = lake.layer(args.layer)
+    tables = lake.layer(args.layer, args.as_of)
     if args.layer == GOLD:
         tables = ChainMap(tables, derive(VIEWS, tables))
     answer = adhoc.ask(lake.spark, tables, args.query)
@@ -168,6 +181,11 @@ def build_parser() -> ArgumentParser:
     option("--source", required=True, help=LANDED_HELP)
     option("--branch", default=loads.MAIN)
 
+    option = add("load", _load)
+    option("table")
+    option("--source", required=True, help="a file, folder or pattern")
+    option("--format", required=True, choices=bronze.READERS)
+
     option = add("refresh", _refresh)
     option("--layers", **layers)
     option("--source", help="a folder of raw Parquet tables to use in place of the lake's bronze")
@@ -182,6 +200,11 @@ def build_parser() -> ArgumentParser:
     add("check", _check)("--layers", **layers)
     add("loads", _loads)("table", nargs="?")
 
+    option = add("compare", _compare)
+    option("table")
+    option("load_ids", type=int, nargs=2, help="the old and the new load")
+    option("--key", default="id")
+
     option = add("restore", _restore)
     option("table")
     option("load_id", type=int)
@@ -207,6 +230,7 @@ def build_parser() -> ArgumentParser:
     option = add("sql", _sql)
     option("query")
     option("--layer", default=GOLD)
+    option("--as-of", type=datetime.fromisoformat, help="read the tables as at this UTC time")
 
     option = add("stream", _stream)
     option("job", choices=STREAMS)

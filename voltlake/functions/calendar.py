@@ -1,8 +1,12 @@
 """Cutting times without zone down to the start of a calendar unit."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from voltlake.functions.literals import local_time
+
 # The dashboard's time grains, as ISO 8601 durations, from the finest to the coarsest.
 GRAINS = {
     "PT1S": "second",
@@ -15,6 +19,10 @@ GRAINS = {
     "P1Y": "year",
 }
 
+# Units of fixed length are counted off from the first day of the year 1.
+UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400, "week": 604_800}
+FIRST_MONDAY = datetime.min
+
 
 def start_of(time: Column, grain: str) -> Column:
     """The start of the unit that holds a date or a time without zone; weeks start on Monday.
@@ -25,13 +33,11 @@ def start_of(time: Column, grain: str) -> Column:
     if grain not in GRAINS:
         raise ValueError(f"Unknown time grain {grain!r}; use one of {', '.join(GRAINS)}")
     unit = GRAINS[grain]
-    day = time.cast("date")
-    if unit in ("week", "month", "quarter", "year"):
-        return F.trunc(day, unit).cast("timestamp_ntz")
-    moment = time.cast("timestamp_ntz")
-    clock = [F.hour(moment), F.minute(moment), F.second(moment)]
-    kept = ("day", "hour", "minute", "second").index(unit)
-    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), *clock[:kept])
+    if unit not in UNIT_SECONDS:
+        return F.trunc(time.cast("date"), unit).cast("timestamp_ntz")
+    origin = local_time(FIRST_MONDAY)
+    seconds = seconds_between(origin, time.cast("timestamp_ntz"))
+    return origin + (seconds - F.pmod(seconds, UNIT_SECONDS[unit])).cast("interval second")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -35,7 +35,10 @@ def parse_integer(text: Column) -> Column:
 
 def parse_us_date(text: Column) -> Column:
     """A real month/day/year date, with or without leading zeros."""
-    return F.when(matches_whole(text, US_DATE), F.try_to_date(text, "M/d/yyyy"))
+    # Rearranging for a cast is faster than a date pattern and involves no session setting.
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
+    return F.when(matches_whole(text, US_DATE), year_first.try_cast("date"))
 
 
 def parse_iso_date(text: Column) -> Column:

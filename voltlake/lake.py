@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,12 +49,12 @@ class Lake:
         """A table of any layer but bronze, whether or not it has been written yet."""
         return Table(self.spark, self.path(layer, name))
 
-    def layer(self, layer: str) -> Tables:
-        """The current tables found in a layer."""
+    def layer(self, layer: str, as_of: datetime | None = None) -> Tables:
+        """The tables found in a layer, as they are now or were at an earlier UTC time."""
         if layer == BRONZE:
-            return self.bronze.tables()
+            return self.bronze.tables(as_of=as_of)
         names = filesystem.list_names(self.spark, self.path(layer))
-        return LazyTables(names, lambda name: self.table(layer, name).read())
+        return LazyTables(names, lambda name: self.table(layer, name).read(as_of=as_of))
 
     def journal(self, name: str, schema: str) -> Journal:
         """One of the lake's bookkeeping tables."""

@@ -117,6 +117,26 @@ def enriched_sales(sales: DataFrame, customers: DataFrame, vehicles: DataFrame)
     )
 
 
+def counted_sales(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """`enriched_sales` for totals that need no name: each row stands for ``copies`` of its rows.
+
+    Without the name, a customer matters only if its id is listed more than once. Such ids are
+    normally few, so the sales need not be regrouped by customer.
+    """
+    repeated = _listed(customers, "customer_id").where(F.col("listings") > 1)
+    return (
+        sales.join(repeated, "customer_id", "left")
+        .join(_model_names(vehicles), "vehicle_id", "left")
+        .select(
+            "sale_date",
+            "sale_price",
+            "payment_method",
+            F.col("model_name").alias("vehicle_model"),
+            F.coalesce("listings", F.lit(1)).alias("copies"),
+        )
+    )
+
+
 def _vehicle_figures(vehicles: DataFrame, sales: DataFrame, reviews: DataFrame) -> DataFrame:
     sold = sales.groupBy("vehicle_id").agg(F.count("id").alias("units_sold"))
     rated = reviews.groupBy(F.col("vehicle_model").alias("model_name")).agg(

@@ -25,8 +25,12 @@ def _store_typed_feed(data: Datasets, lake: Lake, feed: str, strict: bool) -> Da
     return stored
 
 
-def _store_gold(spark: SparkSession, data_dir: str, lake_root: str | None, name: str) -> DataFrame:
-    return Lake.at(spark, lake_root).table(GOLD, name).replace(Datasets(spark, data_dir).gold[name])
+def _store_silver(spark: SparkSession, data_dir: str, root: str | None, name: str) -> DataFrame:
+    return Lake.at(spark, root).table(SILVER, name).replace(Datasets(spark, data_dir).silver[name])
+
+
+def _store_gold(spark: SparkSession, data_dir: str, root: str | None, name: str) -> DataFrame:
+    return Lake.at(spark, root).table(GOLD, name).replace(Datasets(spark, data_dir).gold[name])
 
 
 def _publish(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +52,35 @@ def silver_product_reviews(
     return _store_typed_feed(Datasets(spark, data_dir), lake, "product_reviews", strict)
 
 
+def silver_customers(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Customers under their fixed silver columns."""
+    return _store_silver(spark, data_dir, lake_root, "customers")
+
+
+def silver_vehicles(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The vehicle catalog under its silver column names."""
+    return _store_silver(spark, data_dir, lake_root, "vehicles")
+
+
+def silver_stations(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The charging sites under their fixed silver columns."""
+    return _store_silver(spark, data_dir, lake_root, "stations")
+
+
+def silver_charging_sessions(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """The session log under its fixed silver columns."""
+    return _store_silver(spark, data_dir, lake_root, "charging_sessions")
+
+
+def silver_vehicle_health_logs(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """The diagnostic readings under snake-case names."""
+    return _store_silver(spark, data_dir, lake_root, "vehicle_health_logs")
+
+
 def customers_gold(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Customers with a country code and a location for display."""
     return _store_gold(spark, data_dir, lake_root, "customers_gold")
@@ -109,8 +142,16 @@ def station_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of every sale beside the figures of each catalog vehicle of its model."""
+    return publish_view(_rated_sales(spark, data_dir, per_model=False), "sales_with_ratings")
+
+
+def sales_with_model_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view of every sale, once, beside the figures of its whole model."""
+    return publish_view(_rated_sales(spark, data_dir, per_model=True), "sales_with_model_ratings")
+
+
+def _rated_sales(spark: SparkSession, data_dir: str, per_model: bool) -> DataFrame:
     tables = Datasets(spark, data_dir).gold
     # Once Spark sees how small usage is, it need not shuffle the sales by their few model names.
     usage = materialize(tables["vehicle_usage"])
-    rows = views.sales_with_ratings(tables["enriched_sales"], usage)
-    return publish_view(rows, "sales_with_ratings")
+    return views.sales_with_ratings(tables["enriched_sales"], usage, per_model)

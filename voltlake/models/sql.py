@@ -112,6 +112,15 @@ SELECT sale_id, sale_date, sale_price, vehicle_model, customer_name, average_rat
 FROM ({ENRICHED_SALES}) LEFT JOIN ({VEHICLE_USAGE}) ON model_name = vehicle_model
 """
 
+SALES_WITH_MODEL_RATINGS = f"""
+WITH usage AS ({VEHICLE_USAGE})
+SELECT sale_id, sale_date, sale_price, vehicle_model, customer_name,
+       (SELECT max(average_rating) FROM usage WHERE model_name = vehicle_model) AS average_rating,
+       (SELECT sum(total_sales)::BIGINT FROM usage WHERE model_name = vehicle_model)
+           AS model_total_sales
+FROM ({ENRICHED_SALES})
+"""
+
 STATION_PERFORMANCE = f"""
 SELECT city, country, station_type, total_sessions, total_energy_consumed, average_duration,
        round(total_energy_consumed / total_sessions, 2) AS avg_energy_per_session

@@ -1,12 +1,14 @@
 """Applying changes to keyed rows, and finding the changes between two versions."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.operators.joins import join_groups
+from voltlake.operators.joins import join_groups, union_all
 
 
 class SchemaChanges(NamedTuple):
@@ -34,11 +36,13 @@ def upsert(
     """Leave each changed key with one row, its newest; rows of other keys stay as they are.
 
     Only stored rows of changed keys are regrouped, so a small batch leaves the rest unshuffled.
+    Stored rows without a key, which may be many, stay out of the joins altogether.
     """
-    changed = changes.select(*keys).distinct()
-    contenders = stored.join(changed, list(keys), "semi").unionByName(changes)
-    untouched = stored.join(changed, list(keys), "anti").select(*stored.columns)
-    return untouched.unionByName(newest(contenders, keys, order))
+    has_key = reduce(and_, map(F.isnotnull, keys))
+    keyed, changed = stored.where(has_key), changes.where(has_key).select(*keys).distinct()
+    contenders = keyed.join(changed, list(keys), "semi").unionByName(changes)
+    untouched = keyed.join(changed, list(keys), "anti")
+    return union_all([stored.where(~has_key), untouched, newest(contenders, keys, order)])
 
 
 def add_up(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

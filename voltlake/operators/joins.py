@@ -49,7 +49,16 @@ def join_groups(rows: DataFrame, figures: DataFrame, keys: Iterable[str]) -> Dat
     return rows.join(figures.withColumnsRenamed(renamed), same_group).drop(*renamed.values())
 
 
-def without_parent(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
-    """The rows whose non-null ``column`` is no ``key`` of ``parents``."""
-    known = parents.select(F.col(key).alias(column)).distinct()
-    return rows.where(F.col(column).isNotNull()).join(known, column, "anti").select(*rows.columns)
+def orphan_keys(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``column`` that are no ``key`` of ``parents``, with their ``copies``.
+
+    Both sides are reduced to one row per key before they meet.
+    """
+    used = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("copies"))
+    return used.join(parents.select(F.col(key).alias(column)).distinct(), column, "anti")
+
+
+def orphan_rows(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
+    """The rows that have one of the `orphan_keys`. While those are few, no row is shuffled."""
+    orphans = materialize(orphan_keys(rows, column, parents, key).select(column))
+    return rows.join(orphans, column, "semi").select(*rows.columns)

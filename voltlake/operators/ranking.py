@@ -29,8 +29,8 @@ def grand_totals(groups: DataFrame, *measures: str) -> Column:
 
 def average_rank(measure: Column, descending: bool = False) -> Column:
     """The rank from 1, where ties share the mean of their positions. For a few rows only."""
-    rank = F.rank().over(Window.orderBy(measure.desc() if descending else measure.asc()))
-    return rank + (F.count("*").over(Window.partitionBy(measure)) - 1) / 2
+    up_to_last_tie = Window.orderBy(measure.desc() if descending else measure.asc())
+    return (F.rank().over(up_to_last_tie) + F.count("*").over(up_to_last_tie)) / 2
 
 
 def share_of_total(measure: Column) -> Column:

@@ -1,38 +1,53 @@
 """Aggregating rows into time buckets."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.calendar import GRAINS, start_of
+from voltlake.functions.calendar import start_of
+from voltlake.operators.joins import union_all
+
+LONG_GRAINS = ("PT1S", "PT1M")
 
 
 def time_series(rows: DataFrame, time: str, grain: str | None, **metrics: Column) -> DataFrame:
     """The ``metrics`` per ``bucket`` of one grain, or per raw time; null times are left out."""
+    return _aggregate(rows.where(F.col(time).isNotNull()), time, grain, metrics)
+
+
+def _aggregate(
+    rows: DataFrame, time: str, grain: str | None, metrics: Mapping[str, Column]
+) -> DataFrame:
     bucket = start_of(F.col(time), grain) if grain else F.col(time)
-    return (
-        rows.where(F.col(time).isNotNull())
-        .groupBy(bucket.alias("bucket"))
-        .agg(*(metric.alias(name) for name, metric in metrics.items()))
-    )
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return rows.groupBy(bucket.alias("bucket")).agg(*named)
 
 
 def time_rollup(rows: DataFrame, time: str, grains: Sequence[str], **totals: Column) -> DataFrame:
-    """Counts and sums per ``grain`` and ``bucket``, for several grains from one pass.
+    """Counts and sums per ``grain`` and ``bucket``, for several grains from one scan.
 
-    The rows are aggregated once, into buckets that nest within all the grains asked for, and the
-    coarser series are added up from those.
+    Only the finest series is made from the rows. Each coarser one is added up from finer buckets,
+    and the two series that can be nearly as long as the table are never multiplied by the grains.
     """
-    # Weeks straddle months, so the shared buckets are never coarser than days.
-    base = next(grain for grain in GRAINS if grain in grains or grain == "P1D")
+    rows = rows.where(F.col(time).isNotNull())
+    sums = {name: F.sum(name) for name in totals}
+    series = []
+    for grain in (grain for grain in LONG_GRAINS if grain in grains):
+        rows = _aggregate(rows, time, grain, totals)
+        series.append(rows.select(F.lit(grain).alias("grain"), "*"))
+        time, totals = "bucket", sums
+
     buckets = [
         F.struct(F.lit(grain).alias("grain"), start_of(F.col("bucket"), grain).alias("bucket"))
         for grain in grains
+        if grain not in LONG_GRAINS
     ]
-    return (
-        time_series(rows, time, base, **totals)
-        .select(F.inline(F.array(*buckets)), *totals)
-        .groupBy("grain", "bucket")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-    )
+    if buckets:
+        series.append(
+            _aggregate(rows, time, "PT1H", totals)
+            .select(F.inline(F.array(*buckets)), *sums)
+            .groupBy("grain", "bucket")
+            .agg(*(total.alias(name) for name, total in sums.items()))
+        )
+    return union_all(series)

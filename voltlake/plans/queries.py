@@ -17,6 +17,9 @@ from voltlake.plans.refresh import MODELS, Refresh, RefreshPlan, check_layers, r
 from voltlake.plans.reviews import analyze_reviews
 from voltlake.plans.segmentation import segment_customers
 from voltlake.quality.checks import Scan, tally
+from voltlake.runtime import spread
+from voltlake.sources.bronze import sync_feeds
+from voltlake.sources.feeds import conformed
 
 # One figure per gold table by which two builds can be told apart at a glance.
 CONTROL_TOTALS = {
@@ -76,6 +79,16 @@ def full_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = Non
     return bronze.unionByName(run.journal("run_tables").select(bronze.columns))
 
 
+def landed_files_to_gold(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Sync the landed files into bronze, build silver and gold from them, and report each table."""
+    lake = Lake.at(spark, lake_root)
+    synced = sync_feeds(spread(Datasets(spark, data_dir).read("feed_files")), lake.bronze)
+    run = refresh(lake, conformed(synced))
+    return run.journal("run_tables").select("layer", "table_name", "status", "row_count")
+
+
 def silver_refresh_checked(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from voltlake.functions.calendar import seconds_between
 from voltlake.functions.literals import local_time
 from voltlake.functions.numeric import percent
 from voltlake.functions.parsing import matches_whole
-from voltlake.operators.joins import without_parent
+from voltlake.operators.joins import orphan_keys
 
 EMAIL = r"[^@\s]+@[^@\s]+\.[^@\s]+"
 
@@ -23,8 +23,8 @@ EMAIL = r"[^@\s]+@[^@\s]+\.[^@\s]+"
 class Metric:
     """A number about a table: ``value`` builds the aggregate that gives it.
 
-    Metrics that aggregate the table itself share one pass over it. One that needs a grouping or a
-    join first names that step as ``rows``, which gets the table and the rest of its layer.
+    One that needs a grouping or a join first names that step as ``rows``, which gets the table and
+    the rest of its layer. Metrics of a table with the same ``rows``, or with none, share one pass.
     """
 
     name: str
@@ -107,10 +107,21 @@ def _repeated_keys(columns: Sequence[str]) -> Column:
     return F.count_if(complete & (F.col("copies") > 1))
 
 
-def _copies_by(columns: Sequence[str]) -> Callable[[DataFrame, Tables], DataFrame]:
+@cache
+def _copies_by(columns: tuple[str, ...]) -> Callable[[DataFrame, Tables], DataFrame]:
     return lambda table, _: table.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
+def null_key_count(column: str) -> Metric:
+    """`null_count`, read off the same grouping as the column's `duplicate_count`."""
+    return Metric(
+        "null_count",
+        (column,),
+        lambda: F.coalesce(F.sum(F.when(F.isnull(column), F.col("copies"))), F.lit(0)),
+        _copies_by((column,)),
+    )
+
+
 def duplicate_count(*columns: str) -> Metric:
     """Distinct null-free keys that occur more than once."""
     return Metric("duplicate_count", columns, lambda: _repeated_keys(columns), _copies_by(columns))
@@ -132,9 +143,7 @@ def orphan_count(column: str, parent: str, key: str) -> Metric:
         "orphan_count",
         (column,),
         lambda: F.coalesce(F.sum("copies"), F.lit(0)),
-        lambda table, layer: without_parent(
-            _copies_by([column])(table, layer), column, layer[parent], key
-        ),
+        lambda table, layer: orphan_keys(table, column, layer[parent], key),
     )
 
 

@@ -1,5 +1,7 @@
 """Setting aside the silver rows that would fail the silver gate, so the rest can go on."""
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -61,7 +63,9 @@ def split_off_faults(rows: DataFrame, table: str) -> Split:
         # Repeated keys are normally few; knowing that spares Spark a shuffle of the whole rows.
         flagged = rows.join(materialize(counts.where(F.col("copies") > 1)), key, "left")
         faults[f"repeated {key}"] = F.col("copies").isNotNull()
+    is_faulty = F.coalesce(reduce(or_, faults.values()), F.lit(False))
     reasons = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
-    judged = flagged.select(*rows.columns, reasons.alias("reasons"))
-    is_clean = F.size("reasons") == 0
-    return Split(judged.where(is_clean).drop("reasons"), judged.where(~is_clean))
+    return Split(
+        flagged.where(~is_faulty).select(*rows.columns),
+        flagged.where(is_faulty).select(*rows.columns, reasons.alias("reasons")),
+    )

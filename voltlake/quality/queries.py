@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from voltlake.datasets import Datasets
 from voltlake.history.loads import MAIN, loads_of, with_row_counts
 from voltlake.lake import Lake
-from voltlake.operators.joins import union_all, without_parent
+from voltlake.operators.joins import orphan_rows, union_all
 from voltlake.quality import metrics, monitors, suites
 from voltlake.quality.checks import Check, Scan
+from voltlake.quality.quarantine import split_off_faults
+from voltlake.runtime import concurrently
 
 # The morning on which the 2024 books are checked.
 YEAR_END_CHECK = datetime(2025, 1, 1, 9)
@@ -105,5 +107,19 @@ def short_five_star_reviews(
 def orphan_sales(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """The sales of customers who do not exist; their number is stored as a check."""
     silver = Datasets(spark, data_dir).silver
-    Lake.at(spark, lake_root).check("orphan_sales", silver, [suites.SALES_HAVE_CUSTOMERS])
-    return without_parent(silver["sales"], "customer_id", silver["customers"], "id")
+    orphans = orphan_rows(silver["sales"], "customer_id", silver["customers"], "id")
+    check = Check("orphan_sales", metrics.row_count(), suites.NONE)
+    Lake.at(spark, lake_root).check("orphan_sales", {"orphan_sales": orphans}, [check])
+    return orphans
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many silver rows of each table have each fault: what the sources would have to fix."""
+    silver = Datasets(spark, data_dir).silver
+
+    def reasons(table: str) -> DataFrame:
+        faulty = split_off_faults(silver[table], table).quarantined
+        return faulty.select(F.lit(table).alias("table_name"), F.explode("reasons").alias("reason"))
+
+    faults = union_all(concurrently(spark, reasons, silver))
+    return faults.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))

@@ -213,3 +213,34 @@ SELECT check_no, value,
 FROM measured
 UNION ALL SELECT 3, (SELECT deviations FROM latest), coalesce((SELECT outcome FROM latest), 'pass')
 """
+
+_REPEATED_ID = "count(id) OVER (PARTITION BY id) > 1"
+
+QUARANTINE_REASONS = _all(
+    *(
+        f"""
+        SELECT '{table}' AS table_name, '{reason}' AS reason, count(*) AS row_count
+        FROM (SELECT {fault} AS is_faulty FROM ({SILVER_TABLES[table]}))
+        WHERE is_faulty
+        HAVING row_count > 0
+        """
+        for table, reason, fault in (
+            ("customers", "missing email", "coalesce(email, '') = ''"),
+            ("customers", "invalid email", f"email <> '' AND email NOT SIMILAR TO {VALID_EMAIL}"),
+            ("customers", "repeated id", _REPEATED_ID),
+            ("sales", "missing customer", "customer_id IS NULL"),
+            ("sales", "missing price", "sale_price IS NULL"),
+            ("sales", "negative price", "sale_price < 0"),
+            ("sales", "repeated id", _REPEATED_ID),
+            ("vehicles", "repeated id", _REPEATED_ID),
+            ("product_reviews", "rating out of range", "rating < 1 OR rating > 5"),
+            ("product_reviews", "repeated review_id", _REPEATED_ID.replace("id", "review_id")),
+            ("stations", "missing city", "coalesce(city, '') = ''"),
+            ("stations", "repeated id", _REPEATED_ID),
+            ("charging_sessions", "negative energy", "energy_consumed_kwh < 0"),
+            ("charging_sessions", "negative cost", "cost < 0"),
+            ("charging_sessions", "repeated id", _REPEATED_ID),
+            ("vehicle_health_logs", "missing vehicle", "coalesce(vehicle_id, '') = ''"),
+        )
+    )
+)

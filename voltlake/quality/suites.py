@@ -28,8 +28,10 @@ def _not_null(table: str, column: str) -> Check:
 
 
 def _key(table: str, column: str) -> tuple[Check, Check]:
-    unique = Check(table, metrics.duplicate_count(column), NONE, name="unique")
-    return _not_null(table, column), unique
+    return (
+        Check(table, metrics.null_key_count(column), NONE, name="not_null"),
+        Check(table, metrics.duplicate_count(column), NONE, name="unique"),
+    )
 
 
 def _accepted_values(table: str, column: str, values: Sequence[str]) -> Check:

@@ -1,13 +1,15 @@
 """The data behind the dashboard's charts."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.catalog import Tables
 from voltlake.operators.joins import union_all
+from voltlake.operators.ranking import top_rows
 
 # The values chosen in the dashboard's filters, by column name.
 Selections = Mapping[str, Sequence[str]]
@@ -53,27 +55,49 @@ def apply_selections(rows: DataFrame, selections: Selections) -> DataFrame:
     return rows
 
 
-def chart_data(rows: DataFrame, chart: Chart) -> DataFrame:
-    """A chart's ``value`` per ``label``; without a dimension, one row with a null label."""
-    if chart.where:
-        rows = rows.where(chart.where)
-    dimensions = [chart.dimension] if chart.dimension else []
-    label = F.col(chart.dimension) if chart.dimension else F.lit(None)
-    points = (
-        rows.groupBy(*dimensions)
-        .agg(F.expr(chart.metric).cast("double").alias("value"))
-        .select(F.lit(chart.name).alias("chart"), label.cast("string").alias("label"), "value")
-    )
-    if chart.limit is None:
-        return points
-    return points.orderBy(F.desc_nulls_last("value"), F.asc_nulls_last("label")).limit(chart.limit)
-
-
 def dashboard(
     gold: Tables, charts: Sequence[Chart] = CHARTS, selections: Selections | None = None
 ) -> DataFrame:
-    """The data of all charts as one plan, in which charts of a table share what work they can."""
-    return union_all(
-        chart_data(apply_selections(gold[chart.dataset], selections or {}), chart)
-        for chart in charts
+    """Each ``chart``'s ``value`` per ``label``; without a dimension, one row with a null label.
+
+    Charts of the same rows are computed in one pass over them.
+    """
+    passes = defaultdict(list)
+    for chart in charts:
+        passes[chart.dataset, chart.where, None if chart.limit is None else chart].append(chart)
+
+    results = []
+    for (dataset, where, limited), sharing in passes.items():
+        rows = apply_selections(gold[dataset], selections or {})
+        points = _points(rows.where(where) if where else rows, sharing)
+        if limited:
+            points = top_rows(points, limited.limit, "value", ["label"]).drop("position")
+        results.append(points)
+    return union_all(results)
+
+
+def _value(chart: Chart) -> Column:
+    return F.expr(chart.metric).cast("double")
+
+
+def _points(rows: DataFrame, charts: Sequence[Chart]) -> DataFrame:
+    def place(chart: Chart) -> list[Column]:
+        label = F.col(chart.dimension) if chart.dimension else F.lit(None)
+        return [F.lit(chart.name).alias("chart"), label.cast("string").alias("label")]
+
+    own_value = F.coalesce(*(F.when(F.col("_place.chart") == c.name, _value(c)) for c in charts))
+    points = (
+        rows.withColumn("_place", F.explode(F.array(*(F.struct(*place(c)) for c in charts))))
+        .groupBy("_place.chart", "_place.label")
+        .agg(own_value.alias("value"))
     )
+    # Grouping no rows gives no group, but an overall figure is shown even then.
+    fallbacks = [
+        rows.limit(0).agg(*place(chart), _value(chart).alias("value"), F.lit(False).alias("is_real"))
+        for chart in charts
+        if not chart.dimension
+    ]
+    if not fallbacks:
+        return points
+    candidates = union_all([points.withColumn("is_real", F.lit(True)), *fallbacks])
+    return candidates.groupBy("chart", "label").agg(F.max_by("value", "is_real").alias("value"))

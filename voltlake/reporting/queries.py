@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.datasets import Datasets
+from voltlake.models.gold import counted_sales
 from voltlake.operators import stats
 from voltlake.operators.joins import union_all
 from voltlake.reporting import adhoc, questions
 from voltlake.reporting.dashboard import Selections, dashboard
+from voltlake.runtime import spread
 
 # The dashboard as the service teams of the two largest markets open it.
 SERVICE_VIEW = {"country": ("Velmora", "Ostrevia"), "health_status": ("Needs Attention",)}
@@ -28,6 +30,10 @@ FEED_KEYS = {
 }
 
 
+def _sales(data: Datasets) -> DataFrame:
+    return counted_sales(data.silver["sales"], data.silver["customers"], data.silver["vehicles"])
+
+
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of the eight dashboard charts."""
     return dashboard(Datasets(spark, data_dir).gold)
@@ -63,18 +69,18 @@ def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and prices per payment method, beside the overall mean price."""
-    return questions.sales_by_payment_method(Datasets(spark, data_dir).gold["enriched_sales"])
+    return questions.sales_by_payment_method(_sales(Datasets(spark, data_dir)))
 
 
 def sales_by_vehicle_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue per model."""
-    return questions.sales_by_vehicle_model(Datasets(spark, data_dir).gold["enriched_sales"])
+    return questions.sales_by_vehicle_model(_sales(Datasets(spark, data_dir)))
 
 
 def price_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter plot of sale price against the model's rating."""
-    gold = Datasets(spark, data_dir).gold
-    return questions.price_vs_rating(gold["enriched_sales"], gold["vehicle_usage"])
+    data = Datasets(spark, data_dir)
+    return questions.price_vs_rating(_sales(data), data.gold["vehicle_usage"])
 
 
 def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +102,8 @@ def vehicles_needing_attention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_health_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts and affected vehicles per kind of alert."""
-    return questions.common_health_issues(Datasets(spark, data_dir).gold["vehicle_health_analysis"])
+    health = Datasets(spark, data_dir).gold["vehicle_health_analysis"]
+    return questions.common_health_issues(spread(health))
 
 
 def sessions_by_time_grain(spark: SparkSession, data_dir: str) -> DataFrame:

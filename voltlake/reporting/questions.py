@@ -1,4 +1,8 @@
-"""The questions that the business keeps asking of the gold tables."""
+"""The questions that the business keeps asking of the gold tables.
+
+Those about ``sales`` take the table ``enriched_sales`` where it is stored, and otherwise the
+cheaper `voltlake.models.gold.counted_sales`.
+"""
 
 from collections.abc import Sequence
 
@@ -32,13 +36,19 @@ def top_stations(utilization: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def sales_by_payment_method(enriched_sales: DataFrame) -> DataFrame:
-    """Number, total and mean price of the sales per method, beside the mean over all sales."""
-    methods = enriched_sales.groupBy("payment_method").agg(
-        F.count("*").alias("sale_count"),
-        F.sum("sale_price").alias("total_sales"),
-        F.count("sale_price").alias("priced"),
+def _sales_totals(sales: DataFrame, *keys: str) -> DataFrame:
+    copies = F.col("copies") if "copies" in sales.columns else F.lit(1)
+    return sales.groupBy(*keys).agg(
+        F.sum(copies).alias("sale_count"),
+        F.sum(F.col("sale_price") * copies).alias("total_sales"),
+        F.sum(F.when(F.col("sale_price").isNotNull(), copies)).alias("priced"),
     )
+
+
+def sales_by_payment_method(sales: DataFrame) -> DataFrame:
+    """Number, total and mean price of the sales per method, beside the mean over all sales."""
+    methods = _sales_totals(sales, "payment_method")
+    # Asking for all three sums lets the subquery reuse the very shuffle that the rows come from.
     overall = grand_totals(methods, "sale_count", "total_sales", "priced")
     return methods.withColumn("overall", overall).select(
         "payment_method",
@@ -49,24 +59,23 @@ def sales_by_payment_method(enriched_sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_vehicle_model(enriched_sales: DataFrame) -> DataFrame:
+def sales_by_vehicle_model(sales: DataFrame) -> DataFrame:
     """Number of sales and revenue per model; sales of unknown vehicles form a null row."""
-    return enriched_sales.groupBy("vehicle_model").agg(
-        F.count("*").alias("sale_count"), F.sum("sale_price").alias("revenue")
-    )
+    models = _sales_totals(sales, "vehicle_model")
+    return models.select("vehicle_model", "sale_count", F.col("total_sales").alias("revenue"))
 
 
-def price_vs_rating(enriched_sales: DataFrame, usage: DataFrame) -> DataFrame:
+def price_vs_rating(sales: DataFrame, usage: DataFrame) -> DataFrame:
     """The scatter plot of the view ``sales_with_ratings``, with the ``points`` on each spot.
 
     That view repeats a sale for each catalog vehicle of its model. Multiplying the two counts
     gives the same numbers without making those rows.
     """
-    spots = enriched_sales.groupBy("vehicle_model", "sale_price").agg(F.count("*").alias("sales"))
+    spots = _sales_totals(sales, "vehicle_model", "sale_price")
     models = usage.groupBy(F.col("model_name").alias("vehicle_model")).agg(
         F.max("average_rating").alias("average_rating"), F.count("*").alias("vehicles")
     )
-    points = F.col("sales") * F.col("vehicles")
+    points = F.col("sale_count") * F.col("vehicles")
     return (
         spots.join(models, "vehicle_model")
         .dropna(subset=["sale_price", "average_rating"])

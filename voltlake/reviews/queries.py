@@ -4,10 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.datasets import Datasets
 from voltlake.lake import REPORTS, Lake
+from voltlake.operators.stats import describe, value_counts
 from voltlake.reviews import sentiment, terms
 from voltlake.reviews.cleaning import clean_reviews, with_text
 
 
+def review_rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary statistics of the ratings of the reviews that have a text."""
+    reviews = with_text(Datasets(spark, data_dir).silver["product_reviews"])
+    return describe(reviews, ["rating"]).drop("column_name")
+
+
+def reviews_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model name that reviews with a text use, and how many use it."""
+    reviews = with_text(Datasets(spark, data_dir).silver["product_reviews"])
+    return value_counts(reviews.dropna(subset="vehicle_model"), "vehicle_model", "review_count")
+
+
 def review_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review text in lower case and without model names."""
     return clean_reviews(Datasets(spark, data_dir).silver["product_reviews"])

@@ -8,6 +8,18 @@ _CUSTOMER_NUMBER = r"""
 try_cast(if(regexp_full_match(r.customer_id, ' *[+-]?\d+ *'), r.customer_id, NULL) AS BIGINT)
 """
 
+REVIEW_RATING_STATISTICS = f"""
+SELECT count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, median(x) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM (SELECT rating::DOUBLE AS x FROM ({_WITH_TEXT}))
+"""
+
+REVIEWS_BY_MODEL = f"""
+SELECT vehicle_model, count(*) AS review_count FROM ({_WITH_TEXT})
+WHERE vehicle_model IS NOT NULL
+GROUP BY ALL
+"""
+
 CLEAN_REVIEW_TEXT = f"""
 WITH reviews AS ({_WITH_TEXT}),
 names AS (SELECT DISTINCT lower(vehicle_model) AS name FROM reviews WHERE vehicle_model <> ''),

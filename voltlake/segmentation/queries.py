@@ -81,6 +81,12 @@ def rfm_standardized(spark: SparkSession, data_dir: str, lake_root: str | None =
     return scaled
 
 
+def rfm_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's mean and sample deviation before and after scaling."""
+    report = scaling_report(_scaled(spark, data_dir), FEATURES)
+    return report.withColumnRenamed("column_name", "feature")
+
+
 def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of each feature."""
     summary = stats.describe(materialize(_features(spark, data_dir)), FEATURES)

@@ -38,6 +38,14 @@ _SCALED = "coalesce((@ - avg(@) OVER ()) / nullif(stddev_pop(@) OVER (), 0), 0)
 
 RFM_STANDARDIZED = f"SELECT *, {_each_feature(_SCALED)} FROM ({RFM_FEATURES})"
 
+_SCALING = """
+SELECT '@' AS feature, avg(@) AS original_mean, stddev_samp(@) AS original_stddev,
+       avg(@_scaled) AS scaled_mean, stddev_samp(@_scaled) AS scaled_stddev
+FROM scaled
+"""
+
+RFM_SCALING_REPORT = f"WITH scaled AS ({RFM_STANDARDIZED}) {_each_feature(_SCALING, 'UNION ALL')}"
+
 _SUMMARY = """
 SELECT '@' AS feature, count(*) AS value_count, avg(@) AS mean, stddev_samp(@) AS stddev,
        min(@)::DOUBLE AS min, quantile_cont(@::DOUBLE, 0.25) AS p25,

@@ -1,5 +1,6 @@
 """Turning files that hold one JSON array into JSON-lines files, which a sync can load."""
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,48 +8,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.variants import json_elements, json_fields, parse_json
-from voltlake.runtime import cached, small_frame
+from voltlake.runtime import small_frame
+from voltlake.storage.named_files import read_files, write_files
 from voltlake.storage.table import Table
 
 
 class Conversion(NamedTuple):
-    """What a conversion wrote, as read back."""
+    """The folder of the converted files, and the stored report with a row for every source.
 
-    lines: DataFrame
-    skipped: DataFrame
+    The report gives each ``file_name`` the ``name`` of its output, or the ``reason`` it has none.
+    """
+
+    folder: str
+    report: DataFrame
+
+    def skipped(self) -> DataFrame:
+        """The files that were not converted, and why."""
+        return self.report.where(F.col("reason").isNotNull()).select("file_name", "reason")
+
+    def lines(self) -> DataFrame:
+        """Every written line, as read back, with its source's name and its number from 1."""
+        outputs = read_files(self.report.where(F.col("reason").isNull()), self.folder)
+        lines = F.posexplode(F.array_remove(F.split("body", "\n"), "")).alias("index", "line")
+        return outputs.select("file_name", lines).select(
+            "file_name", (F.col("index").cast("bigint") + 1).alias("line_no"), "line"
+        )
 
 
 def convert_json_arrays(files: DataFrame, target: str, expected: Sequence[str] = ()) -> Conversion:
-    """Write one JSON-lines output per file of format 'json', replacing any earlier conversion.
+    """Write ``x.jsonl`` for each landed ``x.json``, superseding any earlier conversion in ``target``.
 
-    The outputs go to ``<target>/lines``, in a folder named after each source. Files that are
-    malformed or hold no array stop nothing: they are listed in ``<target>/skipped`` with the
-    reason, and so are the ``expected`` file names that did not land.
+    A file that is malformed or holds no array stops nothing: it is reported with the reason, and
+    so is each ``expected`` file name that did not land. The report, ``<target>/report``, names the
+    folder of the outputs and appears only once all of them are written.
     """
-    spark = files.sparkSession
-    arrays = (
+    content, elements = F.col("content"), F.col("elements")
+    lines = F.transform(elements, lambda element: F.concat(F.to_json(element), F.lit("\n")))
+    reason = F.when(content.isNull(), "malformed JSON").when(elements.isNull(), "not an array")
+    converted = (
         files.where(F.col("file_format") == "json")
-        .select("file_name", parse_json(F.col("body")).alias("content"))
-        .withColumn("elements", json_elements(F.col("content")))
-    )
-    reason = F.when(F.col("content").isNull(), "malformed JSON").when(
-        F.col("elements").isNull(), "not an array"
-    )
-    # One row per file keeps the elements in order without a shuffle.
-    text = F.array_join(F.transform("elements", lambda element: F.to_json(element)), "\n")
-    converted = arrays.select("file_name", text.alias("value"), reason.alias("reason"))
-
-    outputs = Table(spark, f"{target}/lines", "text", {"wholetext": "true"}, ("source",))
-    with cached(converted):
-        written = outputs.replace(
-            converted.where(F.col("reason").isNull()).select(
-                "value", F.url_encode("file_name").alias("source")
-            )
+        .withColumn("content", parse_json(F.col("body")))
+        .withColumn("elements", json_elements(content))
+        .select(
+            "file_name",
+            reason.alias("reason"),
+            F.when(elements.isNotNull(), F.concat("file_name", F.lit("l"))).alias("name"),
+            F.array_join(lines, "").alias("body"),
         )
-        skipped = converted.where(F.col("reason").isNotNull()).select("file_name", "reason")
-        if expected:
-            skipped = skipped.unionByName(_missing(files, expected))
-        return Conversion(_lines(written), Table(spark, f"{target}/skipped").replace(skipped))
+    )
+    folder = f"{target}/files-{uuid.uuid4().hex}"
+    report = write_files(converted, folder).withColumn("folder", F.lit(folder))
+    if expected:
+        report = report.unionByName(_missing(files, expected), allowMissingColumns=True)
+    return Conversion(folder, Table(files.sparkSession, f"{target}/report").replace(report))
 
 
 def _missing(files: DataFrame, expected: Sequence[str]) -> DataFrame:
@@ -58,15 +70,6 @@ def _missing(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     return wanted.join(landed.distinct(), "file_name", "anti")
 
 
-def _lines(written: DataFrame) -> DataFrame:
-    lines = F.array_remove(F.split("value", "\n"), "")
-    return written.select("source", F.posexplode(lines)).select(
-        F.url_decode("source").alias("file_name"),
-        (F.col("pos").cast("bigint") + 1).alias("line_no"),
-        F.col("col").alias("line"),
-    )
-
-
 def with_field_counts(lines: DataFrame) -> DataFrame:
     """Add each line's number of fields and of null fields; both are null unless it is an object."""
     values = F.map_values(json_fields(F.try_parse_json("line")))

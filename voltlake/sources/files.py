@@ -34,30 +34,39 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return as_landed(whole).unionByName(as_landed(lines, terminator="\n"))
 
 
+def source_name() -> Column:
+    """For rows read straight from files: the name of the row's file."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def landed_at() -> Column:
+    """For rows read straight from files: when the row's file was written, in UTC without zone."""
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return F.convert_timezone(None, F.lit("UTC"), modified)
+
+
 def as_landed(text: DataFrame, terminator: str = "") -> DataFrame:
     """Rows of Spark's text source as landed-file rows, each body ending in ``terminator``."""
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     feed = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
-    modified = F.col("_metadata.file_modification_time")
     return text.select(
-        F.concat_ws("/", feed, name).alias("file_name"),
+        F.concat_ws("/", feed, source_name()).alias("file_name"),
         feed.alias("feed"),
-        F.substring_index(name, ".", -1).alias("file_format"),
-        F.convert_timezone(None, F.lit("UTC"), modified.cast("timestamp_ntz")).alias("landed_at"),
+        F.substring_index(source_name(), ".", -1).alias("file_format"),
+        landed_at().alias("landed_at"),
         F.concat("value", F.lit(terminator)).alias("body"),
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Headed CSV files that all have the same columns; types are inferred without a ``schema``."""
+    """Sound, headed CSV files with the same columns; types are inferred without a ``schema``."""
     return spark.read.options(**CSV_DIALECT).csv(
-        path, schema, inferSchema=schema is None, enforceSchema=False
+        path, schema, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST"
     )
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Files of one JSON object per line; fields and types are inferred without a ``schema``."""
-    return spark.read.json(path, schema)
+    """Sound files of one JSON object per line; fields are inferred without a ``schema``."""
+    return spark.read.json(path, schema, mode="FAILFAST")
 
 
 def export_csv(rows: DataFrame, folder: str, order_by: Sequence[Column | str] = ()) -> str:

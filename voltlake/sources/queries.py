@@ -14,7 +14,7 @@ from voltlake.runtime import spread
 from voltlake.sources import bronze
 from voltlake.sources.convert import convert_json_arrays, with_field_counts
 from voltlake.sources.feeds import CUSTOMER_FIELDS, HEALTH_FIELDS
-from voltlake.sources.records import field_kind, field_value, parse_records
+from voltlake.sources.records import field_kind, field_value, parse_records, rejected
 from voltlake.sources.schemas import discover_fields, schema_changes
 
 
@@ -27,7 +27,8 @@ def json_arrays_to_jsonl(
 ) -> DataFrame:
     """Convert the JSON array files to JSON lines, and return the lines as written."""
     target = Lake.at(spark, lake_root).path("converted")
-    return with_field_counts(convert_json_arrays(_landed(spark, data_dir), target, expected).lines)
+    conversion = convert_json_arrays(_landed(spark, data_dir), target, expected)
+    return with_field_counts(conversion.lines())
 
 
 def bronze_full_sync(
@@ -85,3 +86,8 @@ def discover_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that later files added, removed or retyped, and what to do about each."""
     return schema_changes(parse_records(_landed(spark, data_dir)))
+
+
+def rejected_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a sync would set aside, with their file and reason, to send to the source."""
+    return rejected(parse_records(_landed(spark, data_dir)))

@@ -12,6 +12,7 @@ that stops halfway leaves the previous version in force. A table has one writer
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,6 @@ class Table:
     path: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    partition_by: tuple[str, ...] = ()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -58,9 +58,9 @@ class Table:
         if label is None or not self.has(label):
             self._write(rows, APPEND, label)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows. Given its ``schema``, a table that was never written reads as empty."""
-        parts = self.current_parts()
+    def read(self, schema: StructType | None = None, as_of: datetime | None = None) -> DataFrame:
+        """The rows now or at an earlier UTC time; given a ``schema``, an absent table is empty."""
+        parts = self.current_parts(as_of)
         if not parts and schema is None:
             raise MissingTableError(self.path)
         return self.read_parts(parts, schema)
@@ -73,10 +73,10 @@ class Table:
         """Whether a write with this label has finished, even if it was replaced since."""
         return any(part.label == label and self._finished(part) for part in self._parts())
 
-    def current_parts(self) -> list[Part]:
+    def current_parts(self, as_of: datetime | None = None) -> list[Part]:
         """The latest replacement and the appends after it, oldest first."""
         current = []
-        for part in filter(self._finished, reversed(self._parts())):
+        for part in (part for part in reversed(self._parts()) if self._finished(part, as_of)):
             current.append(part)
             if part.mode == REPLACE:
                 break
@@ -95,19 +95,14 @@ class Table:
         if not PART_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         part = Part(number, mode, label, f"{self.path}/{name}")
-        (
-            rows.write.partitionBy(*self.partition_by)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(part.path, self.file_format, **self.options)
-        )
-        if self.partition_by and not filesystem.list_names(self.spark, part.path):
-            # Without a single partition folder, Spark could not tell the partition columns.
-            return rows.limit(0)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(part.path, self.file_format, **self.options)
         return self.read_parts([part], rows.schema)
 
     def _parts(self) -> list[Part]:
         matches = map(PART_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
         return [Part(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m]
 
-    def _finished(self, part: Part) -> bool:
-        return filesystem.exists(self.spark, f"{part.path}/_SUCCESS")
+    def _finished(self, part: Part, by: datetime | None = None) -> bool:
+        finished_at = filesystem.modified_at(self.spark, f"{part.path}/_SUCCESS")
+        return finished_at is not None and (by is None or finished_at <= by)

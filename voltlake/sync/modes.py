@@ -32,8 +32,7 @@ class Backfill(NamedTuple):
 
 def each_sync(deliveries: DataFrame, time: str = "extracted_at") -> Iterator[tuple[str, DataFrame]]:
     """Split rows into the syncs that delivered them, oldest first, each with a stable label."""
-    times = deliveries.select(time).distinct().orderBy(time)
-    for (moment,) in times.toLocalIterator():
+    for (moment,) in sorted(deliveries.select(time).distinct().collect()):
         yield f"sync-{moment:%Y%m%dT%H%M%S.%f}", deliveries.where(F.col(time) == local_time(moment))
 
 
