@@ -73,6 +73,7 @@ def test_only_a_branch_that_passes_reaches_main(store):
     assert price(store.tables()) == "7"
 
 
-def test_a_version_can_be_asked_for_by_load_id(spark, folders):
+def test_a_logged_version_can_be_asked_for_by_load_id(spark, folders):
     version = queries.sales_as_of(spark, folders["awkward"], 9)
     assert sorted(tuples(version.select("load_id", "id"))) == [(9, 1), (9, 2)]
+    assert queries.sales_as_of(spark, folders["awkward"], 12).isEmpty()

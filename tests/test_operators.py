@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, tuples
 from voltlake.operators import changes, stats
-from voltlake.operators.joins import left_join
+from voltlake.operators.joins import salted_join
 from voltlake.operators.quantiles import exact_quantiles
 from voltlake.operators.ranking import average_rank, top_rows
 from voltlake.operators.timeseries import time_rollup, time_series
@@ -41,11 +41,12 @@ def test_quantiles_of_one_group_with_infinite_ends(spark):
     assert tuples(exact_quantiles(rows, ["x"], {"median": 0.5}, max_sorted_rows=2)) == [("x", 3.0)]
 
 
-def test_left_join_gives_the_same_rows_when_it_splits_off_hot_keys(spark):
-    left = frame(spark, "k int, a int", (1, 1), (1, 2), (2, 3), (3, 4), (None, 5))
-    right = frame(spark, "k int, b int", *((k, b) for k in (1, 4, None) for b in range(5)), (2, 9))
-    split = left_join(left, right, "k", hot_key_rows=3, harmless_bytes=0)
-    assert_rows(split, tuples(left.join(right, "k", "left")))
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_changes_no_row_of_a_join(spark, how):
+    left = frame(spark, "k int, a int", *((k, a) for k in (1, 2, 3, 5, None) for a in (0, 0, 1)))
+    right = frame(spark, "k int, b int", *((k, b) for k in (1, 4, 5, None) for b in (0, 1)), (2, 9))
+    hot = {1: 3, 2: 4, 3: 2, None: 5}, {1: 40, 5: 2, None: 3}
+    assert_rows(salted_join(left, right, "k", how, *hot), tuples(left.join(right, "k", how)))
 
 
 def test_upsert_keeps_a_stored_row_that_is_newer(spark):

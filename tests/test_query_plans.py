@@ -1,7 +1,6 @@
 """The properties of the physical plans on which behaviour at scale rests."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import final_plan, settings
 from voltlake.clustering.kmeans import assign
@@ -9,33 +8,11 @@ from voltlake.datasets import Datasets
 from voltlake.history.queries import sales_as_of
 from voltlake.models import gold
 from voltlake.operators.changes import upsert
-from voltlake.operators.joins import left_join
 from voltlake.reporting import queries as reporting
 from voltlake.reviews import queries as reviews
 from voltlake.sources import queries as sources
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-SMALL_TASKS = {
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-}
-
-
-@pytest.fixture
-def hot(spark):
-    """60,000 rows, a third of them with the key 0."""
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(0, 60_000, numPartitions=8).select(key.alias("k"), F.xxhash64("id").alias("x"))
-
-
-def test_a_hot_key_is_split_on_either_side_of_a_left_join(spark, hot):
-    keys = spark.range(60_000).toDF("k")
-    with settings(spark, LARGE_TABLES | SMALL_TASKS):
-        assert "skew=true" in final_plan(left_join(hot, keys, "k"))
-        assert "skew=true" not in final_plan(keys.join(hot, "k", "left"))
-        split = left_join(keys, hot, "k", hot_key_rows=1_000, harmless_bytes=0)
-        assert "skew=true" in final_plan(split)
 
 
 def test_sales_are_totalled_before_they_meet_customers(spark, folders):
@@ -76,6 +53,6 @@ def test_how_often_a_step_occurs(spark, folders, job, step, times):
     assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "EvalPython"))
 
 
-def test_centroids_are_constants_of_a_plan_without_shuffle(hot):
-    plan = final_plan(assign(hot, ["k"], [(0,), (9,)]))
+def test_centroids_are_constants_of_a_plan_without_shuffle(spark):
+    plan = final_plan(assign(spark.range(9), ["id"], [(0,), (9,)]))
     assert "Exchange" not in plan and "from_json" not in plan

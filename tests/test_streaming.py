@@ -7,11 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, frame, tuples
 from voltlake.datasets import SCHEMAS, Datasets
-from voltlake.lake import SYNCED
-from voltlake.plans import streams
+from voltlake.lake import STREAMED
+from voltlake.plans.streams import Streams
 from voltlake.streaming.batches import arriving_rows, write_batches
-from voltlake.streaming.charging import HourlyCharging, StationUtilization
-from voltlake.sync.keyed import SESSION_VERSION_ORDER, KeyedTable
+from voltlake.streaming.charging import StationUtilization
 
 EARLY, LATE = datetime(2023, 1, 1, 2), datetime(2024, 3, 10, 2)
 
@@ -21,6 +20,12 @@ def landing(tmp_path):
     return str(tmp_path / "landing")
 
 
+def catch_up(lake, name, source):
+    """Run a stream from its saved progress to the end, as a new application would."""
+    Streams(lake).start(name, str(source)).awaitTermination()
+    return Streams(lake).tables()[name]
+
+
 def land(spark, folder, *sessions):
     rows = [(number, 1, 5, energy, 1.0, None, start, end) for number, energy, start, end in sessions]
     frame(spark, SCHEMAS["charging_sessions"], *rows).coalesce(1).write.parquet(folder, "append")
@@ -31,19 +36,18 @@ def test_each_file_is_loaded_once(lake, tmp_path):
     feed.mkdir()
 
     def run():
-        streams.session_files(lake, str(tmp_path)).awaitTermination()
-        return sorted(tuples(lake.table(SYNCED, "session_files").read().select("id", "cost")))
+        return sorted(tuples(catch_up(lake, "session_files", tmp_path).select("id", "cost")))
 
     (feed / "a.jsonl").write_bytes(b'{"ID": 1, "cost": "2"}\r\n\r\n{"id": 2, "co')
     assert run() == run() == [(1, None)]
     (feed / "b.jsonl").write_text('{"id": 3, "cost": 4, "more": 1}\n' * 2)
     assert run() == [(1, None), (3, 4.0), (3, 4.0)]
-    rejects = lake.table(SYNCED, "session_file_rejects").read()
+    rejects = Streams(lake).tables()["rejected_lines"]
     assert_rows(rejects["file_name", "record"], [("charging_sessions/a.jsonl", '{"id": 2, "co')])
 
 
 def test_a_batch_replayed_after_a_crash_counts_once(spark, lake, landing):
-    table = lake.table(SYNCED, "sessions")
+    table = lake.table(STREAMED, "sessions")
     land(spark, landing, (1, 1.0, EARLY, None))
     land(spark, landing, (2, 1.0, EARLY, None))
     stream = arriving_rows(spark, landing, SCHEMAS["charging_sessions"], max_bytes_per_batch=1)
@@ -62,20 +66,25 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, lake, landing):
 def test_a_late_version_never_replaces_a_newer_one(spark, lake, landing):
     for delivery in ([(1, 1.0, EARLY, LATE), (2, 1.0, EARLY, None)], [(1, 9.0, EARLY, EARLY)]):
         land(spark, landing, *delivery, (None, 0.0, None, None))
-        streams.latest_sessions(lake, landing).awaitTermination()
-    table = KeyedTable(spark, lake.path(SYNCED, "latest_sessions"), "id", SESSION_VERSION_ORDER)
-    assert_rows(table.read().select("id", "end_time"), [(1, LATE), (2, None)])
-    assert table.rejects().count() == 2
+        latest = catch_up(lake, "latest_sessions", landing)
+    assert_rows(latest.select("id", "end_time"), [(1, LATE), (2, None)])
+    assert Streams(lake).tables()["sessions_without_id"].count() == 2
+
+
+def test_customer_changes_of_equal_time_go_by_their_number(spark, lake, landing):
+    for change_id, tier in ((2, None), (1, "gold")):
+        change = (change_id, 7, *[None] * 8, tier, EARLY, LATE)
+        frame(spark, SCHEMAS["customer_updates"], change).write.parquet(landing, "append")
+        latest = catch_up(lake, "latest_customers", landing)
+    assert_rows(latest.select("id", "change_id", "loyalty_tier"), [(7, 2, None)])
 
 
 def test_a_session_over_a_year_late_corrects_its_hour(spark, lake, landing):
-    series = HourlyCharging(spark, lake.path(SYNCED, "hourly_charging"))
     land(spark, landing, (1, None, EARLY, None), (2, 2.0, LATE, None), (3, 2.0, None, None))
-    streams.hourly_charging(lake, landing).awaitTermination()
-    assert_rows(series.read(), [(EARLY, 1, None, None), (LATE, 1, 2.0, None)])
+    newest = (LATE, 1, 2.0, None)
+    assert_rows(catch_up(lake, "hourly_charging", landing), [(EARLY, 1, None, None), newest])
     land(spark, landing, (4, 3.0, EARLY.replace(minute=59), None))
-    streams.hourly_charging(lake, landing).awaitTermination()
-    assert_rows(series.read(), [(EARLY, 2, 3.0, None), (LATE, 1, 2.0, None)])
+    assert_rows(catch_up(lake, "hourly_charging", landing), [(EARLY, 2, 3.0, None), newest])
 
 
 def test_streamed_utilization_equals_the_gold_table(spark, folders, tmp_path, landing):

@@ -9,16 +9,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltlake.catalog import Tables
 from voltlake.clustering.kmeans import SEED
 from voltlake.datasets import Datasets
 from voltlake.history import loads, republish
-from voltlake.lake import GOLD, REPORTS, SILVER, Lake
+from voltlake.lake import GOLD, REPORTS, SILVER, STREAMED, Lake
 from voltlake.models.model import derive
 from voltlake.models.views import VIEWS
+from voltlake.operators.changes import compare_versions
 from voltlake.plans.refresh import RefreshPlan, check_layers, refresh, resume
 from voltlake.plans.reviews import analyze_reviews
 from voltlake.plans.segmentation import segment_customers
-from voltlake.plans.streams import STREAMS
+from voltlake.plans.streams import STREAM_NAMES, Streams
 from voltlake.reporting import adhoc
 from voltlake.reporting.dashboard import dashboard
 from voltlake.runtime import spread
@@ -44,6 +46,15 @@ def _landed(spark: SparkSession, source: str) -> DataFrame:
     return spread(spark.read.parquet(source)) if is_table else read_landed(spark, source)
 
 
+def _tables(lake: Lake, layer: str, as_of: datetime | None) -> Tables:
+    if layer == STREAMED:
+        if as_of:
+            raise SystemExit("Streamed tables can only be read as they are now.")
+        return Streams(lake).tables()
+    stored = lake.layer(layer, as_of)
+    return ChainMap(stored, derive(VIEWS, stored)) if layer == GOLD else stored
+
+
 def _convert(lake: Lake, args: Namespace) -> None:
     """Turn files that hold a JSON array into JSON-lines files."""
     files = _landed(lake.spark, args.source)
@@ -144,10 +155,7 @@ def _describe(lake: Lake, args: Namespace) -> None:
 
 def _sql(lake: Lake, args: Namespace) -> bool:
     """Preview an SQL query over the tables of a layer, and for gold also over its views."""
-    tables = lake.layer(args.layer, args.as_of)
-    if args.layer == GOLD:
-        tables = ChainMap(tables, derive(VIEWS, tables))
-    answer = adhoc.ask(lake.spark, tables, args.query)
+    answer = adhoc.ask(lake.spark, _tables(lake, args.layer, args.as_of), args.query)
     if answer.error:
         print(answer.error, file=sys.stderr)
         return False
@@ -157,7 +165,7 @@ def _sql(lake: Lake, args: Namespace) -> bool:
 
 def _stream(lake: Lake, args: Namespace) -> None:
     """Bring a table up to date with the files that have arrived in a folder."""
-    STREAMS[args.job](lake, args.source, args.every).awaitTermination()
+    Streams(lake).start(args.name, args.source, args.every).awaitTermination()
 
 
 def build_parser() -> ArgumentParser:
@@ -233,7 +241,7 @@ def build_parser() -> ArgumentParser:
     option("--as-of", type=datetime.fromisoformat, help="read the tables as at this UTC time")
 
     option = add("stream", _stream)
-    option("job", choices=STREAMS)
+    option("name", choices=STREAM_NAMES)
     option("--source", required=True, help="the folder in which files arrive")
     option("--every", help="keep running and look for files this often, such as '1 minute'")
     return parser

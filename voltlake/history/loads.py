@@ -27,6 +27,11 @@ def loads_of(log: DataFrame, table: str, branch: str | None = None) -> DataFrame
     return loads if branch is None else loads.where(F.col("branch") == branch)
 
 
+def is_logged(log: DataFrame, table: str, load_id: int) -> bool:
+    """Whether this is a committed load of the table, on any branch."""
+    return not loads_of(log, table).where(F.col("load_id") == load_id).isEmpty()
+
+
 def latest_two_loads(
     log: DataFrame, table: str, branch: str = MAIN
 ) -> tuple[int | None, int | None]:

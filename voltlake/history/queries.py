@@ -38,9 +38,9 @@ def sales_as_of(
 ) -> DataFrame:
     """The sales table as main held it at some time, or as the load with some id left it."""
     history, log = _history_and_log(spark, data_dir)
-    if isinstance(version, int):
-        return loads.read_at_load(history, version)
-    return loads.read_branch(history, log, SALES, as_of=version)
+    if isinstance(version, datetime):
+        return loads.read_branch(history, log, SALES, as_of=version)
+    return loads.read_at_load(history, version if loads.is_logged(log, SALES, version) else None)
 
 
 def lifetime_value_on_branch(

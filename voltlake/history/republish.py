@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 from voltlake.catalog import MissingTableError
-from voltlake.history.loads import MAIN, latest_two_loads, loads_of
+from voltlake.history.loads import MAIN, is_logged, latest_two_loads, loads_of
 from voltlake.history.store import LoadStore
 from voltlake.models.model import derive
 from voltlake.models.silver import SILVER_MODELS
@@ -21,8 +21,7 @@ class Promotion(NamedTuple):
 
 def restore_load(store: LoadStore, table: str, load_id: int, branch: str = MAIN) -> None:
     """Make an earlier, logged load the newest on ``branch``."""
-    logged = loads_of(store.log(), table)
-    if logged.where(logged["load_id"] == load_id).isEmpty():
+    if not is_logged(store.log(), table, load_id):
         raise MissingTableError(f"{table} at load {load_id}")
     store.publish({table: store.read_load(table, load_id)}, f"restore load {load_id}", branch)
 

@@ -18,7 +18,7 @@ from voltlake.storage.table import Table
 log = logging.getLogger(__name__)
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-QUARANTINE, REPORTS, SYNCED = "quarantine", "reports", "synced"
+QUARANTINE, REPORTS, SYNCED, STREAMED = "quarantine", "reports", "synced", "streamed"
 
 
 @dataclass(frozen=True)

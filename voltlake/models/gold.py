@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.text import concat_text, distinct_list
 from voltlake.models.model import Model
-from voltlake.operators.joins import left_join
+from voltlake.operators.joins import hot_keys, salted_join
+from voltlake.runtime import sized
 
 HEALTHY, NEEDS_ATTENTION = "Healthy", "Needs Attention"
 # Alert text of up to this many characters, such as '[]' or 'none', counts as no alert.
@@ -23,6 +24,11 @@ def _listed(table: DataFrame, key: str, *attributes: str) -> DataFrame:
     return table.groupBy(F.col("id").alias(key), *attributes).agg(F.count("*").alias("listings"))
 
 
+def _listed_with(totals: DataFrame, table: DataFrame, key: str, *attributes: str) -> DataFrame:
+    """`_listed`, beside the ``totals`` of each id that has any."""
+    return salted_join(_listed(table, key, *attributes), totals, key, "left", hot_keys(table, "id"))
+
+
 def _count_per_listing(name: str) -> Column:
     return (F.coalesce(name, F.lit(0)) * F.col("listings")).alias(name)
 
@@ -60,18 +66,14 @@ def customer_lifetime_value(customers: DataFrame, sales: DataFrame, **more: Colu
         F.avg("sale_price").alias("average_transaction_value"),
         *(aggregate.alias(name) for name, aggregate in more.items()),
     )
-    return (
-        _listed(customers, "customer_id", "first_name", "email")
-        .join(spending, "customer_id", "left")
-        .select(
-            "customer_id",
-            "first_name",
-            "email",
-            _sum_per_listing("total_spent"),
-            _count_per_listing("total_transactions"),
-            "average_transaction_value",
-            *more,
-        )
+    return _listed_with(spending, customers, "customer_id", "first_name", "email").select(
+        "customer_id",
+        "first_name",
+        "email",
+        _sum_per_listing("total_spent"),
+        _count_per_listing("total_transactions"),
+        "average_transaction_value",
+        *more,
     )
 
 
@@ -87,24 +89,21 @@ def customer_segmentation(customers: DataFrame, sales: DataFrame, vehicles: Data
             distinct_list(F.col("model_name")).alias("preferred_models"),
         )
     )
-    return (
-        _listed(customers, "customer_id", *attributes)
-        .join(purchases, "customer_id", "left")
-        .select(
-            "customer_id",
-            *attributes,
-            _count_per_listing("total_purchases"),
-            "average_purchase_value",
-            "preferred_models",
-        )
+    return _listed_with(purchases, customers, "customer_id", *attributes).select(
+        "customer_id",
+        *attributes,
+        _count_per_listing("total_purchases"),
+        "average_purchase_value",
+        "preferred_models",
     )
 
 
 def enriched_sales(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every sale with the buyer's first name and the model; either is null where unknown."""
     names = customers.select(F.col("id").alias("customer_id"), "first_name")
+    hot = hot_keys(sales, "customer_id"), hot_keys(customers, "id")
     return (
-        left_join(sales, names, "customer_id")
+        salted_join(sales, names, "customer_id", "left", *hot)
         .join(_model_names(vehicles), "vehicle_id", "left")
         .select(
             F.col("id").alias("sale_id"),
@@ -123,7 +122,7 @@ def counted_sales(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -
     Without the name, a customer matters only if its id is listed more than once. Such ids are
     normally few, so the sales need not be regrouped by customer.
     """
-    repeated = _listed(customers, "customer_id").where(F.col("listings") > 1)
+    repeated = sized(_listed(customers, "customer_id").where(F.col("listings") > 1))
     return (
         sales.join(repeated, "customer_id", "left")
         .join(_model_names(vehicles), "vehicle_id", "left")
@@ -192,18 +191,12 @@ def session_totals(sessions: DataFrame) -> DataFrame:
 
 def utilization_from_totals(stations: DataFrame, totals: DataFrame) -> DataFrame:
     """`charging_station_utilization`, given the `session_totals` of all sessions."""
-    return (
-        _listed(stations, "station_id", "city", "country", "station_type")
-        .join(totals, "station_id", "left")
-        .select(
-            "station_id",
-            "city",
-            "country",
-            "station_type",
-            _count_per_listing("total_sessions"),
-            F.try_divide("total_duration", "timed_sessions").alias("average_duration"),
-            _sum_per_listing("total_energy_consumed"),
-        )
+    site = ("station_id", "city", "country", "station_type")
+    return _listed_with(totals, stations, *site).select(
+        *site,
+        _count_per_listing("total_sessions"),
+        F.try_divide("total_duration", "timed_sessions").alias("average_duration"),
+        _sum_per_listing("total_energy_consumed"),
     )
 
 

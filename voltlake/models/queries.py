@@ -10,7 +10,7 @@ from voltlake.catalog import publish_view
 from voltlake.datasets import Datasets
 from voltlake.lake import GOLD, REPORTS, SILVER, Lake
 from voltlake.models import gold, silver, views
-from voltlake.runtime import materialize, run_together
+from voltlake.runtime import run_together
 
 
 def _store_typed_feed(data: Datasets, lake: Lake, feed: str, strict: bool) -> DataFrame:
@@ -142,16 +142,9 @@ def station_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of every sale beside the figures of each catalog vehicle of its model."""
-    return publish_view(_rated_sales(spark, data_dir, per_model=False), "sales_with_ratings")
+    return _publish(spark, data_dir, "sales_with_ratings")
 
 
 def sales_with_model_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of every sale, once, beside the figures of its whole model."""
-    return publish_view(_rated_sales(spark, data_dir, per_model=True), "sales_with_model_ratings")
-
-
-def _rated_sales(spark: SparkSession, data_dir: str, per_model: bool) -> DataFrame:
-    tables = Datasets(spark, data_dir).gold
-    # Once Spark sees how small usage is, it need not shuffle the sales by their few model names.
-    usage = materialize(tables["vehicle_usage"])
-    return views.sales_with_ratings(tables["enriched_sales"], usage, per_model)
+    return _publish(spark, data_dir, "sales_with_model_ratings")

@@ -1,10 +1,13 @@
 """Views that combine gold tables for charts and ad-hoc questions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.numeric import safe_ratio
 from voltlake.models.model import Model
+from voltlake.runtime import sized
 
 
 def customer_vehicle_insights(lifetime_value: DataFrame, segmentation: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def sales_with_ratings(
             F.max("average_rating").alias("average_rating"),
             F.sum("model_total_sales").alias("model_total_sales"),
         )
-    return enriched_sales.join(figures, "vehicle_model", "left").select(
+    return enriched_sales.join(sized(figures), "vehicle_model", "left").select(
         "sale_id",
         "sale_date",
         "sale_price",
@@ -62,5 +65,8 @@ VIEWS = {
         customer_vehicle_insights, ("customer_lifetime_value", "customer_segmentation")
     ),
     "sales_with_ratings": Model(sales_with_ratings, ("enriched_sales", "vehicle_usage")),
+    "sales_with_model_ratings": Model(
+        partial(sales_with_ratings, per_model=True), ("enriched_sales", "vehicle_usage")
+    ),
     "station_performance": Model(station_performance, ("charging_station_utilization",)),
 }

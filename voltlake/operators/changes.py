@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators.joins import join_groups, union_all
+from voltlake.runtime import sized
 
 
 class SchemaChanges(NamedTuple):
@@ -39,7 +40,7 @@ def upsert(
     Stored rows without a key, which may be many, stay out of the joins altogether.
     """
     has_key = reduce(and_, map(F.isnotnull, keys))
-    keyed, changed = stored.where(has_key), changes.where(has_key).select(*keys).distinct()
+    keyed, changed = stored.where(has_key), sized(changes.select(*keys).distinct()).where(has_key)
     contenders = keyed.join(changed, list(keys), "semi").unionByName(changes)
     untouched = keyed.join(changed, list(keys), "anti")
     return union_all([stored.where(~has_key), untouched, newest(contenders, keys, order)])
@@ -70,16 +71,13 @@ def compare_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     columns = [name for name in old.columns if name != key]
     counts = [F.sum("old_rows").alias("old_rows"), F.sum("new_rows").alias("new_rows")]
     was_absent, is_absent = F.col("old_rows") == 0, F.col("new_rows") == 0
-    distinct_rows = (
-        old.withColumns({"old_rows": F.lit(1), "new_rows": F.lit(0)})
-        .unionByName(new.withColumns({"old_rows": F.lit(0), "new_rows": F.lit(1)}))
-        .groupBy(key, *columns)
-        .agg(*counts)
+    both = old.withColumns({"old_rows": F.lit(1), "new_rows": F.lit(0)}).unionByName(
+        new.withColumns({"old_rows": F.lit(0), "new_rows": F.lit(1)})
     )
-    differing = distinct_rows.where(F.col("old_rows") != F.col("new_rows")).select(key).distinct()
-    # One row per key, column and value, since a key's values may be too many to collect.
+    uneven = both.groupBy(key, *columns).agg(*counts).where(F.col("old_rows") != F.col("new_rows"))
+    # One row per differing key, column and value, since a key's values may be too many to collect.
     values = (
-        join_groups(distinct_rows, differing, [key])
+        join_groups(both, sized(uneven.select(key).distinct()), [key])
         .groupingSets([[key], *([key, name] for name in columns)], key, *columns)
         .agg(*counts, F.array(*map(F.grouping, columns)).alias("_left_out"))
         .withColumn("_column", F.array_position("_left_out", 0))

@@ -1,16 +1,28 @@
-"""Joins and unions that stay balanced when one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table.
 
-from collections.abc import Iterable
+Adaptive execution splits a hot key only where both sides come straight from a shuffle, and never
+on the right of an outer join. It therefore misses the usual join here, of rows with totals per
+key. Such joins either go through `salted_join`, or have their small side `sized` first.
+"""
+
+from collections.abc import Hashable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.runtime import estimated_bytes, materialize
+from voltlake.functions.literals import lookup
+from voltlake.operators.ranking import grand_totals
+from voltlake.runtime import estimated_bytes, sized
+
+# Hot keys, null possibly among them, each with the number of slices to cut its rows into.
+HotKeys = Mapping[Hashable, int]
 
-HOT_KEY_ROWS = 100_000
-# No key of a table smaller than this can overload a task, so its keys are not even counted.
-HARMLESS_BYTES = 16 * 1024**2
+# No key of a column smaller than this can overload a task, so its keys are not even counted.
+HARMLESS_KEY_BYTES = 2 * 1024**2
+FEWEST_HOT_ROWS = 10_000
+PROBED_FRACTION = 0.01
+SLICES_PER_PARTITION = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,28 +30,65 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def left_join(
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The keys that alone would fill more than one shuffle partition, the hottest first.
+
+    There are thus fewer of them than partitions. They are estimated from a probe of the column,
+    which affects only how a join is laid out, never what it returns.
+    """
+    keys = rows.select(key)
+    if estimated_bytes(keys) <= HARMLESS_KEY_BYTES:
+        return {}
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = keys.sample(PROBED_FRACTION, seed=0).groupBy(key).agg(F.count("*").alias("seen"))
+    filled = F.col("seen") * partitions / grand_totals(counts, "seen")["seen"]
+    hot = (
+        counts.where(F.col("seen") >= FEWEST_HOT_ROWS * PROBED_FRACTION)
+        .select(key, F.ceil(filled * SLICES_PER_PARTITION).alias("slices"))
+        .where(F.col("slices") > SLICES_PER_PARTITION)
+    )
+    return dict(hot.orderBy(F.desc("slices")).take(partitions))
+
+
+def salted_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    harmless_bytes: int = HARMLESS_BYTES,
+    how: str,
+    hot_left: HotKeys,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
-    """A left outer join for a right side whose keys may repeat without bound.
+    """An 'inner' or 'left' join in which the rows of each hot key are shared among tasks.
 
-    Adaptive execution splits a hot key on the left of an outer join, but not on its right. Keys
-    with over ``hot_key_rows`` rows on the right are sure to match, so they go through an inner
-    join instead, where either side can be split.
+    They are cut into slices, and the other side's rows of that key are repeated for each slice.
+    Without hot keys this is a plain join.
     """
-    if estimated_bytes(right) <= harmless_bytes:
-        return left.join(right, key, "left")
-    key_counts = right.dropna(subset=[key]).groupBy(key).count()
-    hot = materialize(key_counts.where(F.col("count") > hot_key_rows).select(key))
-    if hot.isEmpty():
-        return left.join(right, key, "left")
-    ordinary = left.join(hot, key, "anti").join(right.join(hot, key, "anti"), key, "left")
-    crowded = left.join(hot, key, "semi").join(right.join(hot, key, "semi"), key)
-    return ordinary.unionByName(crowded)
+    hot_right = {value: slices for value, slices in (hot_right or {}).items() if value is not None}
+    if not hot_left and not hot_right:
+        return left.join(right, key, how)
+    right = right.where(F.col(key).isNotNull()).withColumn("_is_match", F.lit(True))
+    left, right = _salt(left, right, "_left_slice", _slices(F.col(key), hot_left))
+    right, left = _salt(right, left, "_right_slice", _slices(F.col(key), hot_right))
+    joined = left.join(right, [key, "_left_slice", "_right_slice"], how)
+    # A key that is hot on the right has matches, so a repeat that met an empty slice is no result.
+    is_result = F.col("_is_match") | (_slices(F.col(key), hot_right) == 1)
+    return joined.where(is_result).drop("_left_slice", "_right_slice", "_is_match")
+
+
+def _slices(key: Column, hot: HotKeys) -> Column:
+    named = {value: slices for value, slices in hot.items() if value is not None}
+    slices = F.when(key.isNull(), hot.get(None, 1)).when(key.isin(list(named)), lookup(key, named))
+    return slices.otherwise(1)
+
+
+def _salt(
+    sliced: DataFrame, repeated: DataFrame, name: str, slices: Column
+) -> tuple[DataFrame, DataFrame]:
+    # Slicing by partition divides even identical rows, and a task that is run again cuts the same.
+    return (
+        sliced.withColumn(name, F.pmod(F.spark_partition_id(), slices)),
+        repeated.withColumn(name, F.explode(F.sequence(F.lit(0), slices - 1))),
+    )
 
 
 def join_groups(rows: DataFrame, figures: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -60,5 +109,5 @@ def orphan_keys(rows: DataFrame, column: str, parents: DataFrame, key: str) -> D
 
 def orphan_rows(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
     """The rows that have one of the `orphan_keys`. While those are few, no row is shuffled."""
-    orphans = materialize(orphan_keys(rows, column, parents, key).select(column))
+    orphans = sized(orphan_keys(rows, column, parents, key).select(column))
     return rows.join(orphans, column, "semi").select(*rows.columns)

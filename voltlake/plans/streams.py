@@ -3,56 +3,75 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from voltlake.catalog import LazyTables, Tables
 from voltlake.datasets import SCHEMAS
-from voltlake.lake import SYNCED, Lake
+from voltlake.lake import SILVER, STREAMED, Lake
 from voltlake.sources.feeds import SESSION_FIELDS
 from voltlake.streaming.batches import arriving_files, arriving_rows
 from voltlake.streaming.charging import HourlyCharging, StationUtilization
 from voltlake.streaming.ingest import ingest_new_files, merge_changes
 from voltlake.sync.keyed import CUSTOMER_VERSION_ORDER, SESSION_VERSION_ORDER, KeyedTable
 
-
-def _sessions(lake: Lake, source: str) -> DataFrame:
-    return arriving_rows(lake.spark, source, SCHEMAS["charging_sessions"])
-
-
-def session_files(lake: Lake, source: str, every: str | None = None) -> StreamingQuery:
-    """Load the JSON-lines files in ``<source>/charging_sessions``, each once."""
-    files = arriving_files(lake.spark, source, "charging_sessions", "jsonl")
-    table, rejects = lake.table(SYNCED, "session_files"), lake.table(SYNCED, "session_file_rejects")
-    return ingest_new_files(files, SESSION_FIELDS, table, rejects, every)
-
-
-def latest_customers(lake: Lake, source: str, every: str | None = None) -> StreamingQuery:
-    """Keep each customer's newest version, from Parquet files of changes."""
-    changes = arriving_rows(lake.spark, source, SCHEMAS["customer_updates"])
-    path = lake.path(SYNCED, "latest_customers")
-    return merge_changes(changes, KeyedTable(lake.spark, path, "id", CUSTOMER_VERSION_ORDER), every)
-
-
-def latest_sessions(lake: Lake, source: str, every: str | None = None) -> StreamingQuery:
-    """Keep each session's latest version, from Parquet files of sessions."""
-    path = lake.path(SYNCED, "latest_sessions")
-    table = KeyedTable(lake.spark, path, "id", SESSION_VERSION_ORDER)
-    return merge_changes(_sessions(lake, source), table, every)
-
-
-def hourly_charging(lake: Lake, source: str, every: str | None = None) -> StreamingQuery:
-    """Keep the hourly series current, from Parquet files of sessions."""
-    series = HourlyCharging(lake.spark, lake.path(SYNCED, "hourly_charging"))
-    return series.follow(_sessions(lake, source), every)
-
-
-def station_utilization(lake: Lake, source: str, every: str | None = None) -> StreamingQuery:
-    """Keep the totals per station current, from Parquet files of sessions."""
-    totals = StationUtilization(lake.spark, lake.path(SYNCED, "station_utilization"))
-    return totals.follow(_sessions(lake, source), every)
-
-
-STREAMS = {
-    "session_files": session_files,
-    "latest_customers": latest_customers,
-    "latest_sessions": latest_sessions,
-    "hourly_charging": hourly_charging,
-    "station_utilization": station_utilization,
-}
+STREAM_NAMES = (
+    "session_files",
+    "latest_customers",
+    "latest_sessions",
+    "hourly_charging",
+    "station_utilization",
+)
+
+
+class Streams:
+    """The streamed tables of a lake."""
+
+    def __init__(self, lake: Lake):
+        spark, root = lake.spark, lake.path(STREAMED)
+        self.lake = lake
+        self.session_files = lake.table(STREAMED, "session_files")
+        self.rejected_lines = lake.table(STREAMED, "rejected_lines")
+        self.customers = KeyedTable(spark, f"{root}/latest_customers", "id", CUSTOMER_VERSION_ORDER)
+        self.sessions = KeyedTable(spark, f"{root}/latest_sessions", "id", SESSION_VERSION_ORDER)
+        self.hours = HourlyCharging(spark, f"{root}/hourly_charging")
+        self.utilization = StationUtilization(spark, f"{root}/station_utilization")
+
+    def start(self, name: str, source: str, every: str | None = None) -> StreamingQuery:
+        """Start one stream on the folder ``source``.
+
+        ``session_files`` reads the JSON-lines files in ``<source>/charging_sessions``. The others
+        read Parquet files: of changes for ``latest_customers``, and of sessions for the rest.
+        """
+
+        def arriving(dataset: str) -> DataFrame:
+            return arriving_rows(self.lake.spark, source, SCHEMAS[dataset])
+
+        match name:
+            case "session_files":
+                files = arriving_files(self.lake.spark, source, "charging_sessions", "jsonl")
+                tables = self.session_files, self.rejected_lines
+                return ingest_new_files(files, SESSION_FIELDS, *tables, every)
+            case "latest_customers":
+                return merge_changes(arriving("customer_updates"), self.customers, every)
+            case "latest_sessions":
+                return merge_changes(arriving("charging_sessions"), self.sessions, every)
+            case "hourly_charging":
+                return self.hours.follow(arriving("charging_sessions"), every)
+            case "station_utilization":
+                return self.utilization.follow(arriving("charging_sessions"), every)
+        raise ValueError(f"Unknown stream {name!r}; use one of {', '.join(STREAM_NAMES)}")
+
+    def tables(self) -> Tables:
+        """Each stream's table with all its finished batches applied, and what was set aside."""
+        readers = {
+            "session_files": self.session_files.read,
+            "rejected_lines": self.rejected_lines.read,
+            "latest_customers": self.customers.read,
+            "customers_without_id": self.customers.rejects,
+            "latest_sessions": self.sessions.read,
+            "sessions_without_id": self.sessions.rejects,
+            "hourly_charging": self.hours.read,
+            "station_utilization": self._station_utilization,
+        }
+        return LazyTables(readers, lambda name: readers[name]())
+
+    def _station_utilization(self) -> DataFrame:
+        return self.utilization.read(self.lake.layer(SILVER)["stations"])

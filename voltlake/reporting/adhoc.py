@@ -1,6 +1,7 @@
 """Finding out what tables there are, and asking them questions in SQL."""
 
 import logging
+import re
 from itertools import chain
 from typing import NamedTuple
 
@@ -44,18 +45,6 @@ def data_dictionary(spark: SparkSession, tables: Tables) -> DataFrame:
     return small_frame(spark, chain(*concurrently(spark, entries, tables)), DICTIONARY_SCHEMA)
 
 
-def publish_tables(spark: SparkSession, tables: Tables) -> None:
-    """Make every table that can be opened queryable by its name."""
-
-    def publish(name: str) -> None:
-        try:
-            publish_view(tables[name], name)
-        except DATA_ERRORS as error:
-            log.warning("Table %s is not available to SQL: %s", name, error_message(error))
-
-    concurrently(spark, publish, tables)
-
-
 def preview(result: DataFrame, count: int = 20) -> DataFrame:
     """The first rows in the result's own order, each with ``position`` and ``total_rows``.
 
@@ -73,8 +62,10 @@ def ask(spark: SparkSession, tables: Tables, query: str, count: int = 20) -> Ans
 
     The text runs with all the rights of the session, so it must come from someone who has them.
     """
-    publish_tables(spark, tables)
     try:
+        # Opening a table takes time and may fail, so those that the text never names stay closed.
+        for name in set(tables) & set(re.findall(r"\w+", query.lower())):
+            publish_view(tables[name], name)
         return Answer(preview(spark.sql(query), count), None)
     except DATA_ERRORS as error:
         return Answer(None, error_message(error))

@@ -9,7 +9,7 @@ from voltlake.operators import stats
 from voltlake.operators.joins import union_all
 from voltlake.reporting import adhoc, questions
 from voltlake.reporting.dashboard import Selections, dashboard
-from voltlake.runtime import spread
+from voltlake.runtime import small_frame, spread
 
 # The dashboard as the service teams of the two largest markets open it.
 SERVICE_VIEW = {"country": ("Velmora", "Ostrevia"), "health_status": ("Needs Attention",)}
@@ -49,7 +49,9 @@ def dashboard_filtered(
 def adhoc_sql_preview(spark: SparkSession, data_dir: str, query: str = BUSIEST_CITIES) -> DataFrame:
     """The first 20 rows of an SQL query over gold, or its ``error`` message as the only row."""
     answer = adhoc.ask(spark, Datasets(spark, data_dir).gold, query)
-    return answer.rows or spark.range(1).select(F.lit(answer.error).alias("error"))
+    if answer.rows is None:
+        return small_frame(spark, [{"error": answer.error}], "error string")
+    return answer.rows
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +86,9 @@ def price_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of customers in each country."""
-    customers = Datasets(spark, data_dir).gold["customer_segmentation"]
-    return stats.value_counts(customers, "country", "customer_count")
+    """The number of customers in each country; a customer listed twice alike counts once."""
+    customers = Datasets(spark, data_dir).gold["customers_gold"].drop("country_code", "location")
+    return stats.value_counts(customers.distinct(), "country", "customer_count")
 
 
 def vehicles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.text import any_of_pattern, digest
-from voltlake.runtime import spread
+from voltlake.runtime import sized, spread
 
 # Up to this many names fit into one regular expression that every task applies.
 MAX_PATTERN_NAMES = 2_000
@@ -30,7 +30,8 @@ def clean_reviews(reviews: DataFrame, max_pattern_names: int = MAX_PATTERN_NAMES
         texts = texts.withColumn("pattern", F.lit(pattern))
     else:
         texts = texts.withColumn("digest", digest(F.col("text")))
-        texts = texts.join(_patterns_by_text(texts, names), "digest", "left").fillna("", "pattern")
+        patterns = sized(_patterns_by_text(texts, names))
+        texts = texts.join(patterns, "digest", "left").fillna("", "pattern")
     clean_text = F.regexp_replace("text", F.col("pattern"), "").alias("clean_text")
     return texts.select("review_id", "vehicle_model", clean_text)
 
@@ -50,7 +51,7 @@ def _patterns_by_text(texts: DataFrame, names: DataFrame) -> DataFrame:
         .withColumn("lengths", lengths)
         .withColumn("length", F.explode("lengths"))
         .select("digest", F.explode(stretches).alias("name"))
-        .join(names, "name")
+        .join(sized(names), "name")
         .groupBy("digest")
         .agg(_pattern())
     )

@@ -11,9 +11,10 @@ from voltlake.functions.calendar import month_label
 from voltlake.functions.literals import constant
 from voltlake.functions.parsing import parse_integer
 from voltlake.functions.text import digest, words
+from voltlake.operators.joins import hot_keys, salted_join
 from voltlake.operators.stats import crosstab
 from voltlake.reviews.cleaning import with_text
-from voltlake.runtime import spread
+from voltlake.runtime import sized, spread
 
 POSITIVE, NEUTRAL, NEGATIVE = SENTIMENTS = ("positive", "neutral", "negative")
 # A customer with more purchases than this is a VIP.
@@ -90,18 +91,17 @@ def _score_by_join(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(F.struct(total.alias("total"), F.count("*").alias("count")).alias("hits"))
     )
-    return keyed.join(hits, "digest", "left")
+    return keyed.join(sized(hits), "digest", "left")
 
 
 def reviews_with_customers(reviews: DataFrame, segmentation: DataFrame) -> DataFrame:
     """Each review beside every gold row of the customer who wrote it; others drop out."""
     own_columns = [name for name in reviews.columns if name != "customer_id"]
     customers = segmentation.drop("email")
-    return (
-        reviews.withColumn("customer_id", parse_integer(F.col("customer_id")))
-        .join(customers, "customer_id")
-        .select(*own_columns, *customers.columns)
-    )
+    numbered = reviews.withColumn("customer_id", parse_integer(F.col("customer_id")))
+    hot = hot_keys(numbered, "customer_id")
+    joined = salted_join(numbered, customers, "customer_id", "inner", hot)
+    return joined.select(*own_columns, *customers.columns)
 
 
 def sentiment_breakdowns(scored: DataFrame, segmentation: DataFrame) -> DataFrame:

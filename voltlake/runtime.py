@@ -23,6 +23,7 @@ Result = TypeVar("Result")
 DATA_ERRORS = (PySparkException, Py4JJavaError, LookupError, OSError)
 
 MAX_CONCURRENT_JOBS = 16
+KNOWN_SMALL_BYTES = 8 * 1024**2
 TEXT_BYTES_PER_TASK = 128 * 1024
 
 
@@ -60,6 +61,16 @@ def materialize(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """Prepare the side of a join that is probably small, though made from something large.
+
+    Unless Spark already knows it to be small, it is materialized. If it then proves small, it is
+    broadcast and the other side is never shuffled. If not, both sides come straight from a
+    shuffle, which is the shape in which adaptive execution splits hot keys.
+    """
+    return rows if estimated_bytes(rows) <= KNOWN_SMALL_BYTES else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block uses them more than once."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltlake.clustering.scaling import scaled_name
 from voltlake.models.gold import customer_lifetime_value
-from voltlake.runtime import materialize
+from voltlake.runtime import materialize, sized
 
 FEATURES = ("recency", "frequency", "monetary")
 SCALED_FEATURES = tuple(map(scaled_name, FEATURES))
@@ -34,7 +34,7 @@ def rfm_features(customers: DataFrame, sales: DataFrame) -> DataFrame:
         .where(F.col("total_spent").isNotNull())
         .select("customer_id", "first_name", "total_transactions", "total_spent", "last_purchase")
     )
-    names = buyers.groupBy("first_name").agg(F.max("last_purchase").alias("latest"))
+    names = sized(buyers.groupBy("first_name").agg(F.max("last_purchase").alias("latest")))
     return (
         buyers.join(names, "first_name")
         .withColumn("analysis_date", buyers.agg(F.max("last_purchase")).scalar())

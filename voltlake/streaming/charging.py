@@ -19,7 +19,8 @@ from voltlake.streaming.batches import write_batches
 
 
 def _running_totals(spark: SparkSession, path: str, key: str) -> MergedTable:
-    return MergedTable(Table(spark, path), partial(add_up, keys=[key]))
+    # One level down, where nobody mistakes totals that are not added up yet for a plain table.
+    return MergedTable(Table(spark, f"{path}/totals"), partial(add_up, keys=[key]))
 
 
 class HourlyCharging:

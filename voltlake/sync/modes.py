@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from voltlake.functions.literals import local_time
 from voltlake.history.loads import LOAD_ORDER, read_at_load
 from voltlake.operators.changes import SchemaChanges, compare_schemas, newest
+from voltlake.operators.joins import hot_keys, salted_join
 from voltlake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -95,5 +96,5 @@ def backfill_new_columns(
         return Backfill(stored, changes)
     candidates = updates.select(*dict.fromkeys([key, *order, *changes.added]))
     values = newest(candidates, [key], order).select(key, *changes.added)
-    filled = stored.join(values, key, "left").select(*stored.columns, *changes.added)
-    return Backfill(filled, changes)
+    filled = salted_join(stored, values, key, "left", hot_keys(stored, key))
+    return Backfill(filled.select(*stored.columns, *changes.added), changes)
