@@ -177,7 +177,7 @@ ROWS = {
             '{"VehicleID": "\\u00e9", "Alerts": [{"b": null, "a": "\\ud83d\\ude00"}, 1], '
             '"MaintenanceHistory": {"x": [1, 2]}}\n{"Alerts": true, "MaintenanceHistory": 12}',
         ),
-        landed("a b/ü=%2F+.json", "stations", ' [{"A": null, "é": "\\u00e9\\n"}, 1, null, "", {}] '),
+        landed("a b/ü=%2F+.json", "sales", ' [{"A": null, "é": "\\u00e9\\n"}, 1, null, "", {}] '),
         landed("no elements.json", "stations", "[]"),
         landed("object.json", "stations", '{"records": [1]}'),
         landed("two arrays.json", "stations", "[1] [2]"),

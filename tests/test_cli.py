@@ -3,6 +3,8 @@
 import csv
 from pathlib import Path
 
+import pytest
+
 from tests.support import raw_rows
 from voltlake.cli import main
 from voltlake.lake import GOLD, SILVER
@@ -17,26 +19,31 @@ LINKED_FILES = {
 }
 
 
+@pytest.fixture
+def run(spark, lake, capsys):
+    def run_command(command, *arguments):
+        capsys.readouterr()
+        return main([command, "--lake", lake.root, *map(str, arguments)], spark)
+
+    return run_command
+
+
 def read_export(folder):
     files = sorted(Path(folder).glob("*.csv"))
     return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
 
-def test_from_landed_files_to_segments(spark, folders, lake, tmp_path, capsys):
-    def run(command, *arguments):
-        capsys.readouterr()
-        return main([command, "--lake", lake.root, *arguments], spark)
-
+def test_from_landed_files_to_segments(run, folders, lake, tmp_path, capsys):
     landing = tmp_path / "landing"
-    for file in raw_rows(folders["sample"], "feed_files"):
+    for file in raw_rows(folders["tiny"], "feed_files"):
         (landing / file["feed"]).mkdir(parents=True, exist_ok=True)
         (landing / file["feed"] / file["file_name"]).write_bytes(file["body"].encode())
     for name, body in LINKED_FILES.items():
         (landing / name).write_text(body)
 
-    assert run("convert", "--source", str(landing), "--expect", "stations/lost.json") == 0
+    assert run("convert", "--source", landing, "--expect", "stations/lost.json") == 0
     assert "missing" in capsys.readouterr().out
-    assert run("sync", "--source", str(landing)) == 0
+    assert run("sync", "--source", landing) == 0
     assert run("loads", "sales") == 0
     assert "full sync" in capsys.readouterr().out
 
@@ -51,6 +58,11 @@ def test_from_landed_files_to_segments(spark, folders, lake, tmp_path, capsys):
     assert run("dashboard", "--select", "health_status", "Healthy") == 0
     assert "Needs Attention" not in capsys.readouterr().out
 
+    assert run("describe") == 0
+    assert "preferred_models" in capsys.readouterr().out
+    assert run("reviews", "--lexicon", f"{folders['tiny']}/review_lexicon.parquet") == 0
+    assert "positive" in capsys.readouterr().out
+
     assert run("refresh", "--layers", "silver", "--source", folders["tiny"]) == 0
     assert run("segment", "--k", "3") == 0
     customers, summary = map(read_export, capsys.readouterr().out.split())
@@ -59,3 +71,29 @@ def test_from_landed_files_to_segments(spark, folders, lake, tmp_path, capsys):
     assert order == sorted(order)
     assert len(shares) == 3 and shares == sorted(shares, reverse=True)
     assert sum(int(row["customer_count"]) for row in summary) == len(customers)
+
+
+def test_loading_comparing_restoring_and_promoting(run, lake, tmp_path, capsys):
+    def land(name, price):
+        (tmp_path / name / "sales").mkdir(parents=True)
+        (tmp_path / name / "sales" / "a.csv").write_text(f"id,customer_id,sale_price\n1,1,{price}")
+        return tmp_path / name
+
+    def price_on_main():
+        return lake.bronze.tables()["sales"].first().sale_price
+
+    assert run("load", "sales", "--format", "csv", "--source", land("first", 10) / "sales") == 0
+    assert run("sync", "--source", land("second", 20)) == 0
+    assert run("compare", "sales", 1, 2) == 0
+    assert "sale_price" in capsys.readouterr().out
+    assert (run("restore", "sales", 1), price_on_main()) == (0, 10)
+    assert run("sync", "--source", land("third", -30), "--branch", "dev") == 0
+    assert (run("promote", "sales", "dev"), price_on_main()) == (1, 10)
+
+
+def test_a_streamed_table_can_be_queried(run, tmp_path, capsys):
+    (tmp_path / "charging_sessions").mkdir()
+    (tmp_path / "charging_sessions" / "a.jsonl").write_text('{"id": 4711}')
+    assert run("stream", "session_files", "--source", tmp_path) == 0
+    assert run("sql", "SELECT id FROM session_files", "--layer", "streamed") == 0
+    assert "4711" in capsys.readouterr().out

@@ -93,8 +93,9 @@ def test_silhouette_with_heavy_tails_copies_and_a_lone_point(spark):
     ]
     points, labels = np.vstack(parts), np.repeat(range(4), list(map(len, parts)))
     scores = scores_of(spark, points, labels)
-    assert scores.silhouette()[0] == pytest.approx(brute_force.silhouette(points, labels), abs=0.01)
-    assert scores.squared_silhouette()[0] == pytest.approx(brute_force.silhouette(points, labels, 2))
+    plain, squared = (brute_force.silhouette(points, labels, power) for power in (1, 2))
+    assert scores.silhouette()[0] == pytest.approx(plain, abs=0.01)
+    assert scores.squared_silhouette()[0] == pytest.approx(squared)
 
 
 def test_a_saved_model_loads_unchanged(lake):

@@ -1,4 +1,4 @@
-"""With a third of the rows on one key and nothing broadcast, no task gets much more than its share."""
+"""With a third of the rows on one key, no task gets much more than its share."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,9 +48,8 @@ def customers(spark, ids="n"):
 
 
 def sales(spark, buyers="n"):
-    return table(
-        spark, "sale_date payment_method", id="n", customer_id=buyers, vehicle_id="1", sale_price="n"
-    )
+    texts = "sale_date payment_method"
+    return table(spark, texts, id="n", customer_id=buyers, vehicle_id="1", sale_price="n")
 
 
 def vehicles(spark):

@@ -51,16 +51,18 @@ def test_salting_changes_no_row_of_a_join(spark, how):
 
 def test_upsert_keeps_a_stored_row_that_is_newer(spark):
     schema = "id int, version int, name string"
-    stored = frame(spark, schema, (1, 5, "kept"), (2, None, "a"), (2, None, "b"), *[(3, 1, "x")] * 2)
+    untouched = [(3, 1, "x")] * 2
+    stored = frame(spark, schema, (1, 5, "kept"), (2, None, "a"), (2, None, "b"), *untouched)
     incoming = frame(spark, schema, (1, 4, "late"), (2, 1, None), (4, None, "new"))
-    expected = [(1, 5, "kept"), (2, 1, None), (3, 1, "x"), (3, 1, "x"), (4, None, "new")]
+    expected = [(1, 5, "kept"), (2, 1, None), *untouched, (4, None, "new")]
     once = changes.upsert(stored, incoming, ["id"], ["version"])
     assert_rows(once, expected)
     assert_rows(changes.upsert(once, incoming, ["id"], ["version"]), expected)
 
 
 def test_schemas_compare_by_name_in_any_case(spark):
-    old, new = frame(spark, "id int, gone int, Cost int"), frame(spark, "ID int, cost string, x int")
+    old = frame(spark, "id int, gone int, Cost int")
+    new = frame(spark, "ID int, cost string, x int")
     assert changes.compare_schemas(old, new) == (["x"], ["gone"], ["Cost"])
 
 

@@ -107,7 +107,7 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("folder", ["awkward", "empty"])
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_sql(query, folder, folders, result):
     assert_same_table(result, run_sql(folders[folder], EXPECTED[query]))

@@ -31,7 +31,7 @@ def test_a_preview_takes_any_columns(spark, query):
 
 @pytest.mark.parametrize(
     ("query", "message"),
-    [("SELEC 1", "SYNTAX"), ("SELECT * FROM absent", "NOT_FOUND"), ("SELECT 1 / id FROM t", "ZERO")],
+    [("SELEC 1", "SYNTAX"), ("FROM absent", "NOT_FOUND"), ("SELECT 1 / id FROM t", "ZERO")],
 )
 def test_a_faulty_query_gives_its_message(spark, query, message):
     answer = adhoc.ask(spark, {"t": spark.range(2)}, query)

@@ -57,7 +57,8 @@ def test_the_pieces_make_up_each_whole_corpus(data):
     for model, _, review_count, text in sorted(tuples(corpus_pieces(cleaned, reviews_per_piece=4))):
         assert review_count <= 4
         found[model].append(text)
-    assert {m: " ".join(t) for m, t in found.items()} == {m: " ".join(t) for m, t in expected.items()}
+    assert found.keys() == expected.keys()
+    assert all(" ".join(found[model]) == " ".join(texts) for model, texts in expected.items())
 
 
 def test_the_review_job_delivers_all_its_tables(spark, folders, lake):

@@ -51,7 +51,12 @@ def test_a_landing_folder_reads_as_landed_files(spark, tmp_path):
 
 def test_conversion_reports_what_it_skipped_and_replaces_earlier_output(spark, tmp_path):
     convert_json_arrays(landed(spark, "stations", {"old.json": "[0]"}), str(tmp_path))
-    bodies = {"a.json": '[2, {"é": null}]', "none.json": "[]", "cut.json": "[1,", "object.json": "{}"}
+    bodies = {
+        "a.json": '[2, {"é": null}]',
+        "none.json": "[]",
+        "cut.json": "[1,",
+        "object.json": "{}",
+    }
     files = landed(spark, "stations", bodies)
     conversion = convert_json_arrays(files, str(tmp_path), ["a.json", "lost.json"])
     written = {file.name: file.read_text() for file in Path(conversion.folder).iterdir()}

@@ -27,7 +27,7 @@ def catch_up(lake, name, source):
 
 
 def land(spark, folder, *sessions):
-    rows = [(number, 1, 5, energy, 1.0, None, start, end) for number, energy, start, end in sessions]
+    rows = [(key, 1, 5, energy, 1.0, None, start, end) for key, energy, start, end in sessions]
     frame(spark, SCHEMAS["charging_sessions"], *rows).coalesce(1).write.parquet(folder, "append")
 
 
@@ -92,7 +92,8 @@ def test_streamed_utilization_equals_the_gold_table(spark, folders, tmp_path, la
     sessions = data.silver["charging_sessions"]
     sessions.repartition(4).write.parquet(landing)
     utilization = StationUtilization(spark, str(tmp_path / "utilization"))
-    query = utilization.follow(arriving_rows(spark, landing, sessions.schema, max_bytes_per_batch=1))
+    file_by_file = arriving_rows(spark, landing, sessions.schema, max_bytes_per_batch=1)
+    query = utilization.follow(file_by_file)
     query.awaitTermination()
     assert query.lastProgress.batchId == 3
     expected = tuples(data.gold["charging_station_utilization"])

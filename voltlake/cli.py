@@ -66,7 +66,7 @@ def _convert(lake: Lake, args: Namespace) -> None:
 def _sync(lake: Lake, args: Namespace) -> None:
     """Load all CSV and JSON-lines files into bronze, replacing each feed's table."""
     files = _landed(lake.spark, args.source)
-    _show(bronze.sync_report(files, bronze.sync_feeds(files, lake.bronze, args.branch)))
+    _show(bronze.sync_feeds(files, lake.bronze, args.branch).report())
 
 
 def _load(lake: Lake, args: Namespace) -> None:
@@ -80,7 +80,9 @@ def _refresh(lake: Lake, args: Namespace) -> bool:
         feeds = Datasets(lake.spark, args.source).bronze
     else:
         feeds = conformed(lake.bronze.tables(args.branch, args.as_of))
-    plan = RefreshPlan(tuple(args.layers), args.gated, args.key_tests, args.quarantine, args.replace)
+    plan = RefreshPlan(
+        tuple(args.layers), args.gated, args.key_tests, args.quarantine, args.replace
+    )
     run = resume(lake, feeds, args.resume) if args.resume else refresh(lake, feeds, plan)
     _show(run.journal("run_tables").orderBy("attempt", "recorded_at"))
     _show(run.journal("run_stages").orderBy("attempt", "stage_no"))

@@ -24,8 +24,9 @@ MAX_ITERATIONS = 300
 # A model has settled once the squared moves of its centroids add up to no more than this.
 TOLERANCE = 1e-4
 
-SEEDING_RESOLUTION = 8
-MAX_SEEDING_CELLS = 8192
+# The finer the summary that the starts settle on, the fewer passes over all points follow.
+SEEDING_RESOLUTION = 16
+MAX_SEEDING_CELLS = 16_384
 SEEDING_CELLS_PER_CLUSTER = 16
 
 

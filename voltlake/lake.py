@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.catalog import LazyTables, Tables
 from voltlake.history.store import LoadStore
-from voltlake.quality.checks import RESULT_SCHEMA, TALLY_COLUMNS, Check, Scan, scan
+from voltlake.quality.checks import RESULT_SCHEMA, Check, Scan, scan
 from voltlake.runtime import scratch_folder
 from voltlake.storage import filesystem
 from voltlake.storage.journal import Journal, utc_now
@@ -67,13 +67,7 @@ class Lake:
         findings = scan(self.spark, tables, checks)
         context = {"suite": suite, "run_id": run_id, "checked_at": utc_now()}
         self._check_journal().append({**context, **asdict(result)} for result in findings.results)
-        log.log(
-            logging.INFO if findings.passed else logging.WARNING,
-            "Suite %s %s: %s",
-            suite,
-            "passed" if findings.passed else "failed",
-            ", ".join(f"{findings.count(outcome)} {word}" for outcome, word in TALLY_COLUMNS.items()),
-        )
+        log.log(logging.INFO if findings.passed else logging.WARNING, "%s %s", suite, findings)
         return findings
 
     def check_results(self) -> DataFrame:

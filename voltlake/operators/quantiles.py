@@ -21,7 +21,7 @@ SLOTS = 8192
 
 
 def stacked(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Numeric columns as rows of the ``keys``, ``column_name`` and ``value``, without nulls or NaN."""
+    """Numeric columns as rows of ``keys``, ``column_name`` and ``value``, less nulls and NaN."""
     doubles = [named_column(name).cast("double").alias(name) for name in columns]
     return rows.unpivot(list(keys), doubles, "column_name", "value").dropna(subset="value")
 

@@ -46,6 +46,11 @@ def _lake_with(spark: SparkSession, data_dir: str, lake_root: str | None, *layer
     return lake
 
 
+def _layer_passed(scans: dict[str, Scan]) -> Column:
+    verdicts = {layer: findings.passed for layer, findings in scans.items()}
+    return lookup(F.col("layer"), verdicts).alias("layer_passed")
+
+
 def silver_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild silver, run its key tests, and report how full each stored column is."""
     run = _refresh(Lake.at(spark, lake_root), data_dir, RefreshPlan((SILVER,), key_tests=True))
@@ -85,7 +90,7 @@ def landed_files_to_gold(
     """Sync the landed files into bronze, build silver and gold from them, and report each table."""
     lake = Lake.at(spark, lake_root)
     synced = sync_feeds(spread(Datasets(spark, data_dir).read("feed_files")), lake.bronze)
-    run = refresh(lake, conformed(synced))
+    run = refresh(lake, conformed(synced.tables))
     return run.journal("run_tables").select("layer", "table_name", "status", "row_count")
 
 
@@ -124,7 +129,7 @@ def quality_scan_only(
         findings.to_frame().withColumn("layer", F.lit(layer)) for layer, findings in scans.items()
     )
     tallies = tally(results, "layer", "table_name").drop("all_passed")
-    return tallies.withColumn("layer_passed", _layer_passed(scans))
+    return tallies.select("*", _layer_passed(scans))
 
 
 def quarantine_then_refresh(
@@ -133,12 +138,9 @@ def quarantine_then_refresh(
     """Set the faulty rows aside, take the rest through both gates, and report each table."""
     plan = RefreshPlan(gated=True, quarantine=True)
     run = _refresh(Lake.at(spark, lake_root), data_dir, plan)
-    tables = run.journal("run_tables").select("layer", "table_name", "row_count", "quarantined_rows")
-    return tables.withColumn("layer_passed", _layer_passed(run.gates))
-
-
-def _layer_passed(scans: dict[str, Scan]) -> Column:
-    return lookup(F.col("layer"), {layer: findings.passed for layer, findings in scans.items()})
+    return run.journal("run_tables").select(
+        "layer", "table_name", "row_count", "quarantined_rows", _layer_passed(run.gates)
+    )
 
 
 def customer_segments_export(

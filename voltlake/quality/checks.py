@@ -53,6 +53,10 @@ class Scan:
     spark: SparkSession
     results: list[CheckResult]
 
+    def __str__(self) -> str:
+        counts = (f"{self.count(outcome)} {word}" for outcome, word in TALLY_COLUMNS.items())
+        return f"scan {'passed' if self.passed else 'failed'}: {', '.join(counts)}"
+
     @property
     def passed(self) -> bool:
         """Whether every check passed; a warning or an error is no pass."""

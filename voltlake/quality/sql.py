@@ -34,7 +34,7 @@ def _all(*checks: str) -> str:
 
 
 def _key_tests(keys: dict[str, str], *others: str) -> str:
-    tests = [_check(table, test, key) for table, key in keys.items() for test in ("not_null", "unique")]
+    tests = [_check(table, test, keys[table]) for table in keys for test in ("not_null", "unique")]
     return f"""
     SELECT table_name, column_name, metric AS test, value::BIGINT AS failures, outcome
     FROM ({_all(*tests, *others)})

@@ -93,11 +93,13 @@ def _points(rows: DataFrame, charts: Sequence[Chart]) -> DataFrame:
     )
     # Grouping no rows gives no group, but an overall figure is shown even then.
     fallbacks = [
-        rows.limit(0).agg(*place(chart), _value(chart).alias("value"), F.lit(False).alias("is_real"))
+        rows.limit(0).agg(*place(chart), _value(chart).alias("value"))
         for chart in charts
         if not chart.dimension
     ]
     if not fallbacks:
         return points
-    candidates = union_all([points.withColumn("is_real", F.lit(True)), *fallbacks])
+    candidates = points.withColumn("is_real", F.lit(True)).unionByName(
+        union_all(fallbacks).withColumn("is_real", F.lit(False))
+    )
     return candidates.groupBy("chart", "label").agg(F.max_by("value", "is_real").alias("value"))

@@ -62,8 +62,8 @@ QUALIFY position <= 10
 """
 
 TOP_STATIONS = f"""
-SELECT row_number() OVER (ORDER BY total_sessions DESC, station_id, city, country, station_type)::INT
-           AS position,
+SELECT row_number() OVER (ORDER BY total_sessions DESC, station_id, city, country,
+                                   station_type)::INT AS position,
        station_id, city, total_sessions, total_energy_consumed
 FROM ({CHARGING_STATION_UTILIZATION})
 QUALIFY position <= 10

@@ -25,7 +25,7 @@ def clean_reviews(reviews: DataFrame, max_pattern_names: int = MAX_PATTERN_NAMES
     reviews = with_text(reviews)
     names = reviews.select(F.lower("vehicle_model").alias("name")).where("name <> ''").distinct()
     name_count, pattern = names.limit(max_pattern_names + 1).agg(F.count("*"), _pattern()).first()
-    texts = spread(reviews).select("review_id", "vehicle_model", F.lower("review_text").alias("text"))
+    texts = spread(reviews).withColumn("text", F.lower("review_text"))
     if name_count <= max_pattern_names:
         texts = texts.withColumn("pattern", F.lit(pattern))
     else:

@@ -77,7 +77,8 @@ def rfm_features_by_id(
 def rfm_standardized(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """The features beside their scaled twins; a report table shows what scaling did."""
     scaled = _scaled(spark, data_dir).drop("analysis_date")
-    Lake.at(spark, lake_root).table(REPORTS, "rfm_scaling").replace(scaling_report(scaled, FEATURES))
+    report = scaling_report(scaled, FEATURES)
+    Lake.at(spark, lake_root).table(REPORTS, "rfm_scaling").replace(report)
     return scaled
 
 

@@ -55,7 +55,12 @@ def cluster_profile(customers: DataFrame) -> DataFrame:
         .withColumn("percentage", F.round(share_of_total(F.col("customer_count")), 1))
         .join(_medians(customers, "cluster"), "cluster")
         .select(
-            "cluster", "customer_count", "percentage", *MEANS_AND_MEDIANS, "rank_sum", "cluster_name"
+            "cluster",
+            "customer_count",
+            "percentage",
+            *MEANS_AND_MEDIANS,
+            "rank_sum",
+            "cluster_name",
         )
     )
 

@@ -115,7 +115,8 @@ WITH clusters AS (
     FROM clusters this
 )
 SELECT *, coalesce(['Champions', 'Loyal Customers', 'Potential Loyalists', 'At Risk']
-                   [row_number() OVER (ORDER BY rank_sum, cluster)], 'Lost Customers') AS cluster_name
+                   [row_number() OVER (ORDER BY rank_sum, cluster)],
+                   'Lost Customers') AS cluster_name
 FROM ranked
 """
 

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.variants import json_elements, json_fields, parse_json
@@ -12,6 +12,9 @@ from voltlake.runtime import small_frame
 from voltlake.storage.named_files import read_files, write_files
 from voltlake.storage.table import Table
 
+# File systems refuse much longer names, so such an output is named by a hash instead.
+MAX_NAME_LENGTH = 200
+
 
 class Conversion(NamedTuple):
     """The folder of the converted files, and the stored report with a row for every source.
@@ -36,7 +39,7 @@ class Conversion(NamedTuple):
 
 
 def convert_json_arrays(files: DataFrame, target: str, expected: Sequence[str] = ()) -> Conversion:
-    """Write ``x.jsonl`` for each landed ``x.json``, superseding any earlier conversion in ``target``.
+    """Write ``x.jsonl`` for each landed ``x.json``, superseding what ``target`` held before.
 
     A file that is malformed or holds no array stops nothing: it is reported with the reason, and
     so is each ``expected`` file name that did not land. The report, ``<target>/report``, names the
@@ -52,7 +55,7 @@ def convert_json_arrays(files: DataFrame, target: str, expected: Sequence[str] =
         .select(
             "file_name",
             reason.alias("reason"),
-            F.when(elements.isNotNull(), F.concat("file_name", F.lit("l"))).alias("name"),
+            F.when(elements.isNotNull(), _output_name(F.col("file_name"))).alias("name"),
             F.array_join(lines, "").alias("body"),
         )
     )
@@ -63,6 +66,12 @@ def convert_json_arrays(files: DataFrame, target: str, expected: Sequence[str] =
     return Conversion(folder, Table(files.sparkSession, f"{target}/report").replace(report))
 
 
+def _output_name(source: Column) -> Column:
+    fits = F.length(F.url_encode(source)) <= MAX_NAME_LENGTH
+    hashed = F.concat(F.sha2(source, 256), F.lit(".jsonl"))
+    return F.when(fits, F.concat(source, F.lit("l"))).otherwise(hashed)
+
+
 def _missing(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     entries = [{"file_name": name, "reason": "missing"} for name in expected]
     wanted = small_frame(files.sparkSession, entries, "file_name string, reason string")

@@ -36,10 +36,9 @@ def bronze_full_sync(
 ) -> DataFrame:
     """Sync all feeds into bronze and report on each; the ``reruns`` must leave that unchanged."""
     files, store = _landed(spark, data_dir), Lake.at(spark, lake_root).bronze
-    stored = bronze.sync_feeds(files, store)
     for _ in range(reruns):
-        stored = bronze.sync_feeds(files, store)
-    return bronze.sync_report(files, stored)
+        bronze.sync_feeds(files, store)
+    return bronze.sync_feeds(files, store).report()
 
 
 def ingest_customer_csv(
@@ -89,5 +88,5 @@ def feed_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that a sync would set aside, with their file and reason, to send to the source."""
+    """The records that a sync would set aside, with their file and what is wrong with them."""
     return rejected(parse_records(_landed(spark, data_dir)))

@@ -27,10 +27,21 @@ QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 BARE_CONTENT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 CSV_FIELD = rf'(?:"{QUOTED_CONTENT}"?+)?+{BARE_CONTENT}'
 CSV_RECORD = rf"({CSV_FIELD}(?:,{CSV_FIELD})*+)(?:\r?\n|\z)"
+QUOTED_FIELD = rf'(?s)"({QUOTED_CONTENT})"(.*)'
 UNCLOSED_RECORD = rf'(?:{CSV_FIELD},)*+"{QUOTED_CONTENT}'
 CSV_NUMBER = r"-?\d++(?:\.\d++)?"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# How a field becomes a column of each type, as SQL over its kind and text. A string is a JSON
+# string or any CSV value; text is any value at all, a nested one as JSON.
+FIELD_TYPES = {
+    "bigint": "CASE WHEN {kind} = 'integer' THEN CAST({text} AS bigint) END",
+    "double": "CASE WHEN {kind} IN ('integer', 'number') THEN CAST({text} AS double) END",
+    "boolean": "CASE WHEN {kind} = 'boolean' THEN CAST({text} AS boolean) END",
+    "string": "CASE WHEN {kind} = 'string' OR file_format = 'csv' AND {text} <> '' THEN {text} END",
+    "text": "CASE WHEN {kind} <> 'null' THEN {text} END",
+}
+
 
 def parse_records(files: DataFrame) -> DataFrame:
     """One row per record of the CSV and JSON-lines files; empty lines are no records."""
@@ -52,31 +63,17 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def field_kind(name: str) -> Column:
     """The kind of a record's field, named in any case; null if the record lacks it."""
-    return _of_field("kinds", name)
+    return F.expr(_of_field("kinds", name))
 
 
 def field_value(name: str, field_type: str) -> Column:
-    """A record's field as ``field_type``; null if it is absent or of another kind.
-
-    The types are bigint, double, boolean, timestamp_ntz, string (a JSON string or any CSV value)
-    and text (any value at all, nested ones as JSON).
-    """
-    kind, text = field_kind(name), _of_field("texts", name)
-    match field_type:
-        case "bigint":
-            return F.when(kind == "integer", text.cast("bigint"))
-        case "double":
-            return F.when(kind.isin("integer", "number"), text.cast("double"))
-        case "boolean":
-            return F.when(kind == "boolean", text.cast("boolean"))
-        case "timestamp_ntz":
-            return parse_iso_time(text)
-        case "string":
-            is_csv_value = (F.col("file_format") == "csv") & (kind != "null")
-            return F.when((kind == "string") | is_csv_value, text)
-        case "text":
-            return F.when(kind != "null", text)
-    raise ValueError(f"Unknown type {field_type!r} for field {name!r}")
+    """A field as timestamp_ntz or one of the `FIELD_TYPES`; null if absent or of another kind."""
+    if field_type == "timestamp_ntz":
+        return parse_iso_time(field_value(name, "text"))
+    if field_type not in FIELD_TYPES:
+        raise ValueError(f"Unknown type {field_type!r} for field {name!r}")
+    kind, text = _of_field("kinds", name), _of_field("texts", name)
+    return F.expr(FIELD_TYPES[field_type].format(kind=kind, text=text))
 
 
 def typed_fields(field_types: Mapping[str, str]) -> list[Column]:
@@ -84,15 +81,17 @@ def typed_fields(field_types: Mapping[str, str]) -> list[Column]:
     return [field_value(name, field_type).alias(name) for name, field_type in field_types.items()]
 
 
-def _of_field(array: str, name: str) -> Column:
-    return F.get(array, F.array_position("keys", name.lower()).cast("int") - 1)
+def _of_field(array: str, name: str) -> str:
+    # Field names come from the data; written as bytes, no name can be taken for SQL.
+    key = f"lower(CAST(X'{name.encode().hex()}' AS string))"
+    return f"get({array}, CAST(array_position(keys, {key}) AS int) - 1)"
 
 
 def _split_csv(record: Column) -> Column:
     def unquote(field: Column) -> Column:
-        content = F.regexp_replace(field, rf'\A"({QUOTED_CONTENT})"', "$1")
+        content, after_quote = (F.regexp_extract(field, QUOTED_FIELD, group) for group in (1, 2))
         unescaped = F.replace(content, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
+        return F.when(field.startswith('"'), F.concat(unescaped, after_quote)).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(

@@ -36,9 +36,14 @@ def modified_at(spark: SparkSession, path: str) -> datetime | None:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
+    entries = system.listStatus(location) if system.exists(location) else []
+    if len(entries) == 0:
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    # One text for all paths, "{<folder>/a,<folder>/b}", saves several JVM calls for each of them.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].getParent().toString().rstrip("/")
+    names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -30,6 +30,8 @@ def ingest_new_files(
     return write_batches(files, table.path, append, every)
 
 
-def merge_changes(changes: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
+def merge_changes(
+    changes: DataFrame, table: KeyedTable, every: str | None = None
+) -> StreamingQuery:
     """Keep the newest version of each key in ``table``, whatever order the versions come in."""
     return write_batches(changes, table.path, table.merge, every)

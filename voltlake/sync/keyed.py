@@ -25,7 +25,7 @@ SESSION_VERSION_ORDER = (
 
 
 class KeyedTable:
-    """The rows in ``<path>/rows``, and in ``<path>/rejects`` the changes that came without a key."""
+    """The rows in ``<path>/rows``, and in ``<path>/rejects`` the changes that had no key."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str]):
         self.spark = spark
