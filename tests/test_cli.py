@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import raw_rows
 from voltlake.cli import main
-from voltlake.lake import GOLD, SILVER
+from voltlake.lake import GOLD, RESULTS, SILVER
 
 # The sample's files name none of each other's ids, but the gold gate wants a buyer and a station
 # in use. These are made up for the test.
@@ -72,6 +72,9 @@ def test_from_landed_files_to_segments(run, folders, lake, tmp_path, capsys):
     assert len(shares) == 3 and shares == sorted(shares, reverse=True)
     assert sum(int(row["customer_count"]) for row in summary) == len(customers)
 
+    assert run("segment", "--warm-start") == 0
+    assert read_export(capsys.readouterr().out.split()[0]) == customers
+
 
 def test_loading_comparing_restoring_and_promoting(run, lake, tmp_path, capsys):
     def land(name, price):
@@ -97,3 +100,10 @@ def test_a_streamed_table_can_be_queried(run, tmp_path, capsys):
     assert run("stream", "session_files", "--source", tmp_path) == 0
     assert run("sql", "SELECT id FROM session_files", "--layer", "streamed") == 0
     assert "4711" in capsys.readouterr().out
+
+
+def test_a_job_by_name_writes_into_the_lake(run, folders, lake):
+    assert run("job", "silver_vehicles", "--source", folders["tiny"]) == 0
+    assert run("job", "vehicles_by_year", "--source", folders["tiny"]) == 0
+    assert list(lake.layer(SILVER)) == ["vehicles"]
+    assert list(lake.layer(RESULTS)) == ["silver_vehicles", "vehicles_by_year"]

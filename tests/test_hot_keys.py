@@ -19,9 +19,9 @@ ROWS = 120_000
 def as_if_large(spark, monkeypatch):
     """Scale every size threshold down, so that the small tables here count as large."""
     monkeypatch.setattr(joins, "HARMLESS_KEY_BYTES", 0)
-    monkeypatch.setattr(runtime, "KNOWN_SMALL_BYTES", 0)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1_024)
     scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "1k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import final_plan, settings
+from voltlake import runtime
 from voltlake.clustering.kmeans import assign
 from voltlake.datasets import Datasets
 from voltlake.history.queries import sales_as_of
@@ -24,7 +25,17 @@ def test_sales_are_totalled_before_they_meet_customers(spark, folders):
     assert "Broadcast" not in plan and "payment_method" not in plan
 
 
-def test_an_upsert_shuffles_the_stored_rows_once(spark, folders):
+def test_only_a_side_that_proves_small_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 20_000)
+    many = spark.range(50_000).selectExpr("xxhash64(id) AS id")
+    with settings(spark, LARGE_TABLES):
+        for side, is_small in ((many.where("id BETWEEN 0 AND 1e15"), True), (many, False)):
+            plan = final_plan(spark.range(9).join(runtime.broadcast_if_small(side), "id", "left"))
+            assert ("Broadcast" in plan) == is_small
+
+
+def test_a_large_upsert_shuffles_the_stored_rows_once(spark, folders, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
     sessions = Datasets(spark, folders["tiny"]).silver["charging_sessions"]
     changes = Datasets(spark, folders["awkward"]).silver["charging_sessions"]
     with settings(spark, LARGE_TABLES):

@@ -2,10 +2,10 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections import ChainMap
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,8 @@ from voltlake.catalog import Tables
 from voltlake.clustering.kmeans import SEED
 from voltlake.datasets import Datasets
 from voltlake.history import loads, republish
-from voltlake.lake import GOLD, REPORTS, SILVER, STREAMED, Lake
+from voltlake.jobs import named_jobs, run_job
+from voltlake.lake import GOLD, REPORTS, RESULTS, SILVER, STREAMED, Lake
 from voltlake.models.model import derive
 from voltlake.models.views import VIEWS
 from voltlake.operators.changes import compare_versions
@@ -24,6 +25,7 @@ from voltlake.plans.streams import STREAM_NAMES, Streams
 from voltlake.reporting import adhoc
 from voltlake.reporting.dashboard import dashboard
 from voltlake.runtime import spread
+from voltlake.segmentation.rfm import rfm_features, rfm_features_by_id
 from voltlake.session import build_session
 from voltlake.sources import bronze
 from voltlake.sources.convert import convert_json_arrays
@@ -127,8 +129,11 @@ def _promote(lake: Lake, args: Namespace) -> bool:
 
 def _segment(lake: Lake, args: Namespace) -> None:
     """Cluster the customers and export the segments as CSV."""
+    silver = lake.layer(SILVER)
+    inputs = silver["customers"], silver["sales"]
+    features = rfm_features_by_id(*inputs, args.by_id) if args.by_id else rfm_features(*inputs)
     output = args.output or lake.path(REPORTS)
-    delivered = segment_customers(lake.layer(SILVER), output, args.k, args.seed)
+    delivered = segment_customers(features, output, args.k, args.seed, args.warm_start)
     print(delivered.customers_csv, delivered.summary_csv, sep="\n")
 
 
@@ -170,13 +175,23 @@ def _stream(lake: Lake, args: Namespace) -> None:
     Streams(lake).start(args.name, args.source, args.every).awaitTermination()
 
 
+def _job(lake: Lake, args: Namespace) -> None:
+    """Run a ready-made job on a folder of raw tables, and store its result under 'results'."""
+    _show(lake.table(RESULTS, args.name).replace(run_job(args.name, args.source, lake)))
+
+
+def _job_list() -> str:
+    return "jobs:\n" + "\n".join(f"  {name}: {job.__doc__}" for name, job in named_jobs().items())
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands; each leaves its function in ``command``."""
     parser = ArgumentParser(prog="voltlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command) -> Callable:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Command, **more) -> Callable:
+        summary = command.__doc__
+        options = commands.add_parser(name, help=summary, description=summary, **more)
         options.add_argument("--lake", required=True, help="the storage root")
         options.set_defaults(command=command)
         return options.add_argument
@@ -226,6 +241,8 @@ def build_parser() -> ArgumentParser:
     option = add("segment", _segment)
     option("--k", type=int, default=5, help="the number of clusters")
     option("--seed", type=int, default=SEED)
+    option("--warm-start", action="store_true", help="refine the saved model, keeping its numbers")
+    option("--by-id", type=date.fromisoformat, metavar="DATE", help="keep namesakes apart")
     option("--output", help="by default the lake's reports folder")
 
     option = add("reviews", _reviews)
@@ -246,6 +263,10 @@ def build_parser() -> ArgumentParser:
     option("name", choices=STREAM_NAMES)
     option("--source", required=True, help="the folder in which files arrive")
     option("--every", help="keep running and look for files this often, such as '1 minute'")
+
+    option = add("job", _job, epilog=_job_list(), formatter_class=RawDescriptionHelpFormatter)
+    option("name", choices=named_jobs(), metavar="name")
+    option("--source", required=True, help="a folder of raw Parquet tables")
     return parser
 
 

@@ -18,7 +18,10 @@ from voltlake.storage.table import Table
 log = logging.getLogger(__name__)
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-QUARANTINE, REPORTS, SYNCED, STREAMED = "quarantine", "reports", "synced", "streamed"
+# Beside the layers: rows set aside, tables kept up by syncs and streams, and what jobs deliver.
+QUARANTINE = "quarantine"
+SYNCED, STREAMED = "synced", "streamed"
+REPORTS, RESULTS = "reports", "results"
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from voltlake.functions.text import concat_text, distinct_list
 from voltlake.models.model import Model
 from voltlake.operators.joins import hot_keys, salted_join
-from voltlake.runtime import sized
+from voltlake.runtime import broadcast_if_small
 
 HEALTHY, NEEDS_ATTENTION = "Healthy", "Needs Attention"
 # Alert text of up to this many characters, such as '[]' or 'none', counts as no alert.
@@ -38,7 +38,7 @@ def _sum_per_listing(name: str) -> Column:
 
 
 def _model_names(vehicles: DataFrame) -> DataFrame:
-    return vehicles.select(F.col("id").alias("vehicle_id"), "model_name")
+    return broadcast_if_small(vehicles.select(F.col("id").alias("vehicle_id"), "model_name"))
 
 
 def customers_gold(customers: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def counted_sales(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -
     Without the name, a customer matters only if its id is listed more than once. Such ids are
     normally few, so the sales need not be regrouped by customer.
     """
-    repeated = sized(_listed(customers, "customer_id").where(F.col("listings") > 1))
+    repeated = broadcast_if_small(_listed(customers, "customer_id").where(F.col("listings") > 1))
     return (
         sales.join(repeated, "customer_id", "left")
         .join(_model_names(vehicles), "vehicle_id", "left")
@@ -153,7 +153,7 @@ def vehicle_usage(vehicles: DataFrame, sales: DataFrame, reviews: DataFrame) ->
     """Each catalog vehicle's sales figure and its model's mean rating.
 
     ``total_sales`` counts pairs of a sale and a review of the model, so it rises with every review.
-    Reports have always shown this figure; `vehicle_units_sold` gives the cars actually sold.
+    `vehicle_units_sold` gives the cars actually sold.
     """
     pairs = F.col("listings") * F.col("units_sold") * F.greatest("review_count", F.lit(1))
     return _vehicle_figures(vehicles, sales, reviews).select(

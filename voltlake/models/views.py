@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.numeric import safe_ratio
 from voltlake.models.model import Model
-from voltlake.runtime import sized
+from voltlake.runtime import broadcast_if_small
 
 
 def customer_vehicle_insights(lifetime_value: DataFrame, segmentation: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def sales_with_ratings(
             F.max("average_rating").alias("average_rating"),
             F.sum("model_total_sales").alias("model_total_sales"),
         )
-    return enriched_sales.join(sized(figures), "vehicle_model", "left").select(
+    return enriched_sales.join(broadcast_if_small(figures), "vehicle_model", "left").select(
         "sale_id",
         "sale_date",
         "sale_price",

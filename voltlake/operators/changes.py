@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators.joins import join_groups, union_all
-from voltlake.runtime import sized
+from voltlake.runtime import broadcast_if_small
 
 
 class SchemaChanges(NamedTuple):
@@ -40,7 +40,8 @@ def upsert(
     Stored rows without a key, which may be many, stay out of the joins altogether.
     """
     has_key = reduce(and_, map(F.isnotnull, keys))
-    keyed, changed = stored.where(has_key), sized(changes.select(*keys).distinct()).where(has_key)
+    keyed = stored.where(has_key)
+    changed = broadcast_if_small(changes.select(*keys).distinct()).where(has_key)
     contenders = keyed.join(changed, list(keys), "semi").unionByName(changes)
     untouched = keyed.join(changed, list(keys), "anti")
     return union_all([stored.where(~has_key), untouched, newest(contenders, keys, order)])
@@ -77,7 +78,7 @@ def compare_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     uneven = both.groupBy(key, *columns).agg(*counts).where(F.col("old_rows") != F.col("new_rows"))
     # One row per differing key, column and value, since a key's values may be too many to collect.
     values = (
-        join_groups(both, sized(uneven.select(key).distinct()), [key])
+        join_groups(both, broadcast_if_small(uneven.select(key).distinct()), [key])
         .groupingSets([[key], *([key, name] for name in columns)], key, *columns)
         .agg(*counts, F.array(*map(F.grouping, columns)).alias("_left_out"))
         .withColumn("_column", F.array_position("_left_out", 0))

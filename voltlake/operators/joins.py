@@ -2,7 +2,7 @@
 
 Adaptive execution splits a hot key only where both sides come straight from a shuffle, and never
 on the right of an outer join. It therefore misses the usual join here, of rows with totals per
-key. Such joins either go through `salted_join`, or have their small side `sized` first.
+key. Such joins go through `salted_join`, or through `broadcast_if_small` where the totals are few.
 """
 
 from collections.abc import Hashable, Iterable, Mapping
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.literals import lookup
 from voltlake.operators.ranking import grand_totals
-from voltlake.runtime import estimated_bytes, sized
+from voltlake.runtime import broadcast_if_small, estimated_bytes
 
 # Hot keys, null possibly among them, each with the number of slices to cut its rows into.
 HotKeys = Mapping[Hashable, int]
@@ -109,5 +109,5 @@ def orphan_keys(rows: DataFrame, column: str, parents: DataFrame, key: str) -> D
 
 def orphan_rows(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
     """The rows that have one of the `orphan_keys`. While those are few, no row is shuffled."""
-    orphans = sized(orphan_keys(rows, column, parents, key).select(column))
+    orphans = broadcast_if_small(orphan_keys(rows, column, parents, key).select(column))
     return rows.join(orphans, column, "semi").select(*rows.columns)

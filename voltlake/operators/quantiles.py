@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.literals import named_column
 from voltlake.operators.joins import join_groups
-from voltlake.runtime import materialize
+from voltlake.runtime import broadcast_if_small
 
 MAX_SORTED_ROWS = 250_000
 SLOTS = 8192
@@ -47,7 +47,7 @@ def exact_quantiles(
     )
     crowded = (F.col("_within") > max_sorted_rows) & (F.col("_low") < F.col("_high"))
     while True:
-        ranges = materialize(ranges)
+        ranges = broadcast_if_small(ranges)
         is_last_pass = ranges.where(crowded).isEmpty()
         ranges = _narrow(values, ranges, keys, fractions.values(), crowded)
         if is_last_pass:

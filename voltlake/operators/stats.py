@@ -10,7 +10,7 @@ from voltlake.catalog import Tables
 from voltlake.functions.literals import named_column
 from voltlake.operators.joins import join_groups, union_all
 from voltlake.operators.quantiles import exact_quantiles, stacked
-from voltlake.runtime import materialize, small_frame
+from voltlake.runtime import broadcast_if_small, small_frame
 
 Figures = Mapping[str, Column]
 
@@ -187,7 +187,7 @@ def box_stats(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     reach = WHISKER_REACH * (q3 - q1)
     inside = value.between(q1 - reach, q3 + reach)
     return (
-        join_groups(stacked(rows, columns, [group]), materialize(boxes), keys)
+        join_groups(stacked(rows, columns, [group]), broadcast_if_small(boxes), keys)
         .groupBy(*keys, "q1", "median", "q3")
         .agg(
             F.min(F.when(inside, value)).alias("lower_whisker"),

@@ -18,6 +18,7 @@ from voltlake.plans.reviews import analyze_reviews
 from voltlake.plans.segmentation import segment_customers
 from voltlake.quality.checks import Scan, tally
 from voltlake.runtime import spread
+from voltlake.segmentation.rfm import rfm_features
 from voltlake.sources.bronze import sync_feeds
 from voltlake.sources.feeds import conformed
 
@@ -147,8 +148,9 @@ def customer_segments_export(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, k: int = 5, seed: int = SEED
 ) -> DataFrame:
     """Segment all buyers afresh, export the result as CSV, and return the exported customers."""
-    output = Lake.at(spark, lake_root).path(REPORTS)
-    return segment_customers(Datasets(spark, data_dir).silver, output, k, seed).customers
+    silver = Datasets(spark, data_dir).silver
+    features = rfm_features(silver["customers"], silver["sales"])
+    return segment_customers(features, Lake.at(spark, lake_root).path(REPORTS), k, seed).customers
 
 
 def review_analysis_report(

@@ -1,15 +1,14 @@
-"""The segmentation job: from silver customers and sales to the files that marketing works from."""
+"""The segmentation job: from the buyers' features to the files that marketing works from."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.catalog import Tables
 from voltlake.clustering.kmeans import SEED
 from voltlake.runtime import materialize, run_together
-from voltlake.segmentation.model import fit_segments
-from voltlake.segmentation.rfm import FEATURES, rfm_features
+from voltlake.segmentation.model import SegmentModel, fit_segments, refit_segments
+from voltlake.segmentation.rfm import FEATURES
 from voltlake.segmentation.segments import export_summary, name_segments, segment_summary
 from voltlake.sources.files import export_csv
 from voltlake.storage.table import Table
@@ -25,21 +24,27 @@ class Segmentation(NamedTuple):
     summary_csv: str
 
 
-def segment_customers(silver: Tables, output: str, k: int = 5, seed: int = SEED) -> Segmentation:
-    """Cluster all buyers, name the clusters, and deliver the result under ``output``.
+def segment_customers(
+    features: DataFrame, output: str, k: int = 5, seed: int = SEED, warm_start: bool = False
+) -> Segmentation:
+    """Cluster the buyers, name the clusters, and deliver the result under ``output``.
 
     ``customer_segments`` lists the customers by priority, then falling spend; ``segment_summary``
     lists the segments by falling share of revenue; ``segment_model`` can label customers later.
+    With ``warm_start``, that model is refined in place of a new fit with ``k`` and ``seed``.
     """
-    features = materialize(rfm_features(silver["customers"], silver["sales"]))
-    spark = features.sparkSession
-    model = fit_segments(features, k, seed)
+    spark, features = features.sparkSession, materialize(features)
+    saved = Table(spark, f"{output}/segment_model")
+    if warm_start:
+        model = refit_segments(features, SegmentModel.load(saved))
+    else:
+        model = fit_segments(features, k, seed)
     customers = name_segments(model.assign(features)).select(*EXPORT_COLUMNS)
     by_priority = ["segment_priority", F.desc("monetary"), "customer_id"]
     customers_csv, summary_csv, _ = run_together(
         spark,
         lambda: export_csv(customers, f"{output}/customer_segments", by_priority),
         lambda: export_summary(segment_summary(customers), f"{output}/segment_summary"),
-        lambda: model.save(Table(spark, f"{output}/segment_model")),
+        lambda: model.save(saved),
     )
     return Segmentation(customers, customers_csv, summary_csv)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.quality.metrics import EMAIL, is_malformed, is_missing
-from voltlake.runtime import materialize
+from voltlake.runtime import broadcast_if_small
 
 # Health logs have no key: one vehicle is read many times.
 KEYS = {
@@ -60,8 +60,7 @@ def split_off_faults(rows: DataFrame, table: str) -> Split:
     faults, flagged = _row_faults(table), rows
     if key := KEYS.get(table):
         counts = rows.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("copies"))
-        # Repeated keys are normally few; knowing that spares Spark a shuffle of the whole rows.
-        flagged = rows.join(materialize(counts.where(F.col("copies") > 1)), key, "left")
+        flagged = rows.join(broadcast_if_small(counts.where(F.col("copies") > 1)), key, "left")
         faults[f"repeated {key}"] = F.col("copies").isNotNull()
     is_faulty = F.coalesce(reduce(or_, faults.values()), F.lit(False))
     reasons = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))

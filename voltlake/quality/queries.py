@@ -18,8 +18,8 @@ from voltlake.quality.checks import Check, Scan
 from voltlake.quality.quarantine import split_off_faults
 from voltlake.runtime import concurrently
 
-# The morning on which the 2024 books are checked.
-YEAR_END_CHECK = datetime(2025, 1, 1, 9)
+# The default clock is fixed, so that a check of the same data always gives the same ages.
+DEFAULT_CLOCK = datetime(2025, 1, 1, 9)
 
 
 def _as_key_tests(findings: Scan) -> DataFrame:
@@ -50,7 +50,7 @@ def gold_key_tests(spark: SparkSession, data_dir: str, lake_root: str | None = N
 
 
 def advanced_quality_checks(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, now: datetime = YEAR_END_CHECK
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, now: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """The value and outcome of each freshness, schema, volume, distribution and rule check."""
     data = Datasets(spark, data_dir)
@@ -73,7 +73,7 @@ def sales_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.volume_anomalies(_sales_loads(Datasets(spark, data_dir)))
 
 
-def feed_freshness(spark: SparkSession, data_dir: str, now: datetime = YEAR_END_CHECK) -> DataFrame:
+def feed_freshness(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The age of the newest row in each feed that has a time."""
     data = Datasets(spark, data_dir)
     reviews = data.silver["product_reviews"].withColumnRenamed("review_date", "reviewdate")

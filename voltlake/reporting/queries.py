@@ -11,7 +11,7 @@ from voltlake.reporting import adhoc, questions
 from voltlake.reporting.dashboard import Selections, dashboard
 from voltlake.runtime import small_frame, spread
 
-# The dashboard as the service teams of the two largest markets open it.
+# The default filters: two markets, and only the vehicles that need service.
 SERVICE_VIEW = {"country": ("Velmora", "Ostrevia"), "health_status": ("Needs Attention",)}
 
 BUSIEST_CITIES = """

@@ -14,6 +14,7 @@ from voltlake.functions.variants import json_elements, json_string, parse_json
 from voltlake.models.gold import NEEDS_ATTENTION
 from voltlake.operators.ranking import grand_totals, top_rows
 from voltlake.operators.timeseries import time_rollup
+from voltlake.runtime import broadcast_if_small
 
 
 def top_customers(lifetime_value: DataFrame, count: int = 10) -> DataFrame:
@@ -77,7 +78,7 @@ def price_vs_rating(sales: DataFrame, usage: DataFrame) -> DataFrame:
     )
     points = F.col("sale_count") * F.col("vehicles")
     return (
-        spots.join(models, "vehicle_model")
+        spots.join(broadcast_if_small(models), "vehicle_model")
         .dropna(subset=["sale_price", "average_rating"])
         .select("vehicle_model", "sale_price", "average_rating", points.alias("points"))
     )

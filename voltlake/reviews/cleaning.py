@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.text import any_of_pattern, digest
-from voltlake.runtime import sized, spread
+from voltlake.runtime import broadcast_if_small, spread
 
 # Up to this many names fit into one regular expression that every task applies.
 MAX_PATTERN_NAMES = 2_000
@@ -19,7 +19,7 @@ def clean_reviews(reviews: DataFrame, max_pattern_names: int = MAX_PATTERN_NAMES
     """Each review's ``clean_text``: in lower case, without the name of any reviewed model.
 
     Names are literal and go even inside words, in one pass that takes the longest at each place.
-    They are typed by customers, so there may be any number of them. Beyond ``max_pattern_names``,
+    They come from the data, so there may be any number of them. Beyond ``max_pattern_names``,
     a join finds the names that each text contains, and the text is cleaned of just those.
     """
     reviews = with_text(reviews)
@@ -30,7 +30,7 @@ def clean_reviews(reviews: DataFrame, max_pattern_names: int = MAX_PATTERN_NAMES
         texts = texts.withColumn("pattern", F.lit(pattern))
     else:
         texts = texts.withColumn("digest", digest(F.col("text")))
-        patterns = sized(_patterns_by_text(texts, names))
+        patterns = broadcast_if_small(_patterns_by_text(texts, names))
         texts = texts.join(patterns, "digest", "left").fillna("", "pattern")
     clean_text = F.regexp_replace("text", F.col("pattern"), "").alias("clean_text")
     return texts.select("review_id", "vehicle_model", clean_text)
@@ -51,7 +51,7 @@ def _patterns_by_text(texts: DataFrame, names: DataFrame) -> DataFrame:
         .withColumn("lengths", lengths)
         .withColumn("length", F.explode("lengths"))
         .select("digest", F.explode(stretches).alias("name"))
-        .join(sized(names), "name")
+        .join(broadcast_if_small(names), "name")
         .groupBy("digest")
         .agg(_pattern())
     )

@@ -14,7 +14,7 @@ from voltlake.functions.text import digest, words
 from voltlake.operators.joins import hot_keys, salted_join
 from voltlake.operators.stats import crosstab
 from voltlake.reviews.cleaning import with_text
-from voltlake.runtime import sized, spread
+from voltlake.runtime import broadcast_if_small, spread
 
 POSITIVE, NEUTRAL, NEGATIVE = SENTIMENTS = ("positive", "neutral", "negative")
 # A customer with more purchases than this is a VIP.
@@ -86,12 +86,12 @@ def _score_by_join(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("words", _review_words())
         .select("digest", F.inline(pairs))
-        .join(opinions, "word")
-        .join(negators, "previous", "left")
+        .join(broadcast_if_small(opinions), "word")
+        .join(broadcast_if_small(negators), "previous", "left")
         .groupBy("digest")
         .agg(F.struct(total.alias("total"), F.count("*").alias("count")).alias("hits"))
     )
-    return keyed.join(sized(hits), "digest", "left")
+    return keyed.join(broadcast_if_small(hits), "digest", "left")
 
 
 def reviews_with_customers(reviews: DataFrame, segmentation: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.text import words
+from voltlake.runtime import broadcast_if_small
 
 REVIEWS_PER_PIECE = 1_024
 
@@ -21,7 +22,7 @@ def term_frequencies(cleaned: DataFrame, lexicon: DataFrame, top: int = 200) ->
         .select("vehicle_model", F.explode(words(F.col("clean_text"))).alias("term"))
         .groupBy("vehicle_model", "term")
         .agg(F.count("*").alias("occurrences"))
-        .join(stop_words, "term", "anti")
+        .join(broadcast_if_small(stop_words), "term", "anti")
         .select("vehicle_model", "term", "occurrences")
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= top)

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,7 @@ Result = TypeVar("Result")
 DATA_ERRORS = (PySparkException, Py4JJavaError, LookupError, OSError)
 
 MAX_CONCURRENT_JOBS = 16
-KNOWN_SMALL_BYTES = 8 * 1024**2
+MAX_BROADCAST_BYTES = 16 * 1024**2
 TEXT_BYTES_PER_TASK = 128 * 1024
 
 
@@ -61,14 +62,16 @@ def materialize(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def sized(rows: DataFrame) -> DataFrame:
-    """Prepare the side of a join that is probably small, though made from something large.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Prepare the side of a join that is probably small, even if made from something large.
 
-    Unless Spark already knows it to be small, it is materialized. If it then proves small, it is
-    broadcast and the other side is never shuffled. If not, both sides come straight from a
-    shuffle, which is the shape in which adaptive execution splits hot keys.
+    If Spark's estimate leaves doubt, the rows are materialized to learn their true size. Small
+    ones are broadcast, so the other side is never shuffled. Large ones reach the join straight
+    from a shuffle, which is the shape in which adaptive execution splits hot keys.
     """
-    return rows if estimated_bytes(rows) <= KNOWN_SMALL_BYTES else materialize(rows)
+    if estimated_bytes(rows) > MAX_BROADCAST_BYTES:
+        rows = materialize(rows)
+    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
 @contextmanager

@@ -66,3 +66,10 @@ def fit_segments(features: DataFrame, k: int = 5, seed: int = kmeans.SEED) -> Se
     points = scaler.transform(features).select(*SCALED_FEATURES)
     fits = kmeans.fit(points, SCALED_FEATURES, [k], seed)
     return SegmentModel(scaler, fits[k].centroids.tolist() if fits else [])
+
+
+def refit_segments(features: DataFrame, previous: SegmentModel) -> SegmentModel:
+    """Scale the features afresh and let the previous centroids settle, keeping their numbers."""
+    scaler = Scaler.fit(features, FEATURES)
+    settled = kmeans.warm_start(scaler.transform(features), SCALED_FEATURES, previous.centroids)
+    return SegmentModel(scaler, settled.centroids.tolist())

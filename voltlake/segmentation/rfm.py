@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltlake.clustering.scaling import scaled_name
 from voltlake.models.gold import customer_lifetime_value
-from voltlake.runtime import materialize, sized
+from voltlake.runtime import broadcast_if_small, materialize
 
 FEATURES = ("recency", "frequency", "monetary")
 SCALED_FEATURES = tuple(map(scaled_name, FEATURES))
@@ -22,11 +22,13 @@ def _has_usable_features() -> Column:
     return (F.col("recency") >= 0) & (F.col("frequency") > 0) & (F.col("monetary") > 0)
 
 
-def rfm_features(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """The features of each lifetime-value row, with the ``analysis_date``: the latest purchase.
+def rfm_features(
+    customers: DataFrame, sales: DataFrame, analysis_date: date | None = None
+) -> DataFrame:
+    """The features of each lifetime-value row on ``analysis_date``, by default the latest purchase.
 
-    Recency belongs to a first name, so namesakes share the most recent of their purchases. The
-    published segments have always been made this way; `rfm_features_by_id` keeps namesakes apart.
+    Recency belongs to a first name, so namesakes share the most recent of their purchases;
+    `rfm_features_by_id` keeps namesakes apart.
     """
     named = customers.where(F.col("first_name").isNotNull())
     buyers = materialize(
@@ -34,10 +36,11 @@ def rfm_features(customers: DataFrame, sales: DataFrame) -> DataFrame:
         .where(F.col("total_spent").isNotNull())
         .select("customer_id", "first_name", "total_transactions", "total_spent", "last_purchase")
     )
-    names = sized(buyers.groupBy("first_name").agg(F.max("last_purchase").alias("latest")))
+    names = buyers.groupBy("first_name").agg(F.max("last_purchase").alias("latest"))
+    today = F.lit(analysis_date) if analysis_date else buyers.agg(F.max("last_purchase")).scalar()
     return (
-        buyers.join(names, "first_name")
-        .withColumn("analysis_date", buyers.agg(F.max("last_purchase")).scalar())
+        buyers.join(broadcast_if_small(names), "first_name")
+        .withColumn("analysis_date", today)
         .select(
             "customer_id",
             "first_name",

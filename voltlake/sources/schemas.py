@@ -7,6 +7,7 @@ collapse them to their distinct shapes and only then look at single fields.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.runtime import broadcast_if_small, materialize
 from voltlake.sources.records import accepted
 
 # More fields than this means that a feed uses data as field names and cannot become a table.
@@ -81,7 +82,7 @@ def schema_changes(records: DataFrame) -> DataFrame:
 
     A field is retyped if both files hold values for it, but none of the same JSON type.
     """
-    files = _fields_by_file(records)
+    files = materialize(_fields_by_file(records))
     baselines = files.groupBy("feed").agg(
         F.min_by("fields", F.struct("landed_at", "file_name")).alias("baseline")
     )
@@ -104,7 +105,7 @@ def schema_changes(records: DataFrame) -> DataFrame:
         for change, names in changed_names.items()
     ]
     return (
-        files.join(baselines, "feed")
+        files.join(broadcast_if_small(baselines), "feed")
         .select("feed", "file_name", F.inline(F.array(*changes)))
         .select("feed", "file_name", F.explode("names").alias("field_name"), "change", "action")
     )
