@@ -9,6 +9,7 @@ from tests.support import tuples
 from voltlake.datasets import Datasets
 from voltlake.lake import GOLD, QUARANTINE, SILVER
 from voltlake.plans.refresh import MODELS, RefreshPlan, check_layers, refresh, resume
+from voltlake.storage.journal import utc_now
 
 SALES_DEPENDENTS = {
     "customer_lifetime_value",
@@ -41,8 +42,8 @@ def failing_midway(bronze):
     return ChainMap({"sales": sales}, bronze)
 
 
-def test_a_restart_builds_only_what_is_missing(lake, bronze):
-    first = refresh(lake, failing_midway(bronze))
+def test_a_restart_builds_only_what_is_missing(lake, bronze, folders):
+    first = refresh(lake, RefreshPlan(source=folders["awkward"]), failing_midway(bronze))
     assert not first.succeeded
     assert with_status(first, "failed") == {"sales"}
     assert with_status(first, "skipped") == SALES_DEPENDENTS
@@ -51,7 +52,7 @@ def test_a_restart_builds_only_what_is_missing(lake, bronze):
         first.require_tables()
 
     before = folders_of(lake, SILVER) | folders_of(lake, GOLD)
-    second = resume(lake, bronze, first.run_id)
+    second = resume(lake, first.run_id)
     after = folders_of(lake, SILVER) | folders_of(lake, GOLD)
     assert second.succeeded
     rewritten = {name for name in after if after[name] != before[name]}
@@ -59,13 +60,24 @@ def test_a_restart_builds_only_what_is_missing(lake, bronze):
     assert len(with_status(second, "kept")) == 9
 
 
+def test_a_restart_reads_the_branch_and_time_that_the_run_began_with(lake, bronze):
+    def load(feed, rows, branch):
+        lake.bronze.publish({feed: bronze[feed].limit(rows)}, "load", branch)
+
+    load("sales", 1, "main")
+    load("sales", 2, "dev")
+    first = refresh(lake, RefreshPlan([SILVER], branch="dev", as_of=utc_now()), bronze={})
+    load("sales", 3, "dev")
+    assert resume(lake, first.run_id).outcomes[SILVER, "sales"].row_count == 2
+
+
 def test_a_failed_silver_gate_leaves_gold_untouched_even_on_a_restart(spark, lake, bronze):
     lake.table(GOLD, "customers_gold").replace(spark.range(1))
     gold = folders_of(lake, GOLD)
-    first = refresh(lake, failing_midway(bronze), RefreshPlan(gated=True))
+    first = refresh(lake, RefreshPlan(gated=True), failing_midway(bronze))
     assert stage_statuses(first) == ["failed", "skipped", "skipped", "skipped"]
 
-    second = resume(lake, bronze, first.run_id)
+    second = resume(lake, first.run_id, bronze)
     assert stage_statuses(second) == ["succeeded", "failed", "skipped", "skipped"]
     assert not second.succeeded
     assert folders_of(lake, GOLD) == gold
@@ -74,7 +86,7 @@ def test_a_failed_silver_gate_leaves_gold_untouched_even_on_a_restart(spark, lak
 
 
 def test_quarantine_lets_the_rest_through_both_gates(lake, bronze):
-    run = refresh(lake, bronze, RefreshPlan(gated=True, quarantine=True))
+    run = refresh(lake, RefreshPlan(gated=True, quarantine=True), bronze)
     assert stage_statuses(run) == ["succeeded"] * 4
     kept, set_aside = (lake.layer(layer)["customers"] for layer in (SILVER, QUARANTINE))
     together = tuples(kept.unionByName(set_aside.drop("reasons")))
@@ -83,7 +95,7 @@ def test_quarantine_lets_the_rest_through_both_gates(lake, bronze):
 
 def test_existing_tables_can_be_protected(spark, lake, bronze):
     lake.table(SILVER, "vehicles").replace(spark.range(1))
-    run = refresh(lake, bronze, RefreshPlan((SILVER,), replace=False))
+    run = refresh(lake, RefreshPlan([SILVER], replace=False), bronze)
     assert with_status(run, "failed") == {"vehicles"}
     assert tuples(lake.layer(SILVER)["vehicles"]) == [(0,)]
 
@@ -94,8 +106,8 @@ def test_checking_absent_tables_gives_errors_and_builds_nothing(lake):
     assert not lake.layer(SILVER) and not lake.layer(GOLD)
 
 
-def test_unknown_layers_and_runs_are_refused(lake, bronze):
+def test_unknown_layers_and_runs_are_refused(lake):
     with pytest.raises(ValueError, match="bronze"):
         RefreshPlan(("bronze",))
     with pytest.raises(LookupError, match="never-started"):
-        resume(lake, bronze, "never-started")
+        resume(lake, "never-started")

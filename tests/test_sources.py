@@ -11,6 +11,7 @@ from voltlake.sources import bronze
 from voltlake.sources.convert import convert_json_arrays
 from voltlake.sources.feeds import conform
 from voltlake.sources.files import LANDED_SCHEMA, export_csv, read_csv, read_jsonl, read_landed
+from voltlake.storage import named_files
 
 LANDED_AT = datetime(2025, 1, 1)
 
@@ -68,6 +69,14 @@ def test_conversion_reports_what_it_skipped_and_replaces_earlier_output(spark, t
     )
 
 
+def test_conversion_on_a_file_system_that_arrow_does_not_know(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(named_files, "ARROW_SCHEMES", {})
+    files = landed(spark, "stations", {"a/b=1.json": "[2, 1]", "none.json": "[]", "cut.json": "["})
+    lines = convert_json_arrays(files, str(tmp_path)).lines()
+    assert_rows(lines, [("a/b=1.json", 1, "2"), ("a/b=1.json", 2, "1")])
+    assert convert_json_arrays(files.limit(0), str(tmp_path)).lines().isEmpty()
+
+
 def test_a_sync_replaces_bronze_and_keeps_the_earlier_load(spark, lake):
     bronze.sync_feeds(landed(spark, "sales", {"a.csv": "id\n1\n"}), lake.bronze)
     bronze.sync_feeds(landed(spark, "sales", {"b.csv": "ID,Note\n2.5,x\nshort\n"}), lake.bronze)

@@ -5,13 +5,13 @@ import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections import ChainMap
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.catalog import Tables
 from voltlake.clustering.kmeans import SEED
-from voltlake.datasets import Datasets
 from voltlake.history import loads, republish
 from voltlake.jobs import named_jobs, run_job
 from voltlake.lake import GOLD, REPORTS, RESULTS, SILVER, STREAMED, Lake
@@ -29,7 +29,7 @@ from voltlake.segmentation.rfm import rfm_features, rfm_features_by_id
 from voltlake.session import build_session
 from voltlake.sources import bronze
 from voltlake.sources.convert import convert_json_arrays
-from voltlake.sources.feeds import conform, conformed
+from voltlake.sources.feeds import conform
 from voltlake.sources.files import read_landed
 
 SHOWN_ROWS = 200
@@ -78,14 +78,8 @@ def _load(lake: Lake, args: Namespace) -> None:
 
 def _refresh(lake: Lake, args: Namespace) -> bool:
     """Rebuild silver, gold or both, or resume a run that failed."""
-    if args.source:
-        feeds = Datasets(lake.spark, args.source).bronze
-    else:
-        feeds = conformed(lake.bronze.tables(args.branch, args.as_of))
-    plan = RefreshPlan(
-        tuple(args.layers), args.gated, args.key_tests, args.quarantine, args.replace
-    )
-    run = resume(lake, feeds, args.resume) if args.resume else refresh(lake, feeds, plan)
+    options = {option.name: getattr(args, option.name) for option in fields(RefreshPlan)}
+    run = resume(lake, args.resume) if args.resume else refresh(lake, RefreshPlan(**options))
     _show(run.journal("run_tables").orderBy("attempt", "recorded_at"))
     _show(run.journal("run_stages").orderBy("attempt", "stage_no"))
     return run.succeeded
@@ -93,7 +87,7 @@ def _refresh(lake: Lake, args: Namespace) -> bool:
 
 def _check(lake: Lake, args: Namespace) -> bool:
     """Run the gate checks on the stored tables, changing none."""
-    scans = check_layers(lake, tuple(args.layers)).values()
+    scans = check_layers(lake, args.layers).values()
     for findings in scans:
         _show(findings.to_frame().drop("check_name"))
     return all(findings.passed for findings in scans)

@@ -18,7 +18,7 @@ CLUSTER_KEYS = ("model", "cluster")
 # Grid cells per mean radius of a cluster: for the summary that points are measured against, and
 # for pooling points that lie so close together that one score serves them all.
 SUMMARY_RESOLUTION = 3
-POOLING_RESOLUTION = 12
+POOLING_RESOLUTION = 8
 MAX_CELLS_PER_CLUSTER = 2_000
 POINTS_PER_BLOCK = 64
 

@@ -20,7 +20,6 @@ from voltlake.quality.checks import Scan, tally
 from voltlake.runtime import spread
 from voltlake.segmentation.rfm import rfm_features
 from voltlake.sources.bronze import sync_feeds
-from voltlake.sources.feeds import conformed
 
 # One figure per gold table by which two builds can be told apart at a glance.
 CONTROL_TOTALS = {
@@ -35,15 +34,15 @@ CONTROL_TOTALS = {
 CHECK_COLUMNS = ("table_name", "metric", "column_name", "value", "outcome")
 
 
-def _refresh(lake: Lake, data_dir: str, plan: RefreshPlan) -> Refresh:
-    return refresh(lake, Datasets(lake.spark, data_dir).bronze, plan).require_tables()
+def _refresh(lake: Lake, data_dir: str, **options) -> Refresh:
+    return refresh(lake, RefreshPlan(source=data_dir, **options)).require_tables()
 
 
 def _lake_with(spark: SparkSession, data_dir: str, lake_root: str | None, *layers: str) -> Lake:
     """The lake, after building those of the layers of which it has no table yet."""
     lake = Lake.at(spark, lake_root)
     if absent := tuple(layer for layer in layers if not lake.layer(layer)):
-        _refresh(lake, data_dir, RefreshPlan(absent))
+        _refresh(lake, data_dir, layers=absent)
     return lake
 
 
@@ -54,7 +53,7 @@ def _layer_passed(scans: dict[str, Scan]) -> Column:
 
 def silver_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild silver, run its key tests, and report how full each stored column is."""
-    run = _refresh(Lake.at(spark, lake_root), data_dir, RefreshPlan((SILVER,), key_tests=True))
+    run = _refresh(Lake.at(spark, lake_root), data_dir, layers=[SILVER], key_tests=True)
     stored = run.layer(SILVER)
     return union_all(
         column_fill(stored[name]).select(
@@ -67,7 +66,7 @@ def silver_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = N
 def gold_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild gold from stored silver, run its key tests, and report sizes and control totals."""
     lake = _lake_with(spark, data_dir, lake_root, SILVER)
-    stored = _refresh(lake, data_dir, RefreshPlan((GOLD,), key_tests=True)).layer(GOLD)
+    stored = _refresh(lake, data_dir, layers=[GOLD], key_tests=True).layer(GOLD)
     return union_all(
         stored[name].agg(
             F.lit(name).alias("table_name"),
@@ -80,7 +79,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = Non
 
 def full_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild silver and gold without gates, and report the size of every table in every layer."""
-    run = _refresh(Lake.at(spark, lake_root), data_dir, RefreshPlan())
+    run = _refresh(Lake.at(spark, lake_root), data_dir)
     bronze = row_counts(run.bronze).select(F.lit(BRONZE).alias("layer"), "*")
     return bronze.unionByName(run.journal("run_tables").select(bronze.columns))
 
@@ -90,8 +89,8 @@ def landed_files_to_gold(
 ) -> DataFrame:
     """Sync the landed files into bronze, build silver and gold from them, and report each table."""
     lake = Lake.at(spark, lake_root)
-    synced = sync_feeds(spread(Datasets(spark, data_dir).read("feed_files")), lake.bronze)
-    run = refresh(lake, conformed(synced.tables))
+    sync_feeds(spread(Datasets(spark, data_dir).read("feed_files")), lake.bronze)
+    run = refresh(lake, RefreshPlan())
     return run.journal("run_tables").select("layer", "table_name", "status", "row_count")
 
 
@@ -99,7 +98,7 @@ def silver_refresh_checked(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Rebuild silver, and report what each of its gate checks measured."""
-    run = _refresh(Lake.at(spark, lake_root), data_dir, RefreshPlan((SILVER,), gated=True))
+    run = _refresh(Lake.at(spark, lake_root), data_dir, layers=[SILVER], gated=True)
     return run.gates[SILVER].to_frame().select(*CHECK_COLUMNS)
 
 
@@ -108,7 +107,7 @@ def gold_refresh_checked(
 ) -> DataFrame:
     """Rebuild gold from stored silver, and report what each of its gate checks measured."""
     lake = _lake_with(spark, data_dir, lake_root, SILVER)
-    run = _refresh(lake, data_dir, RefreshPlan((GOLD,), gated=True))
+    run = _refresh(lake, data_dir, layers=[GOLD], gated=True)
     return run.gates[GOLD].to_frame().select(*CHECK_COLUMNS)
 
 
@@ -116,8 +115,7 @@ def full_refresh_gated(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Rebuild both layers with a gate after each, and report how far the run got."""
-    bronze = Datasets(spark, data_dir).bronze
-    run = refresh(Lake.at(spark, lake_root), bronze, RefreshPlan(gated=True))
+    run = refresh(Lake.at(spark, lake_root), RefreshPlan(gated=True, source=data_dir))
     return run.journal("run_stages").drop("run_id", "attempt", "recorded_at")
 
 
@@ -137,8 +135,7 @@ def quarantine_then_refresh(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Set the faulty rows aside, take the rest through both gates, and report each table."""
-    plan = RefreshPlan(gated=True, quarantine=True)
-    run = _refresh(Lake.at(spark, lake_root), data_dir, plan)
+    run = _refresh(Lake.at(spark, lake_root), data_dir, gated=True, quarantine=True)
     return run.journal("run_tables").select(
         "layer", "table_name", "row_count", "quarantined_rows", _layer_passed(run.gates)
     )

@@ -3,12 +3,16 @@
 import logging
 import uuid
 from collections import ChainMap
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.catalog import Tables
+from voltlake.datasets import Datasets
+from voltlake.history.loads import MAIN
 from voltlake.lake import GOLD, QUARANTINE, SILVER, Lake
 from voltlake.models.gold import GOLD_MODELS
 from voltlake.models.silver import SILVER_MODELS
@@ -17,6 +21,7 @@ from voltlake.quality.checks import Scan
 from voltlake.quality.quarantine import split_off_faults
 from voltlake.quality.rules import PASS
 from voltlake.runtime import DATA_ERRORS, concurrently, error_message
+from voltlake.sources.feeds import conformed
 from voltlake.storage.journal import Journal, utc_now
 
 log = logging.getLogger(__name__)
@@ -31,7 +36,8 @@ BUILT, KEPT, SUCCEEDED, FAILED, SKIPPED = "built", "kept", "succeeded", "failed"
 JOURNALS = {
     "runs": (
         "plan struct<layers: array<string>, gated: boolean, key_tests: boolean, "
-        "quarantine: boolean, replace: boolean>"
+        "quarantine: boolean, replace: boolean, source: string, branch: string, "
+        "as_of: timestamp_ntz>"
     ),
     "run_stages": (
         "stage_no int, stage string, status string, rows_written bigint, checks_passed int, "
@@ -53,18 +59,30 @@ class RefreshPlan:
     key_tests   also run the layer's key tests, which are reported but block nothing
     quarantine  set aside the silver rows that would fail the gate
     replace     allow tables of an earlier run to be replaced
+    source      a folder of raw tables to build from, in place of the lake's own bronze
+    branch      the branch of the lake's bronze to build from
+    as_of       build from the lake's bronze as it was at this UTC time
     """
 
-    layers: tuple[str, ...] = (SILVER, GOLD)
+    layers: Sequence[str] = (SILVER, GOLD)
     gated: bool = False
     key_tests: bool = False
     quarantine: bool = False
     replace: bool = True
+    source: str | None = None
+    branch: str = MAIN
+    as_of: datetime | None = None
 
     def __post_init__(self) -> None:
         if not self.layers or not set(self.layers) <= set(MODELS):
             raise ValueError(f"The layers to build are silver, gold or both, not {self.layers}")
 
+    def open_bronze(self, lake: Lake) -> Tables:
+        """The feeds that silver is to be built from."""
+        if self.source:
+            return Datasets(lake.spark, self.source).bronze
+        return conformed(lake.bronze.tables(self.branch, self.as_of))
+
 
 @dataclass(frozen=True)
 class TableOutcome:
@@ -78,21 +96,27 @@ class TableOutcome:
     error: str | None = None
 
 
-@dataclass
 class Refresh:
     """One attempt at a run. Use `refresh` to start a run and `resume` to try it again."""
 
-    lake: Lake
-    bronze: Tables
-    plan: RefreshPlan
-    run_id: str
-    attempt: int = 1
-    outcomes: dict[tuple[str, str], TableOutcome] = field(default_factory=dict)
-    gates: dict[str, Scan] = field(default_factory=dict)
-    succeeded: bool = True
-    _written: dict[str, dict[str, DataFrame]] = field(
-        default_factory=lambda: {layer: {} for layer in MODELS}
-    )
+    def __init__(
+        self,
+        lake: Lake,
+        plan: RefreshPlan,
+        bronze: Tables | None,
+        run_id: str,
+        attempt: int = 1,
+        kept: Iterable[TableOutcome] = (),
+    ):
+        self.lake = lake
+        self.plan = plan
+        self.bronze = plan.open_bronze(lake) if bronze is None else bronze
+        self.run_id = run_id
+        self.attempt = attempt
+        self.outcomes = {(outcome.layer, outcome.table_name): outcome for outcome in kept}
+        self.gates: dict[str, Scan] = {}
+        self.succeeded = True
+        self._written: dict[str, dict[str, DataFrame]] = {layer: {} for layer in MODELS}
 
     def run(self) -> "Refresh":
         """Go through the stages. A gated run skips all that follow a failed one."""
@@ -180,33 +204,33 @@ class Refresh:
         _journal(self.lake, journal).append([context | entry])
 
 
-def refresh(lake: Lake, bronze: Tables, plan: RefreshPlan = RefreshPlan()) -> Refresh:
-    """Start a run. The tables of a layer are built side by side; one that fails stops only the
-    tables made from it, and every outcome is recorded as soon as it is known.
+def refresh(lake: Lake, plan: RefreshPlan, bronze: Tables | None = None) -> Refresh:
+    """Start a run, on the given ``bronze`` tables or else on those that the plan names.
+
+    The tables of a layer are built side by side. One that fails stops only the tables made from
+    it, and every outcome is recorded as soon as it is known.
     """
     run_id = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     log.info("Starting run %s", run_id)
-    return Refresh(lake, bronze, plan, run_id).run()
+    return Refresh(lake, plan, bronze, run_id).run()
 
 
-def resume(lake: Lake, bronze: Tables, run_id: str) -> Refresh:
+def resume(lake: Lake, run_id: str, bronze: Tables | None = None) -> Refresh:
     """Try a run again with its original plan, keeping the tables that it has already built."""
     this_run = F.col("run_id") == run_id
     last = read_journal(lake, "runs").where(this_run).orderBy(F.desc("attempt")).first()
     if last is None:
         raise LookupError(f"No such run: {run_id}")
     built = read_journal(lake, "run_tables").where(this_run & (F.col("status") == BUILT))
-    kept = {
-        (row.layer, row.table_name): TableOutcome(
-            row.layer, row.table_name, KEPT, row.row_count, row.quarantined_rows
-        )
+    kept = [
+        TableOutcome(row.layer, row.table_name, KEPT, row.row_count, row.quarantined_rows)
         for row in built.collect()
-    }
-    plan = RefreshPlan(**last.plan.asDict() | {"layers": tuple(last.plan.layers)})
-    return Refresh(lake, bronze, plan, run_id, last.attempt + 1, kept).run()
+    ]
+    plan = RefreshPlan(**last.plan.asDict())
+    return Refresh(lake, plan, bronze, run_id, last.attempt + 1, kept).run()
 
 
-def check_layers(lake: Lake, layers: tuple[str, ...] = (SILVER, GOLD)) -> dict[str, Scan]:
+def check_layers(lake: Lake, layers: Sequence[str] = (SILVER, GOLD)) -> dict[str, Scan]:
     """Run each layer's gate checks on the stored tables, whatever the other layer's find."""
 
     def check(layer: str) -> Scan:

@@ -2,11 +2,10 @@
 
 Spark's writer can name outputs only by making a partition folder for each, and it then commits and
 lists those folders one by one in a single process, which takes longer than the work itself once
-there are thousands. Here tasks handle their own files, and a table lists them. The files are
-reached through Arrow, so executors need its access to the storage (local, HDFS, S3, GCS or Azure).
+there are thousands. Here tasks handle their own files through Arrow, and a table lists them. Only
+on a file system that Arrow does not know is Spark's writer used after all.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -18,14 +17,21 @@ from pyspark.sql import functions as F
 
 from voltlake.storage import filesystem
 
+# Hadoop's and Arrow's names for the file systems that both can reach.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Once computed, write each row's non-null ``body`` to the file ``name`` in a new folder.
+    """Write each row's non-null ``body`` to the file ``name`` in a new folder.
 
-    The rows come back without their bodies. A file appears whole under its name or not at all, so
-    a task that is run again does no harm.
+    The rows come back without their bodies, and the files are there once those are computed. A
+    file appears whole under its name or not at all, so a task that is run again does no harm.
     """
     location = _arrow_uri(files, folder)
+    if location is None:
+        outputs = files.where(F.col("body").isNotNull()).select("body", "name")
+        outputs.write.partitionBy("name").text(folder)
+        return files.drop("body")
 
     # The task functions are nested so that executors need no copy of this package.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +51,13 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
     """Add the ``body`` of the file that `write_files` wrote for each row's ``name``."""
-    location = _arrow_uri(listing, folder)
+    location, spark = _arrow_uri(listing, folder), listing.sparkSession
+    with_body = listing.withColumn("body", F.lit(None).cast("string"))
+    if location is None:
+        if listing.isEmpty():
+            return with_body
+        outputs = spark.read.schema("body string, name string").text(folder, wholetext=True)
+        return listing.join(outputs, "name")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(location)
@@ -59,9 +71,9 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
             for at, name in enumerate(batch["name"].to_pylist()):
                 yield batch.slice(at, 1).append_column("body", pa.array([body(name)], pa.string()))
 
-    return listing.mapInArrow(read, listing.withColumn("body", F.lit(None).cast("string")).schema)
+    return listing.mapInArrow(read, with_body.schema)
 
 
-def _arrow_uri(rows: DataFrame, folder: str) -> str:
-    uri = filesystem.full_uri(rows.sparkSession, folder)
-    return re.sub(r"^s3[an]:", "s3:", uri)
+def _arrow_uri(rows: DataFrame, folder: str) -> str | None:
+    scheme, _, rest = filesystem.full_uri(rows.sparkSession, folder).partition(":")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}" if scheme in ARROW_SCHEMES else None
