@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from voltlake.clustering.grid import summarize
 from voltlake.clustering.seeding import choose_start
 from voltlake.functions.literals import constant
+from voltlake.runtime import cached
 
 SEED = 42
 STARTS = 10
@@ -136,7 +137,8 @@ def refine(
 
 def warm_start(points: DataFrame, columns: Sequence[str], centroids: ArrayLike) -> Clustering:
     """Let saved centroids settle on today's points, so that cluster numbers keep their meaning."""
-    return refine(points, columns, measure(points, columns, [centroids]))[0]
+    with cached(points.select(*columns)) as kept:
+        return refine(kept, columns, measure(kept, columns, [centroids]))[0]
 
 
 def fit(
@@ -153,7 +155,18 @@ def fit(
     No cluster is empty. Where there are fewer distinct points than k, each is a cluster; without
     any points, the result is empty.
     """
-    ks = list(ks)
+    with cached(points.select(*columns)) as kept:
+        best = _best_starts(kept, columns, list(ks), seed, starts)
+        refined = refine(kept, columns, list(best.values()), max_iterations)
+        return {
+            k: fill_empty_clusters(kept, columns, clustering, max_iterations)
+            for k, clustering in zip(best, refined)
+        }
+
+
+def _best_starts(
+    points: DataFrame, columns: Sequence[str], ks: list[int], seed: int, starts: int
+) -> dict[int, Clustering]:
     fewest_cells = SEEDING_CELLS_PER_CLUSTER * max(ks)
     cell_range = (fewest_cells, max(MAX_SEEDING_CELLS, fewest_cells * 3 ** len(columns)))
     cells = summarize(points, columns, list(map(F.col, columns)), SEEDING_RESOLUTION, cell_range)
@@ -175,11 +188,7 @@ def fit(
     for (k, _), start in zip(candidates, measured):
         if k not in best or start.inertia < best[k].inertia:
             best[k] = start
-    refined = refine(points, columns, list(best.values()), max_iterations)
-    return {
-        k: fill_empty_clusters(points, columns, clustering, max_iterations)
-        for k, clustering in zip(best, refined)
-    }
+    return best
 
 
 def fill_empty_clusters(

@@ -1,12 +1,12 @@
 """Comparing numbers of clusters."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from voltlake.clustering import kmeans
 from voltlake.clustering.scores import ClusterScores
-from voltlake.runtime import small_frame
+from voltlake.runtime import cached, small_frame
 
 SWEEP_SCHEMA = (
     "k int, centroids array<array<double>>, inertia double, silhouette double, "
@@ -17,7 +17,7 @@ SWEEP_SCHEMA = (
 def sweep(
     points: DataFrame,
     columns: Sequence[str],
-    ks: Iterable[int] = range(2, 11),
+    ks: Sequence[int] = range(2, 11),
     seed: int = kmeans.SEED,
 ) -> DataFrame:
     """Fit and score each k from 2 that is below the number of distinct points.
@@ -25,16 +25,15 @@ def sweep(
     The k with the highest silhouette and the one with the lowest Davies-Bouldin index are marked;
     the smallest wins ties.
     """
-    points, ks = points.select(*columns), sorted(ks)
-    distinct_points = points.distinct().limit(ks[-1] + 1).count()
-    ks = [k for k in ks if 2 <= k < distinct_points]
-    if not ks:
-        return small_frame(points.sparkSession, [], SWEEP_SCHEMA)
-
-    fits = list(kmeans.fit(points, columns, ks, seed).values())
-    labelled = kmeans.label_points(points, columns, [found.centroids for found in fits])
-    scores = ClusterScores(labelled, columns)
-    silhouettes, indexes = scores.silhouette(), scores.davies_bouldin()
+    with cached(points.select(*columns)) as kept:
+        distinct_points = kept.distinct().limit(max(ks) + 1).count()
+        ks = sorted(k for k in ks if 2 <= k < distinct_points)
+        if not ks:
+            return small_frame(points.sparkSession, [], SWEEP_SCHEMA)
+        fits = list(kmeans.fit(kept, columns, ks, seed).values())
+        labelled = kmeans.label_points(kept, columns, [found.centroids for found in fits])
+        scores = ClusterScores(labelled, columns)
+        silhouettes, indexes = scores.silhouette(), scores.davies_bouldin()
     rows = [
         {
             "k": k,

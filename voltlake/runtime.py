@@ -8,7 +8,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ Result = TypeVar("Result")
 DATA_ERRORS = (PySparkException, Py4JJavaError, LookupError, OSError)
 
 MAX_CONCURRENT_JOBS = 16
-MAX_BROADCAST_BYTES = 16 * 1024**2
+MAX_BROADCAST_BYTES = 10 * 1024**2
 TEXT_BYTES_PER_TASK = 128 * 1024
 
 
@@ -76,7 +76,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while a block uses them more than once."""
+    """Keep ``rows`` on the executors for a block that reuses them, unless they already are."""
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
