@@ -20,7 +20,6 @@ def spark():
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs finish sooner without the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the zone, so the tests use one with daylight-saving time.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -154,6 +154,9 @@ def test_every_loaded_record_reaches_silver_and_gold(folders, folder, result):
         feed: [record for file in files for record in map(lower_keys, file.records)]
         for feed, files in by_feed(folders[folder]).items()
     }
+    for file in raw_rows(folders[folder], "feed_files"):
+        elements = read_json(file["body"], list) if file["file_format"] == "json" else None
+        feeds[file["feed"]] += [lower_keys(e) for e in elements or [] if isinstance(e, dict)]
     built = {name: count for _, name, status, count in tuples(result) if status == "built"}
     assert len(built) == (14 if feeds else 0)
     for feed, records in feeds.items():

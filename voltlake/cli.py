@@ -10,14 +10,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.catalog import Tables
+from voltlake.catalog import MissingTableError, Tables
 from voltlake.clustering.kmeans import SEED
 from voltlake.history import loads, republish
 from voltlake.jobs import named_jobs, run_job
-from voltlake.lake import GOLD, REPORTS, RESULTS, SILVER, STREAMED, Lake
+from voltlake.lake import CONVERTED, GOLD, REPORTS, RESULTS, SILVER, STREAMED, Lake
 from voltlake.models.model import derive
 from voltlake.models.views import VIEWS
 from voltlake.operators.changes import compare_versions
+from voltlake.plans.ingest import ingest
 from voltlake.plans.refresh import RefreshPlan, check_layers, refresh, resume
 from voltlake.plans.reviews import analyze_reviews
 from voltlake.plans.segmentation import segment_customers
@@ -60,7 +61,7 @@ def _tables(lake: Lake, layer: str, as_of: datetime | None) -> Tables:
 def _convert(lake: Lake, args: Namespace) -> None:
     """Turn files that hold a JSON array into JSON-lines files."""
     files = _landed(lake.spark, args.source)
-    conversion = convert_json_arrays(files, lake.path("converted"), args.expect)
+    conversion = convert_json_arrays(files, lake.path(CONVERTED), args.expect)
     _show(conversion.skipped())
     print(conversion.folder)
 
@@ -68,7 +69,7 @@ def _convert(lake: Lake, args: Namespace) -> None:
 def _sync(lake: Lake, args: Namespace) -> None:
     """Load all CSV and JSON-lines files into bronze, replacing each feed's table."""
     files = _landed(lake.spark, args.source)
-    _show(bronze.sync_feeds(files, lake.bronze, args.branch).report())
+    _show(ingest(lake, files, args.branch, args.convert).report())
 
 
 def _load(lake: Lake, args: Namespace) -> None:
@@ -199,6 +200,7 @@ def build_parser() -> ArgumentParser:
     option = add("sync", _sync)
     option("--source", required=True, help=LANDED_HELP)
     option("--branch", default=loads.MAIN)
+    option("--convert", action="store_true", help="also convert and load the JSON array files")
 
     option = add("load", _load)
     option("table")
@@ -269,5 +271,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("voltlake").setLevel(logging.INFO)
-    outcome = args.command(Lake(spark or build_session(), args.lake), args)
+    try:
+        outcome = args.command(Lake(spark or build_session(), args.lake), args)
+    except MissingTableError as error:
+        print(error, file=sys.stderr)
+        return 1
     return 1 if outcome is False else 0

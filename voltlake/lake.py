@@ -18,8 +18,9 @@ from voltlake.storage.table import Table
 log = logging.getLogger(__name__)
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-# Beside the layers: rows set aside, tables kept up by syncs and streams, and what jobs deliver.
-QUARANTINE = "quarantine"
+# Beside the layers: converted files, rows set aside, tables that syncs and streams keep up, and
+# what jobs deliver.
+CONVERTED, QUARANTINE = "converted", "quarantine"
 SYNCED, STREAMED = "synced", "streamed"
 REPORTS, RESULTS = "reports", "results"
 

@@ -13,13 +13,13 @@ from voltlake.lake import BRONZE, GOLD, REPORTS, SILVER, Lake
 from voltlake.models.gold import NEEDS_ATTENTION
 from voltlake.operators.joins import union_all
 from voltlake.operators.stats import column_fill, row_counts
+from voltlake.plans.ingest import ingest
 from voltlake.plans.refresh import MODELS, Refresh, RefreshPlan, check_layers, refresh
 from voltlake.plans.reviews import analyze_reviews
 from voltlake.plans.segmentation import segment_customers
 from voltlake.quality.checks import Scan, tally
 from voltlake.runtime import spread
 from voltlake.segmentation.rfm import rfm_features
-from voltlake.sources.bronze import sync_feeds
 
 # One figure per gold table by which two builds can be told apart at a glance.
 CONTROL_TOTALS = {
@@ -87,9 +87,9 @@ def full_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = Non
 def landed_files_to_gold(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Sync the landed files into bronze, build silver and gold from them, and report each table."""
+    """Convert and sync the landed files, build silver and gold from them, and report each table."""
     lake = Lake.at(spark, lake_root)
-    sync_feeds(spread(Datasets(spark, data_dir).read("feed_files")), lake.bronze)
+    ingest(lake, spread(Datasets(spark, data_dir).read("feed_files")), convert=True)
     run = refresh(lake, RefreshPlan())
     return run.journal("run_tables").select("layer", "table_name", "status", "row_count")
 

@@ -29,13 +29,20 @@ class Conversion(NamedTuple):
         """The files that were not converted, and why."""
         return self.report.where(F.col("reason").isNotNull()).select("file_name", "reason")
 
+    def landed(self) -> DataFrame:
+        """The outputs, as read back, in the form of landed files for a sync to load."""
+        return self._outputs().select(
+            "file_name", "feed", F.lit("jsonl").alias("file_format"), "landed_at", "body"
+        )
+
     def lines(self) -> DataFrame:
         """Every written line, as read back, with its source's name and its number from 1."""
-        outputs = read_files(self.report.where(F.col("reason").isNull()), self.folder)
         lines = F.posexplode(F.array_remove(F.split("body", "\n"), "")).alias("index", "line")
-        return outputs.select("file_name", lines).select(
-            "file_name", (F.col("index").cast("bigint") + 1).alias("line_no"), "line"
-        )
+        line_no = (F.col("index").cast("bigint") + 1).alias("line_no")
+        return self._outputs().select("file_name", lines).select("file_name", line_no, "line")
+
+    def _outputs(self) -> DataFrame:
+        return read_files(self.report.where(F.col("reason").isNull()), self.folder)
 
 
 def convert_json_arrays(files: DataFrame, target: str, expected: Sequence[str] = ()) -> Conversion:
@@ -54,6 +61,8 @@ def convert_json_arrays(files: DataFrame, target: str, expected: Sequence[str] =
         .withColumn("elements", json_elements(content))
         .select(
             "file_name",
+            "feed",
+            "landed_at",
             reason.alias("reason"),
             F.when(elements.isNotNull(), _output_name(F.col("file_name"))).alias("name"),
             F.array_join(lines, "").alias("body"),

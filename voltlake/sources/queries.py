@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.datasets import Datasets
-from voltlake.lake import Lake
+from voltlake.lake import CONVERTED, Lake
 from voltlake.runtime import spread
 from voltlake.sources import bronze
 from voltlake.sources.convert import convert_json_arrays, with_field_counts
@@ -26,7 +26,7 @@ def json_arrays_to_jsonl(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, expected: Sequence[str] = ()
 ) -> DataFrame:
     """Convert the JSON array files to JSON lines, and return the lines as written."""
-    target = Lake.at(spark, lake_root).path("converted")
+    target = Lake.at(spark, lake_root).path(CONVERTED)
     conversion = convert_json_arrays(_landed(spark, data_dir), target, expected)
     return with_field_counts(conversion.lines())
 
