@@ -1,5 +1,7 @@
 """K-means, its scores and the segments, on points whose answers are known."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from voltlake.clustering.sweep import sweep
 from voltlake.lake import REPORTS
 from voltlake.segmentation import segments
 from voltlake.segmentation.model import SegmentModel
-from voltlake.segmentation.rfm import FEATURES
+from voltlake.segmentation.rfm import FEATURES, rfm_features, rfm_features_by_id
 
 XY = ["x", "y"]
 
@@ -98,6 +100,19 @@ def test_silhouette_with_heavy_tails_copies_and_a_lone_point(spark):
     assert scores.squared_silhouette()[0] == pytest.approx(squared)
 
 
+def test_namesakes_share_a_recency_unless_kept_apart(spark):
+    customers = frame(spark, "id int, first_name string, email string", (1, "A", ""), (2, "A", ""))
+    schema = "id int, customer_id int, sale_date date, sale_price double"
+    sales = frame(spark, schema, (1, 1, date(2024, 1, 1), 5.0), (2, 2, date(2024, 1, 8), 5.0))
+
+    def recencies(features, *analysis_date):
+        return dict(tuples(features(customers, sales, *analysis_date)["customer_id", "recency"]))
+
+    assert recencies(rfm_features) == {1: 0, 2: 0}
+    assert recencies(rfm_features, date(2024, 1, 10)) == {1: 2, 2: 2}
+    assert recencies(rfm_features_by_id, date(2024, 1, 10)) == {1: 9, 2: 2}
+
+
 def test_a_saved_model_loads_unchanged(lake):
     scaler = Scaler(dict(zip(FEATURES, [1.0, 2.0, 3.0])), dict(zip(FEATURES, [4.0, 0.0, 6.0])))
     model = SegmentModel(scaler, [(0.1, 0.2, 0.3), (-1.0, -2.0, -3.0)])

@@ -67,3 +67,8 @@ def test_how_often_a_step_occurs(spark, folders, job, step, times):
 def test_centroids_are_constants_of_a_plan_without_shuffle(spark):
     plan = final_plan(assign(spark.range(9), ["id"], [(0,), (9,)]))
     assert "Exchange" not in plan and "from_json" not in plan
+
+
+def test_a_filter_on_the_cluster_does_not_repeat_the_distances(spark):
+    assigned = assign(spark.range(9), ["id"], [(0,), (9,)])
+    assert final_plan(assigned.where("cluster = 1")).count("least(") == 1

@@ -87,6 +87,19 @@ def test_a_session_over_a_year_late_corrects_its_hour(spark, lake, landing):
     assert_rows(catch_up(lake, "hourly_charging", landing), [(EARLY, 2, 3.0, None), newest])
 
 
+def test_a_standing_stream_picks_up_later_files(spark, lake, landing):
+    land(spark, landing, (1, 1.0, EARLY, None))
+    streams = Streams(lake)
+    query = streams.start("hourly_charging", landing, every="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, landing, (2, 2.0, EARLY, None))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(streams.tables()["hourly_charging"], [(EARLY, 2, 3.0, None)])
+
+
 def test_streamed_utilization_equals_the_gold_table(spark, folders, tmp_path, landing):
     data = Datasets(spark, folders["awkward"])
     sessions = data.silver["charging_sessions"]

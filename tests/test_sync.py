@@ -43,6 +43,18 @@ def test_a_repeated_merge_changes_neither_rows_nor_rejects(spark, tmp_path):
     assert_rows(table.rejects(), [(None, 3)])
 
 
+def test_small_and_large_batches_merge_alike(spark, tmp_path):
+    def versions(keys, version):
+        return spark.range(keys).selectExpr("id", f"{version} AS version", "xxhash64(id) AS filler")
+
+    table = KeyedTable(spark, str(tmp_path), "id", ["version"])
+    table.merge(versions(20_000, 1), "large")
+    table.merge(versions(2, 3), "small")
+    assert_rows(table.read().groupBy("version").count(), [(1, 19_998), (3, 2)])
+    table.merge(versions(15_000, 2), "large-and-late")
+    assert_rows(table.read().groupBy("version").count(), [(1, 5_000), (2, 14_998), (3, 2)])
+
+
 def test_backfill_reports_removed_and_retyped_columns_without_applying_them(spark):
     stored = frame(spark, "id int, phone string, age int", (1, "p", 30), (2, "q", 40))
     updates = frame(

@@ -82,8 +82,11 @@ def label_points(
 
 def assign(points: DataFrame, columns: Sequence[str], centroids: ArrayLike) -> DataFrame:
     """Add the ``cluster`` whose centroid is nearest each point, and the ``distance`` to it."""
+    nearest = F.struct("cluster", F.sqrt("squared_distance").alias("distance"))
+    # Coming out of a generator, the cluster cannot be spelt out again inside a later filter, which
+    # would repeat every distance and make the generated code too long for the JVM to compile.
     labelled = label_points(points, columns, [centroids])
-    return labelled.select(*points.columns, "cluster", F.sqrt("squared_distance").alias("distance"))
+    return labelled.select(*points.columns, F.inline(F.array(nearest)))
 
 
 def measure(

@@ -1,7 +1,7 @@
 """Gold: the business tables, made from silver.
 
 The summary tables are defined as "join, then group", with nothing deduplicated: a customer listed
-twice counts each sale twice. They are computed the other way round. Each side is reduced to one
+twice counts each sale twice. They are computed in the other order. Each side is reduced to one
 row per key first, and the totals are multiplied by the number of listings, so a busy key is
 collapsed before any shuffle and no pairs of rows are ever formed.
 """

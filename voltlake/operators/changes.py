@@ -5,7 +5,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators.joins import join_groups, union_all
@@ -70,37 +70,36 @@ def compare_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     columns whose sets of values differ.
     """
     columns = [name for name in old.columns if name != key]
-    counts = [F.sum("old_rows").alias("old_rows"), F.sum("new_rows").alias("new_rows")]
-    was_absent, is_absent = F.col("old_rows") == 0, F.col("new_rows") == 0
     both = old.withColumns({"old_rows": F.lit(1), "new_rows": F.lit(0)}).unionByName(
         new.withColumns({"old_rows": F.lit(0), "new_rows": F.lit(1)})
     )
-    uneven = both.groupBy(key, *columns).agg(*counts).where(F.col("old_rows") != F.col("new_rows"))
-    # One row per differing key, column and value, since a key's values may be too many to collect.
+    uneven = both.groupBy(key, *columns).agg(*_row_totals()).where("old_rows <> new_rows")
+    differing_keys = broadcast_if_small(uneven.select(key).distinct())
+    return _explain_differences(join_groups(both, differing_keys, [key]), key, columns)
+
+
+def _row_totals() -> list[Column]:
+    return [F.sum("old_rows").alias("old_rows"), F.sum("new_rows").alias("new_rows")]
+
+
+def _explain_differences(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    # A key's values may be too many to collect, so there is a row for each value of each column.
+    # `_column` numbers that column from 1, and is 0 on the row that counts the whole key.
     values = (
-        join_groups(both, broadcast_if_small(uneven.select(key).distinct()), [key])
-        .groupingSets([[key], *([key, name] for name in columns)], key, *columns)
-        .agg(*counts, F.array(*map(F.grouping, columns)).alias("_left_out"))
+        rows.groupingSets([[key], *([key, name] for name in columns)], key, *columns)
+        .agg(*_row_totals(), F.array(*map(F.grouping, columns)).alias("_left_out"))
         .withColumn("_column", F.array_position("_left_out", 0))
     )
-    whole_key = F.col("_column") == 0
+    was_absent, is_absent = F.col("old_rows") == 0, F.col("new_rows") == 0
     changed_names = [
         F.when(F.bool_or((F.col("_column") == at) & (was_absent | is_absent)), name)
         for at, name in enumerate(columns, start=1)
     ]
-    change = F.when(was_absent, "added").when(is_absent, "removed").otherwise("changed")
-    return (
-        values.groupBy(key)
-        .agg(
-            F.max(F.when(whole_key, F.col("old_rows"))).alias("old_rows"),
-            F.max(F.when(whole_key, F.col("new_rows"))).alias("new_rows"),
-            F.concat_ws(",", *changed_names).alias("_names"),
-        )
-        .select(
-            key,
-            change.alias("change"),
-            "old_rows",
-            "new_rows",
-            F.when(change == "changed", F.col("_names")).alias("changed_columns"),
-        )
+    keys = values.groupBy(key).agg(
+        F.min_by("old_rows", "_column").alias("old_rows"),
+        F.min_by("new_rows", "_column").alias("new_rows"),
+        F.concat_ws(",", *changed_names).alias("_names"),
     )
+    change = F.when(was_absent, "added").when(is_absent, "removed").otherwise("changed")
+    changed_columns = F.when(change == "changed", F.col("_names")).alias("changed_columns")
+    return keys.select(key, change.alias("change"), "old_rows", "new_rows", changed_columns)

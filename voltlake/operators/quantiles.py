@@ -16,7 +16,7 @@ from voltlake.functions.literals import named_column
 from voltlake.operators.joins import join_groups
 from voltlake.runtime import broadcast_if_small
 
-MAX_SORTED_ROWS = 250_000
+MAX_SORTED_ROWS = 50_000
 SLOTS = 8192
 
 

@@ -90,7 +90,7 @@ def export_summary(summary: DataFrame, folder: str) -> str:
 def segment_comparison(segmented: DataFrame) -> DataFrame:
     """Each segment's feature means, raw and as percentages of the greatest value of any customer.
 
-    Recency is turned round on that scale, so that higher is better for all three.
+    Recency is inverted on that scale, so that higher is better for all three.
     """
     segments = segmented.groupBy("cluster_name").agg(
         F.count("*").alias("customer_count"),

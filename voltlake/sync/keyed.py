@@ -1,13 +1,12 @@
 """A stored table that keeps the newest row of each key."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.operators.changes import upsert
-from voltlake.runtime import run_together
+from voltlake.operators.changes import newest, upsert
+from voltlake.runtime import estimated_bytes, run_together
 from voltlake.storage.merged import MergedTable
 from voltlake.storage.table import Table
 
@@ -23,6 +22,10 @@ SESSION_VERSION_ORDER = (
     "station_id",
 )
 
+# From this size of the changes relative to the table, regrouping all rows beats joining.
+REGROUPING_SHARE = 0.25
+STARTING_ROWS = "starting-rows"
+
 
 class KeyedTable:
     """The rows in ``<path>/rows``, and in ``<path>/rejects`` the changes that had no key."""
@@ -31,15 +34,14 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.key = key
-        self._rows = MergedTable(
-            Table(spark, f"{path}/rows"), partial(upsert, keys=[key], order=order)
-        )
+        self.order = order
+        self._rows = MergedTable(Table(spark, f"{path}/rows"), self._apply)
         self._rejects = Table(spark, f"{path}/rejects")
 
     def start_with(self, rows: DataFrame) -> None:
         """Create the table, unless it is there, from rows whose keys may be null or repeated."""
         if not self._rows.table.exists():
-            self._rows.table.replace(rows)
+            self._rows.table.replace(rows, STARTING_ROWS)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Apply a batch. Doing so again, whole or after a stop halfway, changes nothing more."""
@@ -57,3 +59,10 @@ class KeyedTable:
     def rejects(self) -> DataFrame:
         """All changes that were set aside for lack of a key."""
         return self._rejects.read()
+
+    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        are_many = estimated_bytes(changes) >= REGROUPING_SHARE * estimated_bytes(stored)
+        # Starting rows may repeat a key, and regrouping would collapse even unchanged ones.
+        if are_many and not self._rows.table.has(STARTING_ROWS):
+            return newest(stored.unionByName(changes), [self.key], self.order)
+        return upsert(stored, changes, [self.key], self.order)
