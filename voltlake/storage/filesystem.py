@@ -65,6 +65,15 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise OSError(f"Could not write {folder}/{name}")
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written the ending that their format calls for."""
+    for name in list_names(spark, folder):
+        system, written = _locate(spark, f"{folder}/{name}")
+        _, wanted = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+        if name.endswith(old) and not system.rename(written, wanted):
+            raise OSError(f"Could not rename {folder}/{name}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent`` that goes when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
