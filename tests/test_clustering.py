@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_rows, frame, tuples
 from voltlake.clustering import kmeans
-from voltlake.clustering.grid import summarize
+from voltlake.clustering.grid import grid_cells
 from voltlake.clustering.scaling import Scaler, scaling_report
 from voltlake.clustering.scores import ClusterScores
 from voltlake.clustering.sweep import sweep
@@ -52,7 +52,7 @@ def test_separate_blobs_of_very_different_sizes_are_recovered(spark):
     assert fitted.centroids == pytest.approx(np.array(list(blobs)), abs=0.2)
 
 
-def test_points_closer_than_the_grid_still_get_their_own_clusters(spark):
+def test_points_close_together_still_get_their_own_clusters(spark):
     points = plane(spark, [(0.0, 0.0), (0.0, 0.0), (0.001, 0.0), (0.002, 0.0), (2.0, 2.0)])
     assert sorted(kmeans.fit(points, XY, [5])[5].sizes) == [1, 1, 1, 2]
     assert tuples(sweep(points, XY).select("k")) == [(2,), (3,)]
@@ -65,9 +65,18 @@ def test_an_empty_cluster_stays_in_a_warm_start_but_not_in_a_fit(spark):
     assert kmeans.fill_empty_clusters(points, XY, settled).centroids.tolist() == [[0.5, 0], [8, 0]]
 
 
-def test_the_summary_is_bounded_and_counts_every_point(spark):
+def test_every_start_is_refined_and_the_least_final_inertia_wins(spark):
+    points = np.random.default_rng(6).uniform(0, 30, (400, 2))
+    starts = kmeans.draw_starts(plane(spark, points), XY, 6, kmeans.STARTS, kmeans.SEED)
+    before = [brute_force.inertia(points, start) for start in starts]
+    after = [brute_force.inertia(points, brute_force.lloyd(points, start)[0]) for start in starts]
+    assert min(after) < 0.999 * min(after[0], after[np.argmin(before)])
+    assert kmeans.fit(plane(spark, points), XY, [6])[6].inertia == pytest.approx(min(after))
+
+
+def test_the_summary_is_small_and_counts_every_point(spark):
     points = plane(spark, np.random.default_rng(4).normal(size=(3_000, 2)))
-    cells = summarize(points, XY, [F.col("x"), F.col("y")], 16, (1, 200))
+    cells = grid_cells(points, XY, [F.col("x"), F.col("y")], 3).collect()
     assert len(cells) <= 200
     assert sum(cell.size for cell in cells) == 3_000
 

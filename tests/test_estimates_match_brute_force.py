@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.support import assert_rows, raw_rows, run_sql, tuples
 from voltlake.plans.queries import customer_segments_export
 from voltlake.reporting.queries import distinct_counts_approx, session_quantiles_approx
+from voltlake.models.sql import ENRICHED_SALES
 from voltlake.segmentation import queries
 from voltlake.segmentation.model import CURRENT_CENTROIDS
 from voltlake.segmentation.rfm import FEATURES, SCALED_FEATURES
@@ -73,7 +74,7 @@ def test_warm_start_takes_exactly_lloyds_steps(points, result):
 
 @with_rows
 @pytest.mark.parametrize("query", [queries.segmentation_overview])
-def test_overview_scores_are_exact(features, points, result):
+def test_overview_scores_are_exact(folders, folder, features, points, result):
     labels = brute_force.nearest(points, CURRENT_CENTROIDS)
     clusters = [points[labels == cluster] for cluster in set(labels)]
     expected = (
@@ -84,7 +85,9 @@ def test_overview_scores_are_exact(features, points, result):
         brute_force.davies_bouldin(points, labels),
         brute_force.silhouette(points, labels, power=2),
     )
-    assert_rows(result.drop_columns("analysis_date"), [expected])
+    purchases = f"FROM ({ENRICHED_SALES}) WHERE customer_name IS NOT NULL AND sale_price > 0"
+    (latest,) = tuples(run_sql(folders[folder], f"SELECT max(sale_date) {purchases}"))
+    assert_rows(result, [(*latest, *expected)])
 
 
 @with_rows

@@ -1,18 +1,16 @@
-"""A summary of any number of points in a bounded number of grid cells.
+"""A summary of any number of points in the cells of a grid.
 
 Every point counts toward the size, mean and variance of its cell; nothing is sampled. Cells are
 narrow near the origin and widen in proportion to their distance from it, so the bulk of the points
-is resolved finely and far outliers still get cells of their own.
+is resolved finely and far outliers still get cells of their own. The number of cells along an axis
+grows only with the logarithm of its range.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Beyond this many cells per unit, doubles no longer tell neighbouring points apart.
-FINEST_RESOLUTION = 2.0**50
-
 
 def grid_cells(
     points: DataFrame,
@@ -31,35 +29,4 @@ def grid_cells(
         F.count("*").alias("size"),
         F.array(*map(F.avg, columns)).alias("mean"),
         sum(map(F.var_pop, columns)).alias("variance"),
-        (sum(F.max(name) - F.min(name) for name in columns) == 0).alias("is_one_point"),
     )
-
-
-def summarize(
-    points: DataFrame,
-    columns: Sequence[str],
-    axes: Sequence[Column],
-    resolution: float,
-    cell_range: tuple[int, int],
-    keys: Sequence[str] = (),
-) -> list[Row]:
-    """Fetch the `grid_cells`, in grid order, adjusting the resolution to their number.
-
-    There are never more than ``cell_range`` allows, and fewer only where there are no more
-    distinct points. Its upper end must be at least the number of groups.
-    """
-    fewest, most = cell_range
-    was_too_fine = False
-    while True:
-        cells = grid_cells(points, columns, axes, resolution, keys).take(most + 1)
-        if len(cells) > most:
-            resolution, was_too_fine = resolution / 2, True
-        elif (
-            len(cells) >= fewest
-            or was_too_fine
-            or resolution > FINEST_RESOLUTION
-            or all(cell.is_one_point for cell in cells)
-        ):
-            return sorted(cells)
-        else:
-            resolution *= 4

@@ -7,17 +7,16 @@ cluster. Points are expected to be scaled and free of nulls.
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.clustering.grid import summarize
-from voltlake.clustering.seeding import choose_start
 from voltlake.functions.literals import constant
-from voltlake.runtime import cached
+from voltlake.runtime import cached, estimated_bytes
 
 SEED = 42
 STARTS = 10
@@ -25,10 +24,9 @@ MAX_ITERATIONS = 300
 # A model has settled once the squared moves of its centroids add up to no more than this.
 TOLERANCE = 1e-4
 
-# The finer the summary that the starts settle on, the fewer passes over all points follow.
-SEEDING_RESOLUTION = 16
-MAX_SEEDING_CELLS = 16_384
-SEEDING_CELLS_PER_CLUSTER = 16
+# How many drawn points compete to be the next centroid of a start.
+CANDIDATES = 3
+ONE_TASK_BYTES = 1024**2
 
 
 @dataclass(frozen=True)
@@ -138,9 +136,16 @@ def refine(
     return current
 
 
+def kept_points(points: DataFrame, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """The points on the executors, for many passes; a few are one task, which needs no shuffle."""
+    points = points.select(*columns)
+    is_few = estimated_bytes(points) <= ONE_TASK_BYTES
+    return cached(points.coalesce(1) if is_few else points)
+
+
 def warm_start(points: DataFrame, columns: Sequence[str], centroids: ArrayLike) -> Clustering:
     """Let saved centroids settle on today's points, so that cluster numbers keep their meaning."""
-    with cached(points.select(*columns)) as kept:
+    with kept_points(points, columns) as kept:
         return refine(kept, columns, measure(kept, columns, [centroids]))[0]
 
 
@@ -152,46 +157,70 @@ def fit(
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, Clustering]:
-    """A clustering for each k: of ``starts`` seeded starts, the one with the lowest inertia over
-    all points, refined on all points.
+    """A clustering for each k: of ``starts`` seeded starts, the one that ends with least inertia.
 
-    No cluster is empty. Where there are fewer distinct points than k, each is a cluster; without
-    any points, the result is empty.
+    Every start is drawn from all points and refined on all points. No cluster is empty. Where
+    there are fewer distinct points than k, each is a cluster; without any points, the result is
+    empty.
     """
-    with cached(points.select(*columns)) as kept:
-        best = _best_starts(kept, columns, list(ks), seed, starts)
-        refined = refine(kept, columns, list(best.values()), max_iterations)
+    ks = list(ks)
+    with kept_points(points, columns) as kept:
+        drawn = draw_starts(kept, columns, max(ks), starts, seed)
+        if not drawn[0]:
+            return {}
+        first = measure(kept, columns, [sorted(picks[:k]) for k in ks for picks in drawn])
+        refined = refine(kept, columns, first, max_iterations)
+        # Rounding lets the first start win among those that differ only in the order of a sum.
+        best = [
+            min(refined[at : at + starts], key=lambda found: float(f"{found.inertia:.10g}"))
+            for at in range(0, len(refined), starts)
+        ]
         return {
             k: fill_empty_clusters(kept, columns, clustering, max_iterations)
-            for k, clustering in zip(best, refined)
+            for k, clustering in zip(ks, best)
         }
 
 
-def _best_starts(
-    points: DataFrame, columns: Sequence[str], ks: list[int], seed: int, starts: int
-) -> dict[int, Clustering]:
-    fewest_cells = SEEDING_CELLS_PER_CLUSTER * max(ks)
-    cell_range = (fewest_cells, max(MAX_SEEDING_CELLS, fewest_cells * 3 ** len(columns)))
-    cells = summarize(points, columns, list(map(F.col, columns)), SEEDING_RESOLUTION, cell_range)
-    if not cells:
-        return {}
-    means = np.array([cell.mean for cell in cells])
-    sizes = np.array([cell.size for cell in cells], float)
-
-    candidates = []
-    for k in ks:
-        random = np.random.default_rng([seed, k])
-        drawn = (choose_start(means, sizes, min(k, len(cells)), random) for _ in range(starts))
-        # Starts that settled on the same centroids need to be measured only once.
-        distinct = {tuple(sorted(map(tuple, centroids))) for centroids in drawn}
-        candidates += [(k, centroids) for centroids in sorted(distinct)]
-    measured = measure(points, columns, [centroids for _, centroids in candidates])
-
-    best: dict[int, Clustering] = {}
-    for (k, _), start in zip(candidates, measured):
-        if k not in best or start.inertia < best[k].inertia:
-            best[k] = start
-    return best
+def draw_starts(
+    points: DataFrame, columns: Sequence[str], k: int, starts: int, seed: int
+) -> list[list[tuple[float, ...]]]:
+    """For each start, up to ``k`` distinct points by greedy k-means++ (Arthur and Vassilvitskii).
+
+    The first picks of a start serve any smaller k. One pass adds a point to every start: it
+    measures the inertia that each candidate leaves, and draws the candidates that would follow it,
+    with odds in proportion to their squared distances.
+    """
+
+    def draws(odds: Column, step: int) -> Column:
+        def winner(number: int) -> Column:
+            bits = F.xxhash64(F.lit(f"{seed} {step} {number}"), "model", *columns)
+            # Of waiting times with rates in proportion to the odds, each is the least by its odds.
+            wait = F.try_divide(-F.log((F.shiftrightunsigned(bits, 11) + 1) / 2.0**53), odds)
+            return F.array(*(F.min_by(name, wait) for name in columns))
+
+        return F.array(*map(winner, range(CANDIDATES if step else 1)))
+
+    with cached(points.groupBy(*columns).agg(F.count("*").alias("copies"))) as distinct:
+        models = distinct.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+        offered = dict(models.groupBy("model").agg(draws(F.col("copies"), 0)).collect())
+        picks = [[] for _ in range(starts)]
+        # No candidate is left once every distinct point has been picked.
+        while offered and None not in offered[0][0] and len(picks[0]) < k:
+            trials = [(start, tuple(point)) for start in range(starts) for point in offered[start]]
+            odds = F.col("copies") * F.col("squared_distance")
+            outcomes = (
+                label_points(distinct, columns, [[*picks[start], point] for start, point in trials])
+                .groupBy("model")
+                .agg(F.sum(odds).cast("float"), draws(odds, len(picks[0]) + 1))
+                .collect()
+            )
+            offered = {}
+            for model, _, candidates in sorted(outcomes, key=lambda row: (row[1], row[0])):
+                start, point = trials[model]
+                if start not in offered:
+                    picks[start].append(point)
+                    offered[start] = candidates
+    return picks
 
 
 def fill_empty_clusters(

@@ -10,16 +10,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from voltlake.clustering.grid import grid_cells, summarize
+from voltlake.clustering.grid import grid_cells
 from voltlake.functions.literals import constant
 
 CLUSTER_KEYS = ("model", "cluster")
 
 # Grid cells per mean radius of a cluster: for the summary that points are measured against, and
-# for pooling points that lie so close together that one score serves them all.
+# for pooling points that lie so close together that one score serves them all. The error depends on
+# these alone, so they are the same for any number of points.
 SUMMARY_RESOLUTION = 3
 POOLING_RESOLUTION = 8
-MAX_CELLS_PER_CLUSTER = 2_000
 POINTS_PER_BLOCK = 64
 
 
@@ -97,12 +97,9 @@ class ClusterScores:
             F.coalesce(F.try_divide(offset, radius), F.lit(0.0))
             for offset in self._offsets(F.col("cluster"))
         ]
-        most_cells = MAX_CELLS_PER_CLUSTER * sum(map(len, self.clusters.values()))
-        summary = summarize(
-            points, self._columns, axes, SUMMARY_RESOLUTION, (0, most_cells), CLUSTER_KEYS
-        )
+        summary = grid_cells(points, self._columns, axes, SUMMARY_RESOLUTION, CLUSTER_KEYS)
         pools = grid_cells(points, self._columns, axes, POOLING_RESOLUTION, CLUSTER_KEYS)
-        scored = _silhouettes(pools, _by_model(summary))
+        scored = _silhouettes(pools, _by_model(summary.collect()))
         mean = F.sum(F.col("silhouette") * F.col("size")) / F.sum("size")
         # Rounding hides the order in which Spark happened to add the scores up.
         return dict(scored.groupBy("model").agg(F.round(mean, 8)).collect())

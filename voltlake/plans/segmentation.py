@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.clustering.kmeans import SEED
-from voltlake.runtime import materialize, run_together
+from voltlake.runtime import run_together
 from voltlake.segmentation.model import SegmentModel, fit_segments, refit_segments
 from voltlake.segmentation.rfm import FEATURES
 from voltlake.segmentation.segments import export_summary, name_segments, segment_summary
@@ -33,12 +33,12 @@ def segment_customers(
     lists the segments by falling share of revenue; ``segment_model`` can label customers later.
     With ``warm_start``, that model is refined in place of a new fit with ``k`` and ``seed``.
     """
-    spark, features = features.sparkSession, materialize(features)
+    spark = features.sparkSession
     saved = Table(spark, f"{output}/segment_model")
     if warm_start:
         model = refit_segments(features, SegmentModel.load(saved))
     else:
-        model = fit_segments(features, k, seed)
+        model, _ = fit_segments(features, k, seed)
     customers = name_segments(model.assign(features)).select(*EXPORT_COLUMNS)
     by_priority = ["segment_priority", F.desc("monetary"), "customer_id"]
     customers_csv, summary_csv, _ = run_together(

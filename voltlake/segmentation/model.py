@@ -60,12 +60,13 @@ class SegmentModel:
         return kmeans.assign(self.scaler.transform(features), SCALED_FEATURES, self.centroids)
 
 
-def fit_segments(features: DataFrame, k: int = 5, seed: int = kmeans.SEED) -> SegmentModel:
-    """Scale the features and cluster them. They are read many times, so pass stored rows."""
+def fit_segments(
+    features: DataFrame, k: int = 5, seed: int = kmeans.SEED
+) -> tuple[SegmentModel, kmeans.Clustering | None]:
+    """Scale the features and cluster them; without any customer there is no clustering."""
     scaler = Scaler.fit(features, FEATURES)
-    points = scaler.transform(features).select(*SCALED_FEATURES)
-    fits = kmeans.fit(points, SCALED_FEATURES, [k], seed)
-    return SegmentModel(scaler, fits[k].centroids.tolist() if fits else [])
+    found = kmeans.fit(scaler.transform(features), SCALED_FEATURES, [k], seed).get(k)
+    return SegmentModel(scaler, found.centroids.tolist() if found else []), found
 
 
 def refit_segments(features: DataFrame, previous: SegmentModel) -> SegmentModel:

@@ -32,7 +32,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = materialize(_features(spark, data_dir))
+    features = _features(spark, data_dir)
     return Scaler.fit(features, FEATURES).transform(features)
 
 
@@ -47,7 +47,7 @@ def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.name_segments(_clustered(spark, data_dir))
 
 
-def _cluster_rows(spark: SparkSession, clustering: kmeans.Clustering) -> DataFrame:
+def _cluster_rows(spark: SparkSession, clustering: kmeans.Clustering | None) -> DataFrame:
     rows = [
         {
             "cluster": cluster,
@@ -56,7 +56,7 @@ def _cluster_rows(spark: SparkSession, clustering: kmeans.Clustering) -> DataFra
             "inertia": clustering.inertias[cluster],
             "rounds": clustering.iterations,
         }
-        for cluster, centroid in enumerate(clustering.centroids)
+        for cluster, centroid in enumerate(clustering.centroids if clustering else [])
     ]
     return small_frame(spark, rows, CLUSTER_SCHEMA)
 
@@ -108,11 +108,8 @@ def rfm_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_centroids(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Fit five clusters, save them with their scaling, and describe each."""
-    features = materialize(_features(spark, data_dir))
-    model = fit_segments(features)
+    model, clustering = fit_segments(_features(spark, data_dir))
     model.save(Lake.at(spark, lake_root).table(REPORTS, "segment_model"))
-    points = model.scaler.transform(features)
-    (clustering,) = kmeans.measure(points, SCALED_FEATURES, [model.centroids])
     return _cluster_rows(spark, clustering).drop("rounds")
 
 
