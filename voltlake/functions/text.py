@@ -1,10 +1,17 @@
 """Words, name patterns and lists as text."""
 
+import re
+from collections.abc import Iterable
+from itertools import groupby
+from os.path import commonprefix
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A run of letters in any script; an apostrophe between two letters belongs to the word.
 WORD = r"\p{L}++(?:'\p{L}++)*+"
+# Deeper branches of a prefix tree are listed flat, since each level takes stack to match.
+MAX_TREE_DEPTH = 40
 
 
 def words(text: Column) -> Column:
@@ -12,6 +19,20 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def prefix_tree_pattern(names: Iterable[str], depth: int = 0) -> str:
+    """A regular expression for the longest of some literal names, with shared beginnings merged."""
+    names = sorted(set(names))
+    if len(names) <= 1 or depth == MAX_TREE_DEPTH:
+        return "|".join(map(re.escape, reversed(names)))
+    branches = []
+    for _, sharing in groupby(names, key=lambda name: name[:1]):
+        stem = commonprefix(sharing := list(sharing))
+        rest = prefix_tree_pattern((name[len(stem) :] for name in sharing), depth + 1)
+        branches.append(re.escape(stem) + (f"(?:{rest})" if rest else ""))
+    # The empty name sorts first and must be tried last.
+    return "|".join(reversed(branches))
+
+
 def any_of_pattern(names: Column) -> Column:
     """A regular expression for any of an array of literal names, the longest being tried first."""
 

@@ -1,13 +1,13 @@
 """Removing model names from reviews, where they would drown out every other term."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.text import any_of_pattern, digest
-from voltlake.runtime import broadcast_if_small, spread
+from voltlake.functions.text import any_of_pattern, prefix_tree_pattern
+from voltlake.runtime import materialize, spread
 
-# Up to this many names fit into one regular expression that every task applies.
-MAX_PATTERN_NAMES = 2_000
+# Up to this many names go into one prefix tree that every task applies.
+MAX_PATTERN_NAMES = 50_000
 
 
 def with_text(reviews: DataFrame) -> DataFrame:
@@ -19,39 +19,31 @@ def clean_reviews(reviews: DataFrame, max_pattern_names: int = MAX_PATTERN_NAMES
     """Each review's ``clean_text``: in lower case, without the name of any reviewed model.
 
     Names are literal and go even inside words, in one pass that takes the longest at each place.
-    They come from the data, so there may be any number of them. Beyond ``max_pattern_names``,
-    a join finds the names that each text contains, and the text is cleaned of just those.
+    They are matched by a prefix tree, whose cost hardly depends on their number. They come from the
+    data, so there may be more than fit one tree; each share of them then takes a pass that notes
+    the names in each text, and the text is cleaned of just those.
     """
     reviews = with_text(reviews)
     names = reviews.select(F.lower("vehicle_model").alias("name")).where("name <> ''").distinct()
-    name_count, pattern = names.limit(max_pattern_names + 1).agg(F.count("*"), _pattern()).first()
-    texts = spread(reviews).withColumn("text", F.lower("review_text"))
-    if name_count <= max_pattern_names:
-        texts = texts.withColumn("pattern", F.lit(pattern))
+    text = F.lower("review_text").alias("text")
+    texts = spread(reviews).select("review_id", "vehicle_model", text)
+    some_names = [row.name for row in names.take(max_pattern_names + 1)]
+    if len(some_names) <= max_pattern_names:
+        pattern = F.lit(prefix_tree_pattern(some_names))
     else:
-        texts = texts.withColumn("digest", digest(F.col("text")))
-        patterns = broadcast_if_small(_patterns_by_text(texts, names))
-        texts = texts.join(patterns, "digest", "left").fillna("", "pattern")
-    clean_text = F.regexp_replace("text", F.col("pattern"), "").alias("clean_text")
+        texts = _with_names_found(texts, materialize(names), max_pattern_names)
+        pattern = any_of_pattern(F.col("found"))
+    clean_text = F.regexp_replace("text", pattern, "").alias("clean_text")
     return texts.select("review_id", "vehicle_model", clean_text)
 
 
-def _pattern() -> Column:
-    return any_of_pattern(F.collect_list("name")).alias("pattern")
-
-
-def _patterns_by_text(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Look up every stretch of each distinct text that is as long as some name."""
-    lengths = names.agg(F.collect_set(F.length("name"))).scalar()
-    overlapping = F.format_string("(?s)(?=(.{%d}))", "length")
-    stretches = F.array_distinct(F.regexp_extract_all("text", overlapping, 1))
-    return (
-        texts.select("digest", "text")
-        .distinct()
-        .withColumn("lengths", lengths)
-        .withColumn("length", F.explode("lengths"))
-        .select("digest", F.explode(stretches).alias("name"))
-        .join(broadcast_if_small(names), "name")
-        .groupBy("digest")
-        .agg(_pattern())
-    )
+def _with_names_found(texts: DataFrame, names: DataFrame, per_pass: int) -> DataFrame:
+    passes = -(-names.count() // per_pass)
+    texts = texts.withColumn("found", F.array().cast("array<string>"))
+    for number in range(passes):
+        share = names.where(F.pmod(F.xxhash64("name"), passes) == number).collect()
+        if share:
+            at_each_place = F.lit(f"(?=({prefix_tree_pattern(row.name for row in share)}))")
+            found = F.array_union("found", F.regexp_extract_all("text", at_each_place, 1))
+            texts = materialize(texts.withColumn("found", found))
+    return texts
