@@ -99,7 +99,7 @@ def compile_patterns(
                 subsets.append(target)
         transitions.append([numbers[target] for target in targets])
         if len(subsets) > MAX_STATES:
-            raise ValueError(f"The patterns need over {MAX_STATES} states; use fewer counted repeats")
+            raise ValueError(f"Over {MAX_STATES} states are needed; use fewer counted repeats")
     accepted = [sum(1 << n for n, end in enumerate(ends) if end in subset) for subset in subsets]
     return _minimal(symbols.astype(np.uint8), np.array(transitions), np.array(accepted))
 
@@ -129,7 +129,8 @@ class _Nondeterministic:
         for kind, detail in reversed(tree.data) if self.backwards else tree.data:
             if kind in (_parser.LITERAL, _parser.NOT_LITERAL, _parser.IN, _parser.ANY):
                 atom = _compiler.compile(_parser.SubPattern(tree.state, [(kind, detail)]), flags)
-                allowed = [byte != SEPARATOR and bool(atom.match(bytes([byte]))) for byte in range(256)]
+                allowed = [bool(atom.match(bytes([byte]))) for byte in range(256)]
+                allowed[SEPARATOR] = False
                 source, state = state, self.new_state()
                 self.reads[source].append((np.array(allowed), state))
             elif kind == _parser.SUBPATTERN and not detail[2]:

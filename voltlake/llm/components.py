@@ -55,7 +55,8 @@ def star_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
 
 def _merge_sorted(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
     def merged(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        return star_links(*(np.concatenate([part[end] for part in held]) for end in ("node", "root")))
+        nodes, roots = (np.concatenate([part[end] for part in held]) for end in ("node", "root"))
+        return star_links(nodes, roots)
 
     held = []
     for batch in batches:

@@ -14,7 +14,7 @@ rewarded for having seen it. The models are never gathered or pruned: their coun
 the shards of `tallies`, and each block of documents fetches those that it needs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -47,8 +47,11 @@ UNKNOWN, BOUNDARY, FIRST_WORD = 0, 1, 2
 WORD_BITS = 31
 
 BLOCK_FIELDS = "in_target array<boolean>, lengths array<bigint>, words binary, tokens binary"
+VOCABULARY_FIELDS = "ids binary, size bigint"
 SCORE_FIELDS = "in_target boolean, tokens bigint, target_loss double, background_loss double"
 
+_BlockWork = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class Models:
@@ -94,31 +97,26 @@ def cross_entropy_difference(
     target_tokens, all_tokens = documents.agg(
         F.sum(F.when(F.col("in_target"), F.col("lengths"))), F.sum("lengths")
     ).first()
-    shards = max(4 * task_count(docs.sparkSession), (all_tokens or 0) // TOKENS_PER_SHARD)
+    fewest_shards = tallies.SHARDS_PER_TASK * task_count(docs.sparkSession)
+    shards = max(fewest_shards, (all_tokens or 0) // TOKENS_PER_SHARD)
 
     word_requests = blocks.mapInArrow(partial(_word_requests, shards), tallies.REQUEST_SCHEMA)
     vocabulary = partial(_vocabulary, shards, models.min_count)
-    word_ids = materialize(tallies.answer(word_requests, shards, vocabulary, "ids binary, size bigint"))
+    word_ids = materialize(tallies.answer(word_requests, shards, vocabulary, VOCABULARY_FIELDS))
     words = word_ids.select("shard", "size").distinct().agg(F.sum("size")).first()[0]
     corpus = _Corpus(models, shards, target_tokens or 0, all_tokens or 0, FIRST_WORD + (words or 0))
 
-    def by_block(rows: DataFrame):
-        return rows.repartition(-(-shards // 4), "block").groupBy("block")
+    def with_answers(answers: DataFrame, work: _BlockWork, schema: str) -> DataFrame:
+        tasks = -(-shards // tallies.SHARDS_PER_TASK)
+        left, right = (side.repartition(tasks, "block") for side in (blocks, answers))
+        pairs = left.groupBy("block").cogroup(right.groupBy("block"))
+        return pairs.applyInArrow(lambda block, its_answers: work(block, its_answers), schema)
 
-    gram_requests = (
-        by_block(blocks)
-        .cogroup(by_block(word_ids))
-        .applyInArrow(lambda block, answers: corpus.requests(block, answers), tallies.REQUEST_SCHEMA)
-    )
+    gram_requests = with_answers(word_ids, corpus.requests, tallies.REQUEST_SCHEMA)
     counts = tallies.answer(gram_requests, shards, _both_totals, "target binary, background binary")
-    return (
-        by_block(blocks)
-        .cogroup(by_block(counts.unionByName(word_ids, allowMissingColumns=True)))
-        .applyInArrow(
-            lambda block, answers: corpus.losses(block, answers), f"doc_id {id_type}, {SCORE_FIELDS}"
-        )
-        .withColumn("score", F.col("target_loss") - F.col("background_loss"))
-    )
+    all_answers = counts.unionByName(word_ids, allowMissingColumns=True)
+    losses = with_answers(all_answers, corpus.losses, f"doc_id {id_type}, {SCORE_FIELDS}")
+    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +130,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spaced = pc.replace_substring_regex(pc.utf8_lower(docs["text"]), PUNCTUATION, r" \0 ")
             words, offsets = split_words(spaced)
             coded = words.dictionary_encode()
-            hashes = (hash_strings(coded.dictionary) >> np.uint64(DROPPED_HASH_BITS)).astype(np.int64)
-            hashes, merged = tallies.number_keys(hashes)
+            hashes = hash_strings(coded.dictionary) >> np.uint64(DROPPED_HASH_BITS)
+            hashes, merged = tallies.number_keys(hashes.astype(np.int64))
             tokens = merged[coded.indices.to_numpy()]
             by_frequency = np.argsort(-np.bincount(tokens), kind="stable")
             numbers = np.argsort(by_frequency)[tokens] + 1
@@ -176,7 +174,8 @@ class _Block:
             history = np.roll(keys, 1)
             history[self.offsets[:-1]] = BOUNDARY
             # Two ids fit one key exactly; longer n-grams go by a hash.
-            keys = ids + ((history + 1) << WORD_BITS if length == 2 else tallies.scramble(history + length))
+            stem = (history + 1) << WORD_BITS if length == 2 else tallies.scramble(history + length)
+            keys = stem + ids
             found, places = tallies.number_keys(keys)
             endings.append(places + sum(map(len, distinct)))
             distinct.append(found)
@@ -237,7 +236,8 @@ class _Corpus:
     def losses(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(row, self.shards)
         keys, endings = block.grams(answers, self.models.order)
-        route, counted = tallies.Route(keys, self.shards), answers.filter(pc.is_null(answers["ids"]))
+        route = tallies.Route(keys, self.shards)
+        counted = answers.filter(pc.is_null(answers["ids"]))
         documents = run_numbers(block.offsets) * len(keys)
         repeats = [tallies.number_keys(documents + places)[1] for places in endings]
         own = [np.bincount(places).astype(np.int32)[places] for places in repeats]

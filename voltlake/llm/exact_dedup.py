@@ -63,8 +63,8 @@ def drop_exact_duplicates(
     Rows that tie on the id go by a hash of their other columns. The rows travel in the entries of
     the index, so the texts are shuffled only once.
     """
-    places = [f"column_{place}" for place in range(len(docs.columns))]
-    places[docs.columns.index(id_column)], places[docs.columns.index(text_column)] = "doc_id", "text"
+    roles = {id_column: "doc_id", text_column: "text"}
+    places = [roles.get(name, f"column_{place}") for place, name in enumerate(docs.columns)]
     index = HashIndex(docs.sparkSession, scratch_folder(docs.sparkSession, "index"))
     index.add(docs.toDF(*places))
     return index.kept_rows().select(places).toDF(*docs.columns)
@@ -138,7 +138,7 @@ class HashIndex:
         directory, load = self._grow(replace(directory, generations=generations), keys, histogram)
 
         owners = max(min(task_count(self.spark), len(directory.depths)), load // BYTES_PER_OWNER)
-        routed = entries.withColumns({name: F.lit(0).cast("bigint") for name in ("bucket", "owner")})
+        routed = entries.withColumns(dict.fromkeys(["bucket", "owner"], F.lit(0).cast("bigint")))
         merged = (
             routed.mapInArrow(partial(_route, directory, owners), routed.schema)
             .repartitionById(owners, F.col("owner").cast("int"))
@@ -171,7 +171,7 @@ class HashIndex:
         """The current entries of the buckets in some slots."""
         generations, buckets = np.unique(directory.generations[slots]), directory.buckets()[slots]
         entries = self.spark.read.parquet(*map(self._folder, generations))
-        if len(generations) == 1 and generations[0] == directory.generations.max() and slots.all():
+        if len(generations) == 1 and slots.all():
             return entries
         if len(buckets) <= MAX_BUCKETS_IN_FILTER:
             entries = entries.where(F.col("bucket").isin(np.unique(buckets).tolist()))
@@ -204,7 +204,8 @@ class HashIndex:
     def _load(self) -> Column:
         # No split can shrink a single long text, so it counts only as a share of a bucket.
         most = max(1, self.bucket_bytes // FEWEST_ENTRIES_PER_BUCKET)
-        return F.least(F.octet_length(_whole_text()).cast("bigint") + ENTRY_OVERHEAD_BYTES, F.lit(most))
+        size = F.octet_length(_whole_text()).cast("bigint") + ENTRY_OVERHEAD_BYTES
+        return F.least(size, F.lit(most))
 
     def _folder(self, generation: int) -> str:
         return f"{self.path}/buckets/{generation}"

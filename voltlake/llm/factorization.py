@@ -9,6 +9,7 @@ from voltlake.llm.batches import offsets_of, run_numbers
 BATCH_ROWS = 256
 LEARNING_RATE = 0.2
 FACTOR_LEARNING_RATE = 0.03
+FACTOR_PENALTY_SHARE = 0.1
 FIRST_FACTOR_SIZE = 0.05
 
 
@@ -74,11 +75,12 @@ def fit_machine(
             return np.bincount(present, values[rows], len(weights))
 
         shares = errors / np.maximum(sizes, 1)
-        pulls = np.array([by_feature(shares * total) for total in sums]).reshape(factors.shape)
+        pulls = np.reshape([by_feature(shares * total) for total in sums], factors.shape)
+        pulls = pulls - factors * by_feature(shares)
         slowing = 1 - step / steps
         movers[0].move(errors.sum(), LEARNING_RATE * slowing, 0.0)
         movers[1].move(by_feature(errors), LEARNING_RATE * slowing, penalties)
-        movers[2].move(pulls - factors * by_feature(shares), FACTOR_LEARNING_RATE * slowing, penalties / 10)
+        movers[2].move(pulls, FACTOR_LEARNING_RATE * slowing, FACTOR_PENALTY_SHARE * penalties)
     return Machine(float(bias[0]), weights, factors)
 
 

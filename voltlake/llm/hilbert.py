@@ -36,7 +36,8 @@ class Curves:
         # Unlike a matrix product, this rounds a vector alike in batches of any size.
         projected = np.einsum("vd,cad->vca", vectors - self.centre, self.projections)
         # The arctangent keeps even far outliers inside the cube and in order.
-        in_cube = (np.arctan(np.nan_to_num(projected)) / np.pi + 0.5 + self.shifts) / (1 + MAX_SHIFT)
+        squashed = np.arctan(np.nan_to_num(projected)) / np.pi + 0.5
+        in_cube = (squashed + self.shifts) / (1 + MAX_SHIFT)
         cells = np.minimum(in_cube * 2**BITS, 2**BITS - 1).astype(np.uint16)
         return hilbert_keys(cells.reshape(-1, cells.shape[2]), BITS).reshape(*cells.shape[:2], -1)
 

@@ -97,7 +97,7 @@ def fit_languages(
     sample = training_sample(texts, labels, training.max_rows, training.seed)
     sample = materialize(sample.withColumn("text", F.make_valid_utf8("text")))
 
-    grams = map_texts(F.col("text"), lambda texts: list_array(*_gram_counts(texts)[:2]), "array<int>")
+    grams = map_texts(F.col("text"), lambda some: list_array(*_gram_counts(some)[:2]), "array<int>")
     seen = sample.select(F.explode(grams).alias("bucket")).groupBy("bucket").count().toArrow()
     frequencies = np.zeros(BUCKETS)
     frequencies[seen["bucket"].to_numpy()] = seen["count"].to_numpy()
@@ -208,7 +208,8 @@ def _cluster(texts: pa.Array, idf: np.ndarray, training: Training) -> np.ndarray
     for _ in range(CLUSTERING_PASSES):
         sizes = np.bincount(clusters, minlength=count)
         sums = np.bincount(buckets * count + clusters[rows], weights, BUCKETS * count)
-        sums = sums.reshape(BUCKETS, count)[:, sizes >= min(FEWEST_EXAMPLES_PER_CENTROID, sizes.max())]
+        is_large = sizes >= min(FEWEST_EXAMPLES_PER_CENTROID, sizes.max())
+        sums = sums.reshape(BUCKETS, count)[:, is_large]
         centroids = np.ascontiguousarray(sums / np.linalg.norm(sums, axis=0), np.float32)
         clusters = _cosines(offsets, buckets, weights, centroids).argmax(axis=1)
     return centroids

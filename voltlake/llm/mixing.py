@@ -97,10 +97,10 @@ def _source_and_draw(mix: Mix) -> list[Column]:
 
 
 def _sized(docs: DataFrame, mix: Mix) -> DataFrame:
-    used = spread(docs.select(*map(named_column, (mix.id_column, mix.text_column, mix.source_column))))
-    words = F.coalesce(F.regexp_count(named_column(mix.text_column), F.lit(WORD)), F.lit(0))
-    doc_id, size = named_column(mix.id_column).alias("doc_id"), words.cast("bigint").alias("size")
-    return materialize(used.select(doc_id, size, *_source_and_draw(mix)))
+    doc_id, text, source = map(named_column, (mix.id_column, mix.text_column, mix.source_column))
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
+    used = spread(docs.select(doc_id, text, source))
+    return materialize(used.select(doc_id.alias("doc_id"), size, *_source_and_draw(mix)))
 
 
 def _copies() -> Column:
@@ -161,6 +161,7 @@ def _water_level(sources: DataFrame, cap: Column, budget_share: float) -> float:
             F.sum(F.when(is_capped, cap).otherwise(0.0)),
             F.sum(F.when(~is_capped, F.col("weight"))),
         ).first()
-        if not open_weight or (raised := (budget_share * words - capped_words) / open_weight) <= level:
+        raised = (budget_share * words - capped_words) / open_weight if open_weight else level
+        if raised <= level:
             return level
         level = raised

@@ -162,7 +162,7 @@ def _tiles(placed: DataFrame, window: int, search: Search) -> DataFrame:
         size = search.tile_vectors
         stretches = F.sequence(F.floor(F.greatest(first, F.lit(0)) / size), F.floor(last / size))
         return (
-            points.select("id", "is_query", "vector", F.posexplode("positions").alias("curve", "at"))
+            points.select("*", F.posexplode("positions").alias("curve", "at"))
             .withColumn("stretch", F.explode(stretches))
             .withColumn("tile", F.col("stretch") * search.curves + F.col("curve"))
             .select("tile", "id", "is_query", "vector", F.array("at").alias("positions"))
@@ -199,7 +199,8 @@ class _Points(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch) -> "_Points":
-        return cls(rows["id"].to_numpy(), _matrix(rows["vector"]), _matrix(rows["positions"], np.int64))
+        positions = _matrix(rows["positions"], np.int64)
+        return cls(rows["id"].to_numpy(), _matrix(rows["vector"]), positions)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:

@@ -35,8 +35,8 @@ def pack_pieces(
     """
     pieces = pieces.drop("sequence_id", "offset")
     length, row = named_column(length_column).cast("bigint"), F.struct("*")
-    draw = F.xxhash64(F.lit(seed), row.cast("string"))
-    stored = materialize(pieces.select(length.alias("length"), draw.alias("draw"), row.alias("row")))
+    draw = F.xxhash64(F.lit(seed), row.cast("string")).alias("draw")
+    stored = materialize(pieces.select(length.alias("length"), draw, row.alias("row")))
     histogram = stored.where(F.col("length").between(1, capacity)).groupBy("length").count()
     patterns = plan_sequences(dict(histogram.collect()), capacity)
     slots = small_frame(pieces.sparkSession, _slots(patterns), SLOT_SCHEMA)

@@ -36,7 +36,8 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
         while stock.counts[length]:
             tightest = bisect_left(patterns, length, key=_gap)
             is_new = tightest == len(patterns)
-            host = Pattern(capacity, Counter(), stock.counts[length]) if is_new else patterns.pop(tightest)
+            empty = Pattern(capacity, Counter(), stock.counts[length])
+            host = empty if is_new else patterns.pop(tightest)
             most = min(host.gap // length, stock.counts[length])
             added = stock.exact_fill(host.gap, length, most) or Counter({length: most})
             used = min(host.sequences, stock.times_available(added))
@@ -113,4 +114,5 @@ class _Stock:
         nothing = (np.arange(len(self.singles)) == 0).astype(np.int64)
         self.singles[length] = 0
         self.pairs -= 2 * shifted(self.singles, 1) + shifted(nothing, 2)
-        self.triples -= 3 * shifted(self.pairs, 1) + 3 * shifted(self.singles, 2) + shifted(nothing, 3)
+        self.triples -= 3 * shifted(self.pairs, 1) + 3 * shifted(self.singles, 2)
+        self.triples -= shifted(nothing, 3)

@@ -55,7 +55,8 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def hilbert_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every embedding whose id is a multiple of 100."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, queries, NEIGHBOURS)
 
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(read_table(spark, data_dir, "pages"), folder)
     captures = assemble_captures(read_records(spark, folder, keep_payloads=False))
     page_id = metadata_field(PAGE_ID_FIELD).cast("bigint")
-    return resolve_revisits(captures, page_id).withColumnRenamed("label", "page_id")
+    resolved = resolve_revisits(captures, page_id).withColumnRenamed("label", "page_id")
+    return resolved.drop("target_uri", "capture_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ class Scanner:
 
         inner_bytes = np.flatnonzero(data & 0xC0 == 0x80)
         origins = offsets[np.searchsorted(offsets, starts, "right") - 1]
-        origin, start, end = (at - np.searchsorted(inner_bytes, at) for at in (origins, starts, ends))
+        in_bytes = np.stack([origins, starts, ends])
+        origin, start, end = in_bytes - np.searchsorted(inner_bytes, in_bytes)
         spans = pa.StructArray.from_arrays(
             [self.kinds.take(numbers), start - origin, end - origin], ["kind", "start", "end"]
         )

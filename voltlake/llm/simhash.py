@@ -65,7 +65,7 @@ def drop_near_duplicates(
     a hash of their contents.
     """
     doc_id, text = named_column(id_column), named_column(text_column)
-    rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("tie"))
+    rank = F.struct(doc_id.isNull(), doc_id.alias("id"), F.xxhash64(text))
     ranked = docs.select(rank.alias("doc_id"), text.alias("text"), F.struct("*").alias("row"))
     components = near_duplicates(ranked, shingle_words, max_distance)
     leaders = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
@@ -99,9 +99,8 @@ def group_fingerprints(
     """
     if not 0 <= max_distance <= BITS - SHARED_BLOCKS:
         raise ValueError(f"The distance must lie between 0 and {BITS - SHARED_BLOCKS}")
-    classes = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    )
+    alike = prints.groupBy("fingerprint")
+    classes = materialize(alike.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     links = _close_links(classes.select("fingerprint"), max_distance, max_bucket)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = classes.join(roots, "fingerprint", "left").withColumn(
@@ -125,7 +124,7 @@ def block_masks(fixed: int, max_distance: int, shared_blocks: int) -> list[int]:
     """Masks that extend ``fixed``, so that a close pair that agrees on it agrees on one of them."""
     free = [1 << bit for bit in range(BITS) if not fixed >> bit & 1]
     count = max_distance + shared_blocks
-    blocks = [sum(free[len(free) * n // count : len(free) * (n + 1) // count]) for n in range(count)]
+    blocks = [sum(free[first::count]) for first in range(count)]
     masks = (fixed | sum(chosen) for chosen in combinations(blocks, shared_blocks))
     return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
 

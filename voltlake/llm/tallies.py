@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from voltlake.llm.batches import binary_array, binary_values, offsets_of
 
 REQUEST_SCHEMA = "block bigint, shard bigint, keys binary, target binary, background binary"
+SHARDS_PER_TASK = 4
 
 
 def encode(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
@@ -118,5 +119,5 @@ def answer(requests: DataFrame, shards: int, summary: Summary, fields: str) -> D
         }
         return pa.table({"block": asked["block"], "shard": asked["shard"], **columns})
 
-    by_shard = requests.repartition(-(-shards // 4), "shard").groupBy("shard")
+    by_shard = requests.repartition(-(-shards // SHARDS_PER_TASK), "shard").groupBy("shard")
     return by_shard.applyInArrow(serve, f"block bigint, shard bigint, {fields}")

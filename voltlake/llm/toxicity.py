@@ -94,8 +94,8 @@ def fit_toxicity(
         return ToxicityModel(np.empty(0, np.int64), Machine(bias, np.empty(0), np.empty((0, 0))))
 
     terms, log_ratios = _telling_terms(sample, toxic, examples - toxic, training.max_terms)
-    features = map_texts(F.col("text"), lambda texts: list_array(*_term_sets(texts, terms)), "array<int>")
-    matrix = sample.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
+    features = _term_list(F.col("text"), terms).alias("features")
+    matrix = sample.select("doc_id", "label", features).toArrow().sort_by("doc_id")
     # A term is the cheaper to use the more it tells by itself, as in the adaptive lasso (Zou 2006).
     penalties = training.penalty / (1 + log_ratios**4)
     machine = fit_machine(
@@ -127,9 +127,8 @@ def _telling_terms(
     sample: DataFrame, toxic: int, clean: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The terms whose frequency differs most between the labels, with its log ratio."""
-    hashed = map_texts(F.col("text"), lambda texts: list_array(*_term_sets(texts)), "array<int>")
     counts = (
-        sample.select("label", F.explode(hashed).alias("term"))
+        sample.select("label", F.explode(_term_list(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where(F.col("toxic") + F.col("clean") > 1)
@@ -143,13 +142,17 @@ def _telling_terms(
     return chosen["term"].to_numpy().astype(np.int64), chosen["log_ratio"].to_numpy()
 
 
+def _term_list(text: Column, known: np.ndarray | None = None) -> Column:
+    return map_texts(text, lambda texts: list_array(*_term_sets(texts, known)), "array<int>")
+
+
 def _term_sets(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct terms as a run: their hashes, or their places among ``known`` ones."""
     words, offsets = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), NO_WORD, " "))
     coded = words.dictionary_encode()
     owners, places, pairs = run_numbers(offsets) << TERM_BITS, coded.indices.to_numpy(), []
     lengths = pc.utf8_length(coded.dictionary).to_numpy()
-    stems = {length: pc.utf8_slice_codeunits(coded.dictionary, 0, length) for length in STEM_LENGTHS}
+    stems = {size: pc.utf8_slice_codeunits(coded.dictionary, 0, size) for size in STEM_LENGTHS}
     for least, spellings in {0: coded.dictionary, **stems}.items():
         terms = (hash_strings(spellings, least) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
         if known is not None:

@@ -10,10 +10,8 @@ import io
 import re
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,8 +20,7 @@ from pyspark.sql.types import StructType
 from voltlake.llm.frames import attach_groups
 from voltlake.llm.warc_format import BLANK_LINE, parse_records
 from voltlake.runtime import materialize
-from voltlake.storage import filesystem
-from voltlake.storage.named_files import ARROW_SCHEMES
+from voltlake.storage.named_files import file_opener, tasks_can_reach
 
 RECORD_SCHEMA = (
     "record_id string, record_type string, target_uri string, date string, refers_to string, "
@@ -42,6 +39,8 @@ MAIN_TYPES = ("response", "revisit", "resource")
 BATCH_BYTES = 8 * 1024**2
 BATCH_ROWS = 4096
 
+_open_file = file_opener()
+
 
 def read_records(spark: SparkSession, folder: str, keep_payloads: bool = True) -> DataFrame:
     """One row for each record of the ``.warc`` and ``.warc.gz`` files below a folder.
@@ -56,8 +55,7 @@ def read_records(spark: SparkSession, folder: str, keep_payloads: bool = True) -
     files = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    can_stream = filesystem.full_uri(spark, folder).partition(":")[0] in ARROW_SCHEMES
-    content = F.lit(None).cast("binary") if can_stream else F.col("content")
+    content = F.lit(None).cast("binary") if tasks_can_reach(spark, folder) else F.col("content")
     schema = StructType.fromDDL(RECORD_SCHEMA)
     read = partial(_read_archives, to_arrow_schema(schema), keep_payloads)
     return files.select("path", content.alias("content")).mapInArrow(read, schema)
@@ -96,7 +94,8 @@ def assemble_captures(records: DataFrame, max_companions: int = 1000) -> DataFra
     parts = F.coalesce(F.ceil(F.col("companions") / max_companions), F.lit(1))
 
     def listed(kind: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col("record.record_type") == kind, F.col("record"))))
+        of_kind = F.when(F.col("record.record_type") == kind, F.col("record"))
+        return F.sort_array(F.collect_set(of_kind))
 
     gathered = (
         attach_groups(members, crowded, "capture_id", "companions", "left")
@@ -178,12 +177,9 @@ def _records_of(path: str, content: pa.Scalar, keep_payloads: bool) -> Iterator[
 
 
 def _open(path: str, content: pa.Scalar) -> pa.NativeFile:
-    compression = "gzip" if path.endswith(".gz") else None
     if content.is_valid:
-        return pa.input_stream(content.as_buffer(), compression)
-    scheme, _, rest = path.partition(":")
-    system, name = FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}:{quote(rest, '/:@')}")
-    return system.open_input_stream(name, compression)
+        return pa.input_stream(content.as_buffer(), "gzip" if path.endswith(".gz") else None)
+    return _open_file(path)
 
 
 def _record_row(headers: dict[str, list[str]], block: bytes, keep_payloads: bool) -> tuple:

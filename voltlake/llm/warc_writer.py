@@ -22,6 +22,14 @@ ARCHIVE_SUFFIX = ".warc.gz"
 PAGE_ID_FIELD = "page-id"
 UNKNOWN_URI = "about:blank"
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+CONTENT_TYPES = {
+    "request": "application/http; msgtype=request",
+    "response": "application/http; msgtype=response",
+    "metadata": "application/warc-fields",
+}
+RESPONSE_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n"
+)
 
 
 def write_archives(
@@ -89,48 +97,33 @@ def _capture(
     date: str, page_id: int | None, url: str, payload: bytes, digest: str, original: dict | None
 ) -> bytes:
     uri = quote(url, URI_PUNCTUATION)
-    response_id = _record_id("response", page_id, url, digest)
 
-    def record(kind: str, role: str, content_type: str, block: bytes, **more: str) -> bytes:
+    def record(role: str, block: bytes, more: dict[str, str]) -> bytes:
         headers = {
-            "WARC-Type": kind,
+            "WARC-Type": role,
             "WARC-Record-ID": _record_id(role, page_id, url, digest),
             "WARC-Date": date,
             "WARC-Target-URI": uri,
-            **{f"WARC-{name.replace('_', '-')}": value for name, value in more.items()},
-            "Content-Type": content_type,
+            "Content-Type": CONTENT_TYPES[role],
         }
-        return gzipped_record(headers, block)
+        return gzipped_record(headers | more, block)
 
     host, _, path = uri.partition("#")[0].split("://", 1)[-1].partition("/")
     request = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
-    head = (
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-        f"Content-Length: {len(payload)}\r\n\r\n"
-    ).encode()
+    head = RESPONSE_HEAD.format(length=len(payload)).encode()
     fields = b"" if page_id is None else f"{PAGE_ID_FIELD}: {quote(str(page_id))}\r\n".encode()
-    kind, block, more = "response", head + payload, {"Payload_Digest": f"sha256:{digest}"}
+    link = {"WARC-Concurrent-To": _record_id("response", page_id, url, digest)}
+    about_payload = {"WARC-Payload-Digest": f"sha256:{digest}"}
     if original:
-        kind, block = "revisit", head
-        more |= {
-            "Profile": IDENTICAL_PAYLOAD,
-            "Refers_To": _record_id("response", original["page_id"], original["url"], digest),
-            "Refers_To_Target_URI": quote(original["url"], URI_PUNCTUATION),
-            "Refers_To_Date": date,
+        about_payload |= {
+            "WARC-Type": "revisit",
+            "WARC-Profile": IDENTICAL_PAYLOAD,
+            "WARC-Refers-To": _record_id("response", original["page_id"], original["url"], digest),
+            "WARC-Refers-To-Target-URI": quote(original["url"], URI_PUNCTUATION),
+            "WARC-Refers-To-Date": date,
         }
-    return b"".join(
-        [
-            record(
-                "request",
-                "request",
-                "application/http; msgtype=request",
-                request,
-                Concurrent_To=response_id,
-            ),
-            record(kind, "response", "application/http; msgtype=response", block, **more),
-            record("metadata", "metadata", "application/warc-fields", fields, Concurrent_To=response_id),
-        ]
-    )
+    response = record("response", head if original else head + payload, about_payload)
+    return record("request", request, link) + response + record("metadata", fields, link)
 
 
 def _record_id(role: str, page_id: int | None, url: str, digest: str) -> str:
