@@ -58,6 +58,11 @@ def test_from_landed_files_to_segments(run, folders, lake, tmp_path, capsys):
     assert run("dashboard", "--select", "health_status", "Healthy") == 0
     assert "Needs Attention" not in capsys.readouterr().out
 
+    assert run("dashboard", "--over-time") == 0
+    assert "P1D" in capsys.readouterr().out
+    assert run("check-sql", "free", "FROM gold_enriched_sales WHERE sale_price < 0") == 0
+    assert run("check-sql", "any", "FROM sales", "--key", "id") == 1
+
     assert run("describe") == 0
     assert "preferred_models" in capsys.readouterr().out
     assert run("reviews", "--lexicon", f"{folders['tiny']}/review_lexicon.parquet") == 0
@@ -87,7 +92,7 @@ def test_loading_comparing_restoring_and_promoting(run, lake, tmp_path, capsys):
 
     assert run("load", "sales", "--format", "csv", "--source", land("first", 10) / "sales") == 0
     assert run("sync", "--source", land("second", 20)) == 0
-    assert run("compare", "sales", 1, 2) == 0
+    assert run("compare", "sales", 1, 3) == 0
     assert "sale_price" in capsys.readouterr().out
     assert (run("restore", "sales", 1), price_on_main()) == (0, 10)
     assert run("sync", "--source", land("third", -30), "--branch", "dev") == 0

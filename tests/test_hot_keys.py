@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import settings, tuples
 from voltlake import runtime
-from voltlake.models import gold
+from voltlake.models import gold, views
 from voltlake.operators import joins
 from voltlake.operators.changes import upsert
 from voltlake.reviews.sentiment import reviews_with_customers
@@ -89,6 +89,15 @@ def test_different_customers_under_one_id(spark, customer):
     assert_balanced(backfill_new_columns(listed, table(spark, "tier", id="n"), "id", []).rows)
 
 
+def test_the_pairs_of_an_id_that_is_repeated_on_both_sides(spark):
+    listed, bought = customers(spark, "if(n < 1500, 7, n)"), sales(spark, "if(n < 1500, 7, n)")
+    lifetime_value = gold.customer_lifetime_value(listed, sales(spark))
+    segmentation = gold.customer_segmentation(listed, sales(spark), vehicles(spark))
+    pairs = 1500**2 + ROWS - 1500
+    assert_balanced(views.customer_vehicle_insights(lifetime_value, segmentation), pairs)
+    assert_balanced(gold.enriched_sales(bought, listed, vehicles(spark)), pairs)
+
+
 def test_an_upsert_passes_on_the_copies_of_an_unchanged_row(spark):
     stored, changes = customers(spark, a_third(7)), customers(spark, f"n + {ROWS}")
     assert_balanced(upsert(stored, changes, ["id"], ["email"]), 2 * ROWS)

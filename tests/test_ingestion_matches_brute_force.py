@@ -2,12 +2,12 @@
 
 import json
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
 from tests.brute_force import lower_keys, parsed_files, read_json, type_of
 from tests.support import assert_rows, raw_rows, tuples
-from voltlake.plans.queries import landed_files_to_gold
 from voltlake.sources import queries
 
 pytestmark = pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
@@ -19,6 +19,13 @@ def compact(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
 
 
+def common_type(types) -> str:
+    found = set(filter(None, types))
+    if found == {"bigint", "double"}:
+        return "double"
+    return found.pop() if len(found) == 1 else "string"
+
+
 def by_feed(folder: str) -> dict[str, list]:
     feeds = defaultdict(list)
     for file in parsed_files(folder):
@@ -102,12 +109,6 @@ def test_discovered_fields(folders, folder, result):
             for name, value in record.items():
                 seen[file.feed, name].append(value is not None and type_of(value, file.file_format))
 
-    def common_type(types):
-        found = set(filter(None, types))
-        if found == {"bigint", "double"}:
-            return "double"
-        return found.pop() if len(found) == 1 else "string"
-
     expected = [
         (*field, common_type(types), len(types), sum(map(bool, types)))
         for field, types in seen.items()
@@ -148,19 +149,30 @@ def test_rejected_records_are_quoted_from_their_files(folders, folder, result):
     assert all(row["record"] in bodies[row["file_name"]] for row in result.to_pylist())
 
 
-@pytest.mark.parametrize("query", [landed_files_to_gold])
-def test_every_loaded_record_reaches_silver_and_gold(folders, folder, result):
-    feeds = {
-        feed: [record for file in files for record in map(lower_keys, file.records)]
-        for feed, files in by_feed(folders[folder]).items()
-    }
-    for file in raw_rows(folders[folder], "feed_files"):
-        elements = read_json(file["body"], list) if file["file_format"] == "json" else None
-        feeds[file["feed"]] += [lower_keys(e) for e in elements or [] if isinstance(e, dict)]
-    built = {name: count for _, name, status, count in tuples(result) if status == "built"}
-    assert len(built) == (14 if feeds else 0)
-    for feed, records in feeds.items():
-        assert built[feed.replace("health", "health_logs")] == len(records)
-    site = ("id", "city", "country", "station_type")
-    sites = {tuple(map(record.get, site)) for record in feeds.get("stations", [])}
-    assert built.get("charging_station_utilization", 0) == len(sites)
+@pytest.mark.parametrize("query", [queries.sync_with_drift_review])
+def test_drift_against_the_first_sync(folders, folder, result):
+    def types_seen(files):
+        seen = defaultdict(list)
+        for file in files:
+            for record in map(lower_keys, file.records):
+                for name, value in record.items():
+                    seen[name] += [] if value is None else [type_of(value, file.file_format)]
+        return seen
+
+    expected = []
+    for feed, files in by_feed(folders[folder]).items():
+        first = [file for file in files if file.landed_at < datetime(2025, 1, 8)]
+        stored, row_count = types_seen(first), sum(len(file.records) for file in files)
+        for name, types in types_seen(files).items():
+            kept = common_type(stored.get(name, types))
+            fit = sum(common_type([own, kept]) == kept for own in types)
+            lacking = [file for file in files if file.records and name not in types_seen([file])]
+            changes = {
+                "added": name not in stored,
+                "retyped": fit < len(types),
+                "removed": any(file not in first for file in lacking),
+            }
+            change = next(filter(changes.get, changes), "unchanged")
+            counts = row_count, fit, len(types) - fit, len(lacking)
+            expected.append((feed, name, kept, *counts, change))
+    assert_rows(result, expected)

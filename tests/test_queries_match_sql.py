@@ -24,6 +24,7 @@ EXPECTED = {
     sync.sync_append_sales: sync_sql.SALE_DELIVERIES,
     sync.sync_incremental_customers: sync_sql.CHANGES_PAST_CURSOR,
     sync.upsert_customers: sync_sql.UPSERTED_CUSTOMERS,
+    sync.sql_over_synced_tables: sync_sql.SALES_BY_TIER_AROUND_SYNCS,
     sync.backfill_new_column: sync_sql.BACKFILLED_CUSTOMERS,
     models.silver_sales: models_sql.SILVER_SALES,
     models.silver_product_reviews: models_sql.SILVER_PRODUCT_REVIEWS,
@@ -47,6 +48,7 @@ EXPECTED = {
     plans.silver_refresh: plans_sql.SILVER_COLUMN_FILL,
     plans.gold_refresh: plans_sql.GOLD_CONTROL_TOTALS,
     plans.full_refresh: plans_sql.LAYER_ROW_COUNTS,
+    plans.refresh_from_branch: plans_sql.VERSION_COLUMN_TOTALS,
     plans.silver_refresh_checked: quality_sql.SILVER_CHECK_RESULTS,
     plans.gold_refresh_checked: quality_sql.GOLD_CHECK_RESULTS,
     plans.full_refresh_gated: plans_sql.GATED_REFRESH_STAGES,
@@ -61,9 +63,11 @@ EXPECTED = {
     quality.feed_freshness: quality_sql.FEED_FRESHNESS,
     quality.short_five_star_reviews: quality_sql.SHORT_FIVE_STAR_REVIEWS,
     quality.orphan_sales: quality_sql.ORPHAN_SALES,
+    quality.sql_failed_rows_checks: quality_sql.CROSS_TABLE_CHECK_RESULTS,
     quality.quarantine_reasons: quality_sql.QUARANTINE_REASONS,
     reporting.dashboard_charts: reporting_sql.DASHBOARD_CHARTS,
     reporting.dashboard_filtered: reporting_sql.DASHBOARD_FILTERED,
+    reporting.dashboard_time_charts: reporting_sql.DASHBOARD_TIME_CHARTS,
     reporting.adhoc_sql_preview: reporting_sql.BUSIEST_CITIES_PREVIEW,
     reporting.top_customers: reporting_sql.TOP_CUSTOMERS,
     reporting.top_vehicles: reporting_sql.TOP_VEHICLES,

@@ -1,5 +1,7 @@
 """The properties of the physical plans on which behaviour at scale rests."""
 
+import re
+
 import pytest
 
 from tests.support import final_plan, settings
@@ -10,6 +12,7 @@ from voltlake.history.queries import sales_as_of
 from voltlake.models import gold
 from voltlake.operators.changes import upsert
 from voltlake.reporting import queries as reporting
+from voltlake.reporting.dashboard import CHARTS, dashboard
 from voltlake.reviews import queries as reviews
 from voltlake.sources import queries as sources
 
@@ -25,6 +28,17 @@ def test_sales_are_totalled_before_they_meet_customers(spark, folders):
     assert "Broadcast" not in plan and "payment_method" not in plan
 
 
+def test_a_hot_key_blocks_neither_filters_nor_the_removal_of_joins(spark, folders, monkeypatch):
+    monkeypatch.setattr(gold, "hot_keys", lambda rows, key: {None: 8, 7: 8})
+    charts = [chart for chart in CHARTS if chart.name in ("customers_by_state", "sessions_by_city")]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        tables = Datasets(spark, folders["tiny"]).gold
+        plan = final_plan(dashboard(tables, charts, reporting.SERVICE_VIEW))
+    scans = re.findall(r"/(\w+)\.parquet.*PushedFilters: (.*), ReadSchema", plan)
+    assert {table for table, _ in scans} == {"ev_customers", "stations", "charging_sessions"}
+    assert all("In(country" in pushed for table, pushed in scans if table != "charging_sessions")
+
+
 def test_only_a_side_that_proves_small_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 20_000)
     many = spark.range(50_000).selectExpr("xxhash64(id) AS id")

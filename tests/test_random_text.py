@@ -12,8 +12,9 @@ from tests import brute_force
 from tests.support import assert_rows, frame, tuples
 from voltlake.functions.variants import parse_json
 from voltlake.reviews.cleaning import clean_reviews
-from voltlake.sources.files import LANDED_SCHEMA
+from voltlake.sources.files import LANDED_SCHEMA, read_landed
 from voltlake.sources.records import accepted, parse_records, rejected
+from voltlake.sources.splitting import array_as_lines
 
 
 def random_texts(pieces, count, longest):
@@ -35,6 +36,28 @@ def test_csv_records(spark):
     assert Counter(name for (name,) in tuples(rejected(records).select("file_name"))) == set_aside
 
 
+def test_a_csv_file_in_blocks_has_the_records_of_the_whole(spark, tmp_path):
+    pieces = ["x", "é", ",", ",", "\n", "\r\n", "\r", '"a,b"', '"x""\ny"', '"']
+    bodies = ['\n"a\n",b\r\n' + text for text in random_texts(pieces, 30, 300)]
+    (tmp_path / "feed").mkdir()
+    for at, body in enumerate(bodies):
+        (tmp_path / "feed" / f"{at}.csv").write_bytes(body.encode())
+    rows = [(f"feed/{at}.csv", "feed", "csv", datetime.min, body) for at, body in enumerate(bodies)]
+    blocks = read_landed(spark, str(tmp_path), block_bytes=16)
+    assert blocks.count() > 5 * len(bodies)
+    whole = parse_records(frame(spark, LANDED_SCHEMA, *rows)).drop("landed_at")
+    assert_rows(parse_records(blocks).drop("landed_at"), tuples(whole))
+
+
+def test_json_arrays():
+    pieces = ["[", "]", "{}", ",", ",", "1", "NaN", " \n", '" \\u00e9\\\\u0022"', '"\\ud83d"', "\\"]
+    for text in random_texts(pieces, 20_000, 6):
+        for candidate in (text, f"[{text}]"):
+            lines, _ = array_as_lines(candidate)
+            elements = None if lines is None else list(map(json.loads, lines.encode().splitlines()))
+            assert elements == brute_force.read_json(candidate, list), candidate
+
+
 def test_json_values(spark):
     pieces = ["[", "]", "{", "}", ",", '"é":', '"', "1", "-0.5", "null", " ", "[]", "{}", "\\"]
     texts = random_texts(pieces, 20_000, 5)

@@ -71,6 +71,27 @@ def test_a_restart_reads_the_branch_and_time_that_the_run_began_with(lake, bronz
     assert resume(lake, first.run_id).outcomes[SILVER, "sales"].row_count == 2
 
 
+def test_a_sync_between_two_attempts_changes_nothing(lake, bronze):
+    lake.bronze.publish({"sales": bronze["sales"].limit(1)}, "load")
+    first = refresh(lake, RefreshPlan([SILVER]), bronze={})
+    lake.bronze.publish({"sales": bronze["sales"].limit(2)}, "load")
+    assert resume(lake, first.run_id).outcomes[SILVER, "sales"].row_count == 1
+
+
+def test_a_branch_or_an_earlier_time_leaves_production_untouched(lake, bronze):
+    def load(rows, branch):
+        lake.bronze.publish({"customers": bronze["customers"].limit(rows)}, "load", branch)
+        return utc_now()
+
+    earlier, _, _ = load(1, "main"), load(2, "main"), load(3, "dev")
+    refresh(lake, RefreshPlan())
+    production = folders_of(lake, SILVER) | folders_of(lake, GOLD)
+    for version, rows in (({"branch": "dev"}, 3), ({"as_of": earlier}, 1)):
+        refresh(lake, RefreshPlan(**version))
+        assert lake.version(**version).layer(GOLD)["customers_gold"].count() == rows
+    assert folders_of(lake, SILVER) | folders_of(lake, GOLD) == production
+
+
 def test_a_failed_silver_gate_leaves_gold_untouched_even_on_a_restart(spark, lake, bronze):
     lake.table(GOLD, "customers_gold").replace(spark.range(1))
     gold = folders_of(lake, GOLD)

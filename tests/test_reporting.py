@@ -1,5 +1,7 @@
 """Declared charts, ad-hoc SQL and the data dictionary."""
 
+from datetime import date, datetime
+
 import pytest
 
 from tests.support import assert_rows, frame, tuples
@@ -15,6 +17,48 @@ def test_a_chart_takes_a_filter_and_a_limit(spark):
     assert tuples(dashboard({"t": rows}, [chart])) == [("best", "b", 5.0), ("best", "c", 3.0)]
 
 
+def test_charts_with_and_without_a_grain_obey_the_same_selections(spark):
+    days = zip("aaab", [date(2024, 3, 10), date(2024, 3, 11), None, date(2024, 3, 4)])
+    weekly = Chart("weekly", "t", "count(*)", time="at", grain="P1W")
+    charts = [Chart("all", "t", "count(*)"), weekly]
+    found = dashboard({"t": frame(spark, "city string, at date", *days)}, charts, {"city": ["a"]})
+    weeks = [("weekly", "P1W", datetime(2024, 3, day), None, 1.0) for day in (4, 11)]
+    assert_rows(found, [("all", None, None, None, 3.0), *weeks])
+
+
+def test_a_preview_computes_its_query_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = spark.range(0, 50, 1, 1).mapInArrow(counted, "id bigint")
+    answer = adhoc.ask(spark, {"t": table}, "SELECT * FROM t; -- all of it")
+    assert tuples(answer.rows) == tuples(answer.rows) == [(n + 1, n, 50) for n in range(20)]
+    assert rows_read.value == 50
+
+
+def test_a_preview_takes_intervals_and_maps(spark):
+    query = "SELECT INTERVAL '1' YEAR AS a, make_interval(1, 2, 3) AS b, map(1, 2) AS c"
+    spelt = adhoc.ask(spark, {}, query).rows.selectExpr("string(a)", "string(b)", "string(c)")
+    assert tuples(spelt) == [("INTERVAL '1' YEAR", "1 years 2 months 21 days", "{1 -> 2}")]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT 1",
+        "WITH t AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT * FROM t",
+        "CREATE TABLE made USING parquet LOCATION '{}' AS SELECT 1",
+    ],
+)
+def test_a_statement_that_writes_is_refused(spark, tmp_path, statement):
+    assert "SYNTAX" in adhoc.ask(spark, {}, statement.format(tmp_path / "written")).error
+    assert not (tmp_path / "written").exists()
+
+
 def test_a_preview_keeps_the_order_and_counts_all_rows(spark):
     answer = adhoc.ask(spark, {"t": spark.range(50)}, "SELECT id FROM t ORDER BY id DESC", count=2)
     assert tuples(answer.rows) == [(1, 49, 50), (2, 48, 50)]

@@ -1,14 +1,19 @@
 """Real files in and out. Their contents, broken ones included, are made up for the tests."""
 
 import csv
+import json
 from datetime import datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, tuples
-from voltlake.sources import bronze
-from voltlake.sources.convert import convert_json_arrays
+from voltlake.lake import REPORTS, SILVER
+from voltlake.plans.ingest import ingest
+from voltlake.plans.refresh import UNREADABLE_VALUES, RefreshPlan, refresh
+from voltlake.sources import bronze, drift
+from voltlake.sources.convert import convert_json_arrays, with_field_counts
 from voltlake.sources.feeds import conform
 from voltlake.sources.files import LANDED_SCHEMA, export_csv, read_csv, read_jsonl, read_landed
 from voltlake.storage import named_files
@@ -51,7 +56,7 @@ def test_a_landing_folder_reads_as_landed_files(spark, tmp_path):
 
 
 def test_conversion_reports_what_it_skipped_and_replaces_earlier_output(spark, tmp_path):
-    convert_json_arrays(landed(spark, "stations", {"old.json": "[0]"}), str(tmp_path))
+    convert_json_arrays(landed(spark, "stations", {"a.json": "[0]"}), str(tmp_path))
     bodies = {
         "a.json": '[2, {"é": null}]',
         "none.json": "[]",
@@ -60,8 +65,8 @@ def test_conversion_reports_what_it_skipped_and_replaces_earlier_output(spark, t
     }
     files = landed(spark, "stations", bodies)
     conversion = convert_json_arrays(files, str(tmp_path), ["a.json", "lost.json"])
-    written = {file.name: file.read_text() for file in Path(conversion.folder).iterdir()}
-    assert written == {"a.jsonl": '2\n{"é":null}\n', "none.jsonl": ""}
+    written = sorted((file.name, file.read_text()) for file in tmp_path.rglob("*.jsonl"))
+    assert written == [("a.jsonl", '2\n{"é":null}\n'), ("none.jsonl", "")]
     assert_rows(conversion.lines(), [("a.json", 1, "2"), ("a.json", 2, '{"é":null}')])
     assert_rows(
         conversion.skipped(),
@@ -69,6 +74,32 @@ def test_conversion_reports_what_it_skipped_and_replaces_earlier_output(spark, t
     )
 
 
+def test_conversion_keeps_numbers_and_repeated_fields_on_any_session(spark, tmp_path):
+    elements = ["1" * 43, "1e400", "0.10", '{"a":1,"a":null}', '"\\\\u00e9\\n"']
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    files = landed(plain, "stations", {"a.json": f"[ {' , '.join(elements)} ]"})
+    lines = with_field_counts(convert_json_arrays(files, str(tmp_path)).lines())
+    expected = [(text, 1 if text[0] == "{" else None) for text in elements]
+    assert_rows(lines.select("line", "field_count"), expected)
+
+
+def test_an_array_above_the_size_of_a_variant_is_converted_whole(spark, tmp_path):
+    element = '{"text":"' + "x" * 100_000 + '"}'
+    (tmp_path / "landing" / "stations").mkdir(parents=True)
+    (tmp_path / "landing" / "stations" / "a.json").write_text(f"[{','.join([element] * 1400)}]")
+    files = read_landed(spark, str(tmp_path / "landing"))
+    conversion = convert_json_arrays(files, str(tmp_path / "converted"))
+    (output,) = Path(conversion.folder).iterdir()
+    assert output.stat().st_size == 1400 * (len(element) + 1) > 128 * 1024**2
+
+
+def test_a_file_that_cannot_be_converted_is_among_the_rejects(spark, lake):
+    files = landed(spark, "stations", {"a.json": '[{"id": 1}]', "cut.json": '[{"id": 2}, {'})
+    sync = ingest(lake, files, convert=True)
+    assert_rows(sync.rejects, [("stations", "cut.json", None, "malformed JSON")])
+
+
 def test_conversion_on_a_file_system_that_arrow_does_not_know(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(named_files, "ARROW_SCHEMES", {})
     files = landed(spark, "stations", {"a/b=1.json": "[2, 1]", "none.json": "[]", "cut.json": "["})
@@ -79,14 +110,80 @@ def test_conversion_on_a_file_system_that_arrow_does_not_know(spark, tmp_path, m
 
 def test_a_sync_replaces_bronze_and_keeps_the_earlier_load(spark, lake):
     bronze.sync_feeds(landed(spark, "sales", {"a.csv": "id\n1\n"}), lake.bronze)
-    bronze.sync_feeds(landed(spark, "sales", {"b.csv": "ID,Note\n2.5,x\nshort\n"}), lake.bronze)
+    later = landed(spark, "sales", {"b.csv": "ID,Note\n2.5,x\nshort\n"})
+    bronze.sync_feeds(later, lake.bronze, rediscover=True)
     current = lake.bronze.tables()
     assert current["sales"].dtypes[:2] == [("ID", "double"), ("Note", "string")]
-    assert_rows(current["sales"].drop(bronze.RAW_ID), [(2.5, "x", "b.csv", LANDED_AT)])
+    assert_rows(current["sales"].drop(bronze.RAW_ID), [(2.5, "x", [], "b.csv", LANDED_AT)])
     assert_rows(current[bronze.REJECTS].select("file_name", "record"), [("b.csv", "short")])
     assert tuples(lake.bronze.read_load("sales", 1).select("id")) == [(1,)]
 
 
+def test_every_feed_keeps_the_rejects_of_its_latest_load(spark, lake):
+    for feed, record in [("sales", "1,old"), ("customers", "2,kept"), ("sales", "3,new")]:
+        files = landed(spark, feed, {"a.csv": f"id\n{record}\n"})
+        bronze.load_feed(files, feed, {"id": "bigint"}, lake.bronze)
+    sync = bronze.sync_feeds(landed(spark, "stations", {"a.jsonl": "4"}), lake.bronze)
+    expected = [("customers", "2,kept"), ("sales", "3,new"), ("stations", "4")]
+    assert_rows(sync.rejects.select("feed", "record"), expected)
+
+
+def test_a_very_wide_feed_loses_nothing_and_stops_no_other(spark, lake, monkeypatch):
+    monkeypatch.setattr(drift, "MAX_COLUMNS", 5)
+    record = {f"key{number}": number for number in range(5_001)}
+    wide = landed(spark, "stations", {"a.jsonl": json.dumps(record)})
+    sync = bronze.sync_feeds(wide.union(landed(spark, "sales", {"b.csv": "id\n1"})), lake.bronze)
+    assert_rows(sync.report(), [("sales", 1, 1, 0, 1), ("stations", 1, 1, 0, 5_001)])
+    row = sync.tables["stations"].first().asDict()
+    columns = {name: value for name, value in row.items() if name not in bronze.INGEST_COLUMNS}
+    others = {field.name: int(field.text) for field in row[bronze.OTHER_FIELDS]}
+    assert len(columns) == 5 and columns | others == record
+
+
+def test_drift_is_flagged_but_only_new_fields_are_applied(spark, lake):
+    first = {"a.jsonl": '{"id": 1, "cost": 1.5, "rate": 7}'}
+    later = {"b.jsonl": '{"id": 2, "cost": "$2", "plug": "round"}\n{"id": 3, "cost": 4}'}
+    bronze.sync_feeds(landed(spark, "sessions", first), lake.bronze)
+    sync = bronze.sync_feeds(landed(spark, "sessions", later), lake.bronze)
+    assert_rows(
+        sync.notices().select("field_name", "change", "action"),
+        [
+            ("cost", "retyped", "review"),
+            ("rate", "removed", "review"),
+            ("plug", "added", "propagate"),
+        ],
+    )
+    stored = lake.bronze.tables()
+    rows = stored["sessions"].select("id", "cost", "rate", "plug")
+    assert_rows(rows, [(2, None, None, "round"), (3, 4.0, None, None)])
+    assert_rows(stored[bronze.UNFIT_VALUES], [("sessions", "b.jsonl", "cost", "$2")])
+
+
+def test_silver_is_typed_from_the_source_text_and_reports_what_it_cannot_read(spark, lake):
+    body = "id,phone\n9007199254740993,0301234\n1.5,12\n"
+    bronze.sync_feeds(landed(spark, "customers", {"a.csv": body}), lake.bronze)
+    refresh(lake, RefreshPlan([SILVER]))
+    customers = lake.layer(SILVER)["customers"].select("id", "phone")
+    assert_rows(customers, [(9007199254740993, "0301234"), (None, "12")])
+    assert_rows(lake.layer(REPORTS)[UNREADABLE_VALUES], [("customers", "id", "1.5", 1)])
+
+
+@pytest.mark.parametrize(
+    ("file_format", "good", "bad"),
+    [
+        ("csv", "id,name\n1,a", ["x,b", "2,c,d"]),
+        ("jsonl", '{"id": 1, "name": "a"}', ['{"id": "x"}', '{"id": 2']),
+    ],
+)
+def test_a_bulk_load_sets_bad_records_aside(lake, tmp_path, file_format, good, bad):
+    (tmp_path / "export").write_text("\n".join([good, *bad]))
+    place = str(tmp_path / "export"), file_format, "sales", lake.bronze
+    loaded = bronze.load_large_files(*place, "id bigint, name string")
+    assert_rows(loaded.select("id", "name"), [(1, "a")])
+    rejects = lake.bronze.tables()[bronze.REJECTS].select("file_name", "record")
+    assert_rows(rejects, [("export", record) for record in bad])
+
+
 def test_raw_ids_tell_apart_rows_that_differ_only_in_where_a_value_stands(spark):
     rows = frame(spark, "a string, b string", ("x", None), (None, "x"), ("x", ""), ("x", None))
     stamped = bronze.stamp_ingest(rows, F.lit(None), ["a", "b"])

@@ -1,16 +1,19 @@
 """Streams lose and repeat nothing across stops. The broken lines are made up for the tests."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, frame, tuples
 from voltlake.datasets import SCHEMAS, Datasets
-from voltlake.lake import STREAMED
+from voltlake.lake import SILVER, STREAMED
+from voltlake.models.gold import charging_station_utilization
 from voltlake.plans.streams import Streams
+from voltlake.storage import filesystem
 from voltlake.streaming.batches import arriving_rows, write_batches
-from voltlake.streaming.charging import StationUtilization
+from voltlake.streaming.ingest import merge_changes
 
 EARLY, LATE = datetime(2023, 1, 1, 2), datetime(2024, 3, 10, 2)
 
@@ -100,14 +103,25 @@ def test_a_standing_stream_picks_up_later_files(spark, lake, landing):
     assert_rows(streams.tables()["hourly_charging"], [(EARLY, 2, 3.0, None)])
 
 
-def test_streamed_utilization_equals_the_gold_table(spark, folders, tmp_path, landing):
-    data = Datasets(spark, folders["awkward"])
-    sessions = data.silver["charging_sessions"]
-    sessions.repartition(4).write.parquet(landing)
-    utilization = StationUtilization(spark, str(tmp_path / "utilization"))
-    file_by_file = arriving_rows(spark, landing, sessions.schema, max_bytes_per_batch=1)
-    query = utilization.follow(file_by_file)
+def test_the_stored_utilization_equals_gold_after_each_batch(spark, folders, lake, landing):
+    silver = Datasets(spark, folders["awkward"]).silver
+    stations = lake.table(SILVER, "stations").replace(silver["stations"])
+    for batch in range(4):
+        sessions = silver["charging_sessions"].where(f"pmod(hash(*), 4) = {batch}")
+        sessions.write.parquet(landing, "append")
+        catch_up(lake, "station_utilization", landing)
+        expected = charging_station_utilization(stations, spark.read.parquet(landing))
+        assert_rows(lake.table(STREAMED, "station_utilization").read(), tuples(expected))
+
+
+def test_a_running_stream_never_lists_its_earlier_batches(spark, lake, landing, monkeypatch):
+    for key in range(4):
+        land(spark, landing, (key, 1.0, EARLY, None))
+    listings = Mock(wraps=filesystem.list_names)
+    monkeypatch.setattr(filesystem, "list_names", listings)
+    one_by_one = arriving_rows(spark, landing, SCHEMAS["charging_sessions"], max_bytes_per_batch=1)
+    query = merge_changes(one_by_one, Streams(lake).sessions)
     query.awaitTermination()
     assert query.lastProgress.batchId == 3
-    expected = tuples(data.gold["charging_station_utilization"])
-    assert_rows(utilization.read(data.silver["stations"]), expected)
+    assert [call.args[1].rpartition("/")[2] for call in listings.mock_calls] == ["rows", "rejects"]
+    assert Streams(lake).sessions.read().count() == 4

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from tests.support import assert_rows, frame, tuples
 from voltlake.lake import SYNCED
+from voltlake.reporting.adhoc import run_query
 from voltlake.sync import modes
 from voltlake.sync.keyed import KeyedTable
 
@@ -21,6 +22,29 @@ def test_the_cursor_survives_between_syncs(spark, lake):
     assert_rows(lake.table(SYNCED, "t").read(), [(None,), (None,), (1,), (5,), (6,), (6,)])
 
 
+def test_the_source_is_read_once_for_any_number_of_syncs(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    times = [datetime(2024, 3, 10, 2, 30, 0, micros) for micros in (0, 5, 250_000, 500_000)]
+    deliveries = frame(spark, "id int, extracted_at timestamp_ntz", *enumerate(times))
+    syncs = modes.each_sync(deliveries.mapInArrow(counted, deliveries.schema))
+    assert [tuples(rows) for _, rows in syncs] == [[row] for row in enumerate(times)]
+    assert rows_read.value == len(times)
+
+
+def test_an_upserted_table_is_read_by_name_with_all_its_merges(spark, lake):
+    table = KeyedTable(spark, lake.path(SYNCED, "customers"), "id", ["version"])
+    for version in (1, 2):
+        table.merge(frame(spark, "id int, version int", (7, version)), f"sync-{version}")
+        assert_rows(lake.layer(SYNCED)["customers"], [(7, version)])
+        assert_rows(run_query(spark, lake.tables(), "FROM synced_customers"), [(7, version)])
+
+
 def test_appending_loads_again_adds_only_the_new_ones(spark, lake):
     day = datetime(2024, 3, 10, 2, 30)
     history = frame(spark, "load_id int, id int", (1, 7), (2, 7), (3, 7))

@@ -39,6 +39,12 @@ class LazyTables(Tables):
         return len(self._names)
 
 
+def prefixed(layer: str, tables: Tables) -> Tables:
+    """The same tables, each named ``<layer>_<table>``."""
+    names = {f"{layer}_{name}": name for name in tables}
+    return LazyTables(names, lambda name: tables[names[name]])
+
+
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make ``rows`` queryable from SQL as ``name`` for the rest of the session."""
     rows.createOrReplaceTempView(name)

@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.catalog import MissingTableError, Tables
+from voltlake.catalog import MissingTableError, Tables, prefixed
 from voltlake.clustering.kmeans import SEED
 from voltlake.history import loads, republish
 from voltlake.jobs import named_jobs, run_job
@@ -18,20 +18,22 @@ from voltlake.lake import CONVERTED, GOLD, REPORTS, RESULTS, SILVER, STREAMED, L
 from voltlake.models.model import derive
 from voltlake.models.views import VIEWS
 from voltlake.operators.changes import compare_versions
+from voltlake.plans.impact import branch_impact
 from voltlake.plans.ingest import ingest
 from voltlake.plans.refresh import RefreshPlan, check_layers, refresh, resume
 from voltlake.plans.reviews import analyze_reviews
 from voltlake.plans.segmentation import segment_customers
 from voltlake.plans.streams import STREAM_NAMES, Streams
+from voltlake.quality.sql_checks import SqlCheck, run_sql_checks
 from voltlake.reporting import adhoc
-from voltlake.reporting.dashboard import dashboard
+from voltlake.reporting.dashboard import CHARTS, SESSION_DATASETS, TIME_CHARTS, dashboard
 from voltlake.runtime import spread
 from voltlake.segmentation.rfm import rfm_features, rfm_features_by_id
 from voltlake.session import build_session
 from voltlake.sources import bronze
 from voltlake.sources.convert import convert_json_arrays
-from voltlake.sources.feeds import conform
-from voltlake.sources.files import read_landed
+from voltlake.sources.feeds import conform, conformed
+from voltlake.sources.files import SPARK_FORMATS, read_landed
 
 SHOWN_ROWS = 200
 LANDED_HELP = "folder of <feed>/<file>, or a .parquet table with a row per file"
@@ -50,12 +52,13 @@ def _landed(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _tables(lake: Lake, layer: str, as_of: datetime | None) -> Tables:
-    if layer == STREAMED:
-        if as_of:
-            raise SystemExit("Streamed tables can only be read as they are now.")
-        return Streams(lake).tables()
-    stored = lake.layer(layer, as_of)
-    return ChainMap(stored, derive(VIEWS, stored)) if layer == GOLD else stored
+    """The tables of one layer by their own names, and those of all as ``<layer>_<table>``."""
+    if layer == STREAMED and as_of:
+        raise SystemExit("Streamed tables can only be read as they are now.")
+    streamed = {} if as_of else Streams(lake).tables()
+    own = streamed if layer == STREAMED else lake.layer(layer, as_of)
+    views = derive(VIEWS, own) if layer == GOLD else {}
+    return ChainMap(own, views, prefixed(STREAMED, streamed), lake.tables(as_of))
 
 
 def _convert(lake: Lake, args: Namespace) -> None:
@@ -69,12 +72,16 @@ def _convert(lake: Lake, args: Namespace) -> None:
 def _sync(lake: Lake, args: Namespace) -> None:
     """Load all CSV and JSON-lines files into bronze, replacing each feed's table."""
     files = _landed(lake.spark, args.source)
-    _show(ingest(lake, files, args.branch, args.convert).report())
+    sync = ingest(lake, files, args.branch, args.convert, args.rediscover)
+    _show(sync.report())
+    _show(sync.notices().drop("spelling", "position").orderBy("feed", "field_name"))
 
 
 def _load(lake: Lake, args: Namespace) -> None:
     """Replace one bronze table with a bulk export, whose files may have any size."""
-    bronze.load_large_files(args.source, args.format, args.table, lake.bronze).printSchema()
+    options = {"multiLine": "false"} if args.split else {}
+    place = args.source, args.format, args.table, lake.bronze
+    bronze.load_large_files(*place, args.schema, **options).printSchema()
 
 
 def _refresh(lake: Lake, args: Namespace) -> bool:
@@ -83,9 +90,16 @@ def _refresh(lake: Lake, args: Namespace) -> bool:
     run = resume(lake, args.resume) if args.resume else refresh(lake, RefreshPlan(**options))
     _show(run.journal("run_tables").orderBy("attempt", "recorded_at"))
     _show(run.journal("run_stages").orderBy("attempt", "stage_no"))
+    print(run.target.root)
     return run.succeeded
 
 
+def _impact(lake: Lake, args: Namespace) -> None:
+    """Show what each side branch of bronze would change in gold, and store the differing rows."""
+    store = lake.bronze
+    _show(branch_impact(lake, store.log(), lambda chosen: conformed(store.tables_at(chosen))))
+
+
 def _check(lake: Lake, args: Namespace) -> bool:
     """Run the gate checks on the stored tables, changing none."""
     scans = check_layers(lake, args.layers).values()
@@ -94,6 +108,14 @@ def _check(lake: Lake, args: Namespace) -> bool:
     return all(findings.passed for findings in scans)
 
 
+def _check_sql(lake: Lake, args: Namespace) -> bool:
+    """Check that an SQL query finds no rows, and keep those that it finds."""
+    check = SqlCheck(args.name, args.query, args.key)
+    findings, report = run_sql_checks(lake, "sql_checks", _tables(lake, args.layer, None), [check])
+    _show(report)
+    return findings.passed
+
+
 def _loads(lake: Lake, args: Namespace) -> None:
     """List the head of every branch, or all loads of one bronze table."""
     log = lake.bronze.log()
@@ -144,10 +166,12 @@ def _reviews(lake: Lake, args: Namespace) -> None:
 
 
 def _dashboard(lake: Lake, args: Namespace) -> None:
-    """Compute the dashboard's charts and store them as the report table 'dashboard'."""
+    """Compute the dashboard's charts and store them as the report 'dashboard' or 'time_charts'."""
     selections = {column: values for column, *values in args.select}
-    charts = dashboard(lake.layer(GOLD), selections=selections)
-    _show(lake.table(REPORTS, "dashboard").replace(charts).orderBy("chart", "label"))
+    datasets = ChainMap(lake.layer(GOLD), derive(SESSION_DATASETS, lake.layer(SILVER)))
+    name, charts = ("time_charts", TIME_CHARTS) if args.over_time else ("dashboard", CHARTS)
+    stored = lake.table(REPORTS, name).replace(dashboard(datasets, charts, selections))
+    _show(stored.orderBy(*stored.drop("value").columns))
 
 
 def _describe(lake: Lake, args: Namespace) -> None:
@@ -156,7 +180,7 @@ def _describe(lake: Lake, args: Namespace) -> None:
 
 
 def _sql(lake: Lake, args: Namespace) -> bool:
-    """Preview an SQL query over the tables of a layer, and for gold also over its views."""
+    """Preview an SQL query over a layer's tables and views, and any other as <layer>_<table>."""
     answer = adhoc.ask(lake.spark, _tables(lake, args.layer, args.as_of), args.query)
     if answer.error:
         print(answer.error, file=sys.stderr)
@@ -201,11 +225,14 @@ def build_parser() -> ArgumentParser:
     option("--source", required=True, help=LANDED_HELP)
     option("--branch", default=loads.MAIN)
     option("--convert", action="store_true", help="also convert and load the JSON array files")
+    option("--rediscover", action="store_true", help="accept retyped and removed fields")
 
     option = add("load", _load)
     option("table")
     option("--source", required=True, help="a file, folder or pattern")
-    option("--format", required=True, choices=bronze.READERS)
+    option("--format", required=True, choices=SPARK_FORMATS)
+    option("--schema", help="such as 'id bigint, name string'; by default it is inferred")
+    option("--split", action="store_true", help="split CSV files, whose fields span no lines")
 
     option = add("refresh", _refresh)
     option("--layers", **layers)
@@ -219,6 +246,14 @@ def build_parser() -> ArgumentParser:
     option("--resume", metavar="RUN_ID", help="finish this run, with the options it began with")
 
     add("check", _check)("--layers", **layers)
+    add("impact", _impact)
+
+    option = add("check-sql", _check_sql)
+    option("name")
+    option("query", help="returns the rows that fail")
+    option("--key", help="a column of the result whose distinct values are counted")
+    option("--layer", default=SILVER)
+
     add("loads", _loads)("table", nargs="?")
 
     option = add("compare", _compare)
@@ -247,6 +282,7 @@ def build_parser() -> ArgumentParser:
 
     option = add("dashboard", _dashboard)
     option("--select", nargs="+", action="append", default=[], metavar=("COLUMN", "VALUE"))
+    option("--over-time", action="store_true", help="the time series in place of the summaries")
 
     add("describe", _describe)("--layer", default=GOLD)
 

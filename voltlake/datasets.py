@@ -1,9 +1,12 @@
 """A folder of raw Parquet tables, as the named queries read it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from voltlake.catalog import LazyTables
-from voltlake.history.loads import LOG_SCHEMA
+from voltlake.catalog import LazyTables, Tables
+from voltlake.history.loads import LOG_SCHEMA, read_at_load
 from voltlake.models.gold import GOLD_MODELS
 from voltlake.models.model import derive
 from voltlake.models.silver import SILVER_MODELS
@@ -21,14 +24,33 @@ BRONZE_DATASETS = {
     "vehicle_health": "vehicle_health",
 }
 
+# The table that keeps the earlier loads of each feed, and what it calls the feed's id.
+HISTORY_DATASETS = {
+    "customers": ("retail_history", "id"),
+    "sales": ("sales_history", "id"),
+    "vehicles": ("vehicles_history", "id"),
+    "product_reviews": ("retail_history", "id"),
+    "charging_sessions": ("operations_history", "id"),
+    "stations": ("operations_history", "station_id"),
+    "vehicle_health": ("operations_history", "id"),
+}
+
+
+def _history_schema(dataset: str) -> str:
+    feeds = (FEEDS[feed] for feed, (name, _) in HISTORY_DATASETS.items() if name == dataset)
+    columns = dict.fromkeys(column for feed in feeds for column in feed.schema.split(", "))
+    return ", ".join(["load_id bigint", *columns])
+
+
 SCHEMAS = {
     **{dataset: FEEDS[feed].schema for feed, dataset in BRONZE_DATASETS.items()},
+    **{dataset: _history_schema(dataset) for dataset, _ in HISTORY_DATASETS.values()},
     "feed_files": LANDED_SCHEMA,
+    "delivery_files": LANDED_SCHEMA,
     "customer_updates": (
         f"change_id bigint, {FEEDS['customers'].schema}, loyalty_tier string, "
         "updated_at timestamp_ntz, extracted_at timestamp_ntz"
     ),
-    "sales_history": f"load_id bigint, {FEEDS['sales'].schema}",
     "load_log": LOG_SCHEMA,
     "review_lexicon": "word string, polarity int, is_negator boolean, is_stop boolean",
 }
@@ -48,6 +70,17 @@ class Datasets:
         """One table under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def bronze_at(self, loads: Mapping[str, int]) -> Tables:
+        """The seven feeds, each as one of its kept loads left it; without a load it has no rows."""
+
+        def at_load(feed: str) -> DataFrame:
+            dataset, id_column = HISTORY_DATASETS[feed]
+            rows = read_at_load(self.read(dataset), loads.get(feed))
+            columns = StructType.fromDDL(FEEDS[feed].schema).names
+            return rows.withColumn("id", rows[id_column]).select(columns)
+
+        return LazyTables(HISTORY_DATASETS, at_load)
+
     def read_as_stored(self, name: str) -> DataFrame:
         """One table with whatever columns its files have."""
         return self.spark.read.parquet(self._path(name))

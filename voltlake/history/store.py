@@ -1,5 +1,6 @@
 """Keeping every full load of some tables, as Parquet folders and a log."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -44,7 +45,14 @@ class LoadStore:
 
     def tables(self, branch: str = MAIN, as_of: datetime | None = None) -> Tables:
         """All tables as a reader of ``branch`` gets them, now or at an earlier time."""
-        loads = current_loads(self.log(), branch, as_of)
+        return self.tables_at(self.current_loads(branch, as_of))
+
+    def current_loads(self, branch: str = MAIN, as_of: datetime | None = None) -> dict[str, int]:
+        """The id of the load behind each of the `tables`."""
+        return current_loads(self.log(), branch, as_of) if self._has_log() else {}
+
+    def tables_at(self, loads: Mapping[str, int]) -> Tables:
+        """Some tables, each as the given load left it."""
         return LazyTables(sorted(loads), lambda table: self.read_load(table, loads[table]))
 
     def read_load(self, table: str, load_id: int) -> DataFrame:
@@ -93,7 +101,8 @@ class LoadStore:
         known = self.log().select("load_id", "loaded_at")
         for history in self.archive.histories.values() if self.archive else ():
             known = known.unionByName(history.select("load_id"), allowMissingColumns=True)
-        last_id, last_time = known.agg(F.max("load_id"), F.max("loaded_at")).first()
+        last = known.agg(F.max("load_id"), F.max("loaded_at"))
+        last_id, last_time = last.first() if self._has_log() else (None, None)
         written_ids = [
             int(name.removeprefix("load_id="))
             for folder in filesystem.list_names(self.spark, self.root)
@@ -103,6 +112,9 @@ class LoadStore:
         next_time = (last_time or datetime.min) + timedelta(microseconds=1)
         return max([last_id or 0, *written_ids]) + 1, next_time
 
+    def _has_log(self) -> bool:
+        return bool(self.archive) or filesystem.exists(self.spark, self._journal().path)
+
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.root}/log", LOG_SCHEMA)
 

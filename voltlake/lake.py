@@ -1,19 +1,23 @@
 """Where everything lives under one storage root."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.catalog import LazyTables, Tables
+from voltlake.catalog import LazyTables, Tables, prefixed
+from voltlake.history.loads import MAIN
 from voltlake.history.store import LoadStore
 from voltlake.quality.checks import RESULT_SCHEMA, Check, Scan, scan
 from voltlake.runtime import scratch_folder
 from voltlake.storage import filesystem
 from voltlake.storage.journal import Journal, utc_now
 from voltlake.storage.table import Table
+from voltlake.sync.keyed import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +26,10 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # what jobs deliver.
 CONVERTED, QUARANTINE = "converted", "quarantine"
 SYNCED, STREAMED = "synced", "streamed"
-REPORTS, RESULTS = "reports", "results"
+REPORTS, RESULTS, FAILED_ROWS = "reports", "results", "failed_rows"
+TABLE_LAYERS = (BRONZE, SILVER, GOLD, QUARANTINE, SYNCED, STREAMED, REPORTS, RESULTS, FAILED_ROWS)
+# Holds a lake of its own for each side branch or earlier time that was built.
+VERSIONS = "versions"
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,13 @@ class Lake:
         """A place below the root."""
         return "/".join([self.root.rstrip("/"), *names])
 
+    def version(self, branch: str = MAIN, as_of: datetime | None = None) -> "Lake":
+        """Where the tables of a branch or an earlier time go; for main as it is now, this lake."""
+        if branch == MAIN and as_of is None:
+            return self
+        name = f"branch-{quote(branch, safe='')}" + (f"@{as_of:%Y%m%dT%H%M%S.%f}" if as_of else "")
+        return Lake(self.spark, self.path(VERSIONS, name))
+
     def table(self, layer: str, name: str) -> Table:
         """A table of any layer but bronze, whether or not it has been written yet."""
         return Table(self.spark, self.path(layer, name))
@@ -57,8 +71,16 @@ class Lake:
         """The tables found in a layer, as they are now or were at an earlier UTC time."""
         if layer == BRONZE:
             return self.bronze.tables(as_of=as_of)
-        names = filesystem.list_names(self.spark, self.path(layer))
-        return LazyTables(names, lambda name: self.table(layer, name).read(as_of=as_of))
+
+        def read(name: str) -> DataFrame:
+            table = KeyedTable.found_at(self.spark, self.path(layer, name))
+            return (table or self.table(layer, name)).read(as_of=as_of)
+
+        return LazyTables(filesystem.list_names(self.spark, self.path(layer)), read)
+
+    def tables(self, as_of: datetime | None = None) -> Tables:
+        """The tables of all layers, each named ``<layer>_<table>``."""
+        return ChainMap(*(prefixed(layer, self.layer(layer, as_of)) for layer in TABLE_LAYERS))
 
     def journal(self, name: str, schema: str) -> Journal:
         """One of the lake's bookkeeping tables."""
@@ -68,7 +90,10 @@ class Lake:
         self, suite: str, tables: Tables, checks: Sequence[Check], run_id: str | None = None
     ) -> Scan:
         """Run a suite, store every result and log the verdict. The tables are only read."""
-        findings = scan(self.spark, tables, checks)
+        return self.record_checks(suite, scan(self.spark, tables, checks), run_id)
+
+    def record_checks(self, suite: str, findings: Scan, run_id: str | None = None) -> Scan:
+        """Store the results of a suite and log its verdict."""
         context = {"suite": suite, "run_id": run_id, "checked_at": utc_now()}
         self._check_journal().append({**context, **asdict(result)} for result in findings.results)
         log.log(logging.INFO if findings.passed else logging.WARNING, "%s %s", suite, findings)

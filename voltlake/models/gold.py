@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.text import concat_text, distinct_list
 from voltlake.models.model import Model
-from voltlake.operators.joins import hot_keys, salted_join
+from voltlake.operators.joins import balanced_join, hot_keys, lookup_join
 from voltlake.runtime import broadcast_if_small
 
 HEALTHY, NEEDS_ATTENTION = "Healthy", "Needs Attention"
@@ -26,7 +26,7 @@ def _listed(table: DataFrame, key: str, *attributes: str) -> DataFrame:
 
 def _listed_with(totals: DataFrame, table: DataFrame, key: str, *attributes: str) -> DataFrame:
     """`_listed`, beside the ``totals`` of each id that has any."""
-    return salted_join(_listed(table, key, *attributes), totals, key, "left", hot_keys(table, "id"))
+    return lookup_join(_listed(table, key, *attributes), totals, key, hot_keys(table, "id"))
 
 
 def _count_per_listing(name: str) -> Column:
@@ -101,9 +101,8 @@ def customer_segmentation(customers: DataFrame, sales: DataFrame, vehicles: Data
 def enriched_sales(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every sale with the buyer's first name and the model; either is null where unknown."""
     names = customers.select(F.col("id").alias("customer_id"), "first_name")
-    hot = hot_keys(sales, "customer_id"), hot_keys(customers, "id")
     return (
-        salted_join(sales, names, "customer_id", "left", *hot)
+        balanced_join(sales, names, "customer_id", "left")
         .join(_model_names(vehicles), "vehicle_id", "left")
         .select(
             F.col("id").alias("sale_id"),
@@ -200,6 +199,14 @@ def utilization_from_totals(stations: DataFrame, totals: DataFrame) -> DataFrame
     )
 
 
+def sessions_at_stations(sessions: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each session beside each different row of its station, standing for ``copies`` such pairs."""
+    sites = _listed(stations, "station_id", "city", "state", "country", "station_type")
+    return sessions.join(broadcast_if_small(sites), "station_id").withColumnRenamed(
+        "listings", "copies"
+    )
+
+
 def charging_station_utilization(stations: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every station's sessions, mean duration and energy; idle ones get 0, null and null."""
     return utilization_from_totals(stations, session_totals(sessions))
@@ -218,6 +225,14 @@ def vehicle_health_analysis(logs: DataFrame) -> DataFrame:
     )
 
 
+# The columns that tell the rows of a summary table apart. The other tables may repeat whole rows.
+GOLD_KEYS = {
+    "customer_lifetime_value": ("customer_id", "first_name", "email"),
+    "customer_segmentation": ("customer_id", "first_name", "email", "city", "state", "country"),
+    "vehicle_usage": ("vehicle_id", "model_name", "model_type", "year"),
+    "charging_station_utilization": ("station_id", "city", "country", "station_type"),
+}
+
 GOLD_MODELS = {
     "customers_gold": Model(customers_gold, ("customers",)),
     "customer_lifetime_value": Model(customer_lifetime_value, ("customers", "sales")),

@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.numeric import safe_ratio
 from voltlake.models.model import Model
+from voltlake.operators.joins import balanced_join
 from voltlake.runtime import broadcast_if_small
 
 
 def customer_vehicle_insights(lifetime_value: DataFrame, segmentation: DataFrame) -> DataFrame:
     """Each customer's spend beside their region and the models they bought."""
-    spend = lifetime_value.select("customer_id", "first_name", "total_spent", "total_transactions")
-    tastes = segmentation.select("customer_id", "state", "country", "preferred_models")
-    return spend.join(tastes, "customer_id")
+    # The email comes along because it tells apart, and so helps to divide, the rows of one id.
+    tastes = segmentation.select("customer_id", "email", "state", "country", "preferred_models")
+    return balanced_join(lifetime_value, tastes, "customer_id", "inner").select(
+        "customer_id",
+        "first_name",
+        "total_spent",
+        "total_transactions",
+        "state",
+        "country",
+        "preferred_models",
+    )
 
 
 def sales_with_ratings(

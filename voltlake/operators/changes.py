@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from voltlake.operators.joins import join_groups, union_all
 from voltlake.runtime import broadcast_if_small
 
+ADDED, REMOVED, CHANGED = "added", "removed", "changed"
+# Doubles this close, absolutely or relatively, may be the same sum added up in another order.
+ROUNDING_TOLERANCE = 1e-9
+
 
 class SchemaChanges(NamedTuple):
     """The names of the columns in which incoming data departs from a stored table."""
@@ -63,6 +67,42 @@ def compare_schemas(stored: DataFrame, incoming: DataFrame) -> SchemaChanges:
     )
 
 
+def row_differences(old: DataFrame, new: DataFrame, keys: Sequence[str] | None) -> DataFrame:
+    """Each ``change`` with the row ``before`` and ``after`` it, and its number of ``copies``.
+
+    Rows match on ``keys``, which are unique on each side, and have changed if another column
+    differs by more than rounding. Without keys, equal whole rows match one to one. Null equals
+    null. Both sides go through one aggregation, so repeated rows shrink before the shuffle.
+    """
+    keys = keys or old.columns
+    others = [name for name in old.columns if name not in keys]
+    both = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    values = [
+        F.max(F.when(F.col("_sign") == sign, F.col(name))).alias(f"_{side}_{name}")
+        for side, sign in (("old", -1), ("new", 1))
+        for name in others
+    ]
+    matched = both.groupBy(*keys).agg(F.sum("_sign").alias("_gained"), *values)
+
+    def is_same(name: str) -> Column:
+        before, after = F.col(f"_old_{name}"), F.col(f"_new_{name}")
+        if dict(old.dtypes)[name] != "double":
+            return before.eqNullSafe(after)
+        gap = F.abs(before - after) / F.greatest(F.abs(before), F.abs(after), F.lit(1.0))
+        return before.eqNullSafe(after) | F.coalesce(gap <= ROUNDING_TOLERANCE, F.lit(False))
+
+    def row(side: str) -> Column:
+        return F.struct(*(F.col(c if c in keys else f"_{side}_{c}").alias(c) for c in old.columns))
+
+    gained = F.col("_gained")
+    return matched.where(~reduce(and_, map(is_same, others), gained == 0)).select(
+        F.when(gained > 0, ADDED).when(gained < 0, REMOVED).otherwise(CHANGED).alias("change"),
+        F.when(gained <= 0, row("old")).alias("before"),
+        F.when(gained >= 0, row("new")).alias("after"),
+        F.greatest(F.abs(gained), F.lit(1)).alias("copies"),
+    )
+
+
 def compare_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per key whose rows differ in content or number; null is one key.
 
@@ -100,6 +140,6 @@ def _explain_differences(rows: DataFrame, key: str, columns: Sequence[str]) -> D
         F.min_by("new_rows", "_column").alias("new_rows"),
         F.concat_ws(",", *changed_names).alias("_names"),
     )
-    change = F.when(was_absent, "added").when(is_absent, "removed").otherwise("changed")
-    changed_columns = F.when(change == "changed", F.col("_names")).alias("changed_columns")
+    change = F.when(was_absent, ADDED).when(is_absent, REMOVED).otherwise(CHANGED)
+    changed_columns = F.when(change == CHANGED, F.col("_names")).alias("changed_columns")
     return keys.select(key, change.alias("change"), "old_rows", "new_rows", changed_columns)

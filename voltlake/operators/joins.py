@@ -2,13 +2,16 @@
 
 Adaptive execution splits a hot key only where both sides come straight from a shuffle, and never
 on the right of an outer join. It therefore misses the usual join here, of rows with totals per
-key. Such joins go through `salted_join`, or through `broadcast_if_small` where the totals are few.
+key. Such joins go through `lookup_join`, or through `broadcast_if_small` where the totals are few.
+Nor can it see a key that is repeated on both sides, whose pairs are many though its rows are few;
+`balanced_join` does.
 """
 
+import math
 from collections.abc import Hashable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from voltlake.functions.literals import lookup
@@ -21,6 +24,9 @@ HotKeys = Mapping[Hashable, int]
 # No key of a column smaller than this can overload a task, so its keys are not even counted.
 HARMLESS_KEY_BYTES = 2 * 1024**2
 FEWEST_HOT_ROWS = 10_000
+FEWEST_HOT_PAIRS = 50_000
+# A key with fewer rows than this on one side is no hotter than its rows on the other make it.
+HARMLESS_REPEATS = 16
 PROBED_FRACTION = 0.01
 SLICES_PER_PARTITION = 4
 
@@ -39,7 +45,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     keys = rows.select(key)
     if estimated_bytes(keys) <= HARMLESS_KEY_BYTES:
         return {}
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _partitions(rows)
     counts = keys.sample(PROBED_FRACTION, seed=0).groupBy(key).agg(F.count("*").alias("seen"))
     filled = F.col("seen") * partitions / grand_totals(counts, "seen")["seen"]
     hot = (
@@ -50,6 +56,48 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return dict(hot.orderBy(F.desc("slices")).take(partitions))
 
 
+def lookup_join(rows: DataFrame, totals: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """A left join to ``totals``, which have one row for each key.
+
+    The rows of hot keys go round the shuffle and meet their few totals by broadcast. Every step is
+    deterministic, so Spark still pushes filters down and drops the join if no total is used.
+    """
+    if not hot:
+        return rows.join(totals, key, "left")
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    cold = rows.where(F.col(key).isNotNull() & ~is_hot).join(totals, key, "left")
+    spared = rows.where(F.col(key).isNull() | is_hot)
+    return cold.unionByName(spared.join(F.broadcast(totals.where(is_hot)), key, "left"))
+
+
+def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """A `salted_join` for the keys that have many rows on either side, or make many pairs."""
+    hot_left, hot_right = dict(hot_keys(left, key)), dict(hot_keys(right, key))
+    most_tasks = SLICES_PER_PARTITION * _partitions(left)
+    crowded = _keys_with_many_pairs(left, right, key)
+    for value, left_rows, right_rows in crowded:
+        tasks = min(most_tasks, math.ceil(left_rows * right_rows / FEWEST_HOT_PAIRS))
+        # Square tiles of the pairs repeat the fewest rows.
+        across = min(tasks, math.ceil(math.sqrt(tasks * left_rows / right_rows)))
+        hot_left[value] = max(across, hot_left.get(value, 1))
+        hot_right[value] = max(math.ceil(tasks / across), hot_right.get(value, 1))
+    return salted_join(left, right, key, how, hot_left, hot_right, deal_out=bool(crowded))
+
+
+def _keys_with_many_pairs(left: DataFrame, right: DataFrame, key: str) -> list[Row]:
+    """The keys that make the most pairs, at most one per partition, with each side's rows."""
+
+    def repeats(rows: DataFrame, name: str) -> DataFrame:
+        counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(name))
+        return counts.where(F.col(name) >= HARMLESS_REPEATS)
+
+    if repeats(right, "right_rows").isEmpty():
+        return []
+    pairs = F.col("left_rows").cast("double") * F.col("right_rows")
+    both = repeats(left, "left_rows").join(repeats(right, "right_rows"), key)
+    return both.where(pairs > FEWEST_HOT_PAIRS).orderBy(pairs.desc()).take(_partitions(left))
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -57,36 +105,50 @@ def salted_join(
     how: str,
     hot_left: HotKeys,
     hot_right: HotKeys | None = None,
+    deal_out: bool = False,
 ) -> DataFrame:
     """An 'inner' or 'left' join in which the rows of each hot key are shared among tasks.
 
     They are cut into slices, and the other side's rows of that key are repeated for each slice.
-    Without hot keys this is a plain join.
+    Null keys match nothing, so if they are hot they go round the join, which without other hot keys
+    is a plain one. ``deal_out`` keeps Spark from giving small inputs to a single task.
     """
+    if None in hot_left:
+        named = {value: slices for value, slices in hot_left.items() if value is not None}
+        has_key = F.col(key).isNotNull()
+        joined = salted_join(left.where(has_key), right, key, how, named, hot_right, deal_out)
+        if how == "inner":
+            return joined
+        return joined.unionByName(left.where(~has_key), allowMissingColumns=True)
     hot_right = {value: slices for value, slices in (hot_right or {}).items() if value is not None}
     if not hot_left and not hot_right:
         return left.join(right, key, how)
     right = right.where(F.col(key).isNotNull()).withColumn("_is_match", F.lit(True))
     left, right = _salt(left, right, "_left_slice", _slices(F.col(key), hot_left))
     right, left = _salt(right, left, "_right_slice", _slices(F.col(key), hot_right))
-    joined = left.join(right, [key, "_left_slice", "_right_slice"], how)
+    keys = [key, "_left_slice", "_right_slice"]
+    if deal_out:
+        left, right = (side.repartition(_partitions(side), *keys) for side in (left, right))
     # A key that is hot on the right has matches, so a repeat that met an empty slice is no result.
     is_result = F.col("_is_match") | (_slices(F.col(key), hot_right) == 1)
-    return joined.where(is_result).drop("_left_slice", "_right_slice", "_is_match")
+    return left.join(right, keys, how).where(is_result).drop(*keys[1:], "_is_match")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _slices(key: Column, hot: HotKeys) -> Column:
-    named = {value: slices for value, slices in hot.items() if value is not None}
-    slices = F.when(key.isNull(), hot.get(None, 1)).when(key.isin(list(named)), lookup(key, named))
-    return slices.otherwise(1)
+    return F.when(key.isin(list(hot)), lookup(key, hot)).otherwise(1)
 
 
 def _salt(
     sliced: DataFrame, repeated: DataFrame, name: str, slices: Column
 ) -> tuple[DataFrame, DataFrame]:
-    # Slicing by partition divides even identical rows, and a task that is run again cuts the same.
+    # The partition divides even identical rows, and a task that is run again cuts the same.
+    own_slice = F.when(slices > 1, F.pmod(F.hash("*", F.spark_partition_id()), slices))
     return (
-        sliced.withColumn(name, F.pmod(F.spark_partition_id(), slices)),
+        sliced.withColumn(name, own_slice.otherwise(0)),
         repeated.withColumn(name, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
 

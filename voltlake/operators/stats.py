@@ -5,6 +5,7 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from voltlake.catalog import Tables
 from voltlake.functions.literals import named_column
@@ -58,6 +59,19 @@ def column_fill(rows: DataFrame) -> DataFrame:
     )
 
 
+def column_totals(rows: DataFrame) -> DataFrame:
+    """Each column's non-null count and the ``total`` of its numbers or of its texts' lengths."""
+
+    def figures(name: str) -> Figures:
+        value, data_type = named_column(name), rows.schema[name].dataType
+        amount = F.length(value) if isinstance(data_type, StringType) else F.lit(None)
+        amount = value if isinstance(data_type, NumericType) else amount
+        total = F.sum(amount.cast("double"))
+        return {"row_count": F.count("*"), "non_null_count": F.count(value), "total": total}
+
+    return by_column(rows, rows.columns, figures)
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's nulls and exact number of distinct values, and the range of date columns."""
     types = dict(rows.dtypes)

@@ -1,15 +1,49 @@
 """The ingestion job: from landed files of every format to the bronze layer."""
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from voltlake.catalog import Tables
 from voltlake.history.loads import MAIN
 from voltlake.lake import CONVERTED, Lake
-from voltlake.sources.bronze import Sync, sync_feeds
+from voltlake.models.silver import PARSERS, unreadable_values
+from voltlake.operators.joins import union_all
+from voltlake.sources.bronze import REJECTS, Sync, sync_feeds
 from voltlake.sources.convert import convert_json_arrays
+from voltlake.sources.feeds import FEEDS, conform, unreadable_fields
+
+log = logging.getLogger(__name__)
+
+
+def ingest(
+    lake: Lake,
+    files: DataFrame,
+    branch: str = MAIN,
+    convert: bool = False,
+    rediscover: bool = False,
+) -> Sync:
+    """Sync the CSV and JSON-lines files, and with ``convert`` also the JSON array files.
+
+    A file that cannot be converted is listed among the rejected records of its feed.
+    """
+    if not convert:
+        return sync_feeds(files, lake.bronze, branch, rediscover)
+    conversion = convert_json_arrays(files, lake.path(CONVERTED))
+    if skipped := conversion.rejects().count():
+        log.warning("%d JSON files were not converted; see the bronze table %s", skipped, REJECTS)
+    files = files.unionByName(conversion.landed())
+    return sync_feeds(files, lake.bronze, branch, rediscover, conversion.rejects())
+
+
+def values_lost_in_silver(synced: Tables) -> DataFrame:
+    """Every text of one or more synced feeds that silver cannot read, and so turns into null."""
 
+    def lost(feed: str) -> DataFrame:
+        found = unreadable_fields(synced[feed], feed)
+        if feed in PARSERS:
+            found = found.unionByName(unreadable_values(conform(synced[feed], feed), feed))
+        return found.select(F.lit(feed).alias("feed"), "*")
 
-def ingest(lake: Lake, files: DataFrame, branch: str = MAIN, convert: bool = False) -> Sync:
-    """Sync the CSV and JSON-lines files, and with ``convert`` also the JSON array files."""
-    if convert:
-        files = files.unionByName(convert_json_arrays(files, lake.path(CONVERTED)).landed())
-    return sync_feeds(files, lake.bronze, branch)
+    return union_all(lost(feed) for feed in FEEDS if feed in synced)

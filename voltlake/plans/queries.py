@@ -3,18 +3,30 @@
 They write into the lake at ``lake_root``, or into a scratch lake.
 """
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.clustering.kmeans import SEED
 from voltlake.datasets import Datasets
 from voltlake.functions.literals import lookup
+from voltlake.history.loads import MAIN
 from voltlake.lake import BRONZE, GOLD, REPORTS, SILVER, Lake
 from voltlake.models.gold import NEEDS_ATTENTION
 from voltlake.operators.joins import union_all
-from voltlake.operators.stats import column_fill, row_counts
+from voltlake.operators.stats import column_fill, column_totals, row_counts
+from voltlake.plans.impact import branch_impact
 from voltlake.plans.ingest import ingest
-from voltlake.plans.refresh import MODELS, Refresh, RefreshPlan, check_layers, refresh
+from voltlake.plans.refresh import (
+    MODELS,
+    UNREADABLE_VALUES,
+    Refresh,
+    RefreshPlan,
+    check_layers,
+    refresh,
+)
 from voltlake.plans.reviews import analyze_reviews
 from voltlake.plans.segmentation import segment_customers
 from voltlake.quality.checks import Scan, tally
@@ -32,6 +44,8 @@ CONTROL_TOTALS = {
     "vehicle_health_analysis": f"count_if(health_status = '{NEEDS_ATTENTION}')",
 }
 CHECK_COLUMNS = ("table_name", "metric", "column_name", "value", "outcome")
+# The default versions to try out, each as its branch and time.
+TRIAL_VERSIONS = {"dev": ("dev", None), "earlier": (MAIN, datetime(2024, 12, 15, 14, 30))}
 
 
 def _refresh(lake: Lake, data_dir: str, **options) -> Refresh:
@@ -87,11 +101,56 @@ def full_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = Non
 def landed_files_to_gold(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Convert and sync the landed files, build silver and gold from them, and report each table."""
+    """Take a whole delivery of files through bronze and silver to gold, and report each table.
+
+    A silver table comes with the number of source values that it could not read.
+    """
     lake = Lake.at(spark, lake_root)
-    ingest(lake, spread(Datasets(spark, data_dir).read("feed_files")), convert=True)
+    ingest(lake, spread(Datasets(spark, data_dir).read("delivery_files")), convert=True)
     run = refresh(lake, RefreshPlan())
-    return run.journal("run_tables").select("layer", "table_name", "status", "row_count")
+    report = lake.table(REPORTS, UNREADABLE_VALUES)
+    lost = dict(report.read().groupBy("feed").sum("row_count").collect()) if report.exists() else {}
+    by_table = {name: lost.get(model.inputs[0], 0) for name, model in MODELS[SILVER].items()}
+    unreadable = lookup(F.col("table_name"), by_table).cast("bigint").alias("unreadable_values")
+    return run.journal("run_tables")["layer", "table_name", "status", "row_count", unreadable]
+
+
+def refresh_from_branch(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    versions: Mapping[str, tuple[str, datetime | None]] = TRIAL_VERSIONS,
+) -> DataFrame:
+    """Build silver and gold of some branches or times beside production, and sum up each column."""
+    lake = Lake.at(spark, lake_root)
+
+    def build(version: str) -> DataFrame:
+        branch, as_of = versions[version]
+        run = _refresh(lake, data_dir, branch=branch, as_of=as_of)
+        return union_all(
+            column_totals(run.layer(layer)[name]).select(
+                F.lit(version).alias("version"),
+                F.lit(layer).alias("layer"),
+                F.lit(name).alias("table_name"),
+                "column_name",
+                F.lit(loads.get(model.inputs[0])).cast("bigint").alias("load_id"),
+                "row_count",
+                "non_null_count",
+                "total",
+            )
+            for layer, loads in ((SILVER, run.loads), (GOLD, {}))
+            for name, model in MODELS[layer].items()
+        )
+
+    return union_all(concurrently(spark, build, versions))
+
+
+def branch_impact_report(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """How many rows each side branch would add to, remove from and change in each gold table."""
+    data = Datasets(spark, data_dir)
+    return branch_impact(Lake.at(spark, lake_root), data.read("load_log"), data.bronze_at)
 
 
 def silver_refresh_checked(

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections import ChainMap
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from voltlake.catalog import Tables
 from voltlake.datasets import Datasets
-from voltlake.history.loads import MAIN
-from voltlake.lake import GOLD, QUARANTINE, SILVER, Lake
+from voltlake.history.loads import MAIN, current_loads
+from voltlake.lake import GOLD, QUARANTINE, REPORTS, SILVER, Lake
 from voltlake.models.gold import GOLD_MODELS
 from voltlake.models.silver import SILVER_MODELS
+from voltlake.plans.ingest import values_lost_in_silver
 from voltlake.quality import suites
 from voltlake.quality.checks import Scan
 from voltlake.quality.quarantine import split_off_faults
 from voltlake.quality.rules import PASS
 from voltlake.runtime import DATA_ERRORS, concurrently, error_message
-from voltlake.sources.feeds import conformed
+from voltlake.sources.feeds import FEEDS, conformed
 from voltlake.storage.journal import Journal, utc_now
 
 log = logging.getLogger(__name__)
@@ -32,12 +33,15 @@ GATE_CHECKS = {SILVER: suites.SILVER_CHECKS, GOLD: suites.GOLD_CHECKS}
 
 BUILT, KEPT, SUCCEEDED, FAILED, SKIPPED = "built", "kept", "succeeded", "failed", "skipped"
 
+# The report of the texts in synced feeds that silver turned into null.
+UNREADABLE_VALUES = "unreadable_values"
+
 # The journals that a refresh keeps. Each entry also has the run's id and attempt, and its time.
 JOURNALS = {
     "runs": (
         "plan struct<layers: array<string>, gated: boolean, key_tests: boolean, "
         "quarantine: boolean, replace: boolean, source: string, branch: string, "
-        "as_of: timestamp_ntz>"
+        "as_of: timestamp_ntz>, loads map<string, bigint>"
     ),
     "run_stages": (
         "stage_no int, stage string, status string, rows_written bigint, checks_passed int, "
@@ -60,8 +64,11 @@ class RefreshPlan:
     quarantine  set aside the silver rows that would fail the gate
     replace     allow tables of an earlier run to be replaced
     source      a folder of raw tables to build from, in place of the lake's own bronze
-    branch      the branch of the lake's bronze to build from
-    as_of       build from the lake's bronze as it was at this UTC time
+    branch      the branch of bronze to build from
+    as_of       build from bronze as it was at this UTC time
+
+    A run on a side branch or an earlier time writes to that `Lake.version`, never to production.
+    With a ``source``, it reads the loads that are kept there.
     """
 
     layers: Sequence[str] = (SILVER, GOLD)
@@ -77,11 +84,23 @@ class RefreshPlan:
         if not self.layers or not set(self.layers) <= set(MODELS):
             raise ValueError(f"The layers to build are silver, gold or both, not {self.layers}")
 
-    def open_bronze(self, lake: Lake) -> Tables:
+    def choose_loads(self, lake: Lake) -> dict[str, int] | None:
+        """The load of each feed that a run starting now reads; None for plain raw tables."""
+        if not self.source:
+            loads = lake.bronze.current_loads(self.branch, self.as_of)
+        elif self.branch != MAIN or self.as_of:
+            log_of_source = Datasets(lake.spark, self.source).read("load_log")
+            loads = current_loads(log_of_source, self.branch, self.as_of)
+        else:
+            return None
+        return {feed: loads[feed] for feed in FEEDS if feed in loads}
+
+    def open_bronze(self, lake: Lake, loads: Mapping[str, int] | None) -> Tables:
         """The feeds that silver is to be built from."""
-        if self.source:
-            return Datasets(lake.spark, self.source).bronze
-        return conformed(lake.bronze.tables(self.branch, self.as_of))
+        if not self.source:
+            return conformed(lake.bronze.tables_at(loads))
+        data = Datasets(lake.spark, self.source)
+        return data.bronze if loads is None else data.bronze_at(loads)
 
 
 @dataclass(frozen=True)
@@ -107,10 +126,14 @@ class Refresh:
         run_id: str,
         attempt: int = 1,
         kept: Iterable[TableOutcome] = (),
+        loads: Mapping[str, int] | None = None,
     ):
         self.lake = lake
         self.plan = plan
-        self.bronze = plan.open_bronze(lake) if bronze is None else bronze
+        self.target = lake.version(plan.branch, plan.as_of)
+        self.loads = plan.choose_loads(lake) if loads is None else loads
+        self.reads_synced_feeds = bronze is None and not plan.source and bool(self.loads)
+        self.bronze = plan.open_bronze(lake, self.loads) if bronze is None else bronze
         self.run_id = run_id
         self.attempt = attempt
         self.outcomes = {(outcome.layer, outcome.table_name): outcome for outcome in kept}
@@ -120,7 +143,7 @@ class Refresh:
 
     def run(self) -> "Refresh":
         """Go through the stages. A gated run skips all that follow a failed one."""
-        self._record("runs", plan=asdict(self.plan))
+        self._record("runs", plan=asdict(self.plan), loads=self.loads)
         steps = {"build": self._build, "check": self._check}
         stages = [
             (step, layer)
@@ -137,7 +160,7 @@ class Refresh:
 
     def layer(self, layer: str) -> Tables:
         """The stored tables of a layer."""
-        return ChainMap(self._written[layer], self.lake.layer(layer))
+        return ChainMap(self._written[layer], self.target.layer(layer))
 
     def journal(self, name: str) -> DataFrame:
         """What all attempts at this run recorded in one of the `JOURNALS`."""
@@ -160,6 +183,8 @@ class Refresh:
 
         outcomes = concurrently(self.lake.spark, build_and_record, MODELS[layer])
         self.outcomes.update({(layer, outcome.table_name): outcome for outcome in outcomes})
+        if layer == SILVER and self.reads_synced_feeds:
+            self._report_lost_values(outcomes)
         if self.plan.key_tests:
             self.lake.check(f"{layer}_keys", self.layer(layer), KEY_TESTS[layer], self.run_id)
         is_complete = all(outcome.status in (BUILT, KEPT) for outcome in outcomes)
@@ -168,6 +193,12 @@ class Refresh:
             "rows_written": sum(o.row_count for o in outcomes if o.status == BUILT),
         }
 
+    def _report_lost_values(self, silver: Iterable[TableOutcome]) -> None:
+        built = (SILVER_MODELS[o.table_name] for o in silver if o.status in (BUILT, KEPT))
+        if loads := {feed: self.loads[feed] for model in built for feed in model.inputs}:
+            lost = values_lost_in_silver(self.lake.bronze.tables_at(loads))
+            self.target.table(REPORTS, UNREADABLE_VALUES).replace(lost)
+
     def _build_table(self, layer: str, name: str, inputs: Tables) -> TableOutcome:
         model = MODELS[layer][name]
         upstream = [self.outcomes.get((SILVER, table)) for table in model.inputs if layer == GOLD]
@@ -183,10 +214,10 @@ class Refresh:
         faulty, quarantined_rows = None, 0
         if self.plan.quarantine and layer == SILVER:
             rows, faulty = split_off_faults(rows, name)
-        table = self.lake.table(layer, name)
+        table = self.target.table(layer, name)
         stored = table.replace(rows) if self.plan.replace else table.create(rows)
         if faulty is not None:
-            quarantined_rows = self.lake.table(QUARANTINE, name).replace(faulty).count()
+            quarantined_rows = self.target.table(QUARANTINE, name).replace(faulty).count()
         self._written[layer][name] = stored
         return TableOutcome(layer, name, BUILT, stored.count(), quarantined_rows)
 
@@ -216,7 +247,7 @@ def refresh(lake: Lake, plan: RefreshPlan, bronze: Tables | None = None) -> Refr
 
 
 def resume(lake: Lake, run_id: str, bronze: Tables | None = None) -> Refresh:
-    """Try a run again with its original plan, keeping the tables that it has already built."""
+    """Try a run again with its original plan and loads, keeping the tables that it has built."""
     this_run = F.col("run_id") == run_id
     last = read_journal(lake, "runs").where(this_run).orderBy(F.desc("attempt")).first()
     if last is None:
@@ -227,7 +258,7 @@ def resume(lake: Lake, run_id: str, bronze: Tables | None = None) -> Refresh:
         for row in built.collect()
     ]
     plan = RefreshPlan(**last.plan.asDict())
-    return Refresh(lake, plan, bronze, run_id, last.attempt + 1, kept).run()
+    return Refresh(lake, plan, bronze, run_id, last.attempt + 1, kept, last.loads).run()
 
 
 def check_layers(lake: Lake, layers: Sequence[str] = (SILVER, GOLD)) -> dict[str, Scan]:

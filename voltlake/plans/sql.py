@@ -1,8 +1,9 @@
 """The reports of the refresh jobs in DuckDB SQL over the raw tables, for tests to compare with."""
 
-from voltlake.datasets import BRONZE_DATASETS
+from voltlake.datasets import BRONZE_DATASETS, HISTORY_DATASETS
 from voltlake.models.sql import GOLD_TABLES, PRICE, SILVER_TABLES
 from voltlake.quality.sql import GOLD_CHECK_RESULTS, SILVER_CHECK_RESULTS, VALID_EMAIL
+from voltlake.sources.feeds import FEEDS
 
 
 def _row_counts(layer: str, tables: dict[str, str]) -> str:
@@ -110,3 +111,54 @@ FROM (
 ) kept
 LEFT JOIN ({_SILVER_COUNTS}) source USING (layer, table_name)
 """
+
+
+def _chosen_load(feed: str, branch: str, as_of: str) -> str:
+    return f"""(
+    SELECT arg_max(load_id, (log.branch = {branch}, loaded_at, load_id)) FROM load_log log
+    WHERE table_name = '{feed}' AND log.branch IN ({branch}, 'main') AND loaded_at <= '{as_of}'
+    )"""
+
+
+def _on_version(query: str, branch: str, as_of: str = "infinity") -> str:
+    """A query with each raw table replaced by its load on the branch that an expression gives."""
+
+    def at_load(feed: str) -> str:
+        dataset, id_column = HISTORY_DATASETS[feed]
+        names = (column.split()[0] for column in FEEDS[feed].schema.split(", "))
+        columns = ", ".join(f"{id_column} AS id" if name == "id" else name for name in names)
+        is_chosen = f"load_id = {_chosen_load(feed, branch, as_of)}"
+        return f"{BRONZE_DATASETS[feed]} AS (SELECT {columns} FROM {dataset} WHERE {is_chosen})"
+
+    return f"WITH {', '.join(map(at_load, FEEDS))} FROM ({query})"
+
+
+def _column_totals(version: str, branch: str, as_of: str, layer: str, name: str, rows: str) -> str:
+    feed = name.removesuffix("_logs") if layer == "silver" else ""
+    return f"""
+    SELECT '{version}' AS version, '{layer}' AS layer, '{name}' AS table_name, column_name,
+           {_chosen_load(feed, branch, as_of)} AS load_id, row_count,
+           figures.filled AS non_null_count, figures.total AS total
+    FROM (
+        UNPIVOT (
+            SELECT count(*) AS row_count,
+                   {{filled: count(COLUMNS(*)),
+                     total: sum(if(typeof(COLUMNS(*)) = 'VARCHAR', length(COLUMNS(*)::VARCHAR),
+                                   try_cast(COLUMNS(*)::VARCHAR AS DOUBLE)))}}
+            FROM ({_on_version(rows, branch, as_of)})
+        ) ON COLUMNS(* EXCLUDE (row_count)) INTO NAME column_name VALUE figures
+    )
+    """
+
+
+VERSION_COLUMN_TOTALS = " UNION ALL ".join(
+    _column_totals(*version, layer, name, rows)
+    for version in (("dev", "'dev'", "infinity"), ("earlier", "'main'", "2024-12-15 14:30:00"))
+    for layer, tables in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES))
+    for name, rows in tables.items()
+)
+
+
+def gold_on_branch(table: str, branch: str) -> str:
+    """A gold table as the latest loads of a branch make it."""
+    return _on_version(GOLD_TABLES[table], f"'{branch}'")

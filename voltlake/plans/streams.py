@@ -7,9 +7,9 @@ from voltlake.catalog import LazyTables, Tables
 from voltlake.datasets import SCHEMAS
 from voltlake.lake import SILVER, STREAMED, Lake
 from voltlake.sources.feeds import SESSION_FIELDS
-from voltlake.streaming.batches import arriving_files, arriving_rows
+from voltlake.streaming.batches import arriving_lines, arriving_rows
 from voltlake.streaming.charging import HourlyCharging, StationUtilization
-from voltlake.streaming.ingest import ingest_new_files, merge_changes
+from voltlake.streaming.ingest import StreamedFeed, merge_changes
 from voltlake.sync.keyed import CUSTOMER_VERSION_ORDER, SESSION_VERSION_ORDER, KeyedTable
 
 STREAM_NAMES = (
@@ -27,8 +27,7 @@ class Streams:
     def __init__(self, lake: Lake):
         spark, root = lake.spark, lake.path(STREAMED)
         self.lake = lake
-        self.session_files = lake.table(STREAMED, "session_files")
-        self.rejected_lines = lake.table(STREAMED, "rejected_lines")
+        self.session_files = StreamedFeed(spark, f"{root}/session_files", SESSION_FIELDS)
         self.customers = KeyedTable(spark, f"{root}/latest_customers", "id", CUSTOMER_VERSION_ORDER)
         self.sessions = KeyedTable(spark, f"{root}/latest_sessions", "id", SESSION_VERSION_ORDER)
         self.hours = HourlyCharging(spark, f"{root}/hourly_charging")
@@ -46,9 +45,8 @@ class Streams:
 
         match name:
             case "session_files":
-                files = arriving_files(self.lake.spark, source, "charging_sessions", "jsonl")
-                tables = self.session_files, self.rejected_lines
-                return ingest_new_files(files, SESSION_FIELDS, *tables, every)
+                lines = arriving_lines(self.lake.spark, source, "charging_sessions")
+                return self.session_files.follow(lines, every)
             case "latest_customers":
                 return merge_changes(arriving("customer_updates"), self.customers, every)
             case "latest_sessions":
@@ -56,22 +54,20 @@ class Streams:
             case "hourly_charging":
                 return self.hours.follow(arriving("charging_sessions"), every)
             case "station_utilization":
-                return self.utilization.follow(arriving("charging_sessions"), every)
+                stations = self.lake.layer(SILVER)["stations"]
+                return self.utilization.follow(arriving("charging_sessions"), stations, every)
         raise ValueError(f"Unknown stream {name!r}; use one of {', '.join(STREAM_NAMES)}")
 
     def tables(self) -> Tables:
         """Each stream's table with all its finished batches applied, and what was set aside."""
         readers = {
             "session_files": self.session_files.read,
-            "rejected_lines": self.rejected_lines.read,
+            "rejected_lines": self.session_files.rejects,
             "latest_customers": self.customers.read,
             "customers_without_id": self.customers.rejects,
             "latest_sessions": self.sessions.read,
             "sessions_without_id": self.sessions.rejects,
             "hourly_charging": self.hours.read,
-            "station_utilization": self._station_utilization,
+            "station_utilization": self.utilization.read,
         }
         return LazyTables(readers, lambda name: readers[name]())
-
-    def _station_utilization(self) -> DataFrame:
-        return self.utilization.read(self.lake.layer(SILVER)["stations"])

@@ -4,23 +4,60 @@ Suites store their results in the lake at ``lake_root``, or in a scratch lake, a
 """
 
 from collections import ChainMap
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.datasets import Datasets
+from voltlake.functions.parsing import INTEGER
 from voltlake.history.loads import MAIN, loads_of, with_row_counts
-from voltlake.lake import Lake
+from voltlake.lake import SILVER, Lake
 from voltlake.operators.joins import orphan_rows, union_all
 from voltlake.quality import metrics, monitors, suites
 from voltlake.quality.checks import Check, Scan
 from voltlake.quality.quarantine import split_off_faults
+from voltlake.quality.sql_checks import SqlCheck, run_sql_checks
 from voltlake.runtime import concurrently
 
 # The default clock is fixed, so that a check of the same data always gives the same ages.
 DEFAULT_CLOCK = datetime(2025, 1, 1, 9)
 
+# Rules that span tables. The last one cannot run, which shows that it would stop no other.
+CROSS_TABLE_CHECKS = (
+    SqlCheck(
+        "short_five_star",
+        f"SELECT * FROM product_reviews WHERE {suites.SHORT_FIVE_STAR_REVIEW}",
+        "review_id",
+    ),
+    SqlCheck(
+        "review_without_purchase",
+        rf"""
+        WITH bought AS (
+            SELECT DISTINCT sales.customer_id AS buyer_id, model_name
+            FROM sales JOIN vehicles ON vehicles.id = vehicle_id
+        )
+        SELECT * FROM product_reviews
+        ANTI JOIN bought
+          ON buyer_id = try_cast(regexp_extract(customer_id, r'\A{INTEGER}\z', 0) AS bigint)
+         AND model_name = vehicle_model
+        """,
+        "review_id",
+    ),
+    SqlCheck(
+        "session_at_closed_station",
+        """
+        SELECT * FROM charging_sessions
+        WHERE station_id IN (
+            SELECT id FROM stations WHERE operational_status IN ('Inactive', 'Planned')
+        )
+        """,
+        "id",
+    ),
+    SqlCheck("broken", "SELECT * FROM no_such_table"),
+)
+
 
 def _as_key_tests(findings: Scan) -> DataFrame:
     return findings.to_frame().select(
@@ -113,6 +150,19 @@ def orphan_sales(spark: SparkSession, data_dir: str, lake_root: str | None = Non
     return orphans
 
 
+def sql_failed_rows_checks(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    checks: Sequence[SqlCheck] = CROSS_TABLE_CHECKS,
+) -> DataFrame:
+    """The rows and keys of stored silver that fail each SQL check; absent tables are built."""
+    lake, silver = Lake.at(spark, lake_root), Datasets(spark, data_dir).silver
+    absent = set(silver) - set(lake.layer(SILVER))
+    concurrently(spark, lambda name: lake.table(SILVER, name).replace(silver[name]), absent)
+    return run_sql_checks(lake, "sql_checks", lake.layer(SILVER), checks).report
+
+
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many silver rows of each table have each fault: what the sources would have to fix."""
     silver = Datasets(spark, data_dir).silver

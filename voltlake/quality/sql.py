@@ -179,6 +179,31 @@ SHORT_FIVE_STAR_REVIEWS = f"""
 SELECT * FROM ({SILVER_PRODUCT_REVIEWS}) WHERE rating = 5 AND length(review_text) < 10
 """
 
+_REVIEWS_WITHOUT_PURCHASE = r"""
+FROM product_reviews WHERE NOT EXISTS (
+    FROM vehicle_sales s JOIN vehicles v ON v.id = s.vehicle_id
+    WHERE model_name = vehiclemodel AND s.customer_id = try_cast(customerid AS BIGINT)
+      AND regexp_full_match(customerid, ' *[+-]?\d+ *')
+)
+"""
+
+CROSS_TABLE_CHECK_RESULTS = f"""
+SELECT *, CASE WHEN failed_rows = 0 THEN 'pass' WHEN failed_rows > 0 THEN 'fail' ELSE 'error' END
+              AS outcome
+FROM (
+    SELECT 'short_five_star' AS check_name, count(*) AS failed_rows,
+           count(DISTINCT review_id) AS failed_keys
+    FROM ({SHORT_FIVE_STAR_REVIEWS})
+    UNION ALL
+    SELECT 'review_without_purchase', count(*), count(DISTINCT reviewid) {_REVIEWS_WITHOUT_PURCHASE}
+    UNION ALL
+    SELECT 'session_at_closed_station', count(*), count(DISTINCT id)
+    FROM charging_sessions
+    SEMI JOIN stations s ON s.id = station_id AND operational_status IN ('Inactive', 'Planned')
+    UNION ALL SELECT 'broken', NULL, NULL
+)
+"""
+
 ORPHAN_SALES = f"""
 SELECT * FROM ({SILVER_SALES}) s ANTI JOIN ev_customers c ON c.id = s.customer_id
 WHERE customer_id IS NOT NULL

@@ -2,16 +2,16 @@
 
 import logging
 import re
+from collections.abc import Callable
 from itertools import chain
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.catalog import Tables, publish_view
 from voltlake.operators.stats import column_fill
-from voltlake.runtime import DATA_ERRORS, concurrently, error_message, small_frame
+from voltlake.runtime import DATA_ERRORS, checkpointed, concurrently, error_message, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -19,14 +19,23 @@ DICTIONARY_SCHEMA = (
     "table_name string, position int, column_name string, data_type string, "
     "non_null_count bigint, readable boolean"
 )
+FINAL_SEMICOLON = re.compile(r";(?:[\s;]|--[^\n'\"]*+)*+\Z")
+# The bits of Spark's increasing id that number the rows of one task.
+ROW_WITHIN_TASK = 2**33 - 1
 
 
 class Answer(NamedTuple):
-    """A preview of a query's result, or the message of the error that it ran into."""
+    """Rows of a query's result, or the message of the error that it ran into."""
 
     rows: DataFrame | None
     error: str | None
 
+    def as_frame(self, spark: SparkSession) -> DataFrame:
+        """The rows, or one row with the ``error``."""
+        if self.rows is None:
+            return small_frame(spark, [{"error": self.error}], "error string")
+        return self.rows
+
 
 def data_dictionary(spark: SparkSession, tables: Tables) -> DataFrame:
     """The columns of each table with their type and fill.
@@ -48,24 +57,45 @@ def data_dictionary(spark: SparkSession, tables: Tables) -> DataFrame:
 def preview(result: DataFrame, count: int = 20) -> DataFrame:
     """The first rows in the result's own order, each with ``position`` and ``total_rows``.
 
-    Only those rows are fetched; the others are counted where they are.
+    The result is computed once. Each task counts its rows and passes on only its first few.
     """
-    first = result.limit(count).toArrow()
-    total = first.num_rows if first.num_rows < count else result.count()
-    positions = pa.array(range(1, first.num_rows + 1), pa.int32())
-    numbered = result.sparkSession.createDataFrame(first.add_column(0, "position", positions))
-    return numbered.select("*", F.lit(total).cast("bigint").alias("total_rows"))
-
+    names = [f"_{at}" for at in range(len(result.columns))]
+    numbered = result.toDF(*names).withColumn("at", F.monotonically_increasing_id())
+    is_early = F.col("at").bitwiseAND(ROW_WITHIN_TASK) < count
+    early = F.collect_list(F.when(is_early, F.struct("at", *names)))
+    in_order = F.array_sort(early, lambda row, other: F.signum(row.at - other.at).cast("int"))
+    summary = numbered.agg(F.slice(in_order, 1, count).alias("rows"), F.count("*").alias("total"))
+    return (
+        checkpointed(summary)
+        .select(F.posexplode("rows"), "total")
+        .select(F.col("pos") + 1, *(F.col("col")[name] for name in names), "total")
+        .toDF("position", *result.columns, "total_rows")
+    )
+
+
+def run_query(spark: SparkSession, tables: Tables, query: str) -> DataFrame:
+    """The result of SQL text over the tables. A statement that is no query is a syntax error.
+
+    That guards against mistakes, not against attacks: a query can still call any function, with all
+    the rights of the session.
+    """
+    # Opening a table takes time and may fail, so those that the text never names stay closed.
+    for name in set(tables) & set(re.findall(r"\w+", query.lower())):
+        publish_view(tables[name], name)
+    # In Spark's grammar, only a query can begin with a bracket.
+    return spark.sql(f"({FINAL_SEMICOLON.sub('', query)}\n)")
 
-def ask(spark: SparkSession, tables: Tables, query: str, count: int = 20) -> Answer:
-    """Run SQL text over the tables and preview its result.
 
-    The text runs with all the rights of the session, so it must come from someone who has them.
-    """
+def answer(
+    spark: SparkSession, tables: Tables, query: str, keep: Callable[[DataFrame], DataFrame]
+) -> Answer:
+    """What ``keep`` computes of a query's result, or the message of the error on the way."""
     try:
-        # Opening a table takes time and may fail, so those that the text never names stay closed.
-        for name in set(tables) & set(re.findall(r"\w+", query.lower())):
-            publish_view(tables[name], name)
-        return Answer(preview(spark.sql(query), count), None)
+        return Answer(keep(run_query(spark, tables, query)), None)
     except DATA_ERRORS as error:
         return Answer(None, error_message(error))
+
+
+def ask(spark: SparkSession, tables: Tables, query: str, count: int = 20) -> Answer:
+    """Run SQL text over the tables and preview its result."""
+    return answer(spark, tables, query, lambda result: preview(result, count))

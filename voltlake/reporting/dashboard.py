@@ -3,23 +3,32 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.catalog import Tables
+from voltlake.functions.calendar import GRAINS, start_of
+from voltlake.models.gold import sessions_at_stations
+from voltlake.models.model import Model
 from voltlake.operators.joins import union_all
 from voltlake.operators.ranking import top_rows
 
 # The values chosen in the dashboard's filters, by column name.
 Selections = Mapping[str, Sequence[str]]
+# The columns that tell the points of all charts apart.
+PLACE = ("chart", "grain", "bucket", "label")
 
 
 @dataclass(frozen=True)
 class Chart:
     """An SQL aggregate of a table, overall or per value of a dimension.
 
-    ``where`` is an SQL condition on the rows, and ``limit`` keeps only the greatest values.
+    ``where`` is an SQL condition on the rows, and ``limit`` keeps only the greatest values. With a
+    ``time`` column, the chart is a series of buckets of one of the `GRAINS`, or of the raw times,
+    and leaves out rows without a time. A metric may use ``copies``, the number of rows that a row
+    stands for, which is 1 unless the table says otherwise.
     """
 
     name: str
@@ -28,13 +37,19 @@ class Chart:
     dimension: str | None = None
     where: str | None = None
     limit: int | None = None
+    time: str | None = None
+    grain: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.grain and (self.grain not in GRAINS or not self.time):
+            raise ValueError(f"A grain needs a time column, and is one of {', '.join(GRAINS)}")
 
 
 CHARTS = (
     Chart("total_revenue", "customer_lifetime_value", "sum(total_spent)"),
     Chart("customer_count", "customer_lifetime_value", "count(*)"),
     Chart("top_customers", "customer_lifetime_value", "sum(total_spent)", "first_name"),
-    Chart("payment_methods", "enriched_sales", "count(*)", "payment_method"),
+    Chart("payment_methods", "enriched_sales", "sum(copies)", "payment_method"),
     Chart("sessions_by_city", "charging_station_utilization", "sum(total_sessions)", "city"),
     Chart(
         "energy_by_type",
@@ -46,6 +61,29 @@ CHARTS = (
     Chart("customers_by_state", "customer_segmentation", "count(*)", "state"),
 )
 
+_sales_chart = partial(Chart, dataset="enriched_sales", time="sale_date")
+_session_chart = partial(Chart, dataset="sessions_at_stations", time="start_time")
+TIME_CHARTS = (
+    _sales_chart(
+        "revenue_by_model",
+        metric="sum(sale_price * copies)",
+        dimension="vehicle_model",
+        grain="P1M",
+    ),
+    _sales_chart("sales_count", metric="sum(copies)", grain="P1W"),
+    _session_chart(
+        "energy_by_type",
+        metric="sum(energy_consumed_kwh * copies)",
+        dimension="station_type",
+        grain="P1D",
+    ),
+    _session_chart("sessions_by_city", metric="sum(copies)", dimension="city", grain="P3M"),
+)
+# The dataset that the time charts need beside the gold tables, as it is made from silver.
+SESSION_DATASETS = {
+    "sessions_at_stations": Model(sessions_at_stations, ("charging_sessions", "stations"))
+}
+
 
 def apply_selections(rows: DataFrame, selections: Selections) -> DataFrame:
     """Filter by each selection whose column the table has; the others do not concern it."""
@@ -60,7 +98,8 @@ def dashboard(
 ) -> DataFrame:
     """Each ``chart``'s ``value`` per ``label``; without a dimension, one row with a null label.
 
-    Charts of the same rows are computed in one pass over them.
+    If any chart has a time, there are also the columns ``grain`` and ``bucket``. The selections
+    apply to all charts alike, and charts of the same rows are computed in one pass over them.
     """
     passes = defaultdict(list)
     for chart in charts:
@@ -69,11 +108,14 @@ def dashboard(
     results = []
     for (dataset, where, limited), sharing in passes.items():
         rows = apply_selections(gold[dataset], selections or {})
+        if "copies" not in rows.columns:
+            rows = rows.withColumn("copies", F.lit(1))
         points = _points(rows.where(where) if where else rows, sharing)
         if limited:
-            points = top_rows(points, limited.limit, "value", ["label"]).drop("position")
+            points = top_rows(points, limited.limit, "value", ["bucket", "label"]).drop("position")
         results.append(points)
-    return union_all(results)
+    points = union_all(results)
+    return points if any(chart.time for chart in charts) else points.drop("grain", "bucket")
 
 
 def _value(chart: Chart) -> Column:
@@ -83,23 +125,28 @@ def _value(chart: Chart) -> Column:
 def _points(rows: DataFrame, charts: Sequence[Chart]) -> DataFrame:
     def place(chart: Chart) -> list[Column]:
         label = F.col(chart.dimension) if chart.dimension else F.lit(None)
-        return [F.lit(chart.name).alias("chart"), label.cast("string").alias("label")]
+        time = F.col(chart.time) if chart.time else F.lit(None)
+        bucket = start_of(time, chart.grain) if chart.grain else time.cast("timestamp_ntz")
+        values = F.lit(chart.name), F.lit(chart.grain).cast("string"), bucket, label.cast("string")
+        return [value.alias(name) for name, value in zip(PLACE, values)]
 
     own_value = F.coalesce(*(F.when(F.col("_place.chart") == c.name, _value(c)) for c in charts))
+    timeless = [chart.name for chart in charts if not chart.time]
     points = (
         rows.withColumn("_place", F.explode(F.array(*(F.struct(*place(c)) for c in charts))))
-        .groupBy("_place.chart", "_place.label")
+        .where(F.col("_place.chart").isin(timeless) | F.col("_place.bucket").isNotNull())
+        .groupBy(*(f"_place.{name}" for name in PLACE))
         .agg(own_value.alias("value"))
     )
     # Grouping no rows gives no group, but an overall figure is shown even then.
     fallbacks = [
         rows.limit(0).agg(*place(chart), _value(chart).alias("value"))
         for chart in charts
-        if not chart.dimension
+        if not chart.dimension and not chart.time
     ]
     if not fallbacks:
         return points
     candidates = points.withColumn("is_real", F.lit(True)).unionByName(
         union_all(fallbacks).withColumn("is_real", F.lit(False))
     )
-    return candidates.groupBy("chart", "label").agg(F.max_by("value", "is_real").alias("value"))
+    return candidates.groupBy(*PLACE).agg(F.max_by("value", "is_real").alias("value"))

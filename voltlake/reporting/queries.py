@@ -1,18 +1,32 @@
 """Reports over a folder of raw tables; the gold tables they need are computed on the way."""
 
+from collections import ChainMap
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.catalog import LazyTables
 from voltlake.datasets import Datasets
 from voltlake.models.gold import counted_sales
+from voltlake.models.model import derive
 from voltlake.operators import stats
 from voltlake.operators.joins import union_all
 from voltlake.reporting import adhoc, questions
-from voltlake.reporting.dashboard import Selections, dashboard
-from voltlake.runtime import small_frame, spread
+from voltlake.reporting.dashboard import (
+    CHARTS,
+    SESSION_DATASETS,
+    TIME_CHARTS,
+    Chart,
+    Selections,
+    dashboard,
+)
+from voltlake.runtime import spread
 
 # The default filters: two markets, and only the vehicles that need service.
 SERVICE_VIEW = {"country": ("Velmora", "Ostrevia"), "health_status": ("Needs Attention",)}
+# The same markets, and only the sales that are paid over time.
+FINANCE_VIEW = {"country": SERVICE_VIEW["country"], "payment_method": ("Financing", "Lease")}
 
 BUSIEST_CITIES = """
     SELECT city, sum(total_sessions) AS total_sessions
@@ -34,24 +48,36 @@ def _sales(data: Datasets) -> DataFrame:
     return counted_sales(data.silver["sales"], data.silver["customers"], data.silver["vehicles"])
 
 
+def _dashboard(data: Datasets, charts: Sequence[Chart], selections: Selections) -> DataFrame:
+    """Charts of sales need no join with the buyers, unless a selection names one or a sale."""
+    needs_buyers = {"customer_name", "sale_id"} & set(selections)
+    counted = LazyTables([] if needs_buyers else ["enriched_sales"], lambda _: _sales(data))
+    datasets = ChainMap(counted, data.gold, derive(SESSION_DATASETS, data.silver))
+    return dashboard(datasets, charts, selections)
+
+
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of the eight dashboard charts."""
-    return dashboard(Datasets(spark, data_dir).gold)
+    return _dashboard(Datasets(spark, data_dir), CHARTS, {})
 
 
 def dashboard_filtered(
     spark: SparkSession, data_dir: str, selections: Selections = SERVICE_VIEW
 ) -> DataFrame:
     """The dashboard under filters, each of which narrows the tables that have its column."""
-    return dashboard(Datasets(spark, data_dir).gold, selections=selections)
+    return _dashboard(Datasets(spark, data_dir), CHARTS, selections)
+
+
+def dashboard_time_charts(
+    spark: SparkSession, data_dir: str, selections: Selections = FINANCE_VIEW
+) -> DataFrame:
+    """The dashboard's series of sales and charging, each at its own grain, under filters."""
+    return _dashboard(Datasets(spark, data_dir), TIME_CHARTS, selections)
 
 
 def adhoc_sql_preview(spark: SparkSession, data_dir: str, query: str = BUSIEST_CITIES) -> DataFrame:
     """The first 20 rows of an SQL query over gold, or its ``error`` message as the only row."""
-    answer = adhoc.ask(spark, Datasets(spark, data_dir).gold, query)
-    if answer.rows is None:
-        return small_frame(spark, [{"error": answer.error}], "error string")
-    return answer.rows
+    return adhoc.ask(spark, Datasets(spark, data_dir).gold, query).as_frame(spark)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:

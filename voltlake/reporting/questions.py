@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.calendar import GRAINS
-from voltlake.functions.variants import json_elements, json_string, parse_json
+from voltlake.functions.variants import (
+    allow_repeated_fields,
+    json_elements,
+    json_string,
+    parse_json,
+)
 from voltlake.models.gold import NEEDS_ATTENTION
 from voltlake.operators.ranking import grand_totals, top_rows
 from voltlake.operators.timeseries import time_rollup
@@ -102,6 +107,7 @@ def common_health_issues(health: DataFrame, field: str = "type") -> DataFrame:
     An alert is an object with a string ``field`` in a reading's JSON array of alerts. Text that is
     not wholly such an array gives none.
     """
+    allow_repeated_fields(health.sparkSession)
     kinds = F.transform(
         json_elements(parse_json(F.col("alerts"))),
         lambda alert: json_string(F.try_variant_get(alert, f"$['{field}']", "variant")),

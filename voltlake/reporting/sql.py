@@ -37,6 +37,28 @@ DASHBOARD_FILTERED = _dashboard(
     "country IN ('Velmora', 'Ostrevia')", "health_status = 'Needs Attention'"
 )
 
+DASHBOARD_TIME_CHARTS = f"""
+WITH sales AS (FROM ({ENRICHED_SALES}) WHERE payment_method IN ('Financing', 'Lease')),
+     sessions AS (FROM charging_sessions JOIN stations ON stations.id = station_id
+                  WHERE country IN ('Velmora', 'Ostrevia'))
+FROM (
+    SELECT 'revenue_by_model' AS chart, 'P1M' AS grain,
+           date_trunc('month', sale_date)::TIMESTAMP AS bucket, vehicle_model AS label,
+           sum(sale_price) AS value
+    FROM sales GROUP BY ALL
+    UNION ALL
+    SELECT 'sales_count', 'P1W', date_trunc('week', sale_date), NULL, count(*)
+    FROM sales GROUP BY ALL
+    UNION ALL
+    SELECT 'energy_by_type', 'P1D', start_time::DATE, station_type, sum(energy_consumed_kwh)
+    FROM sessions GROUP BY ALL
+    UNION ALL
+    SELECT 'sessions_by_city', 'P3M', date_trunc('quarter', start_time), city, count(*)
+    FROM sessions GROUP BY ALL
+)
+WHERE bucket IS NOT NULL
+"""
+
 BUSIEST_CITIES_PREVIEW = f"""
 SELECT row_number() OVER (ORDER BY sum(total_sessions) DESC, city NULLS LAST)::INT AS position,
        city, sum(total_sessions)::BIGINT AS total_sessions, count(*) OVER () AS total_rows

@@ -11,7 +11,7 @@ from voltlake.functions.calendar import month_label
 from voltlake.functions.literals import constant
 from voltlake.functions.parsing import parse_integer
 from voltlake.functions.text import digest, words
-from voltlake.operators.joins import hot_keys, salted_join
+from voltlake.operators.joins import balanced_join
 from voltlake.operators.stats import crosstab
 from voltlake.reviews.cleaning import with_text
 from voltlake.runtime import broadcast_if_small, spread
@@ -99,8 +99,7 @@ def reviews_with_customers(reviews: DataFrame, segmentation: DataFrame) -> DataF
     own_columns = [name for name in reviews.columns if name != "customer_id"]
     customers = segmentation.drop("email")
     numbered = reviews.withColumn("customer_id", parse_integer(F.col("customer_id")))
-    hot = hot_keys(numbered, "customer_id")
-    joined = salted_join(numbered, customers, "customer_id", "inner", hot)
+    joined = balanced_join(numbered, customers, "customer_id", "inner")
     return joined.select(*own_columns, *customers.columns)
 
 

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -46,7 +47,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="voltlake-"))
+    local_folder = Path(tempfile.gettempdir()).as_uri()
+    context.setCheckpointDir(filesystem.make_temporary_folder(spark, local_folder, "voltlake"))
     return context.getCheckpointDir()
 
 
@@ -62,6 +64,16 @@ def materialize(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows with any column names and types, which Parquet may not take."""
+    context, root = rows.sparkSession.sparkContext, _checkpoint_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    # A checkpoint reads its rows twice. The projection makes it plan anew, from the cache.
+    with cached(rows) as kept:
+        return kept.toDF(*kept.columns).checkpoint()
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare the side of a join that is probably small, even if made from something large.
 

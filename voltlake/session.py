@@ -7,12 +7,12 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A total that outgrows its type must fail the job, not wrap around.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that names a field twice keeps the last value instead of being rejected.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Refreshes, k-means passes and stream batches repeat their plans; let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

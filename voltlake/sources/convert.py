@@ -1,19 +1,24 @@
 """Turning files that hold one JSON array into JSON-lines files, which a sync can load."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.variants import json_elements, json_fields, parse_json
+from voltlake.functions.variants import allow_repeated_fields, json_fields
 from voltlake.runtime import small_frame
-from voltlake.storage.named_files import read_files, write_files
+from voltlake.sources.splitting import array_as_lines
+from voltlake.storage.named_files import read_files, tasks_can_reach, write_files
 from voltlake.storage.table import Table
 
 # File systems refuse much longer names, so such an output is named by a hash instead.
 MAX_NAME_LENGTH = 200
+CONVERTED_SCHEMA = (
+    "file_name string, feed string, landed_at timestamp_ntz, body string, reason string"
+)
 
 
 class Conversion(NamedTuple):
@@ -29,6 +34,15 @@ class Conversion(NamedTuple):
         """The files that were not converted, and why."""
         return self.report.where(F.col("reason").isNotNull()).select("file_name", "reason")
 
+    def rejects(self) -> DataFrame:
+        """The landed files that were not converted, in the form of a sync's rejected records."""
+        return self.report.where(F.col("reason").isNotNull() & F.col("feed").isNotNull()).select(
+            "feed",
+            "file_name",
+            F.lit(None).cast("string").alias("record"),
+            F.col("reason").alias("reject_reason"),
+        )
+
     def landed(self) -> DataFrame:
         """The outputs, as read back, in the form of landed files for a sync to load."""
         return self._outputs().select(
@@ -46,29 +60,28 @@ class Conversion(NamedTuple):
 
 
 def convert_json_arrays(files: DataFrame, target: str, expected: Sequence[str] = ()) -> Conversion:
-    """Write ``x.jsonl`` for each landed ``x.json``, superseding what ``target`` held before.
+    """Write ``<target>/files/x.jsonl`` for each landed ``x.json``, replacing its earlier output.
 
     A file that is malformed or holds no array stops nothing: it is reported with the reason, and
-    so is each ``expected`` file name that did not land. The report, ``<target>/report``, names the
-    folder of the outputs and appears only once all of them are written.
+    so is each ``expected`` file name that did not land. The report, ``<target>/report``, appears
+    only once all outputs are written. It also names their folder, which is a new one each time on
+    a file system where tasks cannot replace files.
     """
-    content, elements = F.col("content"), F.col("elements")
-    lines = F.transform(elements, lambda element: F.concat(F.to_json(element), F.lit("\n")))
-    reason = F.when(content.isNull(), "malformed JSON").when(elements.isNull(), "not an array")
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outcomes = zip(*(array_as_lines(body.as_py() or "") for body in batch["body"]))
+            lines, reasons = (pa.array(values, pa.string()) for values in outcomes)
+            yield batch.set_column(3, "body", lines).append_column("reason", reasons)
+
     converted = (
         files.where(F.col("file_format") == "json")
-        .withColumn("content", parse_json(F.col("body")))
-        .withColumn("elements", json_elements(content))
-        .select(
-            "file_name",
-            "feed",
-            "landed_at",
-            reason.alias("reason"),
-            F.when(elements.isNotNull(), _output_name(F.col("file_name"))).alias("name"),
-            F.array_join(lines, "").alias("body"),
-        )
+        .select("file_name", "feed", "landed_at", F.make_valid_utf8("body").alias("body"))
+        .mapInArrow(convert, CONVERTED_SCHEMA)
+        .withColumn("name", F.when(F.col("reason").isNull(), _output_name(F.col("file_name"))))
     )
-    folder = f"{target}/files-{uuid.uuid4().hex}"
+    is_replaceable = tasks_can_reach(files.sparkSession, target)
+    folder = f"{target}/files" + ("" if is_replaceable else f"-{uuid.uuid4().hex}")
     report = write_files(converted, folder).withColumn("folder", F.lit(folder))
     if expected:
         report = report.unionByName(_missing(files, expected), allowMissingColumns=True)
@@ -90,6 +103,7 @@ def _missing(files: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def with_field_counts(lines: DataFrame) -> DataFrame:
     """Add each line's number of fields and of null fields; both are null unless it is an object."""
+    allow_repeated_fields(lines.sparkSession)
     values = F.map_values(json_fields(F.try_parse_json("line")))
     nulls = F.filter("values", lambda value: F.is_variant_null(value))
     return lines.withColumn("values", values).select(

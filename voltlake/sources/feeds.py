@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from voltlake.catalog import LazyTables, Tables
 from voltlake.functions.literals import named_column
 from voltlake.functions.parsing import parse_decimal, parse_integer, parse_iso_time
+from voltlake.sources.records import SOURCE_TEXTS
 
 
 @dataclass(frozen=True)
@@ -84,33 +85,61 @@ HEALTH_FIELDS = {
     "MaintenanceHistory": "text",
 }
 
-TEXT_PARSERS = {"bigint": parse_integer, "double": parse_decimal, "timestamp_ntz": parse_iso_time}
+TEXT_PARSERS = {
+    "bigint": lambda text: parse_integer(F.regexp_replace(text, r"\.0+\z", "")),
+    "double": parse_decimal,
+    "timestamp_ntz": parse_iso_time,
+    "string": lambda text: text,
+}
 
 
 def conform(rows: DataFrame, feed: str) -> DataFrame:
     """A synced table, whose schema was discovered from its files, under the feed's own schema.
 
-    Names match in any case. A column that the source lacks and a value that does not fit its
-    column become null; further columns are left out.
+    Values are typed from the source's text, so it does not matter which type was discovered for
+    them. Names match in any case. A column that the source lacks becomes null, and so do the
+    `unreadable_fields`; further columns are left out.
     """
-    stored_types = {name.lower(): data_type for name, data_type in rows.dtypes}
+    columns = StructType.fromDDL(FEEDS[feed].schema)
+    return rows.select(*(_fitted(rows, feed, column)[1].alias(column.name) for column in columns))
 
-    def fitted(column: StructField) -> Column:
-        names = (column.name, FEEDS[feed].source_names.get(column.name))
-        name = next((name for name in names if name in stored_types), None)
-        wanted = column.dataType.simpleString()
-        if name is None:
-            return F.lit(None).cast(wanted)
-        value = named_column(name)
-        if stored_types[name] == wanted:
-            return value
-        if (stored_types[name], wanted) == ("double", "bigint"):
-            return F.when(value == F.rint(value), value.try_cast(wanted))
-        text = value.cast("string")
-        return text if wanted == "string" else TEXT_PARSERS[wanted](text)
 
-    columns = StructType.fromDDL(FEEDS[feed].schema)
-    return rows.select(*(fitted(column).alias(column.name) for column in columns))
+def unreadable_fields(rows: DataFrame, feed: str) -> DataFrame:
+    """Each ``text`` that `conform` turns into null, with its ``column_name`` and ``row_count``."""
+
+    def attempt(column: StructField) -> Column:
+        text, value = _fitted(rows, feed, column)
+        lost = F.when(value.isNull(), text).alias("text")
+        return F.struct(F.lit(column.name).alias("column_name"), lost)
+
+    return (
+        rows.select(F.inline(F.array(*map(attempt, StructType.fromDDL(FEEDS[feed].schema)))))
+        .where(F.col("text").isNotNull())
+        .groupBy("column_name", "text")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
+def _fitted(rows: DataFrame, feed: str, column: StructField) -> tuple[Column, Column]:
+    """A column's text as the source wrote it, and its value in the wanted type."""
+    stored_types = {name.lower(): data_type for name, data_type in rows.dtypes}
+    names = (column.name, FEEDS[feed].source_names.get(column.name))
+    name = next((name for name in names if name in stored_types), None)
+    wanted = column.dataType.simpleString()
+    if name is None:
+        return F.lit(None).cast("string"), F.lit(None).cast(wanted)
+    stored = named_column(name)
+    if stored_types[name] == wanted:
+        value = stored
+    elif (stored_types[name], wanted) == ("double", "bigint"):
+        value = F.when(stored == F.rint(stored), stored.try_cast(wanted))
+    else:
+        value = TEXT_PARSERS[wanted](stored.cast("string"))
+    if SOURCE_TEXTS not in stored_types or stored_types[name] == "string":
+        return stored.cast("string"), value
+    original = F.try_element_at(SOURCE_TEXTS, F.lit(name))
+    value = F.when(original.isNull(), value).otherwise(TEXT_PARSERS[wanted](original))
+    return F.coalesce(original, stored.cast("string")), value
 
 
 def conformed(synced: Tables) -> Tables:

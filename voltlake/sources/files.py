@@ -1,17 +1,27 @@
 """Reading and writing CSV and JSON files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from voltlake.runtime import spread
+from voltlake.sources.splitting import csv_blocks
+from voltlake.storage.named_files import file_opener, tasks_can_reach
 from voltlake.storage.table import Table
 
-# Landed files travel as rows of this shape. A JSON-lines file may come as several rows.
+# Landed files travel as rows of this shape. A CSV or JSON-lines file may come as several rows.
 LANDED_SCHEMA = (
     "file_name string, feed string, file_format string, landed_at timestamp_ntz, body string"
 )
 
+SPARK_FORMATS = {"csv": "csv", "jsonl": "json"}
+CSV_BLOCK_BYTES = 2 * 1024**2
+# The column in which Spark's own readers put the text of a record that does not fit the schema.
+UNFIT_RECORD = "_corrupt_record"
+
 # Headed CSV whose quoted fields may hold commas, line breaks and doubled quotes.
 CSV_DIALECT = {
     "header": "true",
@@ -22,16 +32,35 @@ CSV_DIALECT = {
 }
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, block_bytes: int = CSV_BLOCK_BYTES) -> DataFrame:
     """The non-empty files ``<folder>/<feed>/<name>.<csv|json|jsonl>`` as landed-file rows.
 
-    JSON-lines files are split among tasks and may have any size. CSV and JSON files have no safe
-    place to split, so each must fit into one task; `read_csv` streams larger CSV files.
+    JSON-lines files are split among tasks, and CSV files are streamed into blocks that each repeat
+    the header, so both may have any size. A JSON file is one row, and so is a CSV file on a file
+    system that tasks cannot open themselves.
     """
     feeds = f"{folder}/*"
-    whole = spark.read.text(feeds, wholetext=True, pathGlobFilter="*.{csv,json}")
-    lines = spark.read.text(feeds, lineSep="\n", pathGlobFilter="*.jsonl")
-    return as_landed(whole).unionByName(as_landed(lines, terminator="\n"))
+    lines = as_landed(spark.read.text(feeds, lineSep="\n", pathGlobFilter="*.jsonl"), "\n")
+    can_stream = tasks_can_reach(spark, folder)
+    endings = "*.json" if can_stream else "*.{csv,json}"
+    whole = as_landed(spark.read.text(feeds, wholetext=True, pathGlobFilter=endings))
+    landed = whole.unionByName(lines)
+    return landed.unionByName(_streamed_csv(spark, feeds, block_bytes)) if can_stream else landed
+
+
+def _streamed_csv(spark: SparkSession, feeds: str, block_bytes: int) -> DataFrame:
+    files = spark.read.load(feeds, "binaryFile", pathGlobFilter="*.csv").where("length > 0")
+    paths = as_landed(files.select(F.col("path").alias("value"), "_metadata"))
+    open_file = file_opener()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            with open_file(file["body"][0].as_py()) as stream:
+                for block in csv_blocks(stream, block_bytes):
+                    body = pa.array([block.decode(errors="replace")])
+                    yield file.drop_columns("body").append_column("body", body)
+
+    return spread(paths.mapInArrow(read, LANDED_SCHEMA))
 
 
 def source_name() -> Column:
@@ -69,6 +98,21 @@ def read_jsonl(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
+def read_with_unfit(
+    spark: SparkSession, path: str, file_format: str, schema: str | None = None, **options: str
+) -> DataFrame:
+    """Stream 'csv' or 'jsonl' files of one layout; a record that fits no row is in `UNFIT_RECORD`.
+
+    Without a ``schema``, the files are read once more to infer it. ``options`` go to Spark's
+    reader: with ``multiLine='false'``, for one, a CSV file is split among tasks.
+    """
+    dialect = {**CSV_DIALECT, "enforceSchema": "false"} if file_format == "csv" else {}
+    reader = spark.read.format(SPARK_FORMATS[file_format]).options(**{**dialect, **options})
+    fields = StructType.fromDDL(schema) if schema else reader.load(path, inferSchema=True).schema
+    declared = StructType([field for field in fields if field.name != UNFIT_RECORD])
+    return reader.load(path, schema=declared.add(UNFIT_RECORD, "string"), mode="PERMISSIVE")
+
+
 def export_csv(rows: DataFrame, folder: str, order_by: Sequence[Column | str] = ()) -> str:
     """Write headed CSV files as the newest version in ``folder`` and return where they are.
 

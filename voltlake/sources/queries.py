@@ -4,11 +4,13 @@ Those that write do so into the lake at ``lake_root``, or into a scratch lake.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.datasets import Datasets
+from voltlake.functions.literals import local_time
 from voltlake.lake import CONVERTED, Lake
 from voltlake.runtime import spread
 from voltlake.sources import bronze
@@ -41,6 +43,18 @@ def bronze_full_sync(
     return bronze.sync_feeds(files, store).report()
 
 
+def sync_with_drift_review(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    first_sync_at: datetime = datetime(2025, 1, 8),
+) -> DataFrame:
+    """Sync the files that had landed by some time, then all, and report how each field drifted."""
+    files, store = _landed(spark, data_dir), Lake.at(spark, lake_root).bronze
+    bronze.sync_feeds(files.where(F.col("landed_at") < local_time(first_sync_at)), store)
+    return bronze.sync_feeds(files, store).fields.drop("action", "spelling", "position")
+
+
 def ingest_customer_csv(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:

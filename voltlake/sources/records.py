@@ -18,18 +18,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.parsing import matches_whole, parse_iso_time
-from voltlake.functions.variants import json_fields, json_kind, parse_json
+from voltlake.functions.variants import allow_repeated_fields, json_fields, json_kind, parse_json
+from voltlake.sources.splitting import CSV_FIELD, CSV_FIELDS, QUOTED_CONTENT
 
 FILE_COLUMNS = ("file_name", "feed", "file_format", "landed_at")
+# The column of a synced bronze table that holds the `source_texts`.
+SOURCE_TEXTS = "_source_texts"
 
-# All quantifiers are possessive, so matching takes linear time and no stack, however long a field.
-QUOTED_CONTENT = r'(?:[^"]++|"")*+'
-BARE_CONTENT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-CSV_FIELD = rf'(?:"{QUOTED_CONTENT}"?+)?+{BARE_CONTENT}'
-CSV_RECORD = rf"({CSV_FIELD}(?:,{CSV_FIELD})*+)(?:\r?\n|\z)"
+CSV_RECORD = rf"({CSV_FIELDS})(?:\r?\n|\z)"
 QUOTED_FIELD = rf'(?s)"({QUOTED_CONTENT})"(.*)'
 UNCLOSED_RECORD = rf'(?:{CSV_FIELD},)*+"{QUOTED_CONTENT}'
-CSV_NUMBER = r"-?\d++(?:\.\d++)?"
+CSV_KIND = r"""
+    CASE WHEN {text} = '' THEN 'null'
+         WHEN {text} NOT RLIKE r'\A-?\d++(?:\.\d++)?\z' THEN 'string'
+         WHEN NOT contains({text}, '.') AND try_cast({text} AS bigint) IS NOT NULL THEN 'integer'
+         WHEN {text} IS NOT NULL THEN 'number' END
+"""
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # How a field becomes a column of each type, as SQL over its kind and text. A string is a JSON
@@ -38,14 +42,23 @@ FIELD_TYPES = {
     "bigint": "CASE WHEN {kind} = 'integer' THEN CAST({text} AS bigint) END",
     "double": "CASE WHEN {kind} IN ('integer', 'number') THEN CAST({text} AS double) END",
     "boolean": "CASE WHEN {kind} = 'boolean' THEN CAST({text} AS boolean) END",
-    "string": "CASE WHEN {kind} = 'string' OR file_format = 'csv' AND {text} <> '' THEN {text} END",
+    "array": "CASE WHEN {kind} = 'array' THEN {text} END",
+    "object": "CASE WHEN {kind} = 'object' THEN {text} END",
+    "string": "if(file_format = 'csv', nullif({text}, ''), if({kind} = 'string', {text}, NULL))",
     "text": "CASE WHEN {kind} <> 'null' THEN {text} END",
 }
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """One row per record of the CSV and JSON-lines files; empty lines are no records."""
+def parse_records(files: DataFrame, csv_kinds: bool = True) -> DataFrame:
+    """One row per record of the CSV and JSON-lines files; empty lines are no records.
+
+    A load against declared types can do without ``csv_kinds``. CSV records then have null for
+    ``kinds``, and the functions below work out the few that they need.
+    """
+    allow_repeated_fields(files.sparkSession)
+    kinds = f"transform(texts, text -> {CSV_KIND.format(text='text')})" if csv_kinds else "NULL"
     csv = _csv_records(files.where(F.col("file_format") == "csv"))
+    csv = csv.withColumn("kinds", F.expr(kinds).cast("array<string>"))
     return csv.unionByName(_jsonl_records(files.where(F.col("file_format") == "jsonl")))
 
 
@@ -63,7 +76,7 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def field_kind(name: str) -> Column:
     """The kind of a record's field, named in any case; null if the record lacks it."""
-    return F.expr(_of_field("kinds", name))
+    return F.expr(_kind_of_field(name))
 
 
 def field_value(name: str, field_type: str) -> Column:
@@ -72,7 +85,7 @@ def field_value(name: str, field_type: str) -> Column:
         return parse_iso_time(field_value(name, "text"))
     if field_type not in FIELD_TYPES:
         raise ValueError(f"Unknown type {field_type!r} for field {name!r}")
-    kind, text = _of_field("kinds", name), _of_field("texts", name)
+    kind, text = _kind_of_field(name), _of_field("texts", name)
     return F.expr(FIELD_TYPES[field_type].format(kind=kind, text=text))
 
 
@@ -81,12 +94,38 @@ def typed_fields(field_types: Mapping[str, str]) -> list[Column]:
     return [field_value(name, field_type).alias(name) for name, field_type in field_types.items()]
 
 
+def source_texts(field_types: Mapping[str, str]) -> Column:
+    """By lower-case name, the text of each field that its typed column does not spell the same.
+
+    That is a number with leading zeros or more digits than a double has, or a value of another
+    kind than the column's.
+    """
+
+    def entry(name: str, field_type: str) -> Column:
+        text, typed = field_value(name, "text"), field_value(name, field_type).cast("string")
+        return F.when(~typed.eqNullSafe(text), F.struct(F.lower(F.lit(name)), text))
+
+    typed_names = {name: kind for name, kind in field_types.items() if kind != "text"}
+    entries = F.array_compact(F.array(*(entry(*field) for field in typed_names.items())))
+    return F.map_from_entries(entries.cast("array<struct<name string, text string>>"))
+
+
+def all_fields() -> Column:
+    """A record's fields as structs of ``name``, ``key``, ``kind`` and ``text``."""
+    fields = F.arrays_zip("names", "keys", "kinds", "texts")
+    return fields.cast("array<struct<name string, key string, kind string, text string>>")
+
+
 def _of_field(array: str, name: str) -> str:
     # Field names come from the data; written as bytes, no name can be taken for SQL.
     key = f"lower(CAST(X'{name.encode().hex()}' AS string))"
     return f"get({array}, CAST(array_position(keys, {key}) AS int) - 1)"
 
 
+def _kind_of_field(name: str) -> str:
+    return f"coalesce({_of_field('kinds', name)}, {CSV_KIND.format(text=_of_field('texts', name))})"
+
+
 def _split_csv(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         content, after_quote = (F.regexp_extract(field, QUOTED_FIELD, group) for group in (1, 2))
@@ -99,15 +138,6 @@ def _split_csv(record: Column) -> Column:
     )
 
 
-def _csv_kind(text: Column) -> Column:
-    return (
-        F.when(text == "", "null")
-        .when(~matches_whole(text, CSV_NUMBER), "string")
-        .when(text.contains(".") | text.try_cast("bigint").isNull(), "number")
-        .otherwise("integer")
-    )
-
-
 def _lower_case(names: Column | str) -> Column:
     return F.transform(names, lambda name: F.lower(name))
 
@@ -129,7 +159,7 @@ def _csv_records(files: DataFrame) -> DataFrame:
         .withColumn("names", _split_csv(F.get("lines", 0)))
         .withColumn("keys", _lower_case("names"))
         .select(*FILE_COLUMNS, "names", "keys", F.inline(records))
-        .withColumns({"kinds": F.transform("texts", _csv_kind), "reject_reason": reason})
+        .withColumn("reject_reason", reason)
     )
 
 

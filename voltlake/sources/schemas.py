@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from voltlake.runtime import broadcast_if_small, materialize
 from voltlake.sources.records import accepted
 
-# More fields than this means that a feed uses data as field names and cannot become a table.
-MAX_FIELDS = 5_000
-
 # The kinds of value that each discovered type admits, the narrowest type first.
 ADMITTED_KINDS = {
     "bigint": ["integer"],
@@ -64,19 +61,6 @@ def _narrowest_type(kinds: Column) -> Column:
     return data_type.otherwise("string")
 
 
-def discover_field_types(records: DataFrame) -> dict[str, dict[str, str]]:
-    """Each feed's fields with the types to load them as; nested and mixed fields become text."""
-    fields = discover_fields(records).orderBy("position", "field_name").take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The feeds have more than {MAX_FIELDS} distinct fields")
-    field_types: dict[str, dict[str, str]] = {}
-    for field in fields:
-        is_scalar = field.data_type in ("bigint", "double", "boolean")
-        feed_types = field_types.setdefault(field.feed, {})
-        feed_types[field.spelling] = field.data_type if is_scalar else "text"
-    return field_types
-
-
 def schema_changes(records: DataFrame) -> DataFrame:
     """The fields that each file added, removed or retyped against the first file of its feed.
 

@@ -65,6 +65,16 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise OSError(f"Could not write {folder}/{name}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written the ending that their format calls for."""
     for name in list_names(spark, folder):

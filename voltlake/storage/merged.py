@@ -1,7 +1,8 @@
 """A stored table that takes batches of changes without being rewritten for each of them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,10 @@ class MergedTable:
     rewrite_share: float = 0.5
     max_waiting: int = 200
 
+    def exclusive(self) -> "MergedTable":
+        """The table for its only writer, whose merges then list no folders."""
+        return replace(self, table=self.table.exclusive())
+
     def merge(self, changes: DataFrame, label: str) -> None:
         """Merge one batch in a single write; a batch whose label was seen before is ignored."""
         if self.table.has(label):
@@ -39,9 +44,9 @@ class MergedTable:
         else:
             self.table.append(changes, label)
 
-    def read(self) -> DataFrame:
-        """The table with every merged batch applied."""
-        parts = self.table.current_parts()
+    def read(self, as_of: datetime | None = None) -> DataFrame:
+        """The table with every batch applied that is merged now, or was at an earlier UTC time."""
+        parts = self.table.current_parts(as_of)
         if not parts:
             raise MissingTableError(self.table.path)
         newest = self.table.read_parts(parts[-1:])

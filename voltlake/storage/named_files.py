@@ -7,12 +7,12 @@ on a file system that Arrow does not know is Spark's writer used after all.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.storage import filesystem
@@ -21,11 +21,28 @@ from voltlake.storage import filesystem
 ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 
+def tasks_can_reach(spark: SparkSession, folder: str) -> bool:
+    """Whether tasks can open the files in a folder themselves."""
+    return filesystem.full_uri(spark, folder).partition(":")[0] in ARROW_SCHEMES
+
+
+def file_opener() -> Callable[[str], pa.NativeFile]:
+    """A function for tasks to stream the file at a full path, unpacked if its ending says so."""
+
+    def open_file(path: str) -> pa.NativeFile:
+        scheme, _, rest = path.partition(":")
+        system, name = FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}:{quote(rest, '/:@')}")
+        return system.open_input_stream(name)
+
+    return open_file
+
+
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's non-null ``body`` to the file ``name`` in a new folder.
+    """Write each row's non-null ``body`` to the file ``name`` in a folder.
 
     The rows come back without their bodies, and the files are there once those are computed. A
-    file appears whole under its name or not at all, so a task that is run again does no harm.
+    file appears whole under its name or not at all, taking the place of any earlier one, so a task
+    that is run again does no harm. A folder that tasks cannot reach must be new.
     """
     location = _arrow_uri(files, folder)
     if location is None:

@@ -42,6 +42,11 @@ class Table:
     path: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    _listed: list[Part] | None = field(default=None, repr=False, compare=False)
+
+    def exclusive(self) -> "Table":
+        """The table for its only writer, which lists it now and then remembers its own writes."""
+        return Table(self.spark, self.path, self.file_format, self.options, list(self._parts()))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -90,16 +95,20 @@ class Table:
         )
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
-        number = max((part.number for part in self._parts()), default=0) + 1
+        parts = self._parts()
+        number = parts[-1].number + 1 if parts else 1
         name = f"{number:08d}-{mode}" + (f"-{label}" if label else "")
         if not PART_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         part = Part(number, mode, label, f"{self.path}/{name}")
+        parts.append(part)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(part.path, self.file_format, **self.options)
         return self.read_parts([part], rows.schema)
 
     def _parts(self) -> list[Part]:
+        if self._listed is not None:
+            return self._listed
         matches = map(PART_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
         return [Part(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m]
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from voltlake.sources.files import as_landed
@@ -23,13 +23,10 @@ def arriving_rows(
     return reader.parquet(folder)
 
 
-def arriving_files(spark: SparkSession, folder: str, feed: str, file_format: str) -> DataFrame:
-    """A stream of the 'csv' or 'jsonl' files that land in ``<folder>/<feed>``."""
-    by_line = file_format == "jsonl"
-    text = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(
-        f"{folder}/{feed}", wholetext=not by_line, lineSep="\n", pathGlobFilter=f"*.{file_format}"
-    )
-    return as_landed(text, "\n" if by_line else "")
+def arriving_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """A stream of the JSON-lines files that land in ``<folder>/<feed>``, a row for each line."""
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return as_landed(reader.text(f"{folder}/{feed}", lineSep="\n", pathGlobFilter="*.jsonl"), "\n")
 
 
 def write_batches(
@@ -38,16 +35,16 @@ def write_batches(
     write: Callable[[DataFrame, str], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start calling ``write(batch, label)``, where a replayed batch has the same label.
+    """`start` calling ``write(batch, label)``, where a replayed batch has the same label."""
+    sink = stream.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
+    return start(sink, target, every)
 
-    The query handles what has arrived and stops, unless ``every`` names an interval such as
-    '1 minute' at which to look for more. Its progress is saved inside ``target``, so that a table
-    and the batch numbers it has seen always belong together.
+
+def start(sink: DataStreamWriter, target: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that handles what has arrived and stops, or looks for more at an interval.
+
+    ``every`` names that interval, such as '1 minute'. The progress is saved inside ``target``, so
+    that a table and the batch numbers it has seen always belong together.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
-        .option("checkpointLocation", f"{target}/_progress")
-        .trigger(**trigger)
-        .start()
-    )
+    return sink.option("checkpointLocation", f"{target}/_progress").trigger(**trigger).start()

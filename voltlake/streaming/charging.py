@@ -31,41 +31,50 @@ class HourlyCharging:
 
     def follow(self, sessions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start adding a stream of sessions."""
-        return write_batches(sessions, self._totals.table.path, self._add, every)
+        totals = self._totals.exclusive()
+
+        def add(batch: DataFrame, label: str) -> None:
+            hours = time_series(
+                batch,
+                "start_time",
+                "PT1H",
+                sessions=F.count("*"),
+                total_energy=F.sum("energy_consumed_kwh"),
+                total_cost=F.sum("cost"),
+            )
+            totals.merge(hours.withColumnRenamed("bucket", "hour_start"), label)
+
+        return write_batches(sessions, totals.table.path, add, every)
 
     def read(self) -> DataFrame:
         """The series after the last finished batch."""
         return self._totals.read()
 
-    def _add(self, sessions: DataFrame, label: str) -> None:
-        hours = time_series(
-            sessions,
-            "start_time",
-            "PT1H",
-            sessions=F.count("*"),
-            total_energy=F.sum("energy_consumed_kwh"),
-            total_cost=F.sum("cost"),
-        )
-        self._totals.merge(hours.withColumnRenamed("bucket", "hour_start"), label)
-
 
 class StationUtilization:
-    """The gold table ``charging_station_utilization``, kept as running totals per station id."""
+    """The gold table ``charging_station_utilization``, stored at ``path`` after every batch."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._table = Table(spark, path)
         self._totals = _running_totals(spark, path, "station_id")
 
-    def follow(self, sessions: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start adding a stream of sessions."""
-        return write_batches(sessions, self._totals.table.path, self._add, every)
+    def follow(
+        self, sessions: DataFrame, stations: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Start adding a stream of sessions.
 
-    def read(self, stations: DataFrame) -> DataFrame:
-        """The table after the last finished batch.
-
-        The stations are joined in here, so one that is listed after its first sessions arrived
-        still gets all of them.
+        Totals are kept for unknown stations too, so one that a later start of the stream finds
+        among the ``stations`` gets all its sessions with the next batch.
         """
-        return utilization_from_totals(stations, self._totals.read())
+        table, totals = self._table.exclusive(), self._totals.exclusive()
+
+        def add(batch: DataFrame, label: str) -> None:
+            totals.merge(session_totals(batch), label)
+            if not table.has(label):
+                table.replace(utilization_from_totals(stations, totals.read()), label)
 
-    def _add(self, sessions: DataFrame, label: str) -> None:
-        self._totals.merge(session_totals(sessions), label)
+        return write_batches(sessions, totals.table.path, add, every)
+
+    def read(self) -> DataFrame:
+        """The table after the last finished batch."""
+        return self._table.read()

@@ -1,37 +1,74 @@
 """Streaming raw rows into bronze tables and keyed tables."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.runtime import cached
-from voltlake.sources.bronze import bronze_rows
-from voltlake.sources.records import parse_records, rejected
-from voltlake.storage.table import Table
-from voltlake.streaming.batches import write_batches
+from voltlake.catalog import MissingTableError
+from voltlake.runtime import small_frame
+from voltlake.sources.bronze import EXTRACTED_AT, FILE_NAME, stamp_ingest
+from voltlake.sources.files import LANDED_SCHEMA
+from voltlake.sources.records import parse_records, typed_fields
+from voltlake.storage import filesystem
+from voltlake.streaming.batches import start, write_batches
 from voltlake.sync.keyed import KeyedTable
 
+IS_REJECTED, REJECT = "is_rejected", "_reject"
 
-def ingest_new_files(
-    files: DataFrame,
-    field_types: Mapping[str, str],
-    table: Table,
-    rejects: Table,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append the records of each landed file once, keeping the bad ones in ``rejects``."""
 
-    def append(batch: DataFrame, label: str) -> None:
-        with cached(parse_records(batch)) as records:
-            table.append(bronze_rows(records, field_types), label)
-            rejects.append(rejected(records), label)
+@dataclass(frozen=True)
+class StreamedFeed:
+    """A bronze table that grows as files land, with its rejected records in a partition apart.
+
+    It is written by Spark's own file sink, whose log makes each batch count exactly once and tells
+    readers which files there are. A batch is parsed once, and nothing is held in memory.
+    """
+
+    spark: SparkSession
+    path: str
+    field_types: Mapping[str, str]
+
+    def follow(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start appending the records of each landed file."""
+        sink = self._rows(files).writeStream.format("parquet").partitionBy(IS_REJECTED)
+        return start(sink.option("path", self._folder), self.path, every)
+
+    def read(self) -> DataFrame:
+        """The loaded rows after the last finished batch."""
+        return self._stored().where(~F.col(IS_REJECTED)).drop(IS_REJECTED, REJECT)
+
+    def rejects(self) -> DataFrame:
+        """The records that were set aside, with their file, text and what is wrong with them."""
+        return self._stored().where(IS_REJECTED).select(f"{REJECT}.*")
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.path}/records"
+
+    def _stored(self) -> DataFrame:
+        if not filesystem.exists(self.spark, self._folder):
+            raise MissingTableError(self.path)
+        schema = self._rows(small_frame(self.spark, [], LANDED_SCHEMA)).schema
+        return self.spark.read.schema(schema).parquet(self._folder)
 
-    return write_batches(files, table.path, append, every)
+    def _rows(self, files: DataFrame) -> DataFrame:
+        is_rejected = F.col("reject_reason").isNotNull()
+        reject = F.when(is_rejected, F.struct("feed", "file_name", "record", "reject_reason"))
+        rows = parse_records(files, csv_kinds=False).select(
+            *typed_fields(self.field_types),
+            F.col("file_name").alias(FILE_NAME),
+            F.col("landed_at").alias(EXTRACTED_AT),
+            reject.alias(REJECT),
+            is_rejected.alias(IS_REJECTED),
+        )
+        return stamp_ingest(rows, F.col(EXTRACTED_AT), self.field_types)
 
 
 def merge_changes(
     changes: DataFrame, table: KeyedTable, every: str | None = None
 ) -> StreamingQuery:
     """Keep the newest version of each key in ``table``, whatever order the versions come in."""
-    return write_batches(changes, table.path, table.merge, every)
+    return write_batches(changes, table.path, table.exclusive().merge, every)

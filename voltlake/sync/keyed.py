@@ -1,12 +1,16 @@
 """A stored table that keeps the newest row of each key."""
 
+import copy
+import json
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.operators.changes import newest, upsert
 from voltlake.runtime import estimated_bytes, run_together
+from voltlake.storage import filesystem
 from voltlake.storage.merged import MergedTable
 from voltlake.storage.table import Table
 
@@ -25,6 +29,8 @@ SESSION_VERSION_ORDER = (
 # From this size of the changes relative to the table, regrouping all rows beats joining.
 REGROUPING_SHARE = 0.25
 STARTING_ROWS = "starting-rows"
+# Names the key and the order of versions, without which a reader cannot fold the batches in.
+DEFINITION = "keyed-table.json"
 
 
 class KeyedTable:
@@ -38,13 +44,29 @@ class KeyedTable:
         self._rows = MergedTable(Table(spark, f"{path}/rows"), self._apply)
         self._rejects = Table(spark, f"{path}/rejects")
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The keyed table that was written at ``path``, if there is one."""
+        if not filesystem.exists(spark, f"{path}/{DEFINITION}"):
+            return None
+        return cls(spark, path, **json.loads(filesystem.read_text(spark, f"{path}/{DEFINITION}")))
+
+    def exclusive(self) -> "KeyedTable":
+        """The table for its only writer, whose merges then list no folders."""
+        writer = copy.copy(self)
+        writer._rows = MergedTable(self._rows.table.exclusive(), writer._apply)
+        writer._rejects = self._rejects.exclusive()
+        return writer
+
     def start_with(self, rows: DataFrame) -> None:
         """Create the table, unless it is there, from rows whose keys may be null or repeated."""
+        self._define()
         if not self._rows.table.exists():
             self._rows.table.replace(rows, STARTING_ROWS)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Apply a batch. Doing so again, whole or after a stop halfway, changes nothing more."""
+        self._define()
         has_key = F.col(self.key).isNotNull()
         run_together(
             self.spark,
@@ -52,14 +74,19 @@ class KeyedTable:
             lambda: self._rejects.append(changes.where(~has_key), label),
         )
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._rows.read()
+    def read(self, as_of: datetime | None = None) -> DataFrame:
+        """The rows that are current, or were at an earlier UTC time."""
+        return self._rows.read(as_of)
 
     def rejects(self) -> DataFrame:
         """All changes that were set aside for lack of a key."""
         return self._rejects.read()
 
+    def _define(self) -> None:
+        if not filesystem.exists(self.spark, f"{self.path}/{DEFINITION}"):
+            definition = json.dumps({"key": self.key, "order": list(self.order)})
+            filesystem.write_text(self.spark, self.path, DEFINITION, definition)
+
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         are_many = estimated_bytes(changes) >= REGROUPING_SHARE * estimated_bytes(stored)
         # Starting rows may repeat a key, and regrouping would collapse even unchanged ones.

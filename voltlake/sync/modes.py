@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructField, StructType
 from voltlake.functions.literals import local_time
 from voltlake.history.loads import LOAD_ORDER, read_at_load
 from voltlake.operators.changes import SchemaChanges, compare_schemas, newest
-from voltlake.operators.joins import hot_keys, salted_join
+from voltlake.operators.joins import hot_keys, lookup_join
+from voltlake.runtime import scratch_folder
+from voltlake.storage import filesystem
 from voltlake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -32,9 +35,18 @@ class Backfill(NamedTuple):
 
 
 def each_sync(deliveries: DataFrame, time: str = "extracted_at") -> Iterator[tuple[str, DataFrame]]:
-    """Split rows into the syncs that delivered them, oldest first, each with a stable label."""
-    for (moment,) in sorted(deliveries.select(time).distinct().collect()):
-        yield f"sync-{moment:%Y%m%dT%H%M%S.%f}", deliveries.where(F.col(time) == local_time(moment))
+    """Split rows into the syncs that delivered them, oldest first, each with a stable label.
+
+    The rows are read once, into a folder for each sync, however many syncs there are.
+    """
+    spark = deliveries.sparkSession
+    staged = f"{scratch_folder(spark, 'syncs')}/rows"
+    moment = F.translate(F.col(time).cast("string"), " -:", "T")
+    deliveries.withColumn("sync_time", moment).write.partitionBy("sync_time").parquet(staged)
+    for name in filesystem.list_names(spark, staged):
+        delivered = datetime.fromisoformat(name.partition("=")[2])
+        rows = spark.read.schema(deliveries.schema).parquet(f"{staged}/{name}")
+        yield f"sync-{delivered:%Y%m%dT%H%M%S.%f}", rows
 
 
 def append_loads(table: Table, history: DataFrame, loads: DataFrame) -> DataFrame:
@@ -96,5 +108,5 @@ def backfill_new_columns(
         return Backfill(stored, changes)
     candidates = updates.select(*dict.fromkeys([key, *order, *changes.added]))
     values = newest(candidates, [key], order).select(key, *changes.added)
-    filled = salted_join(stored, values, key, "left", hot_keys(stored, key))
+    filled = lookup_join(stored, values, key, hot_keys(stored, key))
     return Backfill(filled.select(*stored.columns, *changes.added), changes)

@@ -8,12 +8,30 @@ from pyspark.sql import functions as F
 
 from voltlake.datasets import Datasets
 from voltlake.history.loads import MAIN, loads_of
-from voltlake.lake import SYNCED, Lake
+from voltlake.lake import SILVER, SYNCED, Lake
+from voltlake.reporting import adhoc
+from voltlake.runtime import checkpointed, run_together
 from voltlake.sync import modes
 from voltlake.sync.keyed import CUSTOMER_VERSION_ORDER, KeyedTable
 
 INCREMENT_SCHEMA = "table_name string, sync string, appended bigint, passed_over bigint"
 
+SALES_BY_TIER = """
+    WITH bought AS (
+        SELECT customer_id, count(*) AS sales, sum(sale_price) AS revenue
+        FROM silver_sales
+        GROUP BY customer_id
+    ), listed AS (
+        SELECT id, country, loyalty_tier, count(*) AS listings
+        FROM synced_customers
+        GROUP BY id, country, loyalty_tier
+    )
+    SELECT country, loyalty_tier, sum(listings) AS customers,
+           coalesce(sum(listings * sales), 0) AS sales, sum(listings * revenue) AS revenue
+    FROM listed LEFT JOIN bought ON customer_id = id
+    GROUP BY country, loyalty_tier
+"""
+
 
 def sync_append_sales(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
@@ -51,16 +69,53 @@ def sync_incremental_customers(
 def upsert_customers(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Merge each sync's customer changes into the customer table, the newest version winning."""
     data = Datasets(spark, data_dir)
-    customers, updates = data.bronze["customers"], data.read("customer_updates")
-    columns = [*customers.columns, "loyalty_tier", *CUSTOMER_VERSION_ORDER]
-    path = Lake.at(spark, lake_root).path(SYNCED, "customers")
-    table = KeyedTable(spark, path, "id", CUSTOMER_VERSION_ORDER)
-    table.start_with(customers.unionByName(updates.limit(0), allowMissingColumns=True)[columns])
-    for label, sync in modes.each_sync(updates):
-        table.merge(sync.select(columns), label)
+    table = _stored_customers(data, Lake.at(spark, lake_root))
+    _merge_syncs(data, table)
     return table.read()
 
 
+def sql_over_synced_tables(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, query: str = SALES_BY_TIER
+) -> DataFrame:
+    """The answer to SQL over all layers before and after the customer syncs, or its ``error``."""
+    data, lake = Datasets(spark, data_dir), Lake.at(spark, lake_root)
+    table, _ = run_together(
+        spark,
+        lambda: _stored_customers(data, lake),
+        lambda: lake.table(SILVER, "sales").replace(data.silver["sales"]),
+    )
+
+    def ask(moment: str) -> adhoc.Answer:
+        def keep(rows: DataFrame) -> DataFrame:
+            return checkpointed(rows.select(F.lit(moment).alias("moment"), "*"))
+
+        return adhoc.answer(spark, lake.tables(), query, keep)
+
+    before = after = ask("before")
+    if not before.error:
+        _merge_syncs(data, table)
+        after = ask("after")
+    return after.as_frame(spark) if after.error else before.rows.union(after.rows)
+
+
+def _customer_columns(data: Datasets) -> list[str]:
+    return [*data.bronze["customers"].columns, "loyalty_tier", *CUSTOMER_VERSION_ORDER]
+
+
+def _stored_customers(data: Datasets, lake: Lake) -> KeyedTable:
+    no_updates = data.read("customer_updates").limit(0)
+    customers = data.bronze["customers"].unionByName(no_updates, allowMissingColumns=True)
+    table = KeyedTable(lake.spark, lake.path(SYNCED, "customers"), "id", CUSTOMER_VERSION_ORDER)
+    table.start_with(customers.select(_customer_columns(data)))
+    return table
+
+
+def _merge_syncs(data: Datasets, table: KeyedTable) -> None:
+    writer = table.exclusive()
+    for label, sync in modes.each_sync(data.read("customer_updates")):
+        writer.merge(sync.select(_customer_columns(data)), label)
+
+
 def backfill_new_column(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:

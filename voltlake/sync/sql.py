@@ -1,6 +1,7 @@
 """What the sync jobs leave behind, in DuckDB SQL, for the tests to compare with."""
 
 from voltlake.history.sql import MAIN_SALES_LOADS
+from voltlake.models.sql import SILVER_SALES
 
 SALE_DELIVERIES = f"""
 SELECT id, count(*) AS copies, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
@@ -32,6 +33,19 @@ SELECT * FROM ev_customers ANTI JOIN customer_updates USING (id)
 UNION ALL BY NAME ({NEWEST_CUSTOMER_UPDATES})
 """
 
+SALES_BY_TIER_AROUND_SYNCS = f"""
+WITH sales AS ({SILVER_SALES}),
+     customers AS (
+         SELECT *, row_number() OVER () AS listing
+         FROM (SELECT 'before' AS moment, * FROM ev_customers
+               UNION ALL BY NAME SELECT 'after' AS moment, * FROM ({UPSERTED_CUSTOMERS}))
+     )
+SELECT moment, country, loyalty_tier, count(DISTINCT listing) AS customers,
+       count(customer_id) AS sales, sum(sale_price) AS revenue
+FROM customers LEFT JOIN sales ON customer_id = customers.id
+GROUP BY ALL
+"""
+
 BACKFILLED_CUSTOMERS = f"""
 SELECT ev_customers.*, loyalty_tier
 FROM ev_customers LEFT JOIN ({NEWEST_CUSTOMER_UPDATES}) USING (id)
