@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from voltlake.datasets import SCHEMAS
 from voltlake.runtime import small_frame
 
 # Columns rounded to two places, where an exact half may go either way.
@@ -34,8 +33,9 @@ def raw_rows(folder: str, name: str) -> list[dict]:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in sql:
+                database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(sql))
 
 

@@ -15,7 +15,9 @@ LINKED_FILES = {
     "customers/linked.csv": "id,email\n0,buyer@x.example\n",
     "sales/linked.csv": "id,customer_id,sale_price\n0,0,50000\n",
     "stations/linked.jsonl": '{"id": 0, "city": "Arn"}',
-    "charging_sessions/linked.jsonl": '{"id": 0, "station_id": 0, "energy_consumed_kWh": 5}',
+    "charging_sessions/linked.jsonl": (
+        '{"id": 0, "station_id": 0, "energy_consumed_kWh": 5, "start_time": "2024-03-05T08:15:00"}'
+    ),
 }
 
 

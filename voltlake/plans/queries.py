@@ -30,7 +30,7 @@ from voltlake.plans.refresh import (
 from voltlake.plans.reviews import analyze_reviews
 from voltlake.plans.segmentation import segment_customers
 from voltlake.quality.checks import Scan, tally
-from voltlake.runtime import spread
+from voltlake.runtime import concurrently, spread
 from voltlake.segmentation.rfm import rfm_features
 
 # One figure per gold table by which two builds can be told apart at a glance.
