@@ -4,8 +4,6 @@ import random
 import re
 from collections import defaultdict
 
-import duckdb
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +60,6 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *extra)
 
 
-def run_sql(folder: str, table: str, sql: str) -> pa.Table:
-    with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return pa.table(database.sql(sql))
-
-
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_DOCUMENTS, documents, prose, run_sql
-from tests.support import assert_rows, assert_same_table, frame, settings, tuples
+from tests.llm.support import ODD_DOCUMENTS, documents, prose
+from tests.support import assert_rows, assert_same_table, frame, run_sql, settings, tuples
 from voltlake.llm import queries, sql
 from voltlake.llm.exact_dedup import HashIndex, drop_exact_duplicates, exact_duplicates
 from voltlake.llm.hash_directory import Directory
@@ -83,4 +83,4 @@ def test_dropping_keeps_exactly_one_whole_row_of_each_text(spark):
 
 def test_the_job_matches_its_sql(spark, folders):
     found = queries.exact_duplicate_groups(spark, folders["sample"]).toArrow()
-    assert_same_table(found, run_sql(folders["sample"], "documents", sql.EXACT_DUPLICATE_GROUPS))
+    assert_same_table(found, run_sql(folders["sample"], sql.EXACT_DUPLICATE_GROUPS))

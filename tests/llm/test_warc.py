@@ -6,8 +6,8 @@ import zlib
 
 import pytest
 
-from tests.llm.support import run_sql, with_clashing_columns
-from tests.support import assert_rows, assert_same_table, frame, settings, tuples
+from tests.llm.support import with_clashing_columns
+from tests.support import assert_rows, assert_same_table, frame, run_sql, settings, tuples
 from voltlake.llm import queries, sql
 from voltlake.llm.warc_reader import (
     assemble_captures,
@@ -136,4 +136,4 @@ def test_no_pages(spark, tmp_path):
 
 def test_the_job_matches_its_sql(spark, folders):
     found = queries.warc_round_trip(spark, folders["sample"]).toArrow()
-    assert_same_table(found, run_sql(folders["sample"], "pages", sql.ARCHIVED_PAYLOADS))
+    assert_same_table(found, run_sql(folders["sample"], sql.ARCHIVED_PAYLOADS))

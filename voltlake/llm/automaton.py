@@ -8,6 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 from re import _compiler, _parser
 
@@ -90,17 +91,20 @@ def compile_patterns(
     behaviours = np.column_stack([np.arange(256) == SEPARATOR, *byte_sets])
     _, samples, symbols = np.unique(behaviours, axis=0, return_index=True, return_inverse=True)
 
+    # A subset of states is a number with one bit for each, so that their union is a bitwise or.
+    moves = {state: machine.moves(state, samples) for state in list(machine.reads)}
     subsets = [machine.closure([start])]
     numbers, transitions = {subsets[0]: 0}, []
     for subset in subsets:
-        targets = [machine.step(subset, byte) for byte in samples]
+        active = (targets for state, targets in moves.items() if subset >> state & 1)
+        targets = reduce(np.bitwise_or, active, np.zeros(len(samples), object))
         for target in targets:
             if numbers.setdefault(target, len(subsets)) == len(subsets):
                 subsets.append(target)
         transitions.append([numbers[target] for target in targets])
         if len(subsets) > MAX_STATES:
             raise ValueError(f"Over {MAX_STATES} states are needed; use fewer counted repeats")
-    accepted = [sum(1 << n for n, end in enumerate(ends) if end in subset) for subset in subsets]
+    accepted = [sum((subset >> end & 1) << n for n, end in enumerate(ends)) for subset in subsets]
     return _minimal(symbols.astype(np.uint8), np.array(transitions), np.array(accepted))
 
 
@@ -143,19 +147,20 @@ class _Nondeterministic:
                 raise ValueError(f"An automaton cannot express {kind}")
         return state
 
-    def closure(self, states: Iterable[int]) -> frozenset[int]:
-        """The states, and all that they reach without reading."""
+    def closure(self, states: Iterable[int]) -> int:
+        """The subset of these states and all that they reach without reading."""
         reached, waiting = set(), list(states)
         while waiting:
             if (state := waiting.pop()) not in reached:
                 reached.add(state)
                 waiting += self.skips[state]
-        return frozenset(reached)
+        return sum(1 << state for state in reached)
 
-    def step(self, states: Iterable[int], byte: int) -> frozenset[int]:
-        """Where reading a byte can lead from any of the states."""
-        edges = (edge for state in states for edge in self.reads[state])
-        return self.closure(target for allowed, target in edges if allowed[byte])
+    def moves(self, state: int, samples: Iterable[int]) -> np.ndarray:
+        """For each of some bytes, the subset to which reading it can lead from the state."""
+        edges = self.reads[state]
+        targets = ([target for allowed, target in edges if allowed[byte]] for byte in samples)
+        return np.array([self.closure(states) for states in targets], object)
 
     def _add_repeat(
         self, least: int, most: int, tree: _parser.SubPattern, flags: int, state: int
