@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import ODD_DOCUMENTS, SYLLABLES, documents, prose, texts
 from tests.support import assert_rows, final_plan, raw_rows, tuples
-from voltlake.llm import queries
+from voltlake.llm import language, queries
 from voltlake.llm.language import (
     Training,
     drop_unknown_languages,
@@ -30,6 +30,13 @@ def test_short_and_long_texts_are_named_and_kept(spark, model):
     assert "Exchange" not in final_plan(found)
 
 
+def test_a_long_text_counts_the_same_in_stretches(spark, model, monkeypatch):
+    docs = texts(spark, prose(1, 300, "de"), "", prose(2, 5))
+    whole = tuples(identify_language(docs, model))
+    monkeypatch.setattr(language, "CHARACTERS_AT_ONCE", 7)
+    assert_rows(identify_language(docs, model), whole)
+
+
 def test_texts_in_no_known_language_are_rejected_by_their_distance(spark, model):
     docs = texts(spark, "Это совсем другой язык.", "这是另一种语言", "xkq vvjy qqbx " * 500)
     for row in identify_language(docs, model).collect():

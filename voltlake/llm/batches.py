@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+BATCH_BYTES = 6 * 1024**2
 CHUNK_BYTES = 1024**2
 CHUNK_ROWS = 4096
 HASHED_AT_ONCE = 65_536
@@ -37,12 +39,45 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
     """The column that ``compute`` makes of `readable` texts, one value for each."""
 
     @F.arrow_udf(result_type)
-    def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
+    def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
+        _release_memory()
 
     return over_chunks(readable(text))
 
 
+def map_batches(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _release_memory()
+
+    return in_small_batches(rows).mapInArrow(task, schema)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Lower the session's limit on the bytes of an Arrow batch to `BATCH_BYTES`.
+
+    Several copies of a batch are alive at once, all outside the executor's heap, and with Spark's
+    own limit those of texts would outgrow the memory that a small executor has there.
+    """
+    spark = rows.sparkSession
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would keep all that Arrow has ever allocated."""
+    pa.default_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs between ASCII white space of all texts in order, and the offset of each text's."""
     split = pc.ascii_split_whitespace(texts)

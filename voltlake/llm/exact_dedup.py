@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltlake.functions.literals import named_column
+from voltlake.llm.batches import map_batches
 from voltlake.llm.frames import attach_groups, task_count
 from voltlake.llm.hash_directory import KEY_BITS, MAX_DEPTH, Directory
 from voltlake.runtime import broadcast_if_small, materialize, scratch_folder
@@ -139,11 +140,10 @@ class HashIndex:
 
         owners = max(min(task_count(self.spark), len(directory.depths)), load // BYTES_PER_OWNER)
         routed = entries.withColumns(dict.fromkeys(["bucket", "owner"], F.lit(0).cast("bigint")))
+        routed = map_batches(routed, partial(_route, directory, owners), routed.schema)
+        ranges = routed.repartitionById(owners, F.col("owner").cast("int"))
         merged = (
-            routed.mapInArrow(partial(_route, directory, owners), routed.schema)
-            .repartitionById(owners, F.col("owner").cast("int"))
-            .sortWithinPartitions("key")
-            .mapInArrow(_own_range, routed.schema)
+            map_batches(ranges.sortWithinPartitions("key"), _own_range, routed.schema)
             .drop("owner")
             .withColumns({"load": self._load(), "text_sha256": F.sha2(_whole_text(), 256)})
             .withColumn("generation", F.lit(generation).cast("bigint"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.literals import lookup, named_column
+from voltlake.llm.batches import in_small_batches
 from voltlake.runtime import estimated_bytes, materialize, spread
 
 MAX_HOT_GROUPS = 10_000
@@ -14,9 +15,9 @@ STRIPES_PER_TASK = 4
 
 
 def texts_of(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
-    """The documents as ``doc_id`` and ``text``, shared among the cores."""
+    """The documents as ``doc_id`` and ``text``, ready to be worked on in Python by all cores."""
     doc_id, text = named_column(id_column), named_column(text_column).cast("string")
-    return spread(docs.select(doc_id.alias("doc_id"), text.alias("text"), *more))
+    return in_small_batches(spread(docs.select(doc_id.alias("doc_id"), text.alias("text"), *more)))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -66,7 +67,7 @@ def running_total(
 
     The rows have a ``stripe`` that never falls along the order. Each stripe is summed by itself,
     starting from one extra row with the total of the stripes before it, so no task sees a whole
-    group. The rows are read twice, and so should come from a stored table.
+    group. The rows are read twice, and so should come from a stored table or a shuffle.
     """
     totals = rows.groupBy(group, "stripe").agg(F.sum(weight).alias("_weight"))
     through_stripe = F.sum("_weight").over(Window.partitionBy(group).orderBy("stripe"))

@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.literals import named_column
-from voltlake.llm.batches import chunks, list_array, list_values, map_texts, offsets_of, run_numbers
+from voltlake.llm.batches import (
+    chunks,
+    in_small_batches,
+    list_array,
+    list_values,
+    map_texts,
+    offsets_of,
+    run_numbers,
+)
 from voltlake.llm.frames import texts_of, training_sample
 from voltlake.runtime import materialize, spread
 
@@ -32,6 +40,7 @@ NO_LETTER = r"[^\pL\pM ]+"
 LONGEST_GRAM = 3
 BUCKET_BITS = 16
 BUCKETS = 2**BUCKET_BITS
+CHARACTERS_AT_ONCE = 2 * 1024**2
 MAX_DISTANCE = 0.85
 FEWEST_EXAMPLES_PER_CENTROID = 10
 CLUSTERING_PASSES = 8
@@ -150,7 +159,8 @@ def drop_unknown_languages(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that `identify_language` does not reject, with all their columns unchanged."""
-    return spread(docs).where(~model.verdict(named_column(text_column), max_distance)["rejected"])
+    verdict = model.verdict(named_column(text_column), max_distance)
+    return in_small_batches(spread(docs)).where(~verdict["rejected"])
 
 
 def _has_letter(text: Column) -> Column:
@@ -164,9 +174,23 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     words = pc.replace_substring_regex(pc.utf8_lower(texts), NO_LETTER, " ")
     padded = "".join(f" {text} " for text in words.to_pylist())
-    codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+    offsets = offsets_of(pc.utf8_length(words).to_numpy() + 2)
     firsts = np.arange(len(texts) + 1, dtype=np.uint32) << BUCKET_BITS
-    owners = np.repeat(firsts[:-1], pc.utf8_length(words).to_numpy() + 2)
+    keys, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+    for start in range(0, len(padded), CHARACTERS_AT_ONCE):
+        end = start + CHARACTERS_AT_ONCE + LONGEST_GRAM - 1
+        owners = np.repeat(firsts[:-1], np.diff(np.clip(offsets, start, end)))
+        more_keys, more = np.unique(_gram_keys(padded[start:end], owners), return_counts=True)
+        keys, counts = np.append(keys, more_keys), np.append(counts, more)
+        if start:
+            keys, places = np.unique(keys, return_inverse=True)
+            counts = np.bincount(places, counts)
+    return np.searchsorted(keys, firsts), (keys % BUCKETS).astype(np.int32), counts
+
+
+def _gram_keys(stretch: str, owners: np.ndarray) -> np.ndarray:
+    """The owner and bucket of each n-gram that starts in the first `CHARACTERS_AT_ONCE` places."""
+    codes = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
     is_letter, multiplier = codes != ord(" "), np.uint32(0x9E3779B1)
     hashes, is_gram, keys = codes * multiplier, is_letter, []
     for length in range(1, LONGEST_GRAM + 1):
@@ -174,11 +198,9 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             hashes = ((hashes ^ hashes >> 15)[:-1] + codes[length - 1 :]) * multiplier
             inner = is_letter[length - 2 : -1]
             is_gram = is_gram[:-1] | is_letter[1:] if length == 2 else is_gram[:-1] & inner
-        keys.append((owners[: len(hashes)] | hashes >> (32 - BUCKET_BITS))[is_gram])
-    keys = np.sort(np.concatenate(keys))
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    distinct, counts = keys[starts], np.diff(starts, append=len(keys))
-    return np.searchsorted(distinct, firsts), (distinct % BUCKETS).astype(np.int32), counts
+        everywhere = owners[: len(hashes)] | hashes >> (32 - BUCKET_BITS)
+        keys.append(everywhere[:CHARACTERS_AT_ONCE][is_gram[:CHARACTERS_AT_ONCE]])
+    return np.concatenate(keys)
 
 
 def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

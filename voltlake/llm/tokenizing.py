@@ -18,6 +18,7 @@ from voltlake.llm.batches import (
     chunks,
     list_array,
     list_values,
+    map_batches,
     offsets_of,
     readable,
     run_numbers,
@@ -84,7 +85,7 @@ def cut_pieces(
                 ended = np.insert(ids.astype("<u4", copy=False), offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][chunk], np.diff(offsets) + 1, ended, max_length)
 
-    return texts.mapInArrow(cut, schema)
+    return map_batches(texts, cut, schema)
 
 
 def _pieces(doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray, limit: int) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.literals import named_column
-from voltlake.llm.batches import chunks
+from voltlake.llm.batches import chunks, map_batches
 from voltlake.llm.frames import attach_groups
 from voltlake.llm.warc_format import IDENTICAL_PAYLOAD, gzipped, gzipped_record
 from voltlake.runtime import materialize
@@ -54,7 +54,7 @@ def write_archives(
     task that is run again writes the same records. An empty table gives an archive without
     records. Other columns are ignored.
     """
-    payload = F.coalesce(named_column(html_column).cast("binary"), F.lit(b""))
+    payload = F.coalesce(named_column(html_column).cast("string").cast("binary"), F.lit(b""))
     rows = pages.select(
         named_column(id_column).alias("page_id"),
         F.coalesce(F.make_valid_utf8(named_column(url_column)), F.lit(UNKNOWN_URI)).alias("url"),
@@ -78,7 +78,7 @@ def write_archives(
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     # Spark's text writer commits safely on any file system, and copies the bytes of a string as
     # they are. It insists on a line end, so each row leaves its last byte, a zero, to the writer.
-    lines = captures.mapInArrow(partial(_capture_lines, date), "line binary")
+    lines = map_batches(captures, partial(_capture_lines, date), "line binary")
     writer = lines.select(F.col("line").cast("string")).write
     writer.option("maxRecordsPerFile", captures_per_archive).text(folder, "none", lineSep="\0")
     filesystem.change_suffixes(pages.sparkSession, folder, ".txt", ARCHIVE_SUFFIX)
