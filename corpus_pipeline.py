@@ -3,8 +3,12 @@
 Every stage takes the documents that the one before it kept. All but the last return the columns
 of the documents table and drop any others. In every stage an empty table gives an empty result,
 texts of any length count whole, and a null in any column is passed on as it is.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new folder for the result>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.llm import recipe
@@ -13,6 +17,7 @@ from voltlake.llm.language import drop_unknown_languages
 from voltlake.llm.mixing import apply_mix
 from voltlake.llm.simhash import drop_near_duplicates
 from voltlake.runtime import materialize
+from voltlake.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -28,24 +33,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. A null text equals an empty one."""
+    """Keep one row of each text, that with the largest id.
+
+    A null text equals an empty one, and a null id loses to any other. Of repeated rows, and of rows
+    that tie on the id, exactly one stays.
+    """
     return drop_exact_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of texts linked by their fingerprints."""
+    """Keep one row, with the smallest id, of each group of texts linked by their fingerprints.
+
+    Null and blank texts are one group, and a null id loses to any other. Of repeated rows, and of
+    rows that tie on the id, exactly one stays.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
     return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row no, one or two times, under its own id, so that sources meet their weights."""
+    """Give each row up to twice, under its own id, so that the sources meet their weights.
+
+    A null source is a source of its own, and a null text has no words. Repeated rows are given
+    equally often.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
     return apply_mix(docs, recipe.source_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences, so a document given twice is packed twice."""
+    """Place the pieces of every row in sequences, so a document given twice is packed twice.
+
+    A null or empty text is the end token alone. Pieces of equal length go by a seeded hash.
+    """
     return recipe.sequence_layout(docs)
 
 
@@ -64,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=run.__doc__)
+    parser.add_argument("source", help="a folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
