@@ -6,8 +6,9 @@ same aggregation: a pass labels every point under every model and returns only t
 cluster. Points are expected to be scaled and free of nulls.
 """
 
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+import json
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +16,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.literals import constant
-from voltlake.runtime import cached, estimated_bytes
+from voltlake.runtime import cached
 
 SEED = 42
 STARTS = 10
@@ -26,7 +26,7 @@ TOLERANCE = 1e-4
 
 # How many drawn points compete to be the next centroid of a start.
 CANDIDATES = 3
-ONE_TASK_BYTES = 1024**2
+ONE_TASK_POINTS = 50_000
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,14 @@ class Clustering:
 
 
 def label_points(
-    points: DataFrame, columns: Sequence[str], models: Sequence[ArrayLike]
+    points: DataFrame, columns: Sequence[str], models: Sequence[ArrayLike], room: int = 1
 ) -> DataFrame:
     """Each point once per set of centroids, with ``model``, ``cluster`` and ``squared_distance``.
 
     Models and clusters are numbered from 0, and the lowest cluster wins ties. Nothing is shuffled.
+    Passes share their compiled code if they leave ``room`` for the same number of centroids.
     """
-    slots, axes = range(max(1, *map(len, models))), range(len(columns))
+    slots, axes = range(max(room, *map(len, models))), range(len(columns))
     # The centroids enter as data, not as code, so that every pass reuses the compiled plan.
     entries = [
         {"model": model} | {f"_c{slot}_{axis}": x for (slot, axis), x in np.ndenumerate(centroids)}
@@ -69,12 +70,14 @@ def label_points(
         return " + ".join(f"{gap} * {gap}" for gap in gaps) + f" AS {distances[slot]}"
 
     first_nearest = " ".join(f"WHEN {distances[slot]} THEN {slot}" for slot in slots)
+    least = f"least({', '.join(distances)}, NULL)"
+    kept = [*(f"`{name}`" for name in points.columns), "model"]
+    # A fit builds this plan dozens of times, which is much quicker from SQL text than from columns.
+    centroids = f"from_json('{json.dumps(entries)}', 'array<struct<model: int, {fields}>>')"
     return (
-        points.select("*", F.inline(constant(entries, f"array<struct<model: int, {fields}>>")))
-        .selectExpr("*", *map(distance_to, slots))
-        .selectExpr("*", f"least({', '.join(distances)}, NULL) AS squared_distance")
-        .selectExpr("*", f"CASE squared_distance {first_nearest} END AS cluster")
-        .select(*points.columns, "model", "cluster", "squared_distance")
+        points.selectExpr("*", f"inline({centroids})")
+        .selectExpr(*kept, *map(distance_to, slots))
+        .selectExpr(*kept, f"CASE {least} {first_nearest} END cluster", f"{least} squared_distance")
     )
 
 
@@ -101,12 +104,10 @@ def measure(
         )
         for centroids in models
     ]
-    totals = (
-        label_points(points, columns, models)
-        .groupBy("model", "cluster")
-        .agg(F.count("*"), F.sum("squared_distance"), *map(F.avg, columns))
-    )
-    for model, cluster, size, inertia, *mean in totals.collect():
+    means = ", ".join(f"avg(`{name}`)" for name in columns)
+    totals = F.expr(f"struct(count(*), sum(squared_distance), {means})")
+    by_cluster = label_points(points, columns, models).groupBy("model", "cluster")
+    for model, cluster, (size, inertia, *mean) in by_cluster.agg(totals).collect():
         found = clusterings[model]
         found.sizes[cluster], found.inertias[cluster], found.means[cluster] = size, inertia, mean
     return clusterings
@@ -136,11 +137,11 @@ def refine(
     return current
 
 
-def kept_points(points: DataFrame, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
+@contextmanager
+def kept_points(points: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
     """The points on the executors, for many passes; a few are one task, which needs no shuffle."""
-    points = points.select(*columns)
-    is_few = estimated_bytes(points) <= ONE_TASK_BYTES
-    return cached(points.coalesce(1) if is_few else points)
+    with cached(points.select(*columns)) as kept:
+        yield kept.coalesce(1) if kept.count() <= ONE_TASK_POINTS else kept
 
 
 def warm_start(points: DataFrame, columns: Sequence[str], centroids: ArrayLike) -> Clustering:
@@ -191,27 +192,29 @@ def draw_starts(
     with odds in proportion to their squared distances.
     """
 
-    def draws(odds: Column, step: int) -> Column:
-        def winner(number: int) -> Column:
-            bits = F.xxhash64(F.lit(f"{seed} {step} {number}"), "model", *columns)
+    def draws(odds: str, step: int) -> Column:
+        def winner(number: int) -> str:
+            bits = f"xxhash64('{seed} {step} {number}', model, {point})"
             # Of waiting times with rates in proportion to the odds, each is the least by its odds.
-            wait = F.try_divide(-F.log((F.shiftrightunsigned(bits, 11) + 1) / 2.0**53), odds)
-            return F.array(*(F.min_by(name, wait) for name in columns))
+            wait = f"try_divide(-ln((shiftrightunsigned({bits}, 11) + 1) / pow(2, 53)), {odds})"
+            return f"array({', '.join(f'min_by(`{name}`, {wait})' for name in columns)})"
 
-        return F.array(*map(winner, range(CANDIDATES if step else 1)))
+        point = ", ".join(f"`{name}`" for name in columns)
+        return F.expr(f"array({', '.join(map(winner, range(CANDIDATES if step else 1)))})")
 
     with cached(points.groupBy(*columns).agg(F.count("*").alias("copies"))) as distinct:
         models = distinct.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-        offered = dict(models.groupBy("model").agg(draws(F.col("copies"), 0)).collect())
+        offered = dict(models.groupBy("model").agg(draws("copies", 0)).collect())
         picks = [[] for _ in range(starts)]
         # No candidate is left once every distinct point has been picked.
         while offered and None not in offered[0][0] and len(picks[0]) < k:
             trials = [(start, tuple(point)) for start in range(starts) for point in offered[start]]
-            odds = F.col("copies") * F.col("squared_distance")
+            extended = [[*picks[start], point] for start, point in trials]
+            odds = "copies * squared_distance"
             outcomes = (
-                label_points(distinct, columns, [[*picks[start], point] for start, point in trials])
+                label_points(distinct, columns, extended, room=k)
                 .groupBy("model")
-                .agg(F.sum(odds).cast("float"), draws(odds, len(picks[0]) + 1))
+                .agg(F.expr(f"float(sum({odds}))"), draws(odds, len(picks[0]) + 1))
                 .collect()
             )
             offered = {}
