@@ -26,20 +26,24 @@ from pyspark.sql import functions as F
 
 from voltlake.llm import tallies
 from voltlake.llm.batches import (
+    BATCH_BYTES,
     chunks,
     hash_strings,
     list_array,
+    map_batches,
     offsets_of,
     readable,
     run_numbers,
     split_words,
 )
-from voltlake.llm.frames import task_count, texts_of
-from voltlake.runtime import materialize
+from voltlake.llm.frames import hash_stripes, running_total, task_count, texts_of
+from voltlake.runtime import broadcast_if_small, materialize
 
 PUNCTUATION = r"[^\pL\pM\pN \t-\r]+"
-BLOCK_BYTES = 6 * 1024**2
+# A little more than an Arrow batch, so that each normally makes one block.
+BLOCK_BYTES = BATCH_BYTES + 1024**2
 BLOCK_ROWS = 100_000
+BLOCKS_PER_TASK = 2
 TOKENS_PER_SHARD = 1_000_000
 # Words go by 56 bits of their hash, which `tallies` stores in eight bytes.
 DROPPED_HASH_BITS = 8
@@ -88,27 +92,25 @@ def cross_entropy_difference(
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     texts = texts_of(docs, id_column, text_column, flag).withColumn("text", readable(F.col("text")))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    blocks = materialize(
-        texts.mapInArrow(_blocks, f"doc_ids array<{id_type}>, {BLOCK_FIELDS}").withColumn(
-            "block", F.monotonically_increasing_id()
-        )
+    blocks, block_count = _numbered(
+        map_batches(texts, _blocks, f"doc_ids array<{id_type}>, {BLOCK_FIELDS}")
     )
-    documents = blocks.select("block", F.inline(F.arrays_zip("in_target", "lengths")))
+    documents = blocks.select(F.inline(F.arrays_zip("in_target", "lengths")))
     target_tokens, all_tokens = documents.agg(
         F.sum(F.when(F.col("in_target"), F.col("lengths"))), F.sum("lengths")
     ).first()
     fewest_shards = tallies.SHARDS_PER_TASK * task_count(docs.sparkSession)
     shards = max(fewest_shards, (all_tokens or 0) // TOKENS_PER_SHARD)
 
-    word_requests = blocks.mapInArrow(partial(_word_requests, shards), tallies.REQUEST_SCHEMA)
+    word_requests = map_batches(blocks, partial(_word_requests, shards), tallies.REQUEST_SCHEMA)
     vocabulary = partial(_vocabulary, shards, models.min_count)
     word_ids = materialize(tallies.answer(word_requests, shards, vocabulary, VOCABULARY_FIELDS))
     words = word_ids.select("shard", "size").distinct().agg(F.sum("size")).first()[0]
     corpus = _Corpus(models, shards, target_tokens or 0, all_tokens or 0, FIRST_WORD + (words or 0))
 
     def with_answers(answers: DataFrame, work: _BlockWork, schema: str) -> DataFrame:
-        tasks = -(-shards // tallies.SHARDS_PER_TASK)
-        left, right = (side.repartition(tasks, "block") for side in (blocks, answers))
+        tasks = max(block_count // BLOCKS_PER_TASK, min(block_count, task_count(docs.sparkSession)))
+        left, right = (side.repartitionById(tasks, "block") for side in (blocks, answers))
         pairs = left.groupBy("block").cogroup(right.groupBy("block"))
         return pairs.applyInArrow(lambda block, its_answers: work(block, its_answers), schema)
 
@@ -119,6 +121,15 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _numbered(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Store the blocks and number them without gaps, so that tasks can be dealt equally many."""
+    stored = materialize(blocks.withColumn("origin", F.monotonically_increasing_id()))
+    origins = stored.select("origin", F.xxhash64("origin").alias("draw"), F.lit(0).alias("corpus"))
+    numbers = running_total(hash_stripes(origins, "draw"), "corpus", ["draw"], F.lit(1), "block")
+    numbers = materialize(numbers.select("origin", F.col("block").cast("int")))
+    return stored.join(broadcast_if_small(numbers), "origin").drop("origin"), numbers.count()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each run of documents: its distinct words, and its tokens as numbers.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from voltlake.llm.batches import binary_array, binary_values, offsets_of
 
-REQUEST_SCHEMA = "block bigint, shard bigint, keys binary, target binary, background binary"
+REQUEST_SCHEMA = "block int, shard int, keys binary, target binary, background binary"
 SHARDS_PER_TASK = 4
 
 
@@ -69,7 +69,7 @@ class Route:
         by_owner = np.argsort(owners, kind="stable")
         self.order = by_key[by_owner]
         self.keys = keys[self.order]
-        owners = owners[by_owner].astype(np.int64)
+        owners = owners[by_owner].astype(np.int32)
         self.offsets = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
         self.shards = owners[self.offsets[:-1]]
 
@@ -79,7 +79,7 @@ class Route:
         steps[firsts] = self.keys[firsts]
         return pa.record_batch(
             {
-                "block": np.full(len(self.shards), block),
+                "block": np.full(len(self.shards), block, np.int32),
                 "shard": self.shards,
                 "keys": encode(steps, self.offsets),
                 "target": encode(target[self.order], self.offsets),
@@ -119,5 +119,5 @@ def answer(requests: DataFrame, shards: int, summary: Summary, fields: str) -> D
         }
         return pa.table({"block": asked["block"], "shard": asked["shard"], **columns})
 
-    by_shard = requests.repartition(-(-shards // SHARDS_PER_TASK), "shard").groupBy("shard")
-    return by_shard.applyInArrow(serve, f"block bigint, shard bigint, {fields}")
+    by_shard = requests.repartitionById(-(-shards // SHARDS_PER_TASK), "shard").groupBy("shard")
+    return by_shard.applyInArrow(serve, f"block int, shard int, {fields}")
