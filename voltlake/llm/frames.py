@@ -100,16 +100,16 @@ def training_sample(texts: DataFrame, labels: DataFrame, max_rows: int, seed: in
     if len(counts) > min(MAX_CLASSES, max_rows):
         raise ValueError(f"More than {min(MAX_CLASSES, max_rows)} classes to learn")
     quota = max_rows // max(1, len(counts))
-    # A little more than the quota passes the filter, so the ranking gets a bounded number of rows.
+    # A little more than the quota passes the filter, so only about max_rows ids are fetched.
     shares = {label: (1.1 * quota + 100) / count for label, count in counts.items()}
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
-    by_draw = Window.partitionBy("label").orderBy(draw, "doc_id")
-    chosen = (
-        labels.where(draw < lookup(F.col("label"), shares))
-        .groupBy("doc_id")
+    drawn = labels.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    candidates = (
+        drawn.where(F.col("draw") / 2.0**64 + 0.5 <= lookup(F.col("label"), shares))
+        .groupBy("doc_id", "draw")
         .agg(F.max("label").alias("label"))
-        .withColumn("place", F.row_number().over(by_draw))
-        .where(F.col("place") <= quota)
     )
-    examples = texts.join(F.broadcast(chosen.drop("place")), "doc_id")
+    queue = candidates.toArrow().sort_by("draw")
+    places = queue.select(["label"]).to_pandas().groupby("label").cumcount().to_numpy()
+    chosen = texts.sparkSession.createDataFrame(queue.filter(places < quota), candidates.schema)
+    examples = texts.join(F.broadcast(chosen.drop("draw")), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
