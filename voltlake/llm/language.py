@@ -96,15 +96,15 @@ def fit_languages(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageModel:
-    """Learn the languages of the rows that have an id, a language and at least one letter."""
-    usable = docs.where(_has_letter(named_column(text_column)))
-    labels = usable.select(
+    """Learn from a sample of the rows with an id and a language, if their text has a letter."""
+    labels = docs.select(
         named_column(id_column).alias("doc_id"),
         named_column(language_column).cast("string").alias("label"),
     )
-    texts = texts_of(usable, id_column, text_column)
+    texts = texts_of(docs, id_column, text_column)
     sample = training_sample(texts, labels, training.max_rows, training.seed)
-    sample = materialize(sample.withColumn("text", F.make_valid_utf8("text")))
+    sample = sample.withColumn("text", F.make_valid_utf8("text"))
+    sample = materialize(sample.where(_has_letter(F.col("text"))))
 
     grams = map_texts(F.col("text"), lambda some: list_array(*_gram_counts(some)[:2]), "array<int>")
     seen = sample.select(F.explode(grams).alias("bucket")).groupBy("bucket").count().toArrow()
