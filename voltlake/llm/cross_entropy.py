@@ -109,7 +109,8 @@ def cross_entropy_difference(
     corpus = _Corpus(models, shards, target_tokens or 0, all_tokens or 0, FIRST_WORD + (words or 0))
 
     def with_answers(answers: DataFrame, work: _BlockWork, schema: str) -> DataFrame:
-        tasks = max(block_count // BLOCKS_PER_TASK, min(block_count, task_count(docs.sparkSession)))
+        wanted = max(block_count // BLOCKS_PER_TASK, task_count(docs.sparkSession))
+        tasks = min(wanted, block_count or 1)
         left, right = (side.repartitionById(tasks, "block") for side in (blocks, answers))
         pairs = left.groupBy("block").cogroup(right.groupBy("block"))
         return pairs.applyInArrow(lambda block, its_answers: work(block, its_answers), schema)
