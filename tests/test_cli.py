@@ -62,8 +62,9 @@ def test_from_landed_files_to_segments(run, folders, lake, tmp_path, capsys):
 
     assert run("dashboard", "--over-time") == 0
     assert "P1D" in capsys.readouterr().out
-    assert run("check-sql", "free", "FROM gold_enriched_sales WHERE sale_price < 0") == 0
+    assert run("check-sql", "refund", "SELECT * FROM gold_enriched_sales WHERE sale_price < 0") == 0
     assert run("check-sql", "any", "FROM sales", "--key", "id") == 1
+    assert "|fail " in capsys.readouterr().out
 
     assert run("describe") == 0
     assert "preferred_models" in capsys.readouterr().out

@@ -113,6 +113,8 @@ def _check_sql(lake: Lake, args: Namespace) -> bool:
     check = SqlCheck(args.name, args.query, args.key)
     findings, report = run_sql_checks(lake, "sql_checks", _tables(lake, args.layer, None), [check])
     _show(report)
+    if error := findings.results[0].error:
+        print(error, file=sys.stderr)
     return findings.passed
 
 

@@ -70,14 +70,14 @@ def label_points(
         return " + ".join(f"{gap} * {gap}" for gap in gaps) + f" AS {distances[slot]}"
 
     first_nearest = " ".join(f"WHEN {distances[slot]} THEN {slot}" for slot in slots)
-    least = f"least({', '.join(distances)}, NULL)"
     kept = [*(f"`{name}`" for name in points.columns), "model"]
     # A fit builds this plan dozens of times, which is much quicker from SQL text than from columns.
     centroids = f"from_json('{json.dumps(entries)}', 'array<struct<model: int, {fields}>>')"
     return (
         points.selectExpr("*", f"inline({centroids})")
         .selectExpr(*kept, *map(distance_to, slots))
-        .selectExpr(*kept, f"CASE {least} {first_nearest} END cluster", f"{least} squared_distance")
+        .selectExpr("*", f"least({', '.join(distances)}, NULL) AS _least")
+        .selectExpr(*kept, f"CASE _least {first_nearest} END cluster", "_least squared_distance")
     )
 
 
