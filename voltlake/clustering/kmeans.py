@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from voltlake.runtime import cached
@@ -192,31 +192,38 @@ def draw_starts(
     with odds in proportion to their squared distances.
     """
 
-    def draws(odds: str, step: int) -> Column:
-        def winner(number: int) -> str:
-            bits = f"xxhash64('{seed} {step} {number}', model, {point})"
-            # Of waiting times with rates in proportion to the odds, each is the least by its odds.
-            wait = f"try_divide(-ln((shiftrightunsigned({bits}, 11) + 1) / pow(2, 53)), {odds})"
-            return f"array({', '.join(f'min_by(`{name}`, {wait})' for name in columns)})"
+    def draw(rows: DataFrame, odds: str, step: int) -> list[Row]:
+        """Each model, the sum of its points' odds, and the points that it draws."""
+        numbers, axes = range(CANDIDATES if step else 1), [f"`{name}`" for name in columns]
+
+        def wait(number: int) -> str:
+            bits = f"xxhash64('{seed} {step} {number}', model, {', '.join(axes)})"
+            uniform = f"(shiftrightunsigned({bits}, 11) + 1) / pow(2, 53)"
+            return f"try_divide(-ln({uniform}), _odds) AS _wait{number}"
 
-        point = ", ".join(f"`{name}`" for name in columns)
-        return F.expr(f"array({', '.join(map(winner, range(CANDIDATES if step else 1)))})")
+        # Of waiting times with rates in proportion to the odds, each is the least by its odds.
+        def winner(number: int) -> str:
+            return f"array({', '.join(f'min_by({axis}, _wait{number})' for axis in axes)})"
+
+        # Inside the aggregates, each waiting time would be worked out several times for every axis.
+        return (
+            rows.selectExpr("model", *axes, f"{odds} AS _odds")
+            .selectExpr("*", *map(wait, numbers))
+            .groupBy("model")
+            .agg(F.expr("float(sum(_odds))"), F.expr(f"array({', '.join(map(winner, numbers))})"))
+            .collect()
+        )
 
     with cached(points.groupBy(*columns).agg(F.count("*").alias("copies"))) as distinct:
         models = distinct.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-        offered = dict(models.groupBy("model").agg(draws("copies", 0)).collect())
+        offered = {model: candidates for model, _, candidates in draw(models, "copies", 0)}
         picks = [[] for _ in range(starts)]
         # No candidate is left once every distinct point has been picked.
         while offered and None not in offered[0][0] and len(picks[0]) < k:
             trials = [(start, tuple(point)) for start in range(starts) for point in offered[start]]
             extended = [[*picks[start], point] for start, point in trials]
-            odds = "copies * squared_distance"
-            outcomes = (
-                label_points(distinct, columns, extended, room=k)
-                .groupBy("model")
-                .agg(F.expr(f"float(sum({odds}))"), draws(odds, len(picks[0]) + 1))
-                .collect()
-            )
+            labelled = label_points(distinct, columns, extended, room=k)
+            outcomes = draw(labelled, "copies * squared_distance", len(picks[0]) + 1)
             offered = {}
             for model, _, candidates in sorted(outcomes, key=lambda row: (row[1], row[0])):
                 start, point = trials[model]
