@@ -13,6 +13,7 @@ from voltlake.llm.language import (
     fit_languages,
     identify_language,
 )
+from voltlake.llm.recipe import read_table
 
 CORPUS = [(100 + n, prose(n, 60, lang), lang, "", 0) for n, lang in enumerate([*SYLLABLES] * 40)]
 
@@ -43,6 +44,20 @@ def test_texts_in_no_known_language_are_rejected_by_their_distance(spark, model)
         assert row.rejected and row.lang_pred in SYLLABLES and 0 <= row.score < 0.2
 
 
+@pytest.mark.parametrize("unknown", ["de", "en"])
+def test_an_unknown_language_in_a_known_script_is_rejected(spark, folders, unknown):
+    docs = read_table(spark, folders["sample"], "documents")
+    fitted = fit_languages(docs.where(docs["lang"] != unknown))
+    rows = identify_language(docs, fitted).join(docs["doc_id", "lang"], "doc_id").collect()
+    assert fmean(row.rejected for row in rows if row.lang == unknown) > 0.85
+    assert fmean(row.rejected for row in rows if row.lang != unknown) < 0.005
+
+
+def test_a_language_learned_from_a_few_words_keeps_its_long_texts(spark):
+    fitted = fit_languages(documents(spark, [(1, prose(1, 2), "en", "", 0)]))
+    assert not identify_language(texts(spark, prose(2, 5000)), fitted).first().rejected
+
+
 def test_each_script_of_a_language_gets_a_centroid(spark):
     cyrillic = {code: code + ord("а") - ord("a") for code in range(ord("a"), ord("z") + 1)}
     rows = [(n, prose(n, 80).translate(cyrillic if n % 2 else {}), "sr", "", 0) for n in range(60)]

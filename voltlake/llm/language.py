@@ -6,7 +6,8 @@ each get a centroid, and a text takes the language of the centroid with the grea
 
 A short text cannot reach a high cosine in any language, as it has few of the n-grams. Its distance
 is therefore measured from the best cosine that its number of n-grams allows, and it is rejected if
-that distance is too great: it is then in no language that the model knows.
+that distance is too great: it is then in no language that the model knows. One name or code can
+carry a text of few n-grams far away, so the limit is the wider the fewer there are to judge by.
 
 The model is fitted by Spark on a bounded sample, and applied in one pass with no shuffle.
 """
@@ -41,7 +42,10 @@ LONGEST_GRAM = 3
 BUCKET_BITS = 16
 BUCKETS = 2**BUCKET_BITS
 CHARACTERS_AT_ONCE = 2 * 1024**2
-MAX_DISTANCE = 0.85
+# A text may lie beyond the limit by the share that STRAY_GRAMS would have in it, up to MAX_LEEWAY.
+MAX_DISTANCE = 0.65
+STRAY_GRAMS = 40
+MAX_LEEWAY = 0.2
 FEWEST_EXAMPLES_PER_CENTROID = 10
 CLUSTERING_PASSES = 8
 VERDICT_TYPE = "struct<lang_pred string, score double, distance double, rejected boolean>"
@@ -71,20 +75,26 @@ class LanguageModel:
             return F.struct(*figures).cast(VERDICT_TYPE)
         # The greatest cosine of a text with 1, 2, ... n-grams, which has the centroid's heaviest.
         ceilings = np.sqrt(np.cumsum(np.sort(self.centroids, axis=0)[::-1] ** 2, axis=0))
-        return map_texts(text, partial(self._verdicts, ceilings, max_distance), VERDICT_TYPE)
-
-    def _verdicts(self, ceilings: np.ndarray, max_distance: float, texts: pa.Array) -> pa.Array:
-        offsets, buckets, weights = _unit_vectors(texts, self.idf)
+        known_grams = np.count_nonzero(self.centroids, axis=0)
+        verdicts = partial(self._verdicts, ceilings, known_grams, max_distance)
+        return map_texts(text, verdicts, VERDICT_TYPE)
+
+    def _verdicts(
+        self, ceilings: np.ndarray, known_grams: np.ndarray, max_distance: float, texts: pa.Array
+    ) -> pa.Array:
+        offsets, buckets, weights, evidence = _unit_vectors(texts, self.idf)
         cosines = _cosines(offsets, buckets, weights, self.centroids)
         has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
         nearest, scores = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1) * has_letter
         distances = np.clip(1 - scores / ceilings[np.diff(offsets) - 1, nearest], 0, 1)
+        # A centroid learned from very little text is as poor a witness as a short text.
+        leeway = np.minimum(MAX_LEEWAY, STRAY_GRAMS / np.clip(evidence, 1, known_grams[nearest]))
         names = pa.array([*self.languages, UNDETERMINED])
         figures = {
             "lang_pred": names.take(np.where(has_letter, nearest, len(self.languages))),
             "score": scores,
             "distance": distances,
-            "rejected": ~has_letter | (distances > max_distance),
+            "rejected": ~has_letter | (distances > max_distance + leeway),
         }
         return pa.record_batch(figures).to_struct_array()
 
@@ -140,9 +150,10 @@ def identify_language(
     """For every row: ``doc_id``, ``lang_pred``, ``score``, ``distance`` and ``rejected``.
 
     The score is the cosine to the nearest centroid, of the whole text; ties go to the language
-    that sorts first. A text further than ``max_distance`` is rejected but still names its nearest
-    language. One that is null or has no letter is 'und' with score 0, and rejected. A model that
-    knows no language calls every text 'und', and rejects only those without a letter.
+    that sorts first. A text further than ``max_distance``, plus up to `MAX_LEEWAY` if it is short,
+    is rejected but still names its nearest language. One that is null or has no letter is 'und'
+    with score 0, and rejected. A model that knows no language calls every text 'und', and rejects
+    only those without a letter.
 
     Null or repeated ids and repeated rows come back as they were. An empty table gives an empty
     result, and other columns are ignored.
@@ -203,12 +214,13 @@ def _gram_keys(stretch: str, owners: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's buckets and weights as a run, and the sum of its damped term frequencies."""
     offsets, buckets, counts = _gram_counts(texts)
-    weights = (1 + np.log(counts, dtype=np.float32)) * idf[buckets]
-    rows = run_numbers(offsets)
+    frequencies, rows = 1 + np.log(counts, dtype=np.float32), run_numbers(offsets)
+    weights = frequencies * idf[buckets]
     norms = np.sqrt(np.bincount(rows, weights**2, len(texts)), dtype=np.float32)
-    return offsets, buckets, weights / norms[rows]
+    return offsets, buckets, weights / norms[rows], np.bincount(rows, frequencies, len(texts))
 
 
 def _cosines(
