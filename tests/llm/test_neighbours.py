@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame, raw_rows, settings, tuples
-from voltlake.llm import queries
+from voltlake.llm import neighbours, queries
 from voltlake.llm.hilbert import Curves, hilbert_keys
 from voltlake.llm.neighbours import Search, nearest_neighbours
 
@@ -35,7 +35,13 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
-def test_results_are_the_best_of_the_windows_however_they_are_tiled(spark):
+@pytest.mark.parametrize(
+    ("tile_vectors", "tile_queries", "at_once"), [(16, 2, 9999), (999, 999, 9999), (999, 999, 120)]
+)
+def test_results_are_the_best_of_the_windows_however_they_are_tiled(
+    spark, monkeypatch, tile_vectors, tile_queries, at_once
+):
+    monkeypatch.setattr(neighbours, "NUMBERS_AT_ONCE", at_once)
     points = np.random.default_rng(0).normal(size=(300, 6))
     points[200:] = points[200]
     vectors = dict(enumerate(points.tolist()))
@@ -49,7 +55,7 @@ def test_results_are_the_best_of_the_windows_however_they_are_tiled(spark):
             candidates |= {n for _, n in order[max(0, at - 8) : at + 8]}
         expected += ranked(vectors, query, candidates, 5)
     rows = frame(spark, SCHEMA, *vectors.items())
-    search = Search(curves=3, window=8, tile_vectors=16, tile_queries=2)
+    search = Search(curves=3, window=8, tile_vectors=tile_vectors, tile_queries=tile_queries)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_rows(nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 5, search), expected)
 

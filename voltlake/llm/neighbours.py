@@ -4,7 +4,8 @@ All vectors and queries are range-partitioned by their keys on each curve, which
 exact position there. A query's candidates are the vectors within a window around its position on
 any curve. They are scored on the original vectors, in tiles of a bounded number of vectors and
 queries, and the best of all tiles are merged. Equal keys are ordered by id, so a vector that is
-repeated many times is cut into tiles like any other stretch of a curve.
+repeated many times is cut into tiles like any other stretch of a curve. Tiles grow with the windows
+as far as memory allows, since a query is sent to every tile that it overlaps.
 
 How wide the windows must be depends on the data: narrow where it has clusters or few true
 dimensions, and most of the curve where it is spread evenly over many. The width is therefore
@@ -34,6 +35,9 @@ log = logging.getLogger(__name__)
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 CANDIDATE_SCHEMA = "query_id bigint, vec_id bigint, score double, reach bigint"
 ROUNDING_ALLOWANCE = 1e-12
+SMALLEST_TILE = 2048
+# The most components of a tile's vectors, of its queries, and the most distances held at once.
+NUMBERS_AT_ONCE = 2 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,8 @@ class Search:
 
     ``window`` is the number of vectors on either side of a query. If it is None, it is the least
     that finds ``target_recall`` of the true neighbours of up to ``probe_queries`` of the queries.
-    The curves are centred on up to ``fit_rows`` vectors; every vector is indexed.
+    The curves are centred on up to ``fit_rows`` vectors; every vector is indexed. A task holds at
+    most ``tile_vectors`` and ``tile_queries`` at a time, which never changes the result.
     """
 
     curves: int = 4
@@ -50,8 +55,8 @@ class Search:
     target_recall: float = 0.97
     probe_queries: int = 200
     fit_rows: int = 2048
-    tile_vectors: int = 2048
-    tile_queries: int = 1024
+    tile_vectors: int = 32_768
+    tile_queries: int = 16_384
     seed: int = 0
 
 
@@ -85,12 +90,12 @@ def nearest_neighbours(
     points = points.where(F.size("vector") == usual.length)
     placed = materialize(_place_on_curves(points, search))
     window = search.window or max(k + 1, _measured_window(placed, k, search))
-    candidates = _tiles(placed, window, search).groupBy("tile", "slice")
+    candidates = _tiles(placed, window, usual.length, search).groupBy("tile", "slice")
 
     def search_tile(tile: pa.Table) -> pa.Table:
         is_query = tile["is_query"]
-        sides = (_Points.of(tile.filter(side)) for side in (is_query, pc.invert(is_query)))
-        return _nearest(*sides, k, window)
+        asked, held = (_Points.of(tile.filter(side)) for side in (is_query, pc.invert(is_query)))
+        return _nearest(asked, held.take(np.argsort(held.positions.ravel())), k, window)
 
     best = _best(candidates.applyInArrow(search_tile, CANDIDATE_SCHEMA), k)
     return best.select("query_id", "rank", "vec_id", "score")
@@ -152,14 +157,15 @@ def _measured_window(placed: DataFrame, k: int, search: Search) -> int:
     return window
 
 
-def _tiles(placed: DataFrame, window: int, search: Search) -> DataFrame:
+def _tiles(placed: DataFrame, window: int, dimension: int, search: Search) -> DataFrame:
     """Each vector in its ``tile`` of every curve, and each query in the tiles that it overlaps.
 
     A tile that many queries overlap is repeated in slices, each with a share of them.
     """
+    room = max(1, NUMBERS_AT_ONCE // dimension)
+    size = min(search.tile_vectors, room, max(SMALLEST_TILE, window // 2))
 
     def in_tiles(points: DataFrame, first: Column, last: Column) -> DataFrame:
-        size = search.tile_vectors
         stretches = F.sequence(F.floor(F.greatest(first, F.lit(0)) / size), F.floor(last / size))
         return (
             points.select("*", F.posexplode("positions").alias("curve", "at"))
@@ -172,7 +178,7 @@ def _tiles(placed: DataFrame, window: int, search: Search) -> DataFrame:
     visits = in_tiles(placed.where("is_query"), at - window, at + window - 1)
     members = in_tiles(placed.where(~F.col("is_query")), at, at)
     visited = materialize(visits.groupBy("tile").agg(F.count("*").alias("visits")))
-    slices = F.ceil(F.col("visits") / search.tile_queries)
+    slices = F.ceil(F.col("visits") / min(search.tile_queries, room))
     own_slices = F.when(F.col("is_query"), F.array(F.pmod(F.xxhash64("id"), slices)))
     return (
         attach_groups(visits.unionByName(members), visited, "tile", "visits")
@@ -202,20 +208,28 @@ class _Points(NamedTuple):
         positions = _matrix(rows["positions"], np.int64)
         return cls(rows["id"].to_numpy(), _matrix(rows["vector"]), positions)
 
+    def take(self, rows: np.ndarray | slice) -> "_Points":
+        return _Points(*(column[rows] for column in self))
+
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
     return list_values(lists)[1].astype(kind).reshape(len(lists), -1 if len(lists) else 0)
 
 
 def _nearest(queries: _Points, others: _Points, k: int, window: int | None) -> pa.Table:
-    """Each query's ``k`` nearest others; ``reach`` is the narrowest window that holds one."""
+    """Each query's ``k`` nearest others; ``reach`` is the narrowest window that holds one.
+
+    With a ``window``, the points are on one curve and the others in its order.
+    """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
     if len(queries.ids) and len(others.ids):
         # One matrix product shortlists; it rounds differently, so the scores are worked out anew.
         squares = np.einsum("vd,vd->v", others.vectors, others.vectors)
-        estimates = squares - 2 * queries.vectors @ others.vectors.T
         nearest_to = partial(_nearest_to_one, others, squares.max(), k, window)
-        found += map(nearest_to, *queries, estimates)
+        at_once = max(1, NUMBERS_AT_ONCE // len(others.ids))
+        for first in range(0, len(queries.ids), at_once):
+            some = queries.take(slice(first, first + at_once))
+            found += map(nearest_to, *some, squares - 2 * some.vectors @ others.vectors.T)
     columns = map(np.concatenate, zip(*found))
     return pa.table(dict(zip(("query_id", "vec_id", "score", "reach"), columns)))
 
@@ -230,12 +244,18 @@ def _nearest_to_one(
     positions: np.ndarray,
     estimates: np.ndarray,
 ) -> tuple[np.ndarray, ...]:
-    ahead = others.positions - positions
-    reach = np.where(ahead >= 0, ahead + 1, -ahead).min(axis=1)
-    rows = np.flatnonzero((others.ids != query_id) & (window is None or reach <= window))
-    if len(rows) > k:
+    first, stop = 0, len(others.ids)
+    if window is not None:
+        first, stop = np.searchsorted(others.positions.ravel(), positions + [-window, window])
+    estimates, limit = estimates[first:stop], np.inf
+    if len(estimates) > k:
+        # One more than k is shortlisted, as one of them may be the query itself.
         allowance = ROUNDING_ALLOWANCE * (largest_square + vector @ vector)
-        rows = rows[~(estimates[rows] > np.partition(estimates[rows], k - 1)[k - 1] + allowance)]
-    scores = np.sqrt(np.cumsum((others.vectors[rows] - vector) ** 2, axis=1)[:, -1])
-    best = np.lexsort((others.ids[rows], scores))[:k]
-    return np.full(len(best), query_id), others.ids[rows[best]], scores[best], reach[rows[best]]
+        limit = np.partition(estimates, k)[k] + allowance
+    rows = first + np.flatnonzero(~(estimates > limit))
+    near = others.take(rows[others.ids[rows] != query_id])
+    scores = np.sqrt(np.cumsum((near.vectors - vector) ** 2, axis=1)[:, -1])
+    best = np.lexsort((near.ids, scores))[:k]
+    ahead = near.positions[best] - positions
+    reach = np.where(ahead >= 0, ahead + 1, -ahead).min(axis=1)
+    return np.full(len(best), query_id), near.ids[best], scores[best], reach
