@@ -1,6 +1,7 @@
 """Fingerprints, their links and components, against comparing all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -15,7 +16,7 @@ from tests.llm.support import (
     prose,
     texts,
 )
-from tests.support import assert_rows, frame, raw_rows, settings, tuples
+from tests.support import assert_rows, final_plan, frame, raw_rows, settings, tuples
 from voltlake.llm import queries, simhash
 from voltlake.llm.components import LINK_SCHEMA, connected_components
 
@@ -85,6 +86,13 @@ def test_dropping_keeps_exactly_one_whole_row_of_each_group(spark):
     assert_rows([row[:5] for row in tuples(kept)], expected)
 
 
+def test_dropping_shuffles_the_texts_once_and_the_leaders_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(simhash.drop_near_duplicates(texts(spark, "a b", "A B", "c")))
+    assert "SortMergeJoin [doc_id" in plan
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?doc_id", plan)) == 2
+
+
 def test_no_rows(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
 

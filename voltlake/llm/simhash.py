@@ -65,7 +65,11 @@ def drop_near_duplicates(
     a hash of their contents.
     """
     doc_id, text = named_column(id_column), named_column(text_column)
-    rank = F.struct(doc_id.isNull(), doc_id.alias("id"), F.xxhash64(text))
+    # Stored ranks come back with nullable fields. If these had another type, the join would cast
+    # them, lose the window's partitioning and shuffle all texts again.
+    id_type = docs.select(doc_id).schema[0].dataType.simpleString()
+    rank_type = f"struct<unnamed boolean, id {id_type}, content bigint>"
+    rank = F.struct(doc_id.isNull(), doc_id, F.xxhash64(text)).cast(rank_type)
     ranked = docs.select(rank.alias("doc_id"), text.alias("text"), F.struct("*").alias("row"))
     components = near_duplicates(ranked, shingle_words, max_distance)
     leaders = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
