@@ -74,6 +74,14 @@ def test_every_start_is_refined_and_the_least_final_inertia_wins(spark):
     assert kmeans.fit(plane(spark, points), XY, [6])[6].inertia == pytest.approx(min(after))
 
 
+def test_passes_do_not_plan_the_history_of_their_points_again(spark):
+    points = plane(spark, [(0.0, 1.0), (2.0, 3.0)]).join(frame(spark, "x double", (2.0,)), "x")
+    with kmeans.kept_points(points, XY) as kept:
+        assert "Join" not in kept._jdf.queryExecution().toString()
+        assert tuples(kept) == [(2.0, 3.0)]
+    assert tuples(kept.select(XY)) == [(2.0, 3.0)]
+
+
 def test_the_summary_is_small_and_counts_every_point(spark):
     points = plane(spark, np.random.default_rng(4).normal(size=(3_000, 2)))
     cells = grid_cells(points, XY, [F.col("x"), F.col("y")], 3).collect()

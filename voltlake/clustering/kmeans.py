@@ -16,7 +16,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from voltlake.runtime import cached
+from voltlake.runtime import cached, detached
 
 SEED = 42
 STARTS = 10
@@ -140,7 +140,8 @@ def refine(
 @contextmanager
 def kept_points(points: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
     """The points on the executors, for many passes; a few are one task, which needs no shuffle."""
-    with cached(points.select(*columns)) as kept:
+    is_kept = points.is_cached and points.columns == list(columns)
+    with cached(points if is_kept else detached(points.select(*columns))) as kept:
         yield kept.coalesce(1) if kept.count() <= ONE_TASK_POINTS else kept
 
 

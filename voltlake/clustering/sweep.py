@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from voltlake.clustering import kmeans
 from voltlake.clustering.scores import ClusterScores
-from voltlake.runtime import cached, small_frame
+from voltlake.runtime import cached, detached, small_frame
 
 SWEEP_SCHEMA = (
     "k int, centroids array<array<double>>, inertia double, silhouette double, "
@@ -25,7 +25,7 @@ def sweep(
     The k with the highest silhouette and the one with the lowest Davies-Bouldin index are marked;
     the smallest wins ties.
     """
-    with cached(points.select(*columns)) as kept:
+    with cached(detached(points.select(*columns))) as kept:
         distinct_points = kept.distinct().limit(max(ks) + 1).count()
         ks = sorted(k for k in ks if 2 <= k < distinct_points)
         if not ks:

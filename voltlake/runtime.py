@@ -74,6 +74,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
         return kept.toDF(*kept.columns).checkpoint()
 
 
+def detached(rows: DataFrame) -> DataFrame:
+    """The same rows under a plan of one node, so that a loop does not plan their history anew.
+
+    Nothing is written and the lineage stays, so a lost partition is simply computed again.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), spark)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare the side of a join that is probably small, even if made from something large.
 
