@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, assert_same_table, frame, run_sql, settings, tuples
-from voltlake.llm import queries, sql
+from voltlake.llm import queries, sql, warc_writer
 from voltlake.llm.warc_reader import (
     assemble_captures,
     metadata_field,
@@ -32,6 +32,7 @@ PAGES = [
     (10, "http://d.example", "é" * 50),
     (11, "http://d.example", "é" * 50),
     (12, "http://e.example", "long " * 4_000_000),
+    (5, "http://a.example/x?y=1#z", SHARED),
 ]
 
 
@@ -46,7 +47,7 @@ def record(kind: str, name: str, *concurrent: str, block: str = "") -> str:
 @pytest.fixture(scope="module")
 def archives(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("crawl") / "odd name 100%"
-    pages = with_clashing_columns(frame(spark, SCHEMA, *PAGES, PAGES[0]))
+    pages = with_clashing_columns(frame(spark, SCHEMA, *PAGES))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         write_archives(pages.coalesce(1), str(folder), captures_per_archive=2)
     return folder
@@ -61,7 +62,7 @@ def test_every_record_is_a_gzip_member_of_its_own(archives):
             members.append(inflater.decompress(rest))
             assert inflater.eof
             rest = inflater.unused_data
-    assert len(members) == 3 * (len(PAGES) + 1)
+    assert len(members) == 3 * len(PAGES)
     for member in members:
         head, _, block = member.partition(b"\r\n\r\n")
         assert head.startswith(b"WARC/1.1\r\n") and head.count(b"\r\nWARC-Type:") == 1
@@ -71,7 +72,7 @@ def test_every_record_is_a_gzip_member_of_its_own(archives):
 def test_pages_survive_the_round_trip(spark, archives):
     captures = assemble_captures(read_records(spark, str(archives)))
     page_id = metadata_field(PAGE_ID_FIELD).cast("bigint")
-    originals = {0: 3, 2: 3, 3: 3, 9: 10}
+    originals = {0: 3, 2: 3, 3: 3, 9: 10, 11: 3}
     stored, resolved = [], []
     for place, (number, _, html) in enumerate(PAGES):
         payload, kind = (html or "").encode(), "revisit" if place in originals else "response"
@@ -82,6 +83,17 @@ def test_pages_survive_the_round_trip(spark, archives):
     assert_rows(resolve_revisits(captures, page_id).drop("target_uri", "capture_id"), resolved)
 
 
+def test_every_repeated_row_is_a_capture_with_ids_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_writer, "REPEATS_AT_ONCE", 4)
+    pages = [(1, "a", SHARED)] * 30 + [(1, "a", "short")] * 2 + [(None, None, None)] * 3
+    write_archives(frame(spark, SCHEMA, *pages), f"{tmp_path}/crawl")
+    records = read_records(spark, f"{tmp_path}/crawl")
+    assert records.select("record_id").distinct().count() == 3 * len(pages)
+    assert len(list(tmp_path.glob("crawl/*.warc.gz"))) > 3
+    answers = records.where("record_type IN ('response', 'revisit')")
+    assert_rows(answers.groupBy("record_type").count(), [("response", 6), ("revisit", 29)])
+
+
 def test_spark_can_hand_over_the_files_instead(spark, archives, monkeypatch):
     streamed = tuples(read_records(spark, str(archives), keep_payloads=False))
     monkeypatch.setattr(named_files, "ARROW_SCHEMES", {})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.literals import named_column
 from voltlake.llm.batches import chunks, map_batches
-from voltlake.llm.frames import attach_groups
+from voltlake.llm.frames import attach_groups, task_count
 from voltlake.llm.warc_format import IDENTICAL_PAYLOAD, gzipped, gzipped_record
 from voltlake.runtime import materialize
 from voltlake.storage import filesystem
@@ -21,6 +21,7 @@ from voltlake.storage import filesystem
 ARCHIVE_SUFFIX = ".warc.gz"
 PAGE_ID_FIELD = "page-id"
 UNKNOWN_URI = "about:blank"
+REPEATS_AT_ONCE = 10_000
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 CONTENT_TYPES = {
     "request": "application/http; msgtype=request",
@@ -46,11 +47,12 @@ def write_archives(
 
     The payload is the page's HTML in UTF-8, of any length; null is empty. Of pages with equal
     payloads of at least ``min_revisit_bytes``, the smallest id is stored as a response and the
-    others as revisits of it. A null id comes after all others, and equal ids go by a hash. The id
+    others as revisits of it. A null id comes after all others, and equal ids go by address. The id
     itself goes into the metadata record. A null address is 'about:blank', and characters that an
     address may not hold are percent-encoded.
 
-    Record ids follow from id, address and payload, so repeated rows are the same capture, and a
+    Repeated rows are numbered and each is a capture of its own, so all but the first can be
+    revisits. Record ids follow from id, address, payload and that number: no two are equal, and a
     task that is run again writes the same records. An empty table gives an archive without
     records. Other columns are ignored.
     """
@@ -61,7 +63,8 @@ def write_archives(
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )
-    page = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url")
+    rows = _number_repeats(rows)
+    page = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url", "repeat")
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -69,8 +72,7 @@ def write_archives(
         .where(F.col("copies") > 1)
     )
     captures = attach_groups(rows, materialize(originals), "digest", "copies", "left").select(
-        "page_id",
-        "url",
+        page.alias("page"),
         "payload",
         "digest",
         F.when(F.col("original") != page, F.col("original")).alias("original"),
@@ -84,24 +86,47 @@ def write_archives(
     filesystem.change_suffixes(pages.sparkSession, folder, ".txt", ARCHIVE_SUFFIX)
 
 
+def _number_repeats(rows: DataFrame) -> DataFrame:
+    """Add ``repeat``, which counts equal rows from 0.
+
+    Only the payloads of pages that share id and address are shuffled. Equal ones are merged before
+    that and dealt out again in runs, so no task has all the copies of a very common row.
+    """
+    first = F.lit(0).cast("bigint")
+    named = rows.withColumn("name", F.xxhash64("page_id", "url"))
+    listings = named.groupBy("name").agg(F.count("*").alias("listings"))
+    shared = materialize(listings.where(F.col("listings") > 1))
+    if shared.isEmpty():
+        return rows.withColumn("repeat", first)
+    marked = attach_groups(named, shared, "name", "listings", "left")
+    alone = marked.where(F.col("listings").isNull()).select(*rows.columns, first.alias("repeat"))
+    last = F.least(F.col("start") + REPEATS_AT_ONCE, "count") - 1
+    return alone.unionByName(
+        marked.where(F.col("listings").isNotNull())
+        .groupBy(rows.columns)
+        .count()
+        .withColumn("start", F.explode(F.expr(f"sequence(0L, count - 1, {REPEATS_AT_ONCE})")))
+        .repartition(task_count(rows.sparkSession), "page_id", "url", "digest", "start")
+        .select(*rows.columns, F.explode(F.sequence("start", last)).alias("repeat"))
+    )
+
+
 def _capture_lines(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["payload"]):
-            captures = (_capture(date, **page) for page in batch[chunk].to_pylist())
+            captures = (_capture(date, **row) for row in batch[chunk].to_pylist())
             # A gzip member ends with the top byte of its size, which is zero below 16 MiB.
             ended = (members + gzipped(b"") if members[-1] else members for members in captures)
             yield pa.record_batch({"line": pa.array([line[:-1] for line in ended], pa.binary())})
 
 
-def _capture(
-    date: str, page_id: int | None, url: str, payload: bytes, digest: str, original: dict | None
-) -> bytes:
-    uri = quote(url, URI_PUNCTUATION)
+def _capture(date: str, page: dict, payload: bytes, digest: str, original: dict | None) -> bytes:
+    page_id, uri = page["page_id"], quote(page["url"], URI_PUNCTUATION)
 
     def record(role: str, block: bytes, more: dict[str, str]) -> bytes:
         headers = {
             "WARC-Type": role,
-            "WARC-Record-ID": _record_id(role, page_id, url, digest),
+            "WARC-Record-ID": _record_id(role, page, digest),
             "WARC-Date": date,
             "WARC-Target-URI": uri,
             "Content-Type": CONTENT_TYPES[role],
@@ -112,13 +137,13 @@ def _capture(
     request = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
     head = RESPONSE_HEAD.format(length=len(payload)).encode()
     fields = b"" if page_id is None else f"{PAGE_ID_FIELD}: {quote(str(page_id))}\r\n".encode()
-    link = {"WARC-Concurrent-To": _record_id("response", page_id, url, digest)}
+    link = {"WARC-Concurrent-To": _record_id("response", page, digest)}
     about_payload = {"WARC-Payload-Digest": f"sha256:{digest}"}
     if original:
         about_payload |= {
             "WARC-Type": "revisit",
             "WARC-Profile": IDENTICAL_PAYLOAD,
-            "WARC-Refers-To": _record_id("response", original["page_id"], original["url"], digest),
+            "WARC-Refers-To": _record_id("response", original, digest),
             "WARC-Refers-To-Target-URI": quote(original["url"], URI_PUNCTUATION),
             "WARC-Refers-To-Date": date,
         }
@@ -126,6 +151,7 @@ def _capture(
     return record("request", request, link) + response + record("metadata", fields, link)
 
 
-def _record_id(role: str, page_id: int | None, url: str, digest: str) -> str:
-    name = hashlib.sha1(f"{role} {page_id} {digest} {url}".encode(), usedforsecurity=False)
+def _record_id(role: str, page: dict, digest: str) -> str:
+    parts = f"{role} {page['page_id']} {page['repeat']} {digest} {page['url']}"
+    name = hashlib.sha1(parts.encode(), usedforsecurity=False)
     return f"<urn:uuid:{UUID(bytes=name.digest()[:16], version=5)}>"
