@@ -20,6 +20,12 @@ def test_strict_sales_fail_on_an_unreadable_price_but_not_on_a_null(spark):
         typed("pending")
 
 
+def test_a_product_beyond_bigint_fails_instead_of_wrapping_around(spark):
+    counts = frame(spark, "sales bigint, reviews bigint", (4 * 10**9, 3 * 10**9))
+    with pytest.raises(DATA_ERRORS, match="ARITHMETIC_OVERFLOW"):
+        tuples(counts.selectExpr("sales * reviews"))
+
+
 def test_a_failed_strict_job_writes_no_table(spark, folders, lake):
     with pytest.raises(DATA_ERRORS, match="Unreadable reviewdate"):
         queries.silver_product_reviews(spark, folders["awkward"], lake.root, strict=True)
